@@ -20,6 +20,12 @@ DAILY_SKETCHES = Table(
 # 2**14 registers hold at most 16 KB and give a standard error of 0.8 percent.
 _SKETCH_BITS = 14
 
+_COLUMN_FAMILIES = [
+    ["game_id", "sport_key", "sport_title", "commence_time", "home_team", "away_team", "team"],
+    ["bookmaker_key", "bookmaker_title", "market_key", "odds"],
+    ["snapshot_time"],
+]
+
 _QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 
@@ -57,21 +63,31 @@ def coverage_cube(snapshots: DataFrame) -> DataFrame:
 
 
 def column_profile(snapshots: DataFrame) -> DataFrame:
-    """Nulls, empty texts, the longest value and estimated distinct values of each quote column, in one scan."""
+    """Nulls, empty texts, the longest value and estimated distinct values of each quote column, in one scan.
+
+    Columns whose values repeat together are counted together first, so that a value is measured and
+    hashed about once and not once per row.
+    """
+    counted = snapshots.groupingSets(_COLUMN_FAMILIES, *QUOTE).count()
+
+    def rows_where(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
+
+    n_rows = (rows_where(F.lit(True)) / len(_COLUMN_FAMILIES)).cast("bigint")
 
     def profile(name: str) -> Column:
         is_text = QUOTE[name] == "string"
         length = F.char_length(name) if is_text else F.lit(None).cast("int")
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count("*").alias("n_rows"),
-            F.count_if(F.isnull(name)).alias("n_null"),
-            F.when(F.lit(is_text), F.count_if(length == 0)).alias("n_empty"),
+            n_rows.alias("n_rows"),
+            (n_rows - rows_where(F.isnotnull(name))).alias("n_null"),
+            F.when(F.lit(is_text), rows_where(length == 0)).alias("n_empty"),
             F.max(length).cast("bigint").alias("max_length"),
             F.hll_sketch_estimate(_sketch(name)).alias("approx_distinct"),
         )
 
-    return snapshots.agg(F.array(*map(profile, QUOTE)).alias("profiles")).select(F.inline("profiles"))
+    return counted.agg(F.array(*map(profile, QUOTE)).alias("profiles")).select(F.inline("profiles"))
 
 
 def daily_sketches(snapshots: DataFrame) -> DataFrame:

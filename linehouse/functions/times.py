@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,7 +23,8 @@ def _instant(date_text: Column, clock_digits: Column) -> Column:
     return F.timestamp_seconds(F.unix_date(date_text.try_cast("date")).cast("bigint") * DAY + seconds)
 
 
-def snapshot_instant(text: Column | str = "snapshot_time") -> Column:
+@cache
+def snapshot_instant(text: str = "snapshot_time") -> Column:
     """The instant that ``yyyyMMddTHHmmssZ`` names; null for any other text or an unreal second."""
     date_text = F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2))
     return F.when(F.rlike(text, F.lit(_SNAPSHOT_FORM)), _instant(date_text, F.substring(text, 10, 6)))

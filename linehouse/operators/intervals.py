@@ -1,13 +1,14 @@
-"""Point-in-time lookups that never pair a key's rows with all of that key's versions."""
+"""Point-in-time lookups whose cost per row does not grow with the number of versions a key has."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linehouse.functions.times import DAY
+from linehouse.operators.joins import measured, splittable
 from linehouse.operators.sequences import time_slice, with_earlier
 from linehouse.session import checkpoint
 
@@ -15,17 +16,50 @@ from linehouse.session import checkpoint
 _TIME_BITS = 58
 
 
-def asof_join(probes: DataFrame, timeline: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
-    """Give each probe the ``value`` of its key's latest timeline entry at or before its ``time``.
+class Timeline:
+    """Values that change over time, for as-of joins.
 
-    Both sides have the key columns and ``time``, none of them null. They are sorted together and
-    the value is carried forward, so the cost is linear however many entries a key has.
+    ``entries`` has the key columns, the time from which an entry holds, and its value, in that
+    order. A key with few entries is looked up by a range join, which needs no shuffle if those
+    entries can be broadcast. For the other keys, the times asked for are sorted in among the
+    entries and the value is carried forward, which is linear however many entries there are.
     """
-    entries = timeline.select(*keys, time, F.struct(time, value).alias("_entry"))
-    merged = probes.unionByName(entries, allowMissingColumns=True)
-    is_probe = F.col("_entry").isNull()
-    carried = with_earlier(merged, keys, [time, is_probe], time_slice(time, DAY), maxima={"_latest": F.col("_entry")})
-    return carried.where(is_probe).select(*probes.columns, F.col("_latest")[value].alias(value))
+
+    def __init__(self, entries: DataFrame, range_join_limit: int = 64):
+        self._keys = [f"_key_{n}" for n in range(len(entries.columns) - 2)]
+        entries = checkpoint(entries.toDF(*self._keys, "_time", "_value"))
+        self._busy_keys = entries.groupBy(*self._keys).count().where(F.col("count") > range_join_limit)
+        self._busy_entries = None
+        if not self._busy_keys.isEmpty():
+            self._busy_keys = measured(self._busy_keys)
+            self._busy_entries = entries.join(self._busy_keys, self._keys, "left_semi")
+            entries = entries.join(self._busy_keys, self._keys, "left_anti")
+        until = F.lead("_time").over(Window.partitionBy(*self._keys).orderBy("_time"))
+        self._ranges = measured(entries.withColumn("_until", until))
+
+    def attach(self, rows: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
+        """Add the column ``name``: the value of the latest entry at or before each row's ``time``, or null."""
+        same_key = [F.col(key) == F.col(own) for key, own in zip(keys, self._keys, strict=True)]
+        in_force = (F.col("_time") <= F.col(time)) & (F.isnull("_until") | (F.col(time) < F.col("_until")))
+        found = rows.join(self._ranges, [*same_key, in_force], "left").select(*rows.columns, F.col("_value").alias(name))
+        if self._busy_entries is None:
+            return found
+        asked = rows.select(*keys, time).toDF(*self._keys, "_time").join(self._busy_keys, self._keys, "left_semi")
+        answers = measured(self._carry_forward(asked.dropna().distinct()))
+        both = found.join(answers, [*same_key, F.col(time) == F.col("_time")], "left")
+        return both.select(*rows.columns, F.coalesce(name, "_value").alias(name))
+
+    def _carry_forward(self, asked: DataFrame) -> DataFrame:
+        entries = self._busy_entries.select(*self._keys, "_time", F.struct("_time", "_value").alias("_entry"))
+        is_asked = F.isnull("_entry")
+        carried = with_earlier(
+            asked.unionByName(entries, allowMissingColumns=True),
+            self._keys,
+            ["_time", is_asked],
+            time_slice("_time", DAY),
+            maxima={"latest": F.col("_entry")},
+        )
+        return carried.where(is_asked).select(*asked.columns, "latest._value")
 
 
 def lowest_holder(intervals: DataFrame, keys: Sequence[str], holder: str, value: str) -> DataFrame:
@@ -41,8 +75,8 @@ def lowest_holder(intervals: DataFrame, keys: Sequence[str], holder: str, value:
 
     contested = intervals.groupBy(*keys).agg((F.min(holder) != F.max(holder)).alias("_shared")).where("_shared")
     if not contested.isEmpty():
-        points = changes.join(contested, list(keys), "left_semi").drop(value).distinct()
-        rivals = intervals.join(contested, list(keys), "left_semi")
+        points = changes.join(splittable(contested), list(keys), "left_semi").drop(value).distinct()
+        rivals = intervals.join(splittable(contested), list(keys), "left_semi")
         changes = changes.unionByName(_values_in_force(points, rivals, keys, value))
     return changes.groupBy(*keys, "valid_from").agg(F.min(value).alias(value))
 

@@ -53,23 +53,18 @@ def offer_quotes(snapshots: DataFrame) -> DataFrame:
     An offer is one bookmaker's prices in a market at one instant. Its margin means something only
     if it is complete: it has two prices or more, and one for every outcome that anyone listed.
     """
-    market = Window.partitionBy(*MARKET_SNAPSHOT)
-    offer = Window.partitionBy(*OFFER)
-    n_prices = F.count("odds").over(offer)
+    # An offer is framed as the rows that tie on the bookmaker, so one sort serves it and its market.
+    by_bookmaker = Window.partitionBy(*MARKET_SNAPSHOT).orderBy("bookmaker_key")
+    offer = by_bookmaker.rangeBetween(Window.currentRow, Window.currentRow)
+    market = by_bookmaker.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    n_outcomes = F.array_size(F.collect_set("team").over(market))
+    is_complete = F.count("odds").over(offer) == F.greatest(n_outcomes, F.lit(2))
     return (
         listed_outcomes(snapshots)
         .groupBy(*SERIES, "snapshot_time")
         .agg(F.max("odds").alias("odds"))
-        .withColumn("outcome_number", F.dense_rank().over(market.orderBy("team")))
-        .withColumn("n_outcomes", F.max("outcome_number").over(market))
+        .withColumns({"overround": F.sum(implied()).over(offer), "is_complete": is_complete})
         .where(F.isnotnull("odds"))
-        .select(
-            *SERIES,
-            "snapshot_time",
-            "odds",
-            F.sum(implied()).over(offer).alias("overround"),
-            ((n_prices >= 2) & (n_prices == F.col("n_outcomes"))).alias("is_complete"),
-        )
     )
 
 

@@ -111,16 +111,17 @@ def runs(
     order: str,
     values: Sequence[str],
     *,
-    sums: Mapping[str, Column] | None = None,
+    counts: Mapping[str, Column] | None = None,
     slices: Column | None = None,
 ) -> DataFrame:
     """Collapse each key's consecutive rows with equal ``values`` into one row, null being a value.
 
-    Gives the keys and values, the ``sums`` over the run, and three positions in ``order``:
-    ``valid_from`` (its first row), ``last_seen`` (its last row) and ``valid_to`` (the first row of
-    the next run, or null). ``order`` must be unique within a key, and a time unless ``slices`` is given.
+    Gives the keys and values, the number of the run's rows that meet each condition in ``counts``, and
+    three positions in ``order``: ``valid_from`` (its first row), ``last_seen`` (its last row) and
+    ``valid_to`` (the first row of the next run, or null). ``order`` must be unique within a key, and
+    a time unless ``slices`` is given.
     """
-    sums = sums or {}
+    counts = counts or {}
     pieces = rows.select(
         *keys,
         *values,
@@ -128,36 +129,39 @@ def runs(
         F.col(order).alias("valid_from"),
         F.col(order).alias("last_seen"),
         F.lit(None).cast(rows.schema[order].dataType).alias("valid_to"),
-        *(value.alias(name) for name, value in sums.items()),
+        *(F.when(condition, 1).otherwise(0).alias(name) for name, condition in counts.items()),
     )
-    within_slices = _join_pieces(pieces, keys, values, list(sums))
+    within_slices = _join_pieces(pieces, keys, values, list(counts))
     # Only a slice's first and last run can reach into another slice, so only those meet per key.
     regrouped = within_slices.withColumn(_SLICE, F.when(F.col("_is_inner"), F.col(_SLICE)))
-    return _join_pieces(regrouped, keys, values, list(sums)).drop(_SLICE, "_is_inner")
+    return _join_pieces(regrouped, keys, values, list(counts)).drop(_SLICE, "_is_inner")
 
 
 def _join_pieces(pieces: DataFrame, keys: Sequence[str], values: Sequence[str], sums: Sequence[str]) -> DataFrame:
-    part = [*keys, _SLICE]
-    window = Window.partitionBy(*part).orderBy("valid_from")
-    continues = F.lag("valid_to").over(window).isNull()
-    for name in values:
-        continues &= F.lag(name).over(window).eqNullSafe(F.col(name))
+    """Keep the last piece of each run, and work the run out from the kept piece before it. It takes one sort."""
+    window = Window.partitionBy(*keys, _SLICE).orderBy("last_seen")
+    so_far = window.rowsBetween(Window.unboundedPreceding, 0)
     next_start = F.lead("valid_from").over(window)
-    return (
-        pieces.withColumn("_breaks", ~continues)
-        .withColumn("_run", F.count_if("_breaks").over(window.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*part, "_run", *values)
-        .agg(
-            F.min("valid_from").alias("valid_from"),
-            F.max("last_seen").alias("last_seen"),
-            F.max("valid_to").alias("valid_to"),
-            *(F.sum(name).alias(name) for name in sums),
-        )
-        .withColumns(
-            {
-                "valid_to": F.coalesce("valid_to", next_start),
-                "_is_inner": F.lag("valid_from").over(window).isNotNull() & next_start.isNotNull(),
-            }
-        )
-        .drop("_run")
+    goes_on = F.isnull("valid_to") & next_start.isNotNull()
+    for name in values:
+        goes_on &= F.lead(name).over(window).eqNullSafe(F.col(name))
+    run_ends = pieces.withColumns(
+        {
+            "_goes_on": goes_on,
+            "_next_start": next_start,
+            "_first_start": F.first("valid_from").over(so_far),
+            **{name: F.sum(name).over(so_far) for name in sums},
+        }
+    ).where(~F.col("_goes_on"))
+
+    start = F.lag("_next_start").over(window)
+    return run_ends.select(
+        *keys,
+        *values,
+        _SLICE,
+        F.coalesce(start, "_first_start").alias("valid_from"),
+        "last_seen",
+        F.coalesce("valid_to", "_next_start").alias("valid_to"),
+        *((F.col(name) - F.lag(name, default=0).over(window)).alias(name) for name in sums),
+        (start.isNotNull() & F.isnotnull("_next_start")).alias("_is_inner"),
     )

@@ -37,7 +37,7 @@ FACT = Table("fct_odds_snapshots", {**FACT_COLUMNS, "snapshot_date": "date"}, ("
 # The same table with the origin of merged rows. Rows that were loaded plainly read as null there.
 MERGED_FACT = replace(FACT, columns={**FACT.columns, "loaded_at": "timestamp", "correction_id": "bigint"})
 
-# Source rows that a load wants looked at: those with an 'invalid_time', and 'late' ones.
+# Source rows that a stream or a merge kept out of the fact: those with an 'invalid_time', and 'late' ones.
 SET_ASIDE = Table("set_aside", {**QUOTE, "reason": "string"})
 
 RUN_LOG = Table(
@@ -91,6 +91,10 @@ class Fact:
         """The nine columns of the fact, and optionally ``loaded_at`` or ``correction_id``."""
         return self.store.read(MERGED_FACT).select(*FACT_COLUMNS, *origin)
 
+    def untimed(self) -> DataFrame:
+        """The fact rows whose snapshot time could not be read. They have a folder of their own."""
+        return self.store.read(FACT, {None}).select(*FACT_COLUMNS)
+
     def mark(self) -> datetime:
         """The newest snapshot time in the fact, or 1970-01-01. Only the newest day is read."""
         days = self.store.dates(FACT) - {None}
@@ -121,14 +125,19 @@ class Fact:
             load.append(SET_ASIDE, _with_reason(batch.where(~is_after(mark))))
 
     def merge_deliveries(self, batch: DataFrame) -> None:
-        """Upsert source rows however late they are, keeping per id the row with the latest ``loaded_at``."""
+        """Upsert source rows however late they are, keeping per id the row with the latest ``loaded_at``.
+
+        A late row with a new id is just added to its day; only folders with a repeated id are rewritten.
+        """
         has_time = snapshot_instant().isNotNull()
         days = _days_sharing_ids(batch.where(has_time))
-        newest = [F.desc_nulls_last("loaded_at"), F.desc_nulls_last("odds"), *map(F.asc_nulls_last, _DELIVERY_TIEBREAKS)]
+        (first_loaded,) = batch.agg(F.unix_micros(F.min("loaded_at"))).first()
+        newest = [F.desc("loaded_at"), F.desc_nulls_last("odds"), *map(F.asc_nulls_last, _DELIVERY_TIEBREAKS)]
         with self.store.load() as load:
-            arrived = fact_rows(batch.where(has_time), "loaded_at")
-            rivals = load.read(MERGED_FACT, days).unionByName(arrived, allowMissingColumns=True)
-            load.replace(MERGED_FACT, first_per_key(rivals, ["snapshot_id"], newest), days)
+            # Stored rows can only beat the batch if batches overlap in time, so this scan is usually empty.
+            rivals = load.read(MERGED_FACT, days).where(F.col("loaded_at") >= F.timestamp_micros(F.lit(first_loaded)))
+            arrived = rivals.unionByName(fact_rows(batch.where(has_time), "loaded_at"), allowMissingColumns=True)
+            load.upsert(MERGED_FACT, first_per_key(arrived, ["snapshot_id"], newest), ["snapshot_id"], days)
             load.append(SET_ASIDE, _with_reason(batch.where(~has_time)).subtract(load.read(SET_ASIDE)))
 
     def merge_corrections(self, corrections: DataFrame) -> MergeReport:
@@ -145,13 +154,14 @@ class Fact:
         return report
 
     def _rebuild(self, load: Load, source: DataFrame) -> list[str]:
-        load.replace(SET_ASIDE, _with_reason(source.where(snapshot_instant().isNull())))
-        n_untimed = load.read(SET_ASIDE).count()
+        added = load.replace(FACT, fact_rows(source))
+        n_untimed = load.read(FACT, {None}).count()
         if n_untimed and self.strict:
-            raise InvalidSnapshotTimeError(f"{n_untimed} source row(s) have a snapshot time that cannot be read")
+            (example,) = source.where(snapshot_instant().isNull()).select("snapshot_time").first()
+            raise InvalidSnapshotTimeError(f"{n_untimed} row(s) have a snapshot time that cannot be read, such as {example!r}")
         if n_untimed:
-            logger.warning("%d fact row(s) have no readable time; see the table %s", n_untimed, SET_ASIDE.name)
-        return load.replace(FACT, fact_rows(source))
+            logger.warning("%d fact row(s) have a snapshot time that cannot be read", n_untimed)
+        return added
 
 
 def _insert_newer(load: Load, source: DataFrame, mark: datetime) -> list[str]:

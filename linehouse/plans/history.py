@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from linehouse.functions.keys import team_key
 from linehouse.functions.prices import filled
 from linehouse.functions.times import DAY, snapshot_instant
-from linehouse.operators.intervals import asof_join, lowest_holder
+from linehouse.operators.intervals import Timeline, lowest_holder
 from linehouse.operators.quotes import team_appearances, timed
 from linehouse.operators.ranking import first_per_key
 from linehouse.operators.sequences import runs, time_slice, with_earlier
-from linehouse.schemas import INPUTS
+from linehouse.schemas import INPUTS, SERIES
 from linehouse.sources.tables import Store, Table
 
 _VALIDITY = {"valid_from": "timestamp", "valid_to": "timestamp", "is_current": "boolean"}
@@ -74,43 +74,25 @@ def merge_franchise_records(batch: DataFrame, store: Store) -> None:
         known = load.read(FRANCHISE_RECORDS)
         load.append(FRANCHISE_RECORDS, batch.join(known, "record_id", "left_anti"))
         records = load.read(FRANCHISE_RECORDS).join(touched, "franchise_id", "left_semi")
-        load.upsert(FRANCHISE_HISTORY, _numbered(franchise_versions(records), ["franchise_id"]), ["franchise_id"])
+        rebuilt = _numbered(franchise_versions(records), ["franchise_id"]).select(*FRANCHISE_HISTORY.columns)
+        untouched = load.read(FRANCHISE_HISTORY).join(touched, "franchise_id", "left_anti")
+        load.replace(FRANCHISE_HISTORY, untouched.unionByName(rebuilt))
 
 
 def with_franchises(snapshots: DataFrame, records: DataFrame) -> DataFrame:
     """Every quote with the id, city and venue of the franchises that bore its team names at the time.
 
-    The lookup runs once per distinct fixture and snapshot, and the quotes take part in one equi-join.
+    If several franchises bore one name at once, the one with the lowest id counts.
     """
-    names = franchise_versions(records).dropna(subset=list(_TEAM))
-    holdings = names.withColumn("franchise", F.struct("franchise_id", "city", "venue"))
-    timeline = lowest_holder(holdings, _TEAM, "franchise_id", "franchise").withColumnRenamed("valid_from", "instant")
-
-    fixture = ("sport_key", "home_team", "away_team", "snapshot_time")
-    probes = (
-        snapshots.select(*fixture)
-        .distinct()
-        .select("*", snapshot_instant().alias("instant"), F.explode(F.array("home_team", "away_team")).alias("team_name"))
-        .dropna(subset=[*_TEAM, "instant"])
-    )
-    found = asof_join(probes, timeline, _TEAM, "instant", "franchise").where(F.isnotnull("franchise"))
-    sides = ("home", "away")
-    franchises = found.groupBy(*(F.col(name).alias(f"_{name}") for name in fixture)).agg(
-        *(F.max(F.when(F.col("team_name") == F.col(f"{side}_team"), F.col("franchise"))).alias(side) for side in sides)
-    )
-    same_fixture = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in fixture]
-    return snapshots.join(franchises, same_fixture, "left").select(
-        "sport_key",
-        "game_id",
-        "bookmaker_key",
-        "market_key",
-        "team",
-        "odds",
-        snapshot_instant().alias("snapshot_time"),
-        "home_team",
-        "away_team",
-        *(F.col(side)[name].alias(f"{side}_{name}") for side in sides for name in ("franchise_id", "city", "venue")),
-    )
+    details, sides = ("franchise_id", "city", "venue"), ("home", "away")
+    holdings = franchise_versions(records).dropna(subset=list(_TEAM)).withColumn("franchise", F.struct(*details))
+    holders = Timeline(lowest_holder(holdings, _TEAM, "franchise_id", "franchise"))
+
+    kept = ("sport_key", *SERIES, "odds", "snapshot_time", "home_team", "away_team")
+    quotes = snapshots.withColumn("snapshot_time", snapshot_instant()).select(*kept)
+    for side in sides:
+        quotes = holders.attach(quotes, ["sport_key", f"{side}_team"], "snapshot_time", side)
+    return quotes.select(*kept, *(F.col(side)[name].alias(f"{side}_{name}") for side in sides for name in details))
 
 
 def _numbered(versions: DataFrame, keys: Sequence[str]) -> DataFrame:

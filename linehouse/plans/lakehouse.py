@@ -22,11 +22,15 @@ class Lakehouse:
 
     def __init__(self, spark: SparkSession, root: str, *, prefix: str = "", source: str | None = None, strict: bool = False):
         self.raw = RawStore(spark, root)
-        self.requests = Store(spark, f"{root}/requests")
-        self.silver = Silver(Store(spark, f"{root}/silver"), WIDE_SILVER, strict=strict)
+        self.requests = self.store("requests")
+        self.silver = Silver(self.store("silver"), WIDE_SILVER, strict=strict)
         self.silver_name = f"{prefix}odds_snapshots"
         self.warehouse = Warehouse(spark, f"{root}/gold", source or self.silver_name, prefix, strict=strict)
 
+    def store(self, name: str) -> Store:
+        """The store of one job, in a folder below the root."""
+        return Store(self.raw.spark, f"{self.raw.uri}/{name}")
+
     def publish_silver(self) -> None:
         """Bring the catalog table up to date with Silver's folders."""
         publish_table(self.silver.store, self.silver.table, self.silver_name)

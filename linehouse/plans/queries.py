@@ -6,7 +6,6 @@ that normally run again and again are backfilled with one run per month of arriv
 
 from __future__ import annotations
 
-import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +21,7 @@ from linehouse.plans.lakehouse import Lakehouse
 from linehouse.plans.silver import LEDGER, WIDE_SILVER, Silver
 from linehouse.schemas import QUOTE
 from linehouse.session import scratch_folder
-from linehouse.sources.catalog import read_source
+from linehouse.sources.catalog import read_source, scratch_prefix
 from linehouse.sources.feed import RecordedFeed
 from linehouse.sources.inputs import arrival_months, in_month, read_input, read_snapshots, through_month
 from linehouse.sources.objects import RawStore
@@ -132,7 +131,7 @@ def silver_compaction(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_table_register(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
     """Publish the quotes as a catalog table in folders by sport and day, and count what the name shows."""
-    name = name or f"{_unique_prefix()}odds_snapshots"
+    name = name or f"{scratch_prefix()}odds_snapshots"
     layout.publish_source(read_snapshots(spark, folder), scratch_store(spark, "source"), name)
     return layout.source_counts(read_source(spark, name))
 
@@ -154,21 +153,21 @@ def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole chain from the recorded feed to the checked warehouse, and return the fact."""
-    lakehouse = Lakehouse(spark, _empty_raw_store(spark).uri, prefix=_unique_prefix())
+    lakehouse = Lakehouse(spark, _empty_raw_store(spark).uri, prefix=scratch_prefix())
     lakehouse.run(_recorded_feed(spark, folder))
     return lakehouse.warehouse.fact.read()
 
 
 def gold_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build the star schema and give each model's size."""
-    warehouse = empty_warehouse(spark, folder)
+    warehouse = gold.scratch_warehouse(read_snapshots(spark, folder))
     warehouse.build()
     return warehouse.summary()
 
 
 def stg_odds_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Publish and return the staging view."""
-    return empty_warehouse(spark, folder).publish_staging()
+    return gold.scratch_warehouse(read_snapshots(spark, folder)).publish_staging()
 
 
 def dim_teams(spark: SparkSession, folder: str) -> DataFrame:
@@ -277,17 +276,6 @@ def quotes_with_team_asof(spark: SparkSession, folder: str) -> DataFrame:
     return history.with_franchises(read_snapshots(spark, folder), read_input(spark, folder, "team_records"))
 
 
-def empty_warehouse(spark: SparkSession, folder: str) -> gold.Warehouse:
-    """A warehouse in the shared folder whose source is the data folder's table of quotes."""
-    prefix = _unique_prefix()
-    read_snapshots(spark, folder).createOrReplaceTempView(f"{prefix}odds_snapshots")
-    return gold.Warehouse(spark, scratch_folder(spark, "gold"), f"{prefix}odds_snapshots", prefix)
-
-
-def _unique_prefix() -> str:
-    return f"scratch_{uuid.uuid4().hex[:12]}_"
-
-
 def _recorded_feed(spark: SparkSession, folder: str) -> RecordedFeed:
     return RecordedFeed(read_input(spark, folder, "feed_responses"))
 

@@ -76,12 +76,8 @@ def feed_outages(replies: DataFrame) -> DataFrame:
         {"request": F.struct("fetched_at", "request_id"), "failed": F.isnotnull("failure")}
     )
     failure = F.col("failure")
-    counts = {
-        "n_failed": F.lit(1),
-        "n_timeouts": (failure == "timeout").cast("int"),
-        "n_bad_bodies": (failure == "bad_body").cast("int"),
-    }
-    stretches = runs(requests, ["sport"], "request", ["failed"], sums=counts, slices=F.col("range"))
+    counts = {"n_failed": F.col("failed"), "n_timeouts": failure == "timeout", "n_bad_bodies": failure == "bad_body"}
+    stretches = runs(requests, ["sport"], "request", ["failed"], counts=counts, slices=F.col("range"))
     return stretches.where("failed").select(
         "sport",
         F.col("valid_from.request_id").alias("first_request_id"),

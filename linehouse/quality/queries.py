@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from linehouse.plans import gold
 from linehouse.plans.fact import FACT, fact_rows
-from linehouse.plans.queries import empty_warehouse
 from linehouse.quality import audits, checks, freshness, payloads
 from linehouse.sources.inputs import read_input, read_snapshots
 from linehouse.sources.tables import scratch_store
@@ -15,7 +14,7 @@ from linehouse.sources.tables import scratch_store
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Build the warehouse and run its declared checks."""
-    warehouse = empty_warehouse(spark, folder)
+    warehouse = gold.scratch_warehouse(read_snapshots(spark, folder))
     warehouse.build()
     return warehouse.check()
 

@@ -26,6 +26,8 @@ def tune(spark: SparkSession) -> SparkSession:
         "spark.sql.files.openCostInBytes": 256 * 1024,
         # Split a hot join key even where the next step then needs a shuffle of its own.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Many aggregations follow a window and so find their input sorted already.
+        "spark.sql.execution.replaceHashWithSortAgg": "true",
         # Listing a day folder is too little work for a task of its own.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
     }

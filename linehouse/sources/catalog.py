@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linehouse.schemas import QUOTE, ddl
@@ -46,6 +48,11 @@ def read_source(spark: SparkSession, name: str) -> DataFrame:
     return source
 
 
+def scratch_prefix() -> str:
+    """A start for catalog names that no other run uses."""
+    return f"scratch_{uuid.uuid4().hex[:12]}_"
+
+
 def quoted(name: str) -> str:
     """A dotted catalog name, made safe to put into SQL."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))

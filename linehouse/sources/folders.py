@@ -55,5 +55,10 @@ class Folder:
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(f"{self.uri}/{name} was written by another job in the meantime")
 
+    def move_in(self, source: str, name: str) -> None:
+        """Rename a file or folder of the same file system into this folder."""
+        if not self._fs.rename(self._path_class(source), self._path(name)):
+            raise OSError(f"Cannot move {source} to {self.uri}/{name}")
+
     def _path(self, name: str):
         return self._path_class(f"{self.uri}/{name}")

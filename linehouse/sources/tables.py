@@ -24,6 +24,7 @@ from linehouse.sources.folders import Folder
 
 LOAD_ID = "load_id"
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 Dates = Container[date | None]
 
@@ -71,11 +72,11 @@ class Store:
     def scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         """The rows in some of the table's folders. Columns that older files lack read as null."""
         if not folders:
-            nothing = (F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items())
-            return self.spark.range(1).where(F.lit(False)).select(*nothing)
+            nothing = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.columns.items())
+            return self.spark.sql(f"SELECT {nothing} WHERE false")
         base = self.location(table)
         reader = self.spark.read.schema(ddl({**table.columns, LOAD_ID: "string"})).option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(*table.columns)
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).selectExpr(*table.columns)
 
     def written_folders(self, table: Table, load_id: str = "*") -> list[str]:
         """The folders on storage that one write, or any, has made, whether published or not."""
@@ -128,11 +129,11 @@ class Load:
         Rows are first gathered by folder so that tasks do not each leave a file in every one, and
         adaptive execution splits a busy folder among tasks. ``arranged`` keeps the caller's layout.
         """
-        rows = rows.select(*(F.col(name).cast(kind) for name, kind in table.columns.items()))
+        rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in table.columns.items()))
         if table.partition_by and not arranged:
             rows = rows.hint("rebalance", *table.partition_by)
         load_id = uuid.uuid4().hex[:16]
-        writer = rows.write.partitionBy(*table.partition_by).option("maxRecordsPerFile", rows_per_file)
+        writer = rows.write.partitionBy(*table.partition_by).options(maxRecordsPerFile=rows_per_file, **NO_SUCCESS_FILE)
         writer.parquet(f"{self.store.location(table)}/{LOAD_ID}={load_id}")
         added = self.store.written_folders(table, load_id)
         self.folders.setdefault(table.name, []).extend(added)
@@ -154,7 +155,8 @@ class Load:
             return
         incoming = self.store.scan(table, added).select(*(F.col(key).alias(f"_new_{key}") for key in keys))
         same_key = [F.col(key).eqNullSafe(F.col(f"_new_{key}")) for key in keys]
-        if len(candidates) > 1:
+        # An upsert leaves two folders behind. With no more than that, searching costs more than rewriting.
+        if table.partition_by or len(candidates) > 2:
             stored = self.store.scan(table, candidates).withColumn("_folder", _row_folder(table))
             matched = stored.join(incoming, same_key, "left_semi").select("_folder").distinct()
             candidates = [folder for (folder,) in matched.collect()]

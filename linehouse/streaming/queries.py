@@ -7,19 +7,23 @@ delivery and resumes from its checkpoint for the next, and the result is its sto
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from linehouse.functions.times import utc_month
 from linehouse.plans.fact import Fact
 from linehouse.plans.layout import BY_DAY
 from linehouse.plans.silver import Silver
 from linehouse.schemas import INPUTS, QUOTE
 from linehouse.session import scratch_folder
-from linehouse.sources.inputs import arrival_months, in_month, read_input, read_snapshots
+from linehouse.sources.folders import Folder
+from linehouse.sources.inputs import read_input
 from linehouse.sources.tables import Store, scratch_store
 from linehouse.streaming import activity, lines, loading, settlement
 from linehouse.streaming.runner import Inbox, catch_up
@@ -38,10 +42,7 @@ def stream_bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_fact_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Fold the quotes into the fact under the high-water rule, one batch per month of arrivals."""
-    snapshots, inbox, store = read_snapshots(spark, folder), _inbox(spark, "odds_snapshots"), scratch_store(spark, "fact")
-    for month in arrival_months(snapshots, "loaded_at"):
-        inbox.deliver(snapshots.where(in_month("loaded_at", month)))
-        catch_up(loading.fact_stream(inbox.stream(), store))
+    store, _ = _replay(spark, folder, loading.fact_stream, "odds_snapshots", by_month=True)
     return Fact(store).read()
 
 
@@ -88,27 +89,29 @@ def stream_quote_settlement(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(settlement.SETTLEMENTS)
 
 
-def _inbox(spark: SparkSession, name: str) -> Inbox:
-    return Inbox(spark, scratch_folder(spark, "inbox"), INPUTS[name])
-
-
 def _replay(
-    spark: SparkSession, folder: str, job: Callable[..., DataStreamWriter], *names: str
+    spark: SparkSession, folder: str, job: Callable[..., DataStreamWriter], *names: str, by_month: bool = False
 ) -> tuple[Store, list[StreamingQuery]]:
-    tables = [read_input(spark, folder, name).withColumn("arrival", F.col(_ARRIVAL[name])) for name in names]
-    inboxes = [_inbox(spark, name) for name in names]
+    """Cut the tables into deliveries in one pass each, then move these into the inboxes in turn."""
+    tables = {name: read_input(spark, folder, name).withColumn("arrival", F.col(_ARRIVAL[name])) for name in names}
+    delivery = utc_month("arrival") if by_month else _span_number(tables.values())
+    waiting = Folder(spark, scratch_folder(spark, "deliveries"))
+    for name, table in tables.items():
+        cut = table.select(*INPUTS[name], delivery.alias("delivery"))
+        cut.write.partitionBy("delivery").parquet(f"{waiting.uri}/{name}")
+
+    inboxes = {name: Inbox(spark, scratch_folder(spark, "inbox"), INPUTS[name]) for name in names}
     store, runs = scratch_store(spark, "stream"), []
-    for span in _arrival_spans(reduce(DataFrame.union, (table.select("arrival") for table in tables))):
-        for table, inbox in zip(tables, inboxes):
-            inbox.deliver(table.where(span))
-        runs.append(catch_up(job(*(inbox.stream() for inbox in inboxes), store)))
+    parcels = sorted(path.split("/")[::-1] for path in waiting.matching("*/delivery=*"))
+    for label, due in groupby(parcels, key=itemgetter(0)):
+        for _, name in due:
+            inboxes[name].folder.move_in(f"{waiting.uri}/{name}/{label}", label)
+        runs.append(catch_up(job(*(inbox.stream() for inbox in inboxes.values()), store)))
     return store, runs
 
 
-def _arrival_spans(arrivals: DataFrame) -> list[Column]:
-    """Filters that cut the time from the first to the last arrival into equal spans."""
-    first, last = arrivals.agg(F.unix_micros(F.min("arrival")), F.unix_micros(F.max("arrival"))).first()
-    if first is None:
-        return []
-    cuts = [F.timestamp_micros(F.lit(first + (last + 1 - first) * n // _DELIVERIES)) for n in range(_DELIVERIES + 1)]
-    return [(F.col("arrival") >= start) & (F.col("arrival") < end) for start, end in zip(cuts, cuts[1:])]
+def _span_number(tables: Iterable[DataFrame]) -> Column:
+    """Which of a few equal spans, from the first arrival to the last, a row arrived in."""
+    arrivals = reduce(DataFrame.union, (table.select(F.unix_micros("arrival").alias("micros")) for table in tables))
+    first, last = arrivals.agg(F.zeroifnull(F.min("micros")), F.zeroifnull(F.max("micros"))).first()
+    return F.floor((F.unix_micros("arrival") - first) / ((last - first) // _DELIVERIES + 1))
