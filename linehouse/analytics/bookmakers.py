@@ -5,18 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linehouse.analytics.market import consensus
 from linehouse.analytics.movement import price_steps
 from linehouse.functions.prices import HEAD_TO_HEAD, implied, side
-from linehouse.functions.times import HOUR, utc_month
+from linehouse.functions.times import HOUR, snapshot_instant, utc_month
 from linehouse.operators.joins import measured
 from linehouse.operators.quotes import OFFER, clean_quotes, game_starts, game_winners, offer_quotes, priced_rows
-from linehouse.schemas import OUTCOME
+from linehouse.schemas import OUTCOME, SERIES
 from linehouse.session import checkpoint
 
 
 def margins(snapshots: DataFrame) -> DataFrame:
     """Each bookmaker's overround by market and month, over its complete offers."""
-    offers = offer_quotes(snapshots).groupBy(*OFFER).agg(F.max(F.when(F.col("is_complete"), F.col("overround"))).alias("overround"))
+    overround = F.when(F.col("is_complete"), F.col("overround"))
+    offers = offer_quotes(snapshots).groupBy(*OFFER).agg(F.max(overround).alias("overround"))
     return offers.groupBy("bookmaker_key", "market_key", utc_month("snapshot_time").alias("snapshot_month")).agg(
         F.count("*").alias("n_offers"),
         F.count("overround").alias("n_complete"),
@@ -52,7 +54,8 @@ def lead_lag(snapshots: DataFrame, hours: int = 6) -> DataFrame:
     movers = placed.select(*scene, F.col("leader_key").alias("follower_key")).distinct()
 
     is_own = F.col("leader_key") == F.col("follower_key")
-    later = Window.partitionBy(*scene, "follower_key").orderBy(second.desc()).rangeBetween(Window.unboundedPreceding, -1)
+    backwards = Window.partitionBy(*scene, "follower_key").orderBy(second.desc())
+    later = backwards.rangeBetween(Window.unboundedPreceding, -1)
     followed = (
         placed.join(movers.hint("merge"), scene)
         .where(is_own | (F.col("blocks_ahead") == 0))
@@ -83,7 +86,8 @@ def similarity(snapshots: DataFrame) -> DataFrame:
     per_game = (
         boards.select("game_id", "board", F.posexplode("board").alias("place", "a"))
         .select("game_id", "a", F.explode(F.slice("board", F.col("place") + 2, F.array_size("board"))).alias("b"))
-        .groupBy("game_id", F.col("a.bookmaker_key").alias("bookmaker_a"), F.col("b.bookmaker_key").alias("bookmaker_b"))
+        .withColumns({"bookmaker_a": F.col("a.bookmaker_key"), "bookmaker_b": F.col("b.bookmaker_key")})
+        .groupBy("game_id", "bookmaker_a", "bookmaker_b")
         .agg(
             F.count("*").alias("n_shared"),
             F.count_if(a_odds == b_odds).alias("n_equal"),
@@ -117,3 +121,31 @@ def closing_calibration(snapshots: DataFrame, reports: DataFrame) -> DataFrame:
         F.avg(implied()).alias("mean_probability"),
         F.avg(F.when(won, F.col("odds")).otherwise(0)).alias("mean_payout"),
     )
+
+
+def closing_line_value(snapshots: DataFrame) -> DataFrame:
+    """Whose opening prices are soft: their expected return at the market's last fair price before the start.
+
+    A line's value is its opening odds times its outcome's closing consensus probability, less 1. It
+    counts only if the line opened before that consensus was taken.
+    """
+    starts = measured(game_starts(snapshots))
+    before_start = snapshots.join(starts, "game_id").where(snapshot_instant() < F.col("start_time"))
+    closing = consensus(before_start).groupBy(*OUTCOME).agg(
+        F.max("snapshot_time").alias("closed_at"), F.max_by("probability", "snapshot_time").alias("probability")
+    )
+    opening = priced_rows(before_start).groupBy(*SERIES).agg(
+        F.min("snapshot_time").alias("opened_at"),
+        F.min_by("odds", F.struct("snapshot_time", -F.col("odds"))).alias("odds"),
+    )
+    value = F.col("odds") * F.col("probability") - 1
+    return (
+        opening.join(closing, list(OUTCOME))
+        .where(F.col("opened_at") < F.col("closed_at"))
+        .groupBy("bookmaker_key", "market_key")
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.count_if(F.round(value, 9) > 0).alias("n_beating_close"),
+            F.avg(value).alias("mean_value"),
+        )
+    )

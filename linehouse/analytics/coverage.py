@@ -38,7 +38,8 @@ def daily_trend(snapshots: DataFrame) -> DataFrame:
         F.min(odds).alias("min_odds"),
         F.max(odds).alias("max_odds"),
     )
-    return calendar(snapshots.sparkSession).select("date_day").join(days, "date_day", "left").fillna(0, ["n_quotes", "n_games"])
+    all_days = calendar(snapshots.sparkSession).select("date_day")
+    return all_days.join(days, "date_day", "left").fillna(0, ["n_quotes", "n_games"])
 
 
 def coverage_cube(snapshots: DataFrame) -> DataFrame:

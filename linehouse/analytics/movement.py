@@ -55,7 +55,10 @@ def change_feed(snapshots: DataFrame) -> DataFrame:
         .select(*SERIES, "odds", F.posexplode(F.array("snapshot_time", "next_time")).alias("role", "snapshot_time"))
         .where(F.isnotnull("snapshot_time"))
         .groupBy(*SERIES, "snapshot_time")
-        .agg(F.max(F.when(is_old, F.col("odds"))).alias("old_odds"), F.max(F.when(~is_old, F.col("odds"))).alias("new_odds"))
+        .agg(
+            F.max(F.when(is_old, F.col("odds"))).alias("old_odds"),
+            F.max(F.when(~is_old, F.col("odds"))).alias("new_odds"),
+        )
     )
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     return compared.where(~old.eqNullSafe(new)).select(*SERIES, "snapshot_time", change.alias("change_type"), old, new)
@@ -95,7 +98,8 @@ def price_spells(snapshots: DataFrame) -> DataFrame:
 def daily_candles(snapshots: DataFrame) -> DataFrame:
     """Open, high, low, close and time-weighted price per series and UTC day."""
     day = [*SERIES, "snapshot_date"]
-    held = seconds_between("snapshot_time", F.lead("snapshot_time").over(Window.partitionBy(*day).orderBy("snapshot_time")))
+    next_time = F.lead("snapshot_time").over(Window.partitionBy(*day).orderBy("snapshot_time"))
+    held = seconds_between("snapshot_time", next_time)
     return (
         clean_quotes(snapshots)
         .withColumn("snapshot_date", utc_date("snapshot_time"))
@@ -132,7 +136,8 @@ def hourly_grid(snapshots: DataFrame, max_age_hours: int = 6) -> DataFrame:
         hourly.withColumn("last_hour", last_hour)
         .where(F.col("last_hour") >= hour)
         .withColumn("grid_hour", F.explode(F.sequence(hour, "last_hour")))
-        .select(*SERIES, F.timestamp_seconds(grid_second).alias("grid_time"), "quote.odds", (grid_second - second).alias("age_seconds"))
+        .withColumns({"grid_time": F.timestamp_seconds(grid_second), "age_seconds": grid_second - second})
+        .select(*SERIES, "grid_time", "quote.odds", "age_seconds")
     )
 
 

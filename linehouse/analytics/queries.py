@@ -99,6 +99,11 @@ def closing_line_calibration(spark: SparkSession, folder: str) -> DataFrame:
     return bookmakers.closing_calibration(read_snapshots(spark, folder), read_input(spark, folder, "game_results"))
 
 
+def closing_line_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Value each bookmaker's opening prices at the market's closing probability."""
+    return bookmakers.closing_line_value(read_snapshots(spark, folder))
+
+
 def team_price_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Track how strongly the market favours each team."""
     return teams.price_trend(read_snapshots(spark, folder))

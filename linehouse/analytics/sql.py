@@ -48,7 +48,8 @@ PRICE_SPELLS = f"""WITH {QUOTES},
 numbered AS (
     SELECT *, count(*) FILTER (odds <> previous_odds) OVER (PARTITION BY {SERIES} ORDER BY snapshot_time) AS spell
     FROM steps)
-SELECT {SERIES}, min(snapshot_time) AS valid_from, lead(valid_from) OVER (PARTITION BY {SERIES} ORDER BY spell) AS valid_to,
+SELECT {SERIES}, min(snapshot_time) AS valid_from,
+    lead(valid_from) OVER (PARTITION BY {SERIES} ORDER BY spell) AS valid_to,
     max(snapshot_time) AS last_seen, odds, count(*) AS n_quotes
 FROM numbered GROUP BY {SERIES}, spell, odds"""
 
@@ -65,7 +66,8 @@ FROM held GROUP BY ALL"""
 HOURLY_GRID = f"""WITH {QUOTES},
 hours AS (
     SELECT {SERIES},
-        unnest(generate_series(date_trunc('hour', min(snapshot_time)), max(snapshot_time), INTERVAL 1 HOUR)) AS grid_time
+        unnest(generate_series(date_trunc('hour', min(snapshot_time)), max(snapshot_time), INTERVAL 1 HOUR))
+            AS grid_time
     FROM quotes GROUP BY {SERIES})
 SELECT {SERIES}, grid_time, odds, date_diff('second', snapshot_time, grid_time) AS age_seconds
 FROM hours ASOF JOIN (SELECT *, snapshot_time AS grid_time FROM quotes) USING ({SERIES}, grid_time)
@@ -78,7 +80,8 @@ days AS (
     FROM sport_quotes GROUP BY ALL),
 changes AS (SELECT *, round(1 / last_odds - 1 / first_odds, 9) AS probability_change FROM days)
 SELECT sport_key, snapshot_date, CAST(row_number() OVER (
-        PARTITION BY sport_key, snapshot_date ORDER BY abs(probability_change) DESC, {SERIES}) AS INTEGER) AS mover_rank,
+        PARTITION BY sport_key, snapshot_date ORDER BY abs(probability_change) DESC, {SERIES}) AS INTEGER)
+            AS mover_rank,
     {SERIES}, first_odds, last_odds, probability_change
 FROM changes WHERE probability_change <> 0 QUALIFY mover_rank <= 10"""
 
@@ -99,7 +102,8 @@ SELECT game_id, market_key, team, snapshot_time, count(*) AS n_bookmakers, best_
 FROM ranked GROUP BY ALL"""
 
 PRICE_OUTLIERS = f"""WITH {QUOTES}
-SELECT *, median(odds) OVER w AS median_odds, round(odds / median_odds, 9) AS price_ratio, count(*) OVER w AS n_bookmakers
+SELECT *, median(odds) OVER w AS median_odds, round(odds / median_odds, 9) AS price_ratio,
+    count(*) OVER w AS n_bookmakers
 FROM quotes WINDOW w AS (PARTITION BY game_id, market_key, team, snapshot_time)
 QUALIFY n_bookmakers >= 4 AND (price_ratio > 1.25 OR price_ratio < 0.8)"""
 
@@ -110,7 +114,8 @@ FROM quotes JOIN offers USING (game_id, market_key, snapshot_time, bookmaker_key
 
 ARBITRAGE = f"""WITH {_OFFERS},
 best AS (
-    SELECT game_id, market_key, snapshot_time, team, first(bookmaker_key ORDER BY odds DESC, bookmaker_key) AS bookmaker_key,
+    SELECT game_id, market_key, snapshot_time, team,
+        first(bookmaker_key ORDER BY odds DESC, bookmaker_key) AS bookmaker_key,
         max(odds) AS best_odds
     FROM quotes WHERE market_key IN ('h2h', 'outrights') GROUP BY ALL)
 SELECT best.*, sum(1 / best_odds) OVER w AS implied_sum, 1 / best_odds / implied_sum AS stake_share
@@ -159,13 +164,23 @@ WHERE a.bookmaker_key < b.bookmaker_key GROUP BY ALL"""
 
 CLOSING_CALIBRATION = f"""WITH {QUOTES}, {_WINNERS},
 closing AS (
-    SELECT bookmaker_key, odds, side = winner AS won FROM source JOIN starts USING (game_id) JOIN winners USING (game_id)
+    SELECT bookmaker_key, odds, side = winner AS won
+    FROM source JOIN starts USING (game_id) JOIN winners USING (game_id)
     WHERE market_key = 'h2h' AND bookmaker_key <> '' AND priced AND instant < start_time AND side IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY game_id, bookmaker_key, side ORDER BY instant DESC, odds DESC) = 1)
 SELECT bookmaker_key, CAST(floor(10 / odds) AS INTEGER) AS band, count(*) AS n_prices, count(*) FILTER (won) AS n_won,
     avg(1 / odds) AS mean_probability, avg(CASE WHEN won THEN odds ELSE 0 END) AS mean_payout
 FROM closing GROUP BY ALL"""
 
+CLOSING_LINE_VALUE = f"""WITH {QUOTES},
+closing AS (
+    SELECT game_id, market_key, team, max(snapshot_time) AS closed_at, arg_max(probability, snapshot_time) AS fair
+    FROM ({CONSENSUS}) JOIN starts USING (game_id) WHERE snapshot_time < start_time GROUP BY ALL)
+SELECT bookmaker_key, market_key, count(*) AS n_lines,
+    count(*) FILTER (round(odds * fair - 1, 9) > 0) AS n_beating_close, avg(odds * fair - 1) AS mean_value
+FROM steps JOIN closing USING (game_id, market_key, team)
+WHERE previous_odds IS NULL AND snapshot_time < closed_at GROUP BY ALL"""
+
 PRICE_TREND = f"""WITH {QUOTES}
 SELECT sport_key, team, CAST(snapshot_time AS DATE) AS snapshot_date, count(*) AS n_quotes,
     avg(1 / odds) AS day_probability, CAST(sum(count(*)) OVER w AS BIGINT) AS trailing_quotes,
@@ -182,7 +197,8 @@ renames AS (
         lag(team_name) OVER (PARTITION BY franchise_id ORDER BY observed_at) AS old_name
     FROM names QUALIFY old_name <> new_name),
 near AS (
-    SELECT *, team = old_name AND snapshot_time >= changed_at - INTERVAL 720 HOUR AND snapshot_time < changed_at AS earlier,
+    SELECT *, team = old_name AND snapshot_time >= changed_at - INTERVAL 720 HOUR
+        AND snapshot_time < changed_at AS earlier,
         team = new_name AND snapshot_time >= changed_at AND snapshot_time < changed_at + INTERVAL 720 HOUR AS later
     FROM (SELECT *, unnest([old_name, new_name]) AS team FROM renames)
     LEFT JOIN (SELECT * FROM sport_quotes WHERE market_key = 'h2h') USING (sport_key, team))
@@ -213,4 +229,4 @@ SELECT CAST(grouping(sport_key, bookmaker_key, snapshot_month) AS INTEGER) AS to
     sport_key, bookmaker_key, snapshot_month, count(*) AS n_rows, count(*) FILTER (priced) AS n_priced,
     count(DISTINCT nullif(game_id, '')) AS n_games
 FROM (SELECT *, CAST(date_trunc('month', instant) AS DATE) AS snapshot_month FROM source)
-GROUP BY CUBE (sport_key, bookmaker_key, snapshot_month)"""
+GROUP BY CUBE (sport_key, bookmaker_key, snapshot_month) HAVING n_rows > 0"""

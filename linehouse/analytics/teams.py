@@ -48,18 +48,21 @@ def rebrand_comparison(snapshots: DataFrame, records: DataFrame, days: int = 30)
     renames = checkpoint(
         with_neighbours(named, ["franchise_id"], "observed_at", previous={"old_name": "team_name"}, slice_seconds=DAY)
         .where(F.col("team_name") != F.col("old_name"))
-        .select("franchise_id", F.col("observed_at").alias("changed_at"), "old_name", F.col("team_name").alias("new_name"), "sport_key")
+        .withColumnsRenamed({"observed_at": "changed_at", "team_name": "new_name"})
+        .select("franchise_id", "changed_at", "old_name", "new_name", "sport_key")
     )
 
     def boundary(period: str, name: str, offset_days: int, sign: int) -> Column:
         time = F.timestamp_micros(F.unix_micros("changed_at") + offset_days * DAY * 1_000_000)
-        return F.struct(F.lit(period).alias("period"), F.col(name).alias("team"), time.alias("snapshot_time"), F.lit(sign).alias("sign"))
+        fields = {"period": F.lit(period), "team": F.col(name), "snapshot_time": time, "sign": F.lit(sign)}
+        return F.struct(*(value.alias(field) for field, value in fields.items()))
 
     before = boundary("before", "old_name", -days, -1), boundary("before", "old_name", 0, 1)
     after = boundary("after", "new_name", 0, -1), boundary("after", "new_name", days, 1)
     boundaries = renames.select("*", F.inline(F.array(*before, *after)))
 
-    relevant = snapshots.where(F.col("market_key") == HEAD_TO_HEAD).join(measured(boundaries.select(*_TEAM).distinct()), _TEAM, "left_semi")
+    names = measured(boundaries.select(*_TEAM).distinct())
+    relevant = snapshots.where(F.col("market_key") == HEAD_TO_HEAD).join(names, _TEAM, "left_semi")
     # Decimals keep the difference of two large running totals exact.
     moments = (
         clean_quotes(relevant, ["sport_key", *SERIES])
@@ -77,13 +80,18 @@ def rebrand_comparison(snapshots: DataFrame, records: DataFrame, days: int = 30)
     def within(period: str, name: str) -> Column:
         return F.sum(F.when(F.col("period") == period, F.when(F.col("sign") > 0, F.col(name)).otherwise(-F.col(name))))
 
-    periods = ("before", "after")
-    return running.where(F.isnotnull("period")).groupBy("franchise_id", "changed_at", "old_name", "new_name").agg(
-        *(within(period, "n_so_far").alias(f"n_{period}") for period in periods),
-        *(
-            F.try_divide(within(period, "total_so_far").cast("double"), within(period, "n_so_far")).alias(f"probability_{period}")
-            for period in periods
-        ),
+    def mean(period: str) -> Column:
+        return F.try_divide(within(period, "total_so_far").cast("double"), within(period, "n_so_far"))
+
+    return (
+        running.where(F.isnotnull("period"))
+        .groupBy("franchise_id", "changed_at", "old_name", "new_name")
+        .agg(
+            within("before", "n_so_far").alias("n_before"),
+            within("after", "n_so_far").alias("n_after"),
+            mean("before").alias("probability_before"),
+            mean("after").alias("probability_after"),
+        )
     )
 
 
@@ -115,9 +123,10 @@ def relisted_games(snapshots: DataFrame) -> DataFrame:
     listed = checkpoint(snapshots.where(filled("game_id")).select("game_id", *listing).distinct())
     complete = listed.where(filled(*listing) & iso_instant("commence_time").isNotNull())
     anchors = complete.groupBy(*listing).agg(F.min("game_id").alias("anchor"), F.count("*").alias("n_ids"))
-    links = complete.join(splittable(anchors.where(F.col("n_ids") > 1)), listing).where(F.col("game_id") != F.col("anchor"))
+    shared = splittable(anchors.where(F.col("n_ids") > 1))
+    links = complete.join(shared, listing).where(F.col("game_id") != F.col("anchor")).orderBy(*listing, "game_id")
 
-    members = smallest_connected(links.orderBy(*listing, "game_id").select("game_id", "anchor")).toDF("game_id", "fixture_id")
+    members = smallest_connected(links.select("game_id", "anchor")).toDF("game_id", "fixture_id")
     sizes = members.groupBy("fixture_id").agg(F.count("*").alias("n_others"))
     return (
         listed.select("game_id")

@@ -7,7 +7,7 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,7 +115,7 @@ def build(spark: SparkSession, args: Arguments) -> None:
     """Build the staging view, the dimensions and the fact."""
     lake = _lakehouse(spark, args)
     lake.publish_silver()
-    lake.warehouse.build(full_refresh=args.full_refresh)
+    lake.warehouse.build(full_refresh=args.full_refresh, lookback=timedelta(hours=args.lookback_hours))
     lake.warehouse.summary().show()
 
 
@@ -134,13 +134,17 @@ def run(spark: SparkSession, args: Arguments) -> int:
 
 def merge_corrections(spark: SparkSession, args: Arguments) -> None:
     """Merge corrected quotes into the fact."""
-    report = _lakehouse(spark, args).warehouse.fact.merge_corrections(_input(spark, args))
+    warehouse = _lakehouse(spark, args).warehouse
+    report = warehouse.fact.merge_corrections(_input(spark, args))
+    warehouse.publish_tables()
     print(f"Updated {report.n_updated} key(s) and inserted {report.n_inserted}.")
 
 
 def merge_late(spark: SparkSession, args: Arguments) -> None:
     """Upsert a batch of quotes into the fact, however late they are."""
-    _lakehouse(spark, args).warehouse.fact.merge_deliveries(_input(spark, args))
+    warehouse = _lakehouse(spark, args).warehouse
+    warehouse.fact.merge_deliveries(_input(spark, args))
+    warehouse.publish_tables()
 
 
 def merge_franchises(spark: SparkSession, args: Arguments) -> None:
@@ -191,7 +195,8 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument("--strict", action="store_true", help="fail on an unreadable document or time")
         return sub
 
-    command(poll, "feed_schedule").add_argument("--url", required=True, help=f"base URL; the key is ${API_KEY_VARIABLE}")
+    polling = command(poll, "feed_schedule")
+    polling.add_argument("--url", required=True, help=f"the feed's base URL; its key is read from ${API_KEY_VARIABLE}")
     command(ingest, "feed_responses")
     command(land, "feed_payloads")
     command(validate)
@@ -201,7 +206,9 @@ def build_parser() -> argparse.ArgumentParser:
     replaying.add_argument("--last", type=date.fromisoformat, required=True, help="the last day, included")
     command(compact).add_argument("--file-megabytes", type=int, default=layout.TARGET_FILE_BYTES >> 20)
     command(conform_quotes)
-    command(build).add_argument("--full-refresh", action="store_true", help="rebuild the fact, late rows included")
+    building = command(build)
+    building.add_argument("--full-refresh", action="store_true", help="rebuild the fact, late rows included")
+    building.add_argument("--lookback-hours", type=int, default=0, help="also take late rows this far behind the mark")
     command(check)
     command(run, "feed_responses")
     command(merge_corrections, "quote_corrections")

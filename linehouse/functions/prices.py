@@ -29,9 +29,9 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
-def is_priced() -> Column:
-    """Whether ``odds`` is a price one could bet at: finite and above 1. NaN sorts above infinity."""
-    return (F.col("odds") > 1) & (F.col("odds") < math.inf)
+def is_priced(odds: str = "odds") -> Column:
+    """Whether the price is one to bet at: finite and above 1. NaN sorts above infinity."""
+    return (F.col(odds) > 1) & (F.col(odds) < math.inf)
 
 
 def implied(odds: str = "odds") -> Column:
@@ -47,7 +47,8 @@ def price_ratio(odds: Column, base: Column) -> Column:
 def side() -> Column:
     """``home``, ``away`` or ``draw`` for a head-to-head outcome; null if it names none of them."""
     team = F.col("team")
-    return F.when(team == F.col("home_team"), "home").when(team == F.col("away_team"), "away").when(team == DRAW, "draw")
+    is_home, is_away = team == F.col("home_team"), team == F.col("away_team")
+    return F.when(is_home, "home").when(is_away, "away").when(team == DRAW, "draw")
 
 
 def is_final_score() -> Column:

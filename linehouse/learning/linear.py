@@ -51,7 +51,8 @@ def fit(
             (F.lit(1.0) if count is None else count).alias("count"),
         )
     )
-    varies = rows.agg(F.sum("count").alias("n"), *((F.min(name) < F.max(name)).alias(name) for name in (*features, "label"))).first()
+    spreads = ((F.min(name) < F.max(name)).alias(name) for name in (*features, "label"))
+    varies = rows.agg(F.sum("count").alias("n"), *spreads).first()
     used = [name for name in features if varies[name]]
     if not varies["label"] or not used:
         return {}

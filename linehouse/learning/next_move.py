@@ -64,7 +64,9 @@ def train_and_score(snapshots: DataFrame, store: Store, holdout: datetime = HOLD
         .agg(F.count("*").alias("n"), F.count_if("moved").alias("n_moved"))
     )
     with store.load() as load:
-        load.replace(HABITS, cells.groupBy(*_BOOK).agg(logit((F.sum("n_moved") + 5) / (F.sum("n") + 10)).alias("habit")))
+        # Ten imagined quotes, half of them moved, keep the habit of a rarely seen book near even.
+        habit = logit((F.sum("n_moved") + 5) / (F.sum("n") + 10))
+        load.replace(HABITS, cells.groupBy(*_BOOK).agg(habit.alias("habit")))
         habits = load.read(HABITS)
         share = F.col("n_moved") / F.col("n")
         examples = cells.join(habits, _BOOK)

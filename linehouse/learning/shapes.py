@@ -69,5 +69,8 @@ def _centres(shapes: DataFrame, k: int) -> list[list[float]]:
 
 
 def _nearest(centres: list[list[float]]) -> Column:
-    distances = F.array(*(sum((F.col(name) - value) ** 2 for name, value in zip(FEATURES, centre)) for centre in centres))
+    def squared_distance(centre: list[float]) -> Column:
+        return sum((F.col(name) - value) ** 2 for name, value in zip(FEATURES, centre))
+
+    distances = F.array(*map(squared_distance, centres))
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

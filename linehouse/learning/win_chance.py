@@ -25,11 +25,16 @@ def game_features(snapshots: DataFrame) -> DataFrame:
         .join(measured(game_starts(snapshots)), "game_id")
         .where(F.col("snapshot_time") < F.col("start_time"))
         .groupBy("game_id", "start_time", "bookmaker_key")
-        .agg(F.count("*").alias("n"), F.sum(implied()).alias("total"), F.max(F.struct("snapshot_time", "odds")).alias("last"))
+        .agg(
+            F.count("*").alias("n"),
+            F.sum(implied()).alias("total"),
+            F.max(F.struct("snapshot_time", "odds")).alias("last"),
+        )
     )
     market = logit(F.sum("total") / F.sum("n"))
     return per_bookmaker.groupBy("game_id", "start_time").agg(
-        market.alias("market_logit"), clipped(logit(F.avg(implied("last.odds"))) - market, -0.5, 0.5).alias("late_drift")
+        market.alias("market_logit"),
+        clipped(logit(F.avg(implied("last.odds"))) - market, -0.5, 0.5).alias("late_drift"),
     )
 
 
@@ -38,7 +43,9 @@ def home_win_probability(weights: Weights) -> Column:
     return logistic(F.col("market_logit") + linear_score(weights))
 
 
-def train_and_score(snapshots: DataFrame, reports: DataFrame, store: Store, holdout: datetime = HOLDOUT_START) -> DataFrame:
+def train_and_score(
+    snapshots: DataFrame, reports: DataFrame, store: Store, holdout: datetime = HOLDOUT_START
+) -> DataFrame:
     """Learn from settled games that start before ``holdout``, store the model, and score all later games."""
     results = game_winners(reports).select("game_id", (F.col("winner") == "home").cast("double").alias("home_won"))
     games = checkpoint(game_features(snapshots).join(results, "game_id", "left"))

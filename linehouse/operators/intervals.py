@@ -41,7 +41,8 @@ class Timeline:
         """Add the column ``name``: the value of the latest entry at or before each row's ``time``, or null."""
         same_key = [F.col(key) == F.col(own) for key, own in zip(keys, self._keys, strict=True)]
         in_force = (F.col("_time") <= F.col(time)) & (F.isnull("_until") | (F.col(time) < F.col("_until")))
-        found = rows.join(self._ranges, [*same_key, in_force], "left").select(*rows.columns, F.col("_value").alias(name))
+        ranged = rows.join(self._ranges, [*same_key, in_force], "left")
+        found = ranged.select(*rows.columns, F.col("_value").alias(name))
         if self._busy_entries is None:
             return found
         asked = rows.select(*keys, time).toDF(*self._keys, "_time").join(self._busy_keys, self._keys, "left_semi")

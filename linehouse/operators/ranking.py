@@ -38,3 +38,18 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame
     ranged = with_range_number(rows, order, "_range")
     counted = with_earlier(ranged, [], order, F.col("_range"), sums={name: F.lit(1)})
     return counted.withColumn(name, F.col(name) + 1).drop("_range")
+
+
+def with_percentiles(histogram: DataFrame, keys: Sequence[str], value: str, count: str, **percents: int) -> DataFrame:
+    """Add, under each keyword, the smallest ``value`` that so many percent of the key's cases do not exceed.
+
+    The histogram has one row per key and value, so the window spans distinct values and not cases.
+    """
+    in_order = Window.partitionBy(*keys).orderBy(value)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = histogram.withColumns({"_up_to": F.sum(count).over(in_order), "_total": F.sum(count).over(whole)})
+    percentiles = {
+        name: F.min(F.when(F.col("_up_to") * 100 >= F.col("_total") * percent, F.col(value))).over(whole)
+        for name, percent in percents.items()
+    }
+    return counted.withColumns(percentiles).drop("_up_to", "_total")

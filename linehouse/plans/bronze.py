@@ -6,7 +6,6 @@ import logging
 import re
 from datetime import datetime
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,9 +54,7 @@ def ingest(feed: Feed, raw: RawStore) -> DataFrame:
         }
     )
     latest = _last_fetched(replies.drop("document"), ["object_key", "failed_request"], "request_id")
-    indented = F.pandas_udf(_indent_all, "string")
-    receipt = raw.putting(latest.withColumn("body", indented("body")))
-    return checkpoint(receipt.select(*REQUEST_LOG.columns))
+    return checkpoint(raw.putting(latest.select(*REQUEST_LOG.columns, "body"), indent_json))
 
 
 def report_failures(receipt: DataFrame) -> dict[str, int]:
@@ -120,10 +117,6 @@ def indent_json(text: str) -> str:
     return "".join(pieces)
 
 
-def _indent_all(bodies: pd.Series) -> pd.Series:
-    return bodies.map(indent_json, na_action="ignore")
-
-
 def _last_fetched(rows: DataFrame, keys: list[str], tiebreak: str) -> DataFrame:
     """Each key's latest row, and in ``n_replaced`` how many others it had. Tasks combine before shuffling."""
     order = ["fetched_at", tiebreak]

@@ -30,7 +30,9 @@ def rejection_reason() -> Column:
 def conformed_quotes(snapshots: DataFrame) -> DataFrame:
     """Type the rows and keep one for each series and time: the best price, then a fixed tiebreak."""
     typed = {name: blank_to_null(name) for name, kind in QUOTE.items() if kind == "string"}
-    typed.update(odds=finite(F.col("odds")), commence_time=iso_instant("commence_time"), snapshot_time=snapshot_instant())
+    typed["odds"] = finite(F.col("odds"))
+    typed["commence_time"] = iso_instant("commence_time")
+    typed["snapshot_time"] = snapshot_instant()
     accepted = snapshots.where(rejection_reason().isNull()).select(*(typed[name].alias(name) for name in QUOTE))
     preference = [F.desc_nulls_last("odds"), *map(F.asc_nulls_last, _TIEBREAKS)]
     return first_per_key(accepted, [*SERIES, "snapshot_time"], preference)

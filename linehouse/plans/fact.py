@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from linehouse.functions.keys import quote_id, quote_id_text
 from linehouse.functions.times import snapshot_instant, snapshot_text, utc_date
+from linehouse.operators.joins import measured
 from linehouse.operators.ranking import first_per_key
 from linehouse.schemas import QUOTE
-from linehouse.session import checkpoint
 from linehouse.sources.tables import Load, Store, Table, distinct_dates
 
 logger = logging.getLogger(__name__)
@@ -103,15 +103,22 @@ class Fact:
         (seconds,) = self.store.read(FACT, {max(days)}).agg(F.unix_seconds(F.max("snapshot_time"))).first()
         return EPOCH + timedelta(seconds=seconds)
 
-    def load(self, source: DataFrame, *, full_refresh: bool = False, run: str | None = None) -> None:
+    def load(
+        self,
+        source: DataFrame,
+        *,
+        full_refresh: bool = False,
+        lookback: timedelta = timedelta(0),
+        run: str | None = None,
+    ) -> None:
         """Build the fact from all of ``source`` the first time or on a full refresh, else extend it.
 
-        Extending adds the snapshots after the mark, so late rows wait for a full refresh. With a
-        ``run`` label the load is entered in the run log.
+        Extending merges in the snapshots after the mark, less any ``lookback``. Rows later than
+        that wait for a full refresh. With a ``run`` label the load is entered in the run log.
         """
         mark = self.mark() if self.store.has(FACT) and not full_refresh else None
         with self.store.load() as load:
-            added = self._rebuild(load, source) if mark is None else _insert_newer(load, source, mark)
+            added = self._rebuild(load, source) if mark is None else self._merge_newer(load, source, mark - lookback)
             if run is not None:
                 load.append(RUN_LOG, _run_entry(load, run, mark, source, self.store.scan(FACT, added)))
 
@@ -121,7 +128,7 @@ class Fact:
             return
         mark = self.mark()
         with self.store.load(batch_id) as load:
-            _insert_newer(load, batch, mark)
+            self._merge_newer(load, batch, mark)
             load.append(SET_ASIDE, _with_reason(batch.where(~is_after(mark))))
 
     def merge_deliveries(self, batch: DataFrame) -> None:
@@ -141,13 +148,20 @@ class Fact:
             load.append(SET_ASIDE, _with_reason(batch.where(~has_time)).subtract(load.read(SET_ASIDE)))
 
     def merge_corrections(self, corrections: DataFrame) -> MergeReport:
-        """Put the last issued correction of each id in the place of all its stored rows, or insert it."""
+        """Put the last issued correction of each id in the place of all its stored rows, or insert it.
+
+        A correction is ignored if a later one for its id was merged before.
+        """
         days = _days_sharing_ids(corrections)
-        issued = fact_rows(corrections, F.col("issued_at").alias("loaded_at"), "correction_id")
-        winners = checkpoint(first_per_key(issued, ["snapshot_id"], [F.desc("loaded_at"), F.desc("correction_id")]))
+        stored = self.store.read(MERGED_FACT, days)
+        arrived = fact_rows(corrections, F.col("issued_at").alias("loaded_at"), "correction_id")
+        rivals = stored.where(F.isnotnull("correction_id")).withColumn("is_new", F.lit(False))
+        issued = rivals.unionByName(arrived.withColumn("is_new", F.lit(True)))
+        last = first_per_key(issued, ["snapshot_id"], [*map(F.desc, ("loaded_at", "correction_id", "is_new"))])
+        winners = measured(last.where("is_new").drop("is_new"))
+
+        n_updated = stored.join(winners, "snapshot_id", "left_semi").select("snapshot_id").distinct().count()
         with self.store.load() as load:
-            stored = load.read(MERGED_FACT, days)
-            n_updated = stored.join(winners, "snapshot_id", "left_semi").select("snapshot_id").distinct().count()
             load.replace(MERGED_FACT, stored.join(winners, "snapshot_id", "left_anti").unionByName(winners), days)
         report = MergeReport(n_updated, winners.count() - n_updated)
         logger.info("Corrections updated %d key(s) and inserted %d", *report)
@@ -158,19 +172,19 @@ class Fact:
         n_untimed = load.read(FACT, {None}).count()
         if n_untimed and self.strict:
             (example,) = source.where(snapshot_instant().isNull()).select("snapshot_time").first()
-            raise InvalidSnapshotTimeError(f"{n_untimed} row(s) have a snapshot time that cannot be read, such as {example!r}")
+            raise InvalidSnapshotTimeError(f"{n_untimed} snapshot time(s) cannot be read, such as {example!r}")
         if n_untimed:
             logger.warning("%d fact row(s) have a snapshot time that cannot be read", n_untimed)
         return added
 
+    def _merge_newer(self, load: Load, source: DataFrame, since: datetime) -> list[str]:
+        """Insert the rows after ``since`` whose ``snapshot_id`` is not stored yet. No file is rewritten.
 
-def _insert_newer(load: Load, source: DataFrame, mark: datetime) -> list[str]:
-    """Merge the rows after the mark by ``snapshot_id``.
-
-    An id covers the snapshot time and every stored time is at or before the mark, so the merge has
-    nothing to match. It comes down to its inserts, and no stored file is read or rewritten.
-    """
-    return load.append(FACT, fact_rows(source.where(is_after(mark))))
+        An id covers the snapshot time, so only stored rows after ``since`` have to be looked at.
+        """
+        recent_days = {day for day in self.store.dates(FACT) if day and day >= since.date()}
+        stored = load.read(FACT, recent_days).where(F.col("snapshot_time") > since)
+        return load.append(FACT, fact_rows(source.where(is_after(since))).join(stored, "snapshot_id", "left_anti"))
 
 
 def _with_reason(rows: DataFrame) -> DataFrame:

@@ -54,7 +54,8 @@ def team_history(snapshots: DataFrame) -> DataFrame:
 def franchise_versions(records: DataFrame) -> DataFrame:
     """Each stretch in which a franchise's details stayed the same, from ``valid_from`` to ``valid_to``."""
     states = standing_records(records)
-    return runs(states, ["franchise_id"], "observed_at", list(_FRANCHISE_DETAILS), slices=time_slice("observed_at", DAY))
+    days = time_slice("observed_at", DAY)
+    return runs(states, ["franchise_id"], "observed_at", list(_FRANCHISE_DETAILS), slices=days)
 
 
 def standing_records(records: DataFrame) -> DataFrame:

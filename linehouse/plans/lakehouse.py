@@ -20,7 +20,9 @@ class Lakehouse:
     that name unless ``source`` names another table.
     """
 
-    def __init__(self, spark: SparkSession, root: str, *, prefix: str = "", source: str | None = None, strict: bool = False):
+    def __init__(
+        self, spark: SparkSession, root: str, *, prefix: str = "", source: str | None = None, strict: bool = False
+    ):
         self.raw = RawStore(spark, root)
         self.requests = self.store("requests")
         self.silver = Silver(self.store("silver"), WIDE_SILVER, strict=strict)

@@ -114,7 +114,8 @@ FROM bronze_objects WHERE {IS_BRONZE_KEY} AND silver_key NOT IN (SELECT object_k
 RECONCILIATION = f"""WITH raw AS (
     SELECT {_TWIN_KEY} AS silver_key, object_key AS bronze_key, last_modified AS bronze_modified
     FROM bronze_objects WHERE {IS_BRONZE_KEY}),
-flattened AS (SELECT object_key AS silver_key, last_modified AS silver_modified FROM silver_objects WHERE {IS_SILVER_KEY})
+flattened AS (SELECT object_key AS silver_key, last_modified AS silver_modified
+FROM silver_objects WHERE {IS_SILVER_KEY})
 SELECT silver_key, bronze_key,
     CASE WHEN silver_modified IS NULL THEN 'pending' WHEN bronze_key IS NULL THEN 'orphan'
         WHEN bronze_modified > silver_modified THEN 'stale' ELSE 'done' END AS state,
@@ -193,7 +194,8 @@ FROM offered GROUP BY ALL"""
 NEWEST_DELIVERIES = f"""WITH {SOURCE}
 SELECT {FACT_COLUMNS} FROM source WHERE instant IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY snapshot_id
-    ORDER BY loaded_at DESC, odds DESC NULLS LAST, game_id, home_team, away_team, bookmaker_key, team, commence_time) = 1"""
+    ORDER BY loaded_at DESC, odds DESC NULLS LAST, game_id, home_team, away_team, bookmaker_key, team,
+        commence_time) = 1"""
 
 CORRECTED_FACT = f"""WITH {SOURCE},
 winners AS (

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linehouse.functions.keys import QUOTE_GRAIN, quote_id
-from linehouse.functions.prices import HEAD_TO_HEAD, filled, is_priced, side
+from linehouse.functions.prices import HEAD_TO_HEAD, filled, implied, is_priced, side
 from linehouse.functions.times import snapshot_instant, utc_date
 from linehouse.operators.joins import measured
 from linehouse.operators.quotes import team_appearances
+from linehouse.operators.ranking import first_per_key
 from linehouse.plans.dimensions import CALENDAR_END, CALENDAR_START
 
 
@@ -40,6 +41,35 @@ def duplicate_quotes(snapshots: DataFrame) -> DataFrame:
     return audit.select("snapshot_id", cause.alias("cause"), *audit.columns[1:])
 
 
+def correction_impact(snapshots: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Per bookmaker, how many quotes its last corrections ``added``, ``voided``, ``repriced`` or left ``unchanged``.
+
+    A correction is held against the highest price that its quote had. ``mean_shift`` is the mean
+    absolute change in implied probability where both prices are usable.
+    """
+    issued = corrections.withColumn("snapshot_id", quote_id())
+    last = first_per_key(issued, ["snapshot_id"], [F.desc("issued_at"), F.desc("correction_id")])
+    winners = measured(last.select("snapshot_id", "bookmaker_key", "odds"))
+    originals = (
+        snapshots.select(quote_id().alias("snapshot_id"), "odds")
+        .join(winners, "snapshot_id", "left_semi")
+        .groupBy("snapshot_id")
+        .agg(F.max("odds").alias("old_odds"), F.count("*").alias("n_rows"))
+    )
+    effect = (
+        F.when(F.isnull("n_rows"), "added")
+        .when(F.col("odds").eqNullSafe(F.col("old_odds")), "unchanged")
+        .when(F.isnull("odds"), "voided")
+        .otherwise("repriced")
+    )
+    shift = F.when(is_priced() & is_priced("old_odds"), F.abs(implied() - implied("old_odds")))
+    return (
+        winners.join(originals, "snapshot_id", "left")
+        .groupBy("bookmaker_key", effect.alias("effect"))
+        .agg(F.count("*").alias("n_quotes"), F.avg(shift).alias("mean_shift"))
+    )
+
+
 def referential_rules(snapshots: DataFrame, schedule: DataFrame, records: DataFrame) -> DataFrame:
     """Per sport, how many rows name an unknown day, sport, team or side, or an impossible price.
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linehouse.functions.times import HOUR, seconds_between, utc_date
+from linehouse.functions.times import DAY, HOUR, seconds_between, snapshot_instant, utc_date
+from linehouse.operators.documents import game_count
 from linehouse.operators.quotes import timed
-from linehouse.operators.ranking import with_range_number
+from linehouse.operators.ranking import with_percentiles, with_range_number
 from linehouse.operators.sequences import runs, time_slice, with_earlier, with_neighbours
 from linehouse.session import checkpoint
 from linehouse.sources.feed import active_schedule, with_failure
@@ -53,18 +54,67 @@ def load_lateness(snapshots: DataFrame) -> DataFrame:
         )
         .agg(F.sum("count").alias("n_rows"), F.sum(behind_mark).alias("n_behind_mark"))
     )
-    day = Window.partitionBy("sport_key", "load_date")
-    shares = histogram.withColumns({"up_to": F.sum("n_rows").over(day.orderBy("delay")), "total": F.sum("n_rows").over(day)})
-
-    def percentile(percent: int) -> Column:
-        return F.min(F.when(F.col("up_to") * 100 >= F.col("total") * percent, F.col("delay")))
-
-    return shares.groupBy("sport_key", "load_date").agg(
-        F.sum("n_rows").alias("n_rows"),
-        percentile(50).alias("median_delay"),
-        percentile(95).alias("p95_delay"),
-        F.max("delay").alias("max_delay"),
-        F.sum("n_behind_mark").alias("n_behind_mark"),
+    day = ["sport_key", "load_date"]
+    return (
+        with_percentiles(histogram, day, "delay", "n_rows", median_delay=50, p95_delay=95)
+        .groupBy(*day)
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.max("median_delay").alias("median_delay"),
+            F.max("p95_delay").alias("p95_delay"),
+            F.max("delay").alias("max_delay"),
+            F.sum("n_behind_mark").alias("n_behind_mark"),
+        )
+    )
+
+
+def source_freshness(
+    snapshots: DataFrame, schedule: DataFrame, warn_polls: int = 2, error_polls: int = 12
+) -> DataFrame:
+    """How many polls each scheduled sport lagged behind at the end of every day on which rows were loaded.
+
+    It is what a nightly freshness check would have seen: only rows loaded by then count, and no
+    snapshot dated after its own arrival. ``status`` is ``pass``, ``warn``, ``error`` or ``never_seen``.
+    """
+    newest = F.max(F.when(snapshot_instant() <= F.col("loaded_at"), snapshot_instant()))
+    loads = snapshots.groupBy("sport_key", "snapshot_time", "loaded_at").count()
+    days = checkpoint(loads.groupBy("sport_key", utc_date("loaded_at").alias("load_date")).agg(newest.alias("newest")))
+    load_dates = days.agg(F.collect_set("load_date")).scalar()
+    planned = active_schedule(schedule).select(
+        F.col("sport").alias("sport_key"), "poll_minutes", F.explode(load_dates).alias("load_date")
+    )
+    age = (F.unix_date("load_date").cast("bigint") + 1) * DAY - F.unix_seconds("newest_snapshot")
+    behind = F.floor(age / 60 / F.col("poll_minutes"))
+    status = F.when(behind >= error_polls, "error").when(behind >= warn_polls, "warn").when(behind.isNotNull(), "pass")
+    return (
+        planned.join(days, ["sport_key", "load_date"], "left")
+        .withColumn("newest_snapshot", F.max("newest").over(Window.partitionBy("sport_key").orderBy("load_date")))
+        .withColumns({"polls_behind": behind, "status": status.otherwise("never_seen")})
+        .drop("poll_minutes", "newest")
+    )
+
+
+def feed_health(replies: DataFrame) -> DataFrame:
+    """Per sport and day, how many requests failed and why, how many listed no game, and how long they took."""
+    day = ["sport", "fetch_date"]
+    failure = F.col("failure")
+    counts = {
+        "n_requests": F.lit(True),
+        "n_timeouts": failure == "timeout",
+        "n_refused": failure == "refused",
+        "n_bad_bodies": failure == "bad_body",
+        "n_empty": failure.isNull() & (game_count(F.col("document")) == 0),
+    }
+    histogram = (
+        with_failure(replies)
+        .groupBy("sport", utc_date("fetched_at").alias("fetch_date"), "elapsed_ms")
+        .agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
+    )
+    return (
+        with_percentiles(histogram, day, "elapsed_ms", "n_requests", median_ms=50, p95_ms=95)
+        .groupBy(*day, "median_ms", "p95_ms")
+        .agg(*(F.sum(name).alias(name) for name in counts))
+        .select(*day, *counts, "median_ms", "p95_ms")
     )
 
 

@@ -37,6 +37,11 @@ def duplicate_quote_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.duplicate_quotes(read_snapshots(spark, folder))
 
 
+def correction_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Show what the corrections do to each bookmaker's quotes."""
+    return audits.correction_impact(read_snapshots(spark, folder), read_input(spark, folder, "quote_corrections"))
+
+
 def referential_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Check the quotes against the calendar, the schedule and the team register."""
     schedule, records = read_input(spark, folder, "feed_schedule"), read_input(spark, folder, "team_records")
@@ -58,6 +63,16 @@ def load_lateness(spark: SparkSession, folder: str) -> DataFrame:
     return freshness.load_lateness(read_snapshots(spark, folder))
 
 
+def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Rate each scheduled sport's freshness at the end of every load day."""
+    return freshness.source_freshness(read_snapshots(spark, folder), read_input(spark, folder, "feed_schedule"))
+
+
+def feed_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the feed's failures and response times per sport and day."""
+    return freshness.feed_health(read_input(spark, folder, "feed_responses"))
+
+
 def feed_outages(spark: SparkSession, folder: str) -> DataFrame:
     """Group the failed feed requests into outages."""
     return freshness.feed_outages(read_input(spark, folder, "feed_responses"))

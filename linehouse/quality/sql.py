@@ -1,6 +1,6 @@
 """What each check and audit must return, stated in plain SQL over the input tables."""
 
-from linehouse.operators.sql import APPEARANCES, MODELS, NODES, SOURCE, elements, number, only_text
+from linehouse.operators.sql import APPEARANCES, MODELS, NODES, QUOTE_ID, SOURCE, elements, number, only_text
 
 CHECK_REPORT = f"""WITH {MODELS},
 cells AS (
@@ -48,6 +48,19 @@ SELECT snapshot_id, CASE WHEN n_grains > 1 THEN 'key_collision' WHEN n_prices >
     WHEN n_loads > 1 THEN 'reloaded' ELSE 'repeated' END AS cause, * EXCLUDE (snapshot_id)
 FROM repeated"""
 
+CORRECTION_IMPACT = f"""WITH {SOURCE},
+originals AS (SELECT snapshot_id, max(odds) AS old_odds, true AS known FROM source GROUP BY ALL),
+winners AS (
+    SELECT *, {QUOTE_ID} AS snapshot_id FROM quote_corrections
+    QUALIFY row_number() OVER (PARTITION BY snapshot_id ORDER BY issued_at DESC, correction_id DESC) = 1)
+SELECT bookmaker_key,
+    CASE WHEN known IS NULL THEN 'added' WHEN odds IS NOT DISTINCT FROM old_odds THEN 'unchanged'
+        WHEN odds IS NULL THEN 'voided' ELSE 'repriced' END AS effect,
+    count(*) AS n_quotes,
+    avg(CASE WHEN isfinite(odds + old_odds) AND least(odds, old_odds) > 1 THEN abs(1 / odds - 1 / old_odds) END)
+        AS mean_shift
+FROM winners LEFT JOIN originals USING (snapshot_id) GROUP BY ALL"""
+
 REFERENTIAL_RULES = f"""WITH {SOURCE},
 names AS (SELECT DISTINCT sport_key AS sport, team_name FROM team_records),
 verdicts AS (
@@ -91,6 +104,32 @@ SELECT sport_key, CAST(loaded_at AS DATE) AS load_date, count(*) AS n_rows,
     max(delay) AS max_delay, count(*) FILTER (instant <= mark) AS n_behind_mark
 FROM used GROUP BY ALL"""
 
+SOURCE_FRESHNESS = f"""WITH {SOURCE},
+loads AS (
+    SELECT sport_key, CAST(loaded_at AS DATE) AS day, max(instant) FILTER (instant <= loaded_at) AS newest
+    FROM source GROUP BY ALL),
+nights AS (
+    SELECT sport, poll_minutes, unnest((SELECT list(DISTINCT day) FROM loads)) AS load_date
+    FROM feed_schedule WHERE poll_minutes > 0),
+seen AS (
+    SELECT *, (SELECT max(newest) FROM loads WHERE sport_key = sport AND day <= load_date) AS newest_snapshot
+    FROM nights)
+SELECT sport AS sport_key, load_date, newest_snapshot,
+    date_diff('second', newest_snapshot, load_date + INTERVAL 1 DAY) // (poll_minutes * 60) AS polls_behind,
+    CASE WHEN polls_behind >= 12 THEN 'error' WHEN polls_behind >= 2 THEN 'warn'
+        WHEN polls_behind IS NULL THEN 'never_seen' ELSE 'pass' END AS status
+FROM seen"""
+
+FEED_HEALTH = """WITH replies AS (
+    SELECT *, CASE WHEN http_status < 400 AND json_valid(body) THEN body END AS document FROM feed_responses)
+SELECT sport, CAST(fetched_at AS DATE) AS fetch_date, count(*) AS n_requests,
+    count(*) FILTER (http_status IS NULL) AS n_timeouts, count(*) FILTER (http_status >= 400) AS n_refused,
+    count(*) FILTER (http_status < 400 AND document IS NULL) AS n_bad_bodies,
+    count(*) FILTER (json_type(document) <> 'OBJECT' AND json_array_length(document) = 0) AS n_empty,
+    list(elapsed_ms ORDER BY elapsed_ms)[(count(*) * 50 + 99) // 100] AS median_ms,
+    list(elapsed_ms ORDER BY elapsed_ms)[(count(*) * 95 + 99) // 100] AS p95_ms
+FROM replies GROUP BY ALL"""
+
 FEED_OUTAGES = """WITH requests AS (
     SELECT *, coalesce(http_status < 400 AND json_valid(body), false) AS succeeded,
         count(*) FILTER (succeeded) OVER w AS n_successes, lead(fetched_at) OVER w AS next_at
@@ -109,7 +148,8 @@ shaped AS (
         CASE shape WHEN 'list' THEN json_extract(document, '$[0]') ELSE document END AS game
     FROM parsed)
 SELECT object_key, shape,
-    CAST(CASE shape WHEN 'list' THEN json_array_length(document) WHEN 'object' THEN 1 WHEN 'scalar' THEN 0 END AS BIGINT)
+    CAST(CASE shape WHEN 'list' THEN json_array_length(document) WHEN 'object' THEN 1 WHEN 'scalar' THEN 0 END
+        AS BIGINT)
         AS n_games,
     {only_text("game", "id")} AS first_game_id, {only_text("game", "home_team")} AS first_home_team,
     {only_text("game", "away_team")} AS first_away_team

@@ -28,7 +28,8 @@ TIMEOUT_SECONDS = 60
 
 Transport = Callable[[str, float], tuple[int | None, bytes | None]]
 
-_CALL = "sport string, regions string, markets string, fetched_at timestamp, http_status int, elapsed_ms int, body binary"
+_CALL = """sport string, regions string, markets string,
+    fetched_at timestamp, http_status int, elapsed_ms int, body binary"""
 _ARROW_CALL = pa.schema(
     {
         "sport": pa.string(),

@@ -12,15 +12,15 @@ class Folder:
     """A folder on local disk, HDFS or an object store. Names passed to it are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path_class = self._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        self._path_class = self._hadoop.Path
         location = self._path_class(str(path))
         self._fs = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.uri: str = self._fs.makeQualified(location).toString().rstrip("/")
 
-    def exists(self) -> bool:
-        """Whether the folder is there."""
-        return self._fs.exists(self._path(""))
+    def exists(self, name: str = "") -> bool:
+        """Whether the folder, or a name in it, is there."""
+        return self._fs.exists(self._path(name))
 
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
@@ -29,12 +29,12 @@ class Folder:
 
     def matching(self, pattern: str) -> list[str]:
         """The sorted names that match a glob pattern."""
-        root = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.uri)
-        found = self._fs.globStatus(self._path_class(f"{root}/{pattern}"))
-        if not found:
-            return []
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
-        return sorted(path.toString()[len(self.uri) + 1 :] for path in paths)
+        return [self._name(path) for path in self._glob(pattern)]
+
+    def last_matching(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob pattern, if any does."""
+        paths = self._glob(pattern)
+        return self._name(paths[-1]) if paths else None
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -62,3 +62,11 @@ class Folder:
 
     def _path(self, name: str):
         return self._path_class(f"{self.uri}/{name}")
+
+    def _name(self, path) -> str:
+        return path.toString()[len(self.uri) + 1 :]
+
+    def _glob(self, pattern: str):
+        root = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.uri)
+        found = self._fs.globStatus(self._path_class(f"{root}/{pattern}"))
+        return self._hadoop.FileUtil.stat2Paths(found) if found else []

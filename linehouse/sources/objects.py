@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from urllib.parse import quote, unquote
 
@@ -20,8 +20,12 @@ from pyspark.sql import functions as F
 from linehouse.functions.keys import BRONZE_PREFIX, key_date
 from linehouse.sources.folders import Folder
 
+Batches = Iterator[pa.RecordBatch]
+
 _LISTING = "object_key string, last_modified timestamp, size_bytes bigint"
-_ARROW_LISTING = pa.schema({"object_key": pa.string(), "last_modified": pa.timestamp("us", "UTC"), "size_bytes": pa.int64()})
+_ARROW_LISTING = pa.schema(
+    {"object_key": pa.string(), "last_modified": pa.timestamp("us", "UTC"), "size_bytes": pa.int64()}
+)
 
 # Bodies are handed back to Spark in batches of about this many bytes.
 _BATCH_BYTES = 32 * 1024 * 1024
@@ -47,13 +51,13 @@ class RawStore:
         """Write each ``body`` at its ``object_key``, which must be unique among the rows."""
         self.putting(documents.select("object_key", "body")).write.format("noop").mode("append").save()
 
-    def putting(self, documents: DataFrame) -> DataFrame:
+    def putting(self, documents: DataFrame, lay_out: Callable[[str], str] | None = None) -> DataFrame:
         """The rows without ``body``, each passed on once its file is written, unless it has no key.
 
-        Writing happens when the result is computed. A file appears whole or not at all, so a
-        retried task does no harm.
+        ``lay_out`` may reformat each body first. Writing happens when the result is computed. A file
+        appears whole or not at all, so a retried task does no harm.
         """
-        return documents.mapInArrow(partial(_write_files, self.uri), documents.drop("body").schema)
+        return documents.mapInArrow(partial(_write_files, self.uri, lay_out), documents.drop("body").schema)
 
     def list(self, sport: str | None = None, dates: tuple | None = None, prefix: str = BRONZE_PREFIX) -> DataFrame:
         """``object_key``, ``last_modified`` and ``size_bytes`` of every file of one sport or of all.
@@ -76,7 +80,8 @@ class RawStore:
 
     def _spread(self, objects: DataFrame) -> DataFrame:
         # Keys are tiny but stand for much work, so adaptive execution must not merge these tasks.
-        tasks = max(self.spark.sparkContext.defaultParallelism, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        shuffle_tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(shuffle_tasks, self.spark.sparkContext.defaultParallelism)
         return objects.repartition(tasks, "object_key")
 
 
@@ -90,16 +95,17 @@ def _path(root: str, key: str) -> str:
     return f"{root}/" + _UNSAFE.sub(lambda found: "%2E" if found[0] == "." else quote(found[0], safe=""), key)
 
 
-def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_files(uri: str, lay_out: Callable[[str], str] | None, batches: Batches) -> Batches:
     files, root = _open(uri)
     for batch in batches:
         for key, body in zip(batch["object_key"].to_pylist(), batch["body"]):
             if key is not None:
-                _write_whole(files, root, _path(root, key), body.as_buffer())
+                content = lay_out(body.as_py()).encode() if lay_out else body.as_buffer()
+                _write_whole(files, root, _path(root, key), content)
         yield batch.drop_columns(["body"])
 
 
-def _write_whole(files: arrow_fs.FileSystem, root: str, path: str, content: pa.Buffer) -> None:
+def _write_whole(files: arrow_fs.FileSystem, root: str, path: str, content: bytes | pa.Buffer) -> None:
     # An upload to an object store is atomic by itself; elsewhere the rename is.
     draft = path if files.type_name in ("s3", "gcs") else f"{root}/_drafts/{uuid.uuid4().hex}"
     if draft != path:
@@ -111,11 +117,11 @@ def _write_whole(files: arrow_fs.FileSystem, root: str, path: str, content: pa.B
         files.move(draft, path)
 
 
-def _list_files(uri: str, depth: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_files(uri: str, depth: int | None, batches: Batches) -> Batches:
     """Replace each folder, a key that ends in a slash, by its content down to ``depth`` levels."""
     files, root = _open(uri)
 
-    def expand(entries: list[dict], levels: int | None) -> Iterator[pa.RecordBatch]:
+    def expand(entries: list[dict], levels: int | None) -> Batches:
         kept = []
         for entry in entries:
             if levels == 0 or not entry["object_key"].endswith("/") or entry.get("size_bytes") is not None:
@@ -137,7 +143,7 @@ def _list_files(uri: str, depth: int | None, batches: Iterator[pa.RecordBatch])
         yield from expand(batch.to_pylist(), depth)
 
 
-def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_files(uri: str, batches: Batches) -> Batches:
     files, root = _open(uri)
     for batch in batches:
         bodies, size = [], 0

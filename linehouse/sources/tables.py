@@ -12,6 +12,7 @@ import json
 import uuid
 from collections.abc import Container, Iterator, Sequence
 from contextlib import contextmanager
+from copy import deepcopy
 from dataclasses import dataclass
 from datetime import date
 
@@ -44,6 +45,7 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._listing = {"version": 0, "batch": -1, "tables": {}}
 
     def has(self, table: Table) -> bool:
         """Whether the table was ever published, even without rows."""
@@ -98,18 +100,21 @@ class Store:
     def load(self, batch_id: int | None = None) -> Iterator[Load]:
         """Collect a run's writes and publish them at once if the block ends without an error."""
         before = self._published()
-        load = Load(self, before["tables"])
+        load = Load(self, deepcopy(before["tables"]))
         yield load
         batch = before["batch"] if batch_id is None else batch_id
         self.publish({"version": before["version"] + 1, "batch": batch, "tables": load.folders})
 
     def publish(self, listing: dict) -> None:
         """Switch readers to a new list of folders. Fails if another run got there first."""
-        self.folder.create_text(f"_published/{listing['version']:010d}.json", json.dumps(listing))
+        self.folder.create_text(_listing_name(listing["version"]), json.dumps(listing))
+        self._listing = listing
 
     def _published(self) -> dict:
-        names = self.folder.matching("_published/*.json")
-        return json.loads(self.folder.read_text(names[-1])) if names else {"version": 0, "batch": -1, "tables": {}}
+        # The lists are numbered without gaps, so one probe shows whether the known one is still the newest.
+        if self.folder.exists(_listing_name(self._listing["version"] + 1)):
+            self._listing = json.loads(self.folder.read_text(self.folder.last_matching("_published/*.json")))
+        return self._listing
 
 
 class Load:
@@ -123,7 +128,7 @@ class Load:
         """The table as it would be if this load were published now."""
         return self.store.scan(table, _within(self.folders.get(table.name, []), dates))
 
-    def append(self, table: Table, rows: DataFrame, *, rows_per_file: int = 0, arranged: bool = False) -> list[str]:
+    def append(self, table: Table, rows: DataFrame, *, arranged: bool = False) -> list[str]:
         """Add rows and return the folders that they went to.
 
         Rows are first gathered by folder so that tasks do not each leave a file in every one, and
@@ -133,16 +138,18 @@ class Load:
         if table.partition_by and not arranged:
             rows = rows.hint("rebalance", *table.partition_by)
         load_id = uuid.uuid4().hex[:16]
-        writer = rows.write.partitionBy(*table.partition_by).options(maxRecordsPerFile=rows_per_file, **NO_SUCCESS_FILE)
+        writer = rows.write.partitionBy(*table.partition_by).options(**NO_SUCCESS_FILE)
         writer.parquet(f"{self.store.location(table)}/{LOAD_ID}={load_id}")
         added = self.store.written_folders(table, load_id)
         self.folders.setdefault(table.name, []).extend(added)
         return added
 
-    def replace(self, table: Table, rows: DataFrame, dates: Dates | None = None, **layout) -> list[str]:
+    def replace(
+        self, table: Table, rows: DataFrame, dates: Dates | None = None, *, arranged: bool = False
+    ) -> list[str]:
         """Put rows in the place of the whole table, or of some dates, even those left without rows."""
         self._retire(table, _within(self.folders.get(table.name, []), dates))
-        return self.append(table, rows, **layout)
+        return self.append(table, rows, arranged=arranged)
 
     def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str], dates: Dates | None = None) -> None:
         """Add rows in place of all stored rows with the same key, null being a value.
@@ -178,6 +185,10 @@ def distinct_dates(rows: DataFrame, day: Column | str) -> set[date | None]:
     return {found for (found,) in rows.select(day).distinct().collect()}
 
 
+def _listing_name(version: int) -> str:
+    return f"_published/{version:010d}.json"
+
+
 def _within(folders: Sequence[str], dates: Dates | None) -> list[str]:
     return [folder for folder in folders if dates is None or _folder_date(folder) in dates]
 

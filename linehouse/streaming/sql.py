@@ -1,6 +1,15 @@
 """What each streaming job's table must hold once all rows have arrived, stated in plain SQL."""
 
-from linehouse.operators.sql import APPEARANCES, FACT_COLUMNS, IS_BRONZE_KEY, NODES, QUOTE_COLUMNS, QUOTES, SERIES, SOURCE
+from linehouse.operators.sql import (
+    APPEARANCES,
+    FACT_COLUMNS,
+    IS_BRONZE_KEY,
+    NODES,
+    QUOTE_COLUMNS,
+    QUOTES,
+    SERIES,
+    SOURCE,
+)
 
 FLATTENED_DOCUMENTS = f"""WITH documents AS (SELECT * FROM bronze_objects WHERE {IS_BRONZE_KEY}), {NODES}
 SELECT object_key, {QUOTE_COLUMNS} FROM flat"""
@@ -28,7 +37,8 @@ accepted AS (
     SELECT * FROM source WHERE named AND priced AND instant IS NOT NULL
     QUALIFY coalesce(instant > max(instant) OVER (PARTITION BY {SERIES} ORDER BY loaded_at, instant, odds DESC
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true))
-SELECT {SERIES}, instant AS snapshot_time, odds, lag(odds) OVER (PARTITION BY {SERIES} ORDER BY instant) AS previous_odds,
+SELECT {SERIES}, instant AS snapshot_time, odds,
+    lag(odds) OVER (PARTITION BY {SERIES} ORDER BY instant) AS previous_odds,
     round(odds / previous_odds, 9) AS price_ratio, loaded_at AS alerted_at
 FROM accepted QUALIFY price_ratio >= 1.1 OR price_ratio <= 0.9"""
 
@@ -42,10 +52,12 @@ FROM counted GROUP BY ALL"""
 
 QUOTING_SESSIONS = f"""WITH {SOURCE},
 paused AS (
-    SELECT *, instant > lag(instant) OVER (PARTITION BY game_id, bookmaker_key ORDER BY instant) + INTERVAL 8 HOUR AS opens
+    SELECT *, instant > lag(instant) OVER (PARTITION BY game_id, bookmaker_key ORDER BY instant) + INTERVAL 8 HOUR
+        AS opens
     FROM source WHERE game_id <> '' AND bookmaker_key <> '' AND instant IS NOT NULL),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY game_id, bookmaker_key ORDER BY instant) AS session FROM paused)
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY game_id, bookmaker_key ORDER BY instant) AS session
+    FROM paused)
 SELECT game_id, bookmaker_key, min(instant) AS session_start, max(instant) AS session_end, count(*) AS n_rows
 FROM numbered GROUP BY game_id, bookmaker_key, session"""
 
@@ -55,4 +67,5 @@ SELECT report_id, game_id, bookmaker_key, side, instant AS snapshot_time, odds,
         ELSE home_score = away_score END AS won
 FROM source JOIN game_results USING (game_id)
 WHERE market_key = 'h2h' AND priced AND side IS NOT NULL AND game_status = 'final'
-    AND home_score IS NOT NULL AND away_score IS NOT NULL AND reported_at BETWEEN instant AND instant + INTERVAL 48 HOUR"""
+    AND home_score IS NOT NULL AND away_score IS NOT NULL AND reported_at BETWEEN instant
+        AND instant + INTERVAL 48 HOUR"""

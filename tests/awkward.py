@@ -18,9 +18,10 @@ import pyarrow.parquet as pq
 from tests.building import arrow_table, quote, utc
 
 START = utc("2026-02-24 00:00")
+CLOCK_CHANGE_EVE = utc("2026-03-07 22:30")
 SPORTS = ["basketball_nba", "soccer_north"]
 TEAMS = ["Hawks", "Owls", "Café", "Foxes"]
-ODD_TEXTS = [None, "", " ", "a|b", " hawks", "HAWKS ", "Café", "\U0001f3c0", "Ａ", "x" * 300]
+ODD_TEXTS = [None, "", " ", "a|b", " hawks", "HAWKS ", "Cafe\u0301", "\U0001f3c0", "\uff21", "x" * 300]
 PRICES = [1.25, 1.6, 1.8, 1.9, 2.0, 2.0, 2.2, 2.5, 4.0]
 ODD_PRICES = [None, 1.0, 0.0, -3.0, math.nan, math.inf, -math.inf, 1.0001, 250.0]
 ODD_SNAPSHOTS = [
@@ -115,27 +116,32 @@ def _colliding_quotes() -> list[dict]:
 def _corrections(dice: Dice, snapshots: list[dict]) -> Iterator[dict]:
     targets = [*dice.sample(snapshots, 15), quote(game_id="unseen")]
     for number, target in enumerate([*dice.choices(targets, k=40), snapshots[-1]]):
-        row = {**target, "correction_id": number * 17 % 41, "issued_at": dice.instant(2), "odds": dice.choice([None, *PRICES])}
+        odds = dice.choice([None, *PRICES])
+        row = {**target, "correction_id": number * 17 % 41, "issued_at": dice.instant(2), "odds": odds}
         yield from [row] * dice.choice([1, 1, 2])
 
 
 def _game_list(dice: Dice, typed: bool = False) -> list:
     def node(**fields):
         odd = [None] if typed else ODD_JSON_VALUES
-        return dice.mostly({name: dice.mostly(value, odd) for name, value in fields.items() if dice.random() > 0.03}, odd)
+        present = {name: dice.mostly(value, odd) for name, value in fields.items() if dice.random() > 0.03}
+        return dice.mostly(present, odd)
 
     def some(make):
         return [make() for _ in range(dice.choice([0, 1, 2, 2, 3]))]
 
     def outcome():
         price = dice.choice(PRICES + (ODD_PRICES if typed else [3]))
-        return node(name=dice.choice([*TEAMS, 'a "b"\n\U0001f3c0']), price=price, point=-1.5)
+        name = dice.choice(["Over", "Under", 'a "b"\n\U0001f3c0'])
+        return node(name=name, price=price, point=dice.choice([-1.5, 2, 2.5]))
 
     def bookmaker():
-        markets = some(lambda: node(key="h2h", outcomes=some(outcome), max_stake=dice.choice(ODD_JSON_VALUES)))
-        return node(key="alpha", title="Alpha", last_update=dice.mostly("2026-03-08T02:30:00Z", ODD_STARTS, 0.3), markets=markets)
+        markets = some(lambda: node(key="totals", outcomes=some(outcome), max_stake=dice.choice(ODD_JSON_VALUES)))
+        updated = dice.mostly("2026-03-08T02:30:00Z", ODD_STARTS, 0.3)
+        return node(key="alpha", title="Alpha", last_update=updated, markets=markets)
 
-    return some(lambda: node(id="g1", sport_key=SPORTS[0], home_team="Hawks", away_team="Owls", bookmakers=some(bookmaker)))
+    fixture = {"id": "g1", "sport_key": SPORTS[0], "home_team": "Hawks", "away_team": "Owls"}
+    return some(lambda: node(**fixture, bookmakers=some(bookmaker)))
 
 
 def _bodies(dice: Dice, count: int) -> list[str]:
@@ -165,7 +171,7 @@ def _responses(dice: Dice) -> Iterator[dict]:
             "sport": dice.choice(SPORTS),
             "regions": dice.choice([None, "", "eu"]),
             "markets": dice.choice([None, "h2h,totals"]),
-            "fetched_at": utc("2026-03-07 22:30") + timedelta(hours=dice.randrange(12), seconds=dice.choice([0, 0.999])),
+            "fetched_at": CLOCK_CHANGE_EVE + timedelta(hours=dice.randrange(12), seconds=dice.choice([0, 0.999])),
             "http_status": dice.mostly(200, [None, 399, 400, 503], 0.3),
             "elapsed_ms": 10,
             "body": dice.mostly(body, [None]),

@@ -49,9 +49,12 @@ STATED_IN_SQL = {
     quality.check_unique: quality_sql.REPEATED_KEYS,
     quality.duplicate_quote_audit: quality_sql.DUPLICATE_QUOTES,
     quality.referential_checks: quality_sql.REFERENTIAL_RULES,
+    quality.correction_impact: quality_sql.CORRECTION_IMPACT,
     quality.team_name_variants: quality_sql.NAME_VARIANTS,
     quality.snapshot_gaps: quality_sql.SNAPSHOT_GAPS,
     quality.load_lateness: quality_sql.LOAD_LATENESS,
+    quality.source_freshness: quality_sql.SOURCE_FRESHNESS,
+    quality.feed_health: quality_sql.FEED_HEALTH,
     quality.feed_outages: quality_sql.FEED_OUTAGES,
     quality.payload_overview: quality_sql.PAYLOAD_OVERVIEW,
     quality.payload_validation: quality_sql.PAYLOAD_VALIDATION,
@@ -73,6 +76,7 @@ STATED_IN_SQL = {
     analytics.bookmaker_lead_lag: analytics_sql.LEAD_LAG,
     analytics.bookmaker_similarity: analytics_sql.SIMILARITY,
     analytics.closing_line_calibration: analytics_sql.CLOSING_CALIBRATION,
+    analytics.closing_line_value: analytics_sql.CLOSING_LINE_VALUE,
     analytics.team_price_trend: analytics_sql.PRICE_TREND,
     analytics.rebrand_comparison: analytics_sql.REBRAND_COMPARISON,
     analytics.relisted_game_clusters: analytics_sql.RELISTED_GAMES,
