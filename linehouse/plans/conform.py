@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linehouse.functions.prices import blank_to_null, filled, finite
 from linehouse.functions.times import iso_instant, snapshot_instant, utc_date
+from linehouse.operators.quotes import timed
 from linehouse.operators.ranking import first_per_key
 from linehouse.schemas import QUOTE, SERIES
 from linehouse.sources.tables import Store, Table
@@ -32,14 +33,15 @@ def conformed_quotes(snapshots: DataFrame) -> DataFrame:
     typed = {name: blank_to_null(name) for name, kind in QUOTE.items() if kind == "string"}
     typed["odds"] = finite(F.col("odds"))
     typed["commence_time"] = iso_instant("commence_time")
-    typed["snapshot_time"] = snapshot_instant()
-    accepted = snapshots.where(rejection_reason().isNull()).select(*(typed[name].alias(name) for name in QUOTE))
+    typed["snapshot_time"] = F.col("snapshot_time")
+    accepted = timed(snapshots.where(filled(*SERIES))).select(*(typed[name].alias(name) for name in QUOTE))
     preference = [F.desc_nulls_last("odds"), *map(F.asc_nulls_last, _TIEBREAKS)]
-    return first_per_key(accepted, [*SERIES, "snapshot_time"], preference)
+    return first_per_key(accepted, ["snapshot_time", *SERIES], preference)
 
 
 def write_conformed(snapshots: DataFrame, store: Store) -> None:
     """Replace the conformed table, and keep the rejected rows as they came, each with its reason."""
+    accepted = conformed_quotes(snapshots).withColumn("snapshot_date", utc_date("snapshot_time"))
+    rejected = snapshots.withColumn("reason", rejection_reason()).where(F.isnotnull("reason"))
     with store.load() as load:
-        load.replace(CONFORMED, conformed_quotes(snapshots).withColumn("snapshot_date", utc_date("snapshot_time")))
-        load.replace(REJECTED, snapshots.withColumn("reason", rejection_reason()).where(F.isnotnull("reason")))
+        load.together(lambda: load.replace(CONFORMED, accepted), lambda: load.replace(REJECTED, rejected))

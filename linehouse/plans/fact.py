@@ -128,8 +128,10 @@ class Fact:
             return
         mark = self.mark()
         with self.store.load(batch_id) as load:
-            self._merge_newer(load, batch, mark)
-            load.append(SET_ASIDE, _with_reason(batch.where(~is_after(mark))))
+            load.together(
+                lambda: self._merge_newer(load, batch, mark),
+                lambda: load.append(SET_ASIDE, _with_reason(batch.where(~is_after(mark)))),
+            )
 
     def merge_deliveries(self, batch: DataFrame) -> None:
         """Upsert source rows however late they are, keeping per id the row with the latest ``loaded_at``.
@@ -144,8 +146,11 @@ class Fact:
             # Stored rows can only beat the batch if batches overlap in time, so this scan is usually empty.
             rivals = load.read(MERGED_FACT, days).where(F.col("loaded_at") >= F.timestamp_micros(F.lit(first_loaded)))
             arrived = rivals.unionByName(fact_rows(batch.where(has_time), "loaded_at"), allowMissingColumns=True)
-            load.upsert(MERGED_FACT, first_per_key(arrived, ["snapshot_id"], newest), ["snapshot_id"], days)
-            load.append(SET_ASIDE, _with_reason(batch.where(~has_time)).subtract(load.read(SET_ASIDE)))
+            winners = first_per_key(arrived, ["snapshot_id"], newest)
+            load.together(
+                lambda: load.upsert(MERGED_FACT, winners, ["snapshot_id"], days),
+                lambda: load.append(SET_ASIDE, _with_reason(batch.where(~has_time)).subtract(load.read(SET_ASIDE))),
+            )
 
     def merge_corrections(self, corrections: DataFrame) -> MergeReport:
         """Put the last issued correction of each id in the place of all its stored rows, or insert it.

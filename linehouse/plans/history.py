@@ -70,14 +70,15 @@ def merge_franchise_records(batch: DataFrame, store: Store) -> None:
     the old details came back. So the records are kept beside the history, and the versions of just
     the franchises in the batch are derived again.
     """
+    touched, known = batch.select("franchise_id").distinct(), store.read(FRANCHISE_RECORDS)
+    records = known.join(touched, "franchise_id", "left_semi").unionByName(batch.select(*known.columns))
+    rebuilt = _numbered(franchise_versions(records), ["franchise_id"]).select(*FRANCHISE_HISTORY.columns)
+    untouched = store.read(FRANCHISE_HISTORY).join(touched, "franchise_id", "left_anti")
     with store.load() as load:
-        touched = batch.select("franchise_id").distinct()
-        known = load.read(FRANCHISE_RECORDS)
-        load.append(FRANCHISE_RECORDS, batch.join(known, "record_id", "left_anti"))
-        records = load.read(FRANCHISE_RECORDS).join(touched, "franchise_id", "left_semi")
-        rebuilt = _numbered(franchise_versions(records), ["franchise_id"]).select(*FRANCHISE_HISTORY.columns)
-        untouched = load.read(FRANCHISE_HISTORY).join(touched, "franchise_id", "left_anti")
-        load.replace(FRANCHISE_HISTORY, untouched.unionByName(rebuilt))
+        load.together(
+            lambda: load.replace(FRANCHISE_HISTORY, untouched.unionByName(rebuilt)),
+            lambda: load.append(FRANCHISE_RECORDS, batch.join(known, "record_id", "left_anti")),
+        )
 
 
 def with_franchises(snapshots: DataFrame, records: DataFrame) -> DataFrame:

@@ -97,8 +97,7 @@ class Silver:
             if summary.n_unreadable:
                 entries = entries.join(self.ledger("quarantined"), ["object_key", "state"], "left_anti")
             with self.store.load() as load:
-                load.append(self.table, _rows(parsed))
-                load.append(LEDGER, entries)
+                load.together(lambda: load.append(self.table, _rows(parsed)), lambda: load.append(LEDGER, entries))
         return summary
 
     def replay(self, raw: RawStore, first: date, last: date) -> SilverRun:
@@ -110,8 +109,10 @@ class Silver:
         """Put the rows of these documents in the place of some days, or of the whole table."""
         parsed, summary = self._parse(documents)
         with self.store.load() as load:
-            load.replace(self.table, _rows(parsed), dates)
-            load.upsert(LEDGER, _ledger_entries(parsed, "rebuild"), ["object_key"])
+            load.together(
+                lambda: load.replace(self.table, _rows(parsed), dates),
+                lambda: load.upsert(LEDGER, _ledger_entries(parsed, "rebuild"), ["object_key"]),
+            )
         return summary
 
     def dates_between(self, first: date, last: date) -> set[date]:

@@ -1,11 +1,14 @@
-"""Session settings, and the shared folder that holds intermediate data."""
+"""Session settings, the shared folder for intermediate data, and running actions side by side."""
 
 from __future__ import annotations
 
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -15,21 +18,25 @@ def build_session(app_name: str = "linehouse") -> SparkSession:
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     return tune(builder.getOrCreate())
 
 
 def tune(spark: SparkSession) -> SparkSession:
     """Fill in performance settings that the session has not chosen itself. None changes a result."""
+    cores = max(spark.sparkContext.defaultParallelism, 8)
     defaults = {
         # Quotes compress to a few bytes a row, so a file of a few megabytes is worth several tasks.
         "spark.sql.files.openCostInBytes": 256 * 1024,
+        # An incremental run skips most of a file, and the part that it reads should still fill all cores.
+        "spark.sql.files.minPartitionNum": 4 * cores,
         # Split a hot join key even where the next step then needs a shuffle of its own.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Many aggregations follow a window and so find their input sorted already.
         "spark.sql.execution.replaceHashWithSortAgg": "true",
         # Listing a day folder is too little work for a task of its own.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
     }
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
@@ -60,3 +67,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent Spark actions at the same time, so that small ones fill the gaps of large ones.
+
+    All of them end before this returns or raises the first one's error.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for outcome in outcomes:
+        outcome.result()

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Container, Iterator, Sequence
+from collections.abc import Callable, Container, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
@@ -20,12 +20,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linehouse.schemas import Columns, ddl
-from linehouse.session import scratch_folder
+from linehouse.session import concurrently, scratch_folder
 from linehouse.sources.folders import Folder
 
 LOAD_ID = "load_id"
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+PARQUET_OPTIONS = {
+    # A row group is the least that a task can read or a filter can skip. Cut by size alone, one
+    # would hold tens of millions of these well-compressing rows.
+    "parquet.block.row.count.limit": "250000",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 Dates = Container[date | None]
 
@@ -138,7 +144,7 @@ class Load:
         if table.partition_by and not arranged:
             rows = rows.hint("rebalance", *table.partition_by)
         load_id = uuid.uuid4().hex[:16]
-        writer = rows.write.partitionBy(*table.partition_by).options(**NO_SUCCESS_FILE)
+        writer = rows.write.partitionBy(*table.partition_by).options(**PARQUET_OPTIONS)
         writer.parquet(f"{self.store.location(table)}/{LOAD_ID}={load_id}")
         added = self.store.written_folders(table, load_id)
         self.folders.setdefault(table.name, []).extend(added)
@@ -171,6 +177,10 @@ class Load:
             self._retire(table, candidates)
             self.append(table, self.store.scan(table, candidates).join(incoming, same_key, "left_anti"))
 
+    def together(self, *writes: Callable[[], object]) -> None:
+        """Make writes to different tables at the same time."""
+        concurrently(self.store.spark, *writes)
+
     def _retire(self, table: Table, folders: Sequence[str]) -> None:
         self.folders[table.name] = sorted(set(self.folders.get(table.name, [])) - set(folders))
 

@@ -24,7 +24,7 @@ from linehouse.schemas import INPUTS, QUOTE
 from linehouse.session import scratch_folder
 from linehouse.sources.folders import Folder
 from linehouse.sources.inputs import read_input
-from linehouse.sources.tables import Store, scratch_store
+from linehouse.sources.tables import PARQUET_OPTIONS, Store, scratch_store
 from linehouse.streaming import activity, lines, loading, settlement
 from linehouse.streaming.runner import Inbox, catch_up
 
@@ -98,7 +98,7 @@ def _replay(
     waiting = Folder(spark, scratch_folder(spark, "deliveries"))
     for name, table in tables.items():
         cut = table.select(*INPUTS[name], delivery.alias("delivery"))
-        cut.write.partitionBy("delivery").parquet(f"{waiting.uri}/{name}")
+        cut.write.partitionBy("delivery").options(**PARQUET_OPTIONS).parquet(f"{waiting.uri}/{name}")
 
     inboxes = {name: Inbox(spark, scratch_folder(spark, "inbox"), INPUTS[name]) for name in names}
     store, runs = scratch_store(spark, "stream"), []

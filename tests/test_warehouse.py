@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +36,14 @@ def test_late_rows_wait_for_a_full_refresh(spark, store):
     assert bag(fact.read(), "game_id") == {"09": 1, "10": 2, "11": 2}
 
 
+def test_a_lookback_takes_recent_late_rows_without_doubling_any(spark, store):
+    fact = Fact(store)
+    fact.load(quotes(spark, NOON, LATE))
+    for _ in range(2):
+        fact.load(quotes(spark, EARLY, NOON, {**NOON, "team": "Owls"}, LATE), lookback=timedelta(hours=36))
+    assert bag(fact.read(), "game_id", "team") == {("10", "Hawks"): 1, ("10", "Owls"): 1, ("11", "Hawks"): 1}
+
+
 def test_a_stopped_run_moves_neither_the_mark_nor_the_log(spark, store):
     fact, source = Fact(store), quotes(spark, NOON, EARLY, LATE)
     fact.load(quotes(spark, NOON), run="first")
