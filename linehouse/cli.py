@@ -20,10 +20,11 @@ from linehouse.plans.lakehouse import Lakehouse
 from linehouse.plans.silver import DEFAULT_SPORT, SilverRun
 from linehouse.quality import checks, payloads
 from linehouse.quality import queries as quality_queries
-from linehouse.schemas import INPUTS, ddl
+from linehouse.schemas import INPUTS
 from linehouse.session import build_session
 from linehouse.sources.catalog import read_source
 from linehouse.sources.feed import FeedClient, RecordedFeed
+from linehouse.sources.inputs import read_as
 from linehouse.streaming import activity, lines, loading, settlement
 from linehouse.streaming import queries as streaming_queries
 from linehouse.streaming.runner import Inbox, catch_up
@@ -95,13 +96,22 @@ def replay(spark: SparkSession, args: Arguments) -> None:
     lake.publish_silver()
 
 
+def repair(spark: SparkSession, args: Arguments) -> None:
+    """Flatten again the raw files that were changed after they had been flattened."""
+    lake = _lakehouse(spark, args)
+    _print_run(lake.silver.repair(lake.raw.read(lake.silver.outdated(lake.raw.list()))))
+    lake.publish_silver()
+
+
 def compact(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite Silver's small files, and list the folders that are no longer in use."""
+    """Rewrite the days of Silver that several runs wrote to, and list the folders no longer in use."""
     lake = _lakehouse(spark, args)
-    before, after = layout.compact(lake.silver.store, lake.silver.table, target_file_bytes=args.file_megabytes << 20)
+    store, table = lake.silver.store, lake.silver.table
+    scattered = {day for day, n_folders in store.dates(table).items() if n_folders > 1}
+    before, after = layout.compact(store, table, dates=scattered, target_file_bytes=args.file_megabytes << 20)
     lake.publish_silver()
     print(f"{after.n_rows} row(s) went from {before.n_files} file(s) into {after.n_files}. No longer in use:")
-    print(*lake.silver.store.unused_folders(lake.silver.table), sep="\n")
+    print(*store.unused_folders(table), sep="\n")
 
 
 def conform_quotes(spark: SparkSession, args: Arguments) -> None:
@@ -204,6 +214,7 @@ def build_parser() -> argparse.ArgumentParser:
     replaying = command(replay)
     replaying.add_argument("--first", type=date.fromisoformat, required=True, help="the first day, as yyyy-MM-dd")
     replaying.add_argument("--last", type=date.fromisoformat, required=True, help="the last day, included")
+    command(repair)
     command(compact).add_argument("--file-megabytes", type=int, default=layout.TARGET_FILE_BYTES >> 20)
     command(conform_quotes)
     building = command(build)
@@ -238,7 +249,7 @@ def _lakehouse(spark: SparkSession, args: Arguments) -> Lakehouse:
 
 
 def _input(spark: SparkSession, args: Arguments) -> DataFrame:
-    return spark.read.schema(ddl(INPUTS[args.input_table])).parquet(args.input)
+    return read_as(spark, args.input, args.input_table)
 
 
 def _print_receipt(receipt: DataFrame, rows: int) -> bool:

@@ -53,12 +53,14 @@ def line_features(snapshots: DataFrame) -> DataFrame:
         gap = F.when(F.col("silence") < _DORMANT_SECONDS, F.col(level) - implied("known_odds")).otherwise(0.0)
         small = clipped(gap, -_SMALL_GAP, _SMALL_GAP)
         features.update({f"small_{level}_gap": small, f"large_{level}_gap": gap - small})
-    return lines.withColumns(features).drop("silence", "own", "peer")
+    return lines.withColumns(features).drop("silence")
 
 
 def forecast_odds(weights: Weights) -> Column:
-    """The model's prediction for rows of ``line_features``."""
-    return 1 / clipped(implied("known_odds") + linear_score(weights))
+    """The model's prediction for rows of ``line_features``, which never overshoots the levels it moves towards."""
+    known = implied("known_odds")
+    lowest, highest = F.least(known, "own", "peer"), F.greatest(known, "own", "peer")
+    return 1 / clipped(clipped(known + linear_score(weights), lowest, highest))
 
 
 def train_and_score(snapshots: DataFrame, store: Store, holdout: datetime = HOLDOUT_START) -> DataFrame:

@@ -84,7 +84,9 @@ def stored_values(store: Store, table: Table) -> dict[str, float]:
     return dict(store.read(table).collect())
 
 
-def clipped(value: Column, low: float = _SMALLEST_PROBABILITY, high: float = 1 - _SMALLEST_PROBABILITY) -> Column:
+def clipped(
+    value: Column, low: Column | float = _SMALLEST_PROBABILITY, high: Column | float = 1 - _SMALLEST_PROBABILITY
+) -> Column:
     """The value held within bounds, by default strictly between 0 and 1."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 

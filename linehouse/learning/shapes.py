@@ -57,14 +57,13 @@ def _centres(shapes: DataFrame, k: int) -> list[list[float]]:
     if not widest:
         return [[0.0] * len(FEATURES)]
     step = widest / _GRID_STEPS
-    cells = (
-        shapes.groupBy(*((F.rint(F.col(name) / step) * step).alias(name) for name in FEATURES))
-        .count()
-        .repartition(_TRAINING_PARTITIONS, *FEATURES)
-        .sortWithinPartitions(*FEATURES)
-        .select(array_to_vector(F.array(*FEATURES)).alias("features"), "count")
-    )
-    model = KMeans(k=k, seed=1, weightCol="count", maxIter=15, tol=step / 4).fit(checkpoint(cells))
+    counts = shapes.groupBy(*((F.rint(F.col(name) / step) * step).alias(name) for name in FEATURES)).count()
+    cells = checkpoint(counts.repartition(_TRAINING_PARTITIONS, *FEATURES).sortWithinPartitions(*FEATURES))
+    first_cells = cells.select(*FEATURES).take(k + 1)
+    if len(first_cells) <= k:
+        return sorted(map(list, first_cells))
+    points = cells.withColumn("features", array_to_vector(F.array(*FEATURES)))
+    model = KMeans(k=k, seed=1, weightCol="count", maxIter=15, tol=step / 4).fit(points)
     return sorted(centre.round(9).tolist() for centre in model.clusterCenters())
 
 

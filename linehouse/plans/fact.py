@@ -97,7 +97,7 @@ class Fact:
 
     def mark(self) -> datetime:
         """The newest snapshot time in the fact, or 1970-01-01. Only the newest day is read."""
-        days = self.store.dates(FACT) - {None}
+        days = set(self.store.dates(FACT)) - {None}
         if not days:
             return EPOCH
         (seconds,) = self.store.read(FACT, {max(days)}).agg(F.unix_seconds(F.max("snapshot_time"))).first()
@@ -113,8 +113,8 @@ class Fact:
     ) -> None:
         """Build the fact from all of ``source`` the first time or on a full refresh, else extend it.
 
-        Extending merges in the snapshots after the mark, less any ``lookback``. Rows later than
-        that wait for a full refresh. With a ``run`` label the load is entered in the run log.
+        Extending merges in the snapshots after the mark, less any ``lookback``. Rows that come
+        later still wait for a full refresh. With a ``run`` label the load is entered in the run log.
         """
         mark = self.mark() if self.store.has(FACT) and not full_refresh else None
         with self.store.load() as load:
@@ -189,7 +189,8 @@ class Fact:
         """
         recent_days = {day for day in self.store.dates(FACT) if day and day >= since.date()}
         stored = load.read(FACT, recent_days).where(F.col("snapshot_time") > since)
-        return load.append(FACT, fact_rows(source.where(is_after(since))).join(stored, "snapshot_id", "left_anti"))
+        newer = fact_rows(source.where(is_after(since)))
+        return load.append(FACT, newer.join(stored, ["snapshot_id", "snapshot_time"], "left_anti"))
 
 
 def _with_reason(rows: DataFrame) -> DataFrame:

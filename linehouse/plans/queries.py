@@ -6,7 +6,7 @@ that normally run again and again are backfilled with one run per month of arriv
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from linehouse.functions.keys import is_bronze_key, key_snapshot, key_sport, silver_key
 from linehouse.functions.times import utc_date
 from linehouse.operators.documents import flatten_payloads
+from linehouse.operators.joins import measured
 from linehouse.plans import bronze, conform, dimensions, gold, history, inventory, layout
 from linehouse.plans.drills import stop_midway
 from linehouse.plans.fact import FACT, FACT_COLUMNS, RUN_LOG, Fact, fact_rows
@@ -105,6 +106,16 @@ def replay_from_bronze(
     return rebuilt.select(*QUOTE, key_sport(F.col("object_key")).alias("sport"), "snapshot_date")
 
 
+def stale_silver_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Flatten again the raw documents that are newer than their flattened twin, and return the new rows."""
+    objects, twins = _listings(spark, folder)
+    stale = inventory.reconciliation(objects, twins).where(F.col("state") == "stale")
+    keys = measured(stale.select(F.col("bronze_key").alias("object_key")))
+    silver = Silver(scratch_store(spark, "silver"))
+    silver.repair(objects.join(keys, "object_key", "left_semi"))
+    return silver.quotes().select("object_key", *QUOTE)
+
+
 def backfill_line_points(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild Silver with each outcome's handicap and each bookmaker's update time."""
     silver = Silver(scratch_store(spark, "silver"), WIDE_SILVER)
@@ -222,6 +233,11 @@ def fct_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return _grown_fact(read_snapshots(spark, folder)).read()
 
 
+def fct_lookback(spark: SparkSession, folder: str, lookback: timedelta = timedelta(days=7)) -> DataFrame:
+    """Grow the fact month by month, each run also taking unseen quotes from the week behind its mark."""
+    return _grown_fact(read_snapshots(spark, folder), lookback).read()
+
+
 def fct_incremental_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Grow the fact month by month, with one run cut off and restarted, and return the run log."""
     snapshots, fact = read_snapshots(spark, folder), Fact(scratch_store(spark, "fact"))
@@ -295,8 +311,8 @@ def _listings(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return raw, read_input(spark, folder, "silver_objects")
 
 
-def _grown_fact(snapshots: DataFrame) -> Fact:
+def _grown_fact(snapshots: DataFrame, lookback: timedelta = timedelta(0)) -> Fact:
     fact = Fact(scratch_store(snapshots.sparkSession, "fact"))
     for month in arrival_months(snapshots, "loaded_at"):
-        fact.load(snapshots.where(through_month("loaded_at", month)))
+        fact.load(snapshots.where(through_month("loaded_at", month)), lookback=lookback)
     return fact

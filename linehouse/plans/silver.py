@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from linehouse.functions.keys import is_bronze_key, key_date, silver_key
 from linehouse.operators.documents import flatten_documents, with_document
+from linehouse.operators.joins import measured
 from linehouse.schemas import QUOTE
 from linehouse.session import checkpoint
 from linehouse.sources.objects import RawStore
-from linehouse.sources.tables import Dates, Store, Table
+from linehouse.sources.tables import Dates, Store, Table, distinct_dates
 
 logger = logging.getLogger(__name__)
 
@@ -28,7 +29,10 @@ SILVER = Table("quotes", {**QUOTE, "object_key": "string", "snapshot_date": "dat
 WIDE_SILVER = replace(SILVER, columns={**SILVER.columns, "point": "double", "last_update": "timestamp"})
 
 # Documents that are 'done', with or without rows, and those 'quarantined', which keep their body.
-LEDGER = Table("ledger", {"object_key": "string", "state": "string", "run": "string", "body": "string"})
+LEDGER = Table(
+    "ledger",
+    {"object_key": "string", "last_modified": "timestamp", "state": "string", "run": "string", "body": "string"},
+)
 
 
 class UnreadableDocumentError(ValueError):
@@ -78,6 +82,12 @@ class Silver:
             return waiting
         return waiting.join(flattened_files.select(key.alias("twin")), silver_key(key) == F.col("twin"), "left_anti")
 
+    def outdated(self, objects: DataFrame) -> DataFrame:
+        """The documents among ``objects`` that were changed after the version that was flattened."""
+        done = self.ledger("done").select("object_key", F.col("last_modified").alias("flattened_version"))
+        changed = objects.join(done, "object_key").where(F.col("last_modified") > F.col("flattened_version"))
+        return changed.select(*objects.columns)
+
     def load(
         self,
         raw: RawStore,
@@ -90,7 +100,7 @@ class Silver:
         return self.add(raw.read(self.pending(raw.list(sport), flattened_files)), run)
 
     def add(self, documents: DataFrame, run: str | None = None) -> SilverRun:
-        """Append pending documents, given by ``object_key`` and ``body``, under an optional run label."""
+        """Append pending documents, given by ``object_key``, ``last_modified`` and ``body``, as the run ``run``."""
         parsed, summary = self._parse(documents)
         if any(summary):
             entries = _ledger_entries(parsed, run)
@@ -105,25 +115,36 @@ class Silver:
         objects = raw.list(dates=(first, last)).where(is_bronze_key(F.col("object_key")))
         return self.rebuild(raw.read(objects), self.dates_between(first, last))
 
+    def repair(self, documents: DataFrame) -> SilverRun:
+        """Flatten documents anew and drop the rows of their earlier versions. Only their days are rewritten."""
+        parsed, summary = self._parse(documents)
+        days = distinct_dates(parsed, key_date(F.col("object_key")))
+        others = self.quotes(days).join(measured(parsed.select("object_key")), "object_key", "left_anti")
+        self._replace(parsed, others.unionByName(_rows(parsed).select(*others.columns)), days)
+        return summary
+
     def rebuild(self, documents: DataFrame, dates: Dates | None = None) -> SilverRun:
         """Put the rows of these documents in the place of some days, or of the whole table."""
         parsed, summary = self._parse(documents)
-        with self.store.load() as load:
-            load.together(
-                lambda: load.replace(self.table, _rows(parsed), dates),
-                lambda: load.upsert(LEDGER, _ledger_entries(parsed, "rebuild"), ["object_key"]),
-            )
+        self._replace(parsed, _rows(parsed), dates)
         return summary
 
     def dates_between(self, first: date, last: date) -> set[date]:
         """The days of a range for which the table has rows."""
         return {day for day in self.store.dates(self.table) if day and first <= day <= last}
 
+    def _replace(self, parsed: DataFrame, rows: DataFrame, dates: Dates | None) -> None:
+        with self.store.load() as load:
+            load.together(
+                lambda: load.replace(self.table, rows, dates),
+                lambda: load.upsert(LEDGER, _ledger_entries(parsed, "rebuild"), ["object_key"]),
+            )
+
     def _parse(self, documents: DataFrame) -> tuple[DataFrame, SilverRun]:
         # The checkpoint fixes the set of documents, so that the rows and the ledger cannot disagree.
         unreadable = F.isnull("document")
         kept_body = F.when(unreadable, F.col("body")).alias("body")
-        parsed = checkpoint(with_document(documents).select("object_key", "document", kept_body))
+        parsed = checkpoint(with_document(documents).select("object_key", "last_modified", "document", kept_body))
         n_read, n_unreadable, example = parsed.agg(
             F.count("document"), F.count_if(unreadable), F.min(F.when(unreadable, F.col("object_key")))
         ).first()
@@ -134,9 +155,10 @@ class Silver:
 
 
 def _rows(parsed: DataFrame) -> DataFrame:
-    return flatten_documents(parsed.withColumn("snapshot_date", key_date(F.col("object_key"))).drop("body"))
+    day = key_date(F.col("object_key")).alias("snapshot_date")
+    return flatten_documents(parsed.select("object_key", day, "document"))
 
 
 def _ledger_entries(parsed: DataFrame, run: str | None) -> DataFrame:
     state = F.when(F.isnull("document"), "quarantined").otherwise("done")
-    return parsed.select("object_key", state.alias("state"), F.lit(run).alias("run"), "body")
+    return parsed.select("object_key", "last_modified", state.alias("state"), F.lit(run).alias("run"), "body")

@@ -75,6 +75,12 @@ REPLAYED_QUOTES = f"""WITH documents AS (SELECT * FROM bronze_objects WHERE {IS_
 SELECT {QUOTE_COLUMNS}, split_part(object_key, '/', 3) AS sport, {key_date("object_key")} AS snapshot_date
 FROM flat WHERE snapshot_date BETWEEN DATE '2025-12-15' AND DATE '2026-02-15'"""
 
+REPAIRED_QUOTES = f"""WITH documents AS (
+    SELECT * FROM bronze_objects
+    JOIN (SELECT object_key AS twin, last_modified AS flattened_at FROM silver_objects) ON twin = {_TWIN_KEY}
+    WHERE {IS_BRONZE_KEY} AND last_modified > flattened_at), {NODES}
+SELECT object_key, {QUOTE_COLUMNS} FROM flat"""
+
 LINE_POINTS = f"""WITH documents AS (SELECT * FROM bronze_objects WHERE {IS_BRONZE_KEY}), {NODES}
 SELECT object_key, {SERIES}, odds, point, {iso_instant("update_text")} AS last_update FROM flat"""
 
@@ -181,6 +187,10 @@ WHOLE_FACT = f"WITH {SOURCE} SELECT {FACT_COLUMNS} FROM source"
 
 INCREMENTAL_FACT = f"WITH {_MONTHLY_RUNS} SELECT {FACT_COLUMNS} FROM offered WHERE loaded"
 
+FACT_WITH_LOOKBACK = f"""WITH {_MONTHLY_RUNS}
+SELECT {FACT_COLUMNS} FROM offered WHERE mark_before IS NULL OR instant > mark_before - INTERVAL 7 DAY
+QUALIFY run_month = min(run_month) OVER (PARTITION BY snapshot_id, instant)"""
+
 FACT_RUN_LOG = f"""WITH {_MONTHLY_RUNS}
 SELECT run_month, mark_before, count(*) AS n_arrived, count(*) FILTER (loaded) AS n_loaded,
     count(*) FILTER (NOT loaded) AS n_skipped, CAST(sum(n_loaded) OVER (ORDER BY run_month) AS BIGINT) AS n_fact_rows

@@ -27,6 +27,7 @@ def tune(spark: SparkSession) -> SparkSession:
     """Fill in performance settings that the session has not chosen itself. None changes a result."""
     cores = max(spark.sparkContext.defaultParallelism, 8)
     defaults = {
+        "spark.sql.shuffle.partitions": cores if _is_local(spark) else max(2 * cores, 200),
         # Quotes compress to a few bytes a row, so a file of a few megabytes is worth several tasks.
         "spark.sql.files.openCostInBytes": 256 * 1024,
         # An incremental run skips most of a file, and the part that it reads should still fill all cores.
@@ -52,7 +53,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if folder is None and not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="linehouse-"))
     return context.getCheckpointDir()
@@ -78,3 +79,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:
         outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     for outcome in outcomes:
         outcome.result()
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from linehouse.schemas import QUOTE, ddl
+from linehouse.sources.folders import Folder
 from linehouse.sources.tables import LOAD_ID, NULL_FOLDER, Store, Table
 
 
@@ -20,6 +21,7 @@ def publish_table(store: Store, table: Table, name: str) -> None:
     The catalog holds only pointers, so dropping a replaced partition leaves its files alone.
     """
     spark, location = store.spark, store.location(table)
+    Folder(spark, location).create()
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {quoted(name)} ({ddl({**table.columns, LOAD_ID: 'string'})}) USING parquet "
         f"PARTITIONED BY ({', '.join([LOAD_ID, *table.partition_by])}) LOCATION {_literal(location)} "

@@ -12,9 +12,18 @@ from linehouse.schemas import INPUTS, ddl
 from linehouse.session import tune
 
 
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Parquet files as the input table ``name``. A missing column is an error and not a column of nulls."""
+    present = tune(spark).read.parquet(path).columns
+    missing = [column for column in INPUTS[name] if column not in present]
+    if missing:
+        raise ValueError(f"{path} is not a table of {name}: it lacks the columns {', '.join(missing)}")
+    return spark.read.schema(ddl(INPUTS[name])).parquet(path)
+
+
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One input table, with its declared schema."""
-    return tune(spark).read.schema(ddl(INPUTS[name])).parquet(f"{folder}/{name}.parquet")
+    """One input table of a data folder, with its declared schema."""
+    return read_as(spark, f"{folder}/{name}.parquet", name)
 
 
 def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:

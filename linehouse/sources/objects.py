@@ -14,6 +14,7 @@ from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,9 +107,11 @@ def _write_files(uri: str, lay_out: Callable[[str], str] | None, batches: Batche
 
 
 def _write_whole(files: arrow_fs.FileSystem, root: str, path: str, content: bytes | pa.Buffer) -> None:
-    # An upload to an object store is atomic by itself; elsewhere the rename is.
-    draft = path if files.type_name in ("s3", "gcs") else f"{root}/_drafts/{uuid.uuid4().hex}"
-    if draft != path:
+    """Upload to an object store, where that is atomic; elsewhere write a draft and rename it."""
+    draft = path
+    if files.type_name not in ("s3", "gcs"):
+        # A rerun takes over the draft that a stopped run left, while rival attempts of a task keep apart.
+        draft = f"{root}/_drafts/{uuid.uuid5(uuid.NAMESPACE_URL, path)}.{TaskContext.get().attemptNumber()}"
         for name in (draft, path):
             files.create_dir(name.rpartition("/")[0])
     with files.open_output_stream(draft, compression=None) as stream:

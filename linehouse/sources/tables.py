@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Container, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
@@ -69,9 +70,9 @@ class Store:
         """The table's published folders, relative to its location."""
         return self._published()["tables"].get(table.name, [])
 
-    def dates(self, table: Table) -> set[date | None]:
-        """The dates for which a partitioned table has rows."""
-        return {_folder_date(folder) for folder in self.folders(table)}
+    def dates(self, table: Table) -> Counter[date | None]:
+        """The dates for which a partitioned table has rows, each with its number of folders."""
+        return Counter(_folder_date(folder) for folder in self.folders(table))
 
     def read(self, table: Table, dates: Dates | None = None) -> DataFrame:
         """The published rows, of some dates only if given. A table never written has none."""

@@ -73,7 +73,9 @@ def stream_move_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_window_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Count each bookmaker's quotes in sliding windows, and log how many came too late."""
     store, runs = _replay(spark, folder, activity.window_stream, "odds_snapshots")
-    logger.info("%d row(s) came too late for their windows", sum(map(activity.too_late_count, runs)))
+    n_too_late = sum(map(activity.too_late_count, runs))
+    if n_too_late:
+        logger.warning("%d row(s) came too late for their windows", n_too_late)
     return activity.window_activity(store)
 
 

@@ -20,6 +20,7 @@ STATED_IN_SQL = {
     plans.bronze_to_silver: plans_sql.PENDING_QUOTES,
     plans.bronze_to_silver_restart: plans_sql.DOCUMENT_ACCOUNT,
     plans.replay_from_bronze: plans_sql.REPLAYED_QUOTES,
+    plans.stale_silver_repair: plans_sql.REPAIRED_QUOTES,
     plans.backfill_line_points: plans_sql.LINE_POINTS,
     plans.silver_conformed: plans_sql.CONFORMED_QUOTES,
     plans.silver_compaction: plans_sql.QUOTES_BY_DAY,
@@ -38,6 +39,7 @@ STATED_IN_SQL = {
     plans.bookmaker_status_upsert: plans_sql.BOOKMAKER_STATUS,
     plans.fct_odds_snapshots: plans_sql.WHOLE_FACT,
     plans.fct_incremental: plans_sql.INCREMENTAL_FACT,
+    plans.fct_lookback: plans_sql.FACT_WITH_LOOKBACK,
     plans.fct_incremental_restart: plans_sql.FACT_RUN_LOG,
     plans.fct_full_refresh: plans_sql.RECOVERED_ROWS,
     plans.fct_late_merge: plans_sql.NEWEST_DELIVERIES,

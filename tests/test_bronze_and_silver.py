@@ -1,4 +1,7 @@
-"""Landing documents and flattening them, over repeated and interrupted runs."""
+"""Landing documents and flattening them, over repeated and interrupted runs.
+
+The documents, the cut-off and garbled ones included, are made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -47,10 +50,15 @@ def test_ingest_writes_indented_files_and_reports_failures(spark, raw):
     assert bronze.report_failures(receipt) == {"timeout": 1, "refused": 1, "bad_body": 1}
 
 
-def test_ingest_fails_if_a_file_cannot_be_written(spark, raw):
-    write(raw, NBA, "a file where a folder is needed")
+def test_a_failed_write_stops_the_ingest_and_a_rerun_leaves_nothing_behind(spark, raw):
+    key = f"{NBA}/2026-01-10/20260110T120000Z.json"
+    obstacle = Path(raw.uri.removeprefix("file:"), key)
+    obstacle.mkdir(parents=True)
     with pytest.raises(Exception, match="directory"):
         bronze.ingest(recording(spark, (200, "[]")), raw)
+    obstacle.rmdir()
+    bronze.ingest(recording(spark, (200, "[]")), raw)
+    assert files(raw) == {key: "[]"}
 
 
 def test_landed_payloads_parse_back_to_their_games(spark, awkward_tables):
@@ -156,3 +164,15 @@ def test_a_replay_replaces_and_widens_its_range_only(raw, store):
         assert wide.replay(raw, date(2026, 1, 10), date(2026, 1, 11)) == (1, 1)
         assert bag(wide.quotes(), "game_id", "point") == {("old 9", None): 1, ("new 10", 1.5): 1}
         assert bag(wide.quarantined(), "body") == {"[{": 1}
+
+
+def test_a_repair_replaces_the_rows_of_changed_files_only(raw, store):
+    silver = Silver(store)
+    for name in ("kept", "changed", "emptied"):
+        write(raw, f"{NBA}/2026-01-10/{name}.json", document(name))
+    silver.load(raw)
+    write(raw, f"{NBA}/2026-01-10/changed.json", document("new"))
+    write(raw, f"{NBA}/2026-01-10/emptied.json", "[]")
+    assert silver.repair(raw.read(silver.outdated(raw.list()))) == (2, 0)
+    assert bag(silver.quotes(), "game_id") == {"kept": 1, "new": 1}
+    assert silver.outdated(raw.list()).isEmpty()

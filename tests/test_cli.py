@@ -23,9 +23,9 @@ def command(spark, tmp_path, capsys):
     return run
 
 
-def reply(day: int, body: str) -> dict:
-    fetched_at = utc(f"2026-01-{day}")
-    return {"request_id": day, "sport": "basketball_nba", "fetched_at": fetched_at, "http_status": 200, "body": body}
+def reply(hour: int, body: str) -> dict:
+    fetched_at = utc(f"2026-01-10 {hour}:00")
+    return {"request_id": hour, "sport": "basketball_nba", "fetched_at": fetched_at, "http_status": 200, "body": body}
 
 
 def test_from_the_feed_to_a_checked_warehouse(spark, command, tmp_path):
@@ -36,17 +36,19 @@ def test_from_the_feed_to_a_checked_warehouse(spark, command, tmp_path):
         assert command("run", feed_responses=[reply(11, document("first"))])[0] == 0
         assert fact() == {("first", 1.8): 1}
 
+    # The error page is made up for the test.
     _, printed = command("ingest", feed_responses=[reply(10, document(None)), reply(12, "<html>")])
-    assert "2026-01-10/20260110T000000Z.json" in printed and "bad_body" in printed
+    assert "2026-01-10/20260110T100000Z.json" in printed and "bad_body" in printed
     assert "Processed 0 document" in command("flatten", "--sport", "curling")[1]
     assert "Processed 1 document" in command("flatten")[1]
+    assert "2 row(s) went from 2 file(s) into 1" in command("compact")[1]
     assert "Processed 2 document" in command("replay", "--first", "2026-01-01", "--last", "2026-01-31")[1]
-    assert "2 row(s) went from 2 file(s) into 2" in command("compact")[1]
+    assert "Processed 0 document" in command("repair")[1]
     command("build", "--full-refresh")
     assert fact() == {("first", 1.8): 1, (None, 1.8): 1}
     assert command("check")[0] == 1
 
-    repriced = quote(game_id="first", snapshot_time="20260111T000000Z", odds=2.0)
+    repriced = quote(game_id="first", snapshot_time="20260110T110000Z", odds=2.0)
     correction = {**repriced, "correction_id": 1, "issued_at": utc("2026-02-01")}
     assert "Updated 1 key(s) and inserted 0" in command("merge-corrections", quote_corrections=[correction])[1]
     assert fact() == {("first", 2.0): 1, (None, 1.8): 1}
@@ -60,6 +62,11 @@ def test_a_stream_catches_up_with_its_inbox(spark, command, tmp_path):
     assert bag(Lakehouse(spark, str(tmp_path)).store("streams/board").read(BOARD), "odds") == {1.8: 1}
 
 
+def test_an_input_of_the_wrong_kind_is_refused(command):
+    with pytest.raises(ValueError, match="lacks the columns game_id"):
+        command("merge-bookmakers", feed_schedule=[{"sport": "curling", "poll_minutes": 5}])
+
+
 def test_a_query_result_is_saved(spark, awkward_tables, tmp_path):
     assert cli.main(["query", "daily_trend", "--data", awkward_tables, "--output", str(tmp_path / "out")], spark) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 1095

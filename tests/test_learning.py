@@ -125,6 +125,11 @@ def test_shape_clusters_are_tight_and_repeatable(sample_tables, snapshots, store
     assert indexed(shapes.cluster_lines(snapshots.repartition(7), store), *SERIES).cluster_id.equals(lines.cluster_id)
 
 
+def test_a_single_shape_is_a_cluster_of_its_own(spark, store):
+    line = quotes(spark, *({"snapshot_time": f"2026010{day}T000000Z", "odds": 1.5 + day} for day in (1, 2, 3)))
+    assert bag(shapes.cluster_lines(line, store), "cluster_id") == {0: 1}
+
+
 def test_a_shared_plunge_needs_review_but_one_bookmakers_slip_does_not(spark, store):
     closing = {(str(game), book): 2 + (game - 15) / 100 for game in range(30) for book in "abc"}
     closing.update({("plunge", book): 1.2 for book in "abc"})

@@ -145,6 +145,7 @@ def test_rejected_rows_are_kept_with_their_reason(spark, store):
 
 
 def test_validation_quarantines_unreadable_documents(spark, store):
+    # The cut-off document is made up for the test.
     objects = table(spark, "bronze_objects", [{"object_key": "ok", "body": "[]"}, {"object_key": "cut", "body": "[{"}])
     assert payloads.validate(objects, store).where(F.col("is_readable")).count() == 1
     assert bag(store.read(payloads.QUARANTINE)) == {("cut", "[{"): 1}
