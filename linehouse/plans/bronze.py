@@ -34,6 +34,7 @@ REQUEST_LOG = Table(
         "n_replaced": "bigint",
     },
 )
+LAST_ANSWERS = Table("last_answers", {"sport": "string", "fetched_at": "timestamp"})
 
 _JSON_TOKEN = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"|[\[\]{},:]|[^\[\]{},:"\s]+')
 
@@ -76,10 +77,14 @@ def poll(schedule: DataFrame, client: FeedClient, raw: RawStore, log: Store, now
 
     Meant to be started every few minutes; a failed request is then tried again at the next start.
     """
-    answered = log.read(REQUEST_LOG).where(F.isnull("failure")).groupBy("sport").agg(F.max("fetched_at").alias("last"))
-    is_due = F.isnull("last") | (F.col("last") < poll_due_at(F.lit(now)))
+    answered = log.read(LAST_ANSWERS)
+    is_due = F.isnull("fetched_at") | (F.col("fetched_at") < poll_due_at(F.lit(now)))
     receipt = ingest(LiveFeed(client, active_schedule(schedule).join(answered, "sport", "left").where(is_due)), raw)
-    log_requests(receipt, log)
+    if not receipt.isEmpty():
+        answers = answered.unionByName(receipt.where(F.isnull("failure")).select(*LAST_ANSWERS.columns))
+        with log.load() as load:
+            load.append(REQUEST_LOG, receipt)
+            load.replace(LAST_ANSWERS, answers.groupBy("sport").agg(F.max("fetched_at").alias("fetched_at")))
     return receipt
 
 

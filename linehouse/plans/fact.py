@@ -116,22 +116,19 @@ class Fact:
         Extending merges in the snapshots after the mark, less any ``lookback``. Rows that come
         later still wait for a full refresh. With a ``run`` label the load is entered in the run log.
         """
-        mark = self.mark() if self.store.has(FACT) and not full_refresh else None
         with self.store.load() as load:
+            mark = self.mark() if self.store.has(FACT) and not full_refresh else None
             added = self._rebuild(load, source) if mark is None else self._merge_newer(load, source, mark - lookback)
             if run is not None:
                 load.append(RUN_LOG, _run_entry(load, run, mark, source, self.store.scan(FACT, added)))
 
-    def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Add a stream batch's rows after the mark and set the others aside. A replay does nothing."""
-        if batch_id <= self.store.last_batch():
-            return
+    def add_batch(self, batch: DataFrame, load: Load) -> None:
+        """As part of ``load``, add a stream batch's rows after the mark and set the others aside."""
         mark = self.mark()
-        with self.store.load(batch_id) as load:
-            load.together(
-                lambda: self._merge_newer(load, batch, mark),
-                lambda: load.append(SET_ASIDE, _with_reason(batch.where(~is_after(mark)))),
-            )
+        load.together(
+            lambda: self._merge_newer(load, batch, mark),
+            lambda: load.append(SET_ASIDE, _with_reason(batch.where(~is_after(mark)))),
+        )
 
     def merge_deliveries(self, batch: DataFrame) -> None:
         """Upsert source rows however late they are, keeping per id the row with the latest ``loaded_at``.
@@ -158,15 +155,15 @@ class Fact:
         A correction is ignored if a later one for its id was merged before.
         """
         days = _days_sharing_ids(corrections)
-        stored = self.store.read(MERGED_FACT, days)
         arrived = fact_rows(corrections, F.col("issued_at").alias("loaded_at"), "correction_id")
-        rivals = stored.where(F.isnotnull("correction_id")).withColumn("is_new", F.lit(False))
-        issued = rivals.unionByName(arrived.withColumn("is_new", F.lit(True)))
-        last = first_per_key(issued, ["snapshot_id"], [*map(F.desc, ("loaded_at", "correction_id", "is_new"))])
-        winners = measured(last.where("is_new").drop("is_new"))
-
-        n_updated = stored.join(winners, "snapshot_id", "left_semi").select("snapshot_id").distinct().count()
         with self.store.load() as load:
+            stored = load.read(MERGED_FACT, days)
+            rivals = stored.where(F.isnotnull("correction_id")).withColumn("is_new", F.lit(False))
+            issued = rivals.unionByName(arrived.withColumn("is_new", F.lit(True)))
+            last = first_per_key(issued, ["snapshot_id"], [*map(F.desc, ("loaded_at", "correction_id", "is_new"))])
+            winners = measured(last.where("is_new").drop("is_new"))
+
+            n_updated = stored.join(winners, "snapshot_id", "left_semi").select("snapshot_id").distinct().count()
             load.replace(MERGED_FACT, stored.join(winners, "snapshot_id", "left_anti").unionByName(winners), days)
         report = MergeReport(n_updated, winners.count() - n_updated)
         logger.info("Corrections updated %d key(s) and inserted %d", *report)

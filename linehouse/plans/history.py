@@ -11,6 +11,7 @@ from linehouse.functions.keys import team_key
 from linehouse.functions.prices import filled
 from linehouse.functions.times import DAY, snapshot_instant
 from linehouse.operators.intervals import Timeline, lowest_holder
+from linehouse.operators.joins import splittable
 from linehouse.operators.quotes import team_appearances, timed
 from linehouse.operators.ranking import first_per_key
 from linehouse.operators.sequences import runs, time_slice, with_earlier
@@ -70,11 +71,12 @@ def merge_franchise_records(batch: DataFrame, store: Store) -> None:
     the old details came back. So the records are kept beside the history, and the versions of just
     the franchises in the batch are derived again.
     """
-    touched, known = batch.select("franchise_id").distinct(), store.read(FRANCHISE_RECORDS)
-    records = known.join(touched, "franchise_id", "left_semi").unionByName(batch.select(*known.columns))
-    rebuilt = _numbered(franchise_versions(records), ["franchise_id"]).select(*FRANCHISE_HISTORY.columns)
-    untouched = store.read(FRANCHISE_HISTORY).join(touched, "franchise_id", "left_anti")
+    touched = splittable(batch.select("franchise_id").distinct())
     with store.load() as load:
+        known = load.read(FRANCHISE_RECORDS)
+        records = known.join(touched, "franchise_id", "left_semi").unionByName(batch.select(*known.columns))
+        rebuilt = _numbered(franchise_versions(records), ["franchise_id"]).select(*FRANCHISE_HISTORY.columns)
+        untouched = load.read(FRANCHISE_HISTORY).join(touched, "franchise_id", "left_anti")
         load.together(
             lambda: load.replace(FRANCHISE_HISTORY, untouched.unionByName(rebuilt)),
             lambda: load.append(FRANCHISE_RECORDS, batch.join(known, "record_id", "left_anti")),

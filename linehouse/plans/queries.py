@@ -26,7 +26,7 @@ from linehouse.sources.catalog import read_source, scratch_prefix
 from linehouse.sources.feed import RecordedFeed
 from linehouse.sources.inputs import arrival_months, in_month, read_input, read_snapshots, through_month
 from linehouse.sources.objects import RawStore
-from linehouse.sources.tables import scratch_store
+from linehouse.sources.tables import DateRange, scratch_store
 
 
 def ingest_snapshots(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,7 +102,7 @@ def replay_from_bronze(
     raw, silver = _restored_raw_store(spark, folder), Silver(scratch_store(spark, "silver"))
     silver.load(raw, sport=None)
     silver.replay(raw, first, last)
-    rebuilt = silver.quotes(silver.dates_between(first, last))
+    rebuilt = silver.quotes(DateRange(first, last))
     return rebuilt.select(*QUOTE, key_sport(F.col("object_key")).alias("sport"), "snapshot_date")
 
 

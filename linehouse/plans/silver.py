@@ -16,7 +16,7 @@ from linehouse.operators.joins import measured
 from linehouse.schemas import QUOTE
 from linehouse.session import checkpoint
 from linehouse.sources.objects import RawStore
-from linehouse.sources.tables import Dates, Store, Table, distinct_dates
+from linehouse.sources.tables import DateRange, Dates, Load, Store, Table, distinct_dates
 
 logger = logging.getLogger(__name__)
 
@@ -97,48 +97,45 @@ class Silver:
         run: str | None = None,
     ) -> SilverRun:
         """Flatten the pending files of one sport, or of all with ``None``. No other file is opened."""
-        return self.add(raw.read(self.pending(raw.list(sport), flattened_files)), run)
+        with self.store.load() as load:
+            return self.add(raw.read(self.pending(raw.list(sport), flattened_files)), load, run)
 
-    def add(self, documents: DataFrame, run: str | None = None) -> SilverRun:
-        """Append pending documents, given by ``object_key``, ``last_modified`` and ``body``, as the run ``run``."""
+    def add(self, documents: DataFrame, load: Load, run: str | None = None) -> SilverRun:
+        """As part of ``load``, append pending documents given by ``object_key``, ``last_modified`` and ``body``."""
         parsed, summary = self._parse(documents)
-        if any(summary):
-            entries = _ledger_entries(parsed, run)
-            if summary.n_unreadable:
-                entries = entries.join(self.ledger("quarantined"), ["object_key", "state"], "left_anti")
-            with self.store.load() as load:
-                load.together(lambda: load.append(self.table, _rows(parsed)), lambda: load.append(LEDGER, entries))
+        entries = _ledger_entries(parsed, run)
+        if summary.n_unreadable:
+            entries = entries.join(self.ledger("quarantined"), ["object_key", "state"], "left_anti")
+        if summary.n_processed or not entries.isEmpty():
+            load.together(lambda: load.append(self.table, _rows(parsed)), lambda: load.append(LEDGER, entries))
         return summary
 
     def replay(self, raw: RawStore, first: date, last: date) -> SilverRun:
         """Rebuild the days from ``first`` to ``last`` from the raw files, whether done or not."""
         objects = raw.list(dates=(first, last)).where(is_bronze_key(F.col("object_key")))
-        return self.rebuild(raw.read(objects), self.dates_between(first, last))
+        return self.rebuild(raw.read(objects), DateRange(first, last))
 
     def repair(self, documents: DataFrame) -> SilverRun:
         """Flatten documents anew and drop the rows of their earlier versions. Only their days are rewritten."""
         parsed, summary = self._parse(documents)
         days = distinct_dates(parsed, key_date(F.col("object_key")))
-        others = self.quotes(days).join(measured(parsed.select("object_key")), "object_key", "left_anti")
-        self._replace(parsed, others.unionByName(_rows(parsed).select(*others.columns)), days)
+        with self.store.load() as load:
+            others = self.quotes(days).join(measured(parsed.select("object_key")), "object_key", "left_anti")
+            self._replace(load, parsed, others.unionByName(_rows(parsed).select(*others.columns)), days)
         return summary
 
     def rebuild(self, documents: DataFrame, dates: Dates | None = None) -> SilverRun:
         """Put the rows of these documents in the place of some days, or of the whole table."""
         parsed, summary = self._parse(documents)
-        self._replace(parsed, _rows(parsed), dates)
+        with self.store.load() as load:
+            self._replace(load, parsed, _rows(parsed), dates)
         return summary
 
-    def dates_between(self, first: date, last: date) -> set[date]:
-        """The days of a range for which the table has rows."""
-        return {day for day in self.store.dates(self.table) if day and first <= day <= last}
-
-    def _replace(self, parsed: DataFrame, rows: DataFrame, dates: Dates | None) -> None:
-        with self.store.load() as load:
-            load.together(
-                lambda: load.replace(self.table, rows, dates),
-                lambda: load.upsert(LEDGER, _ledger_entries(parsed, "rebuild"), ["object_key"]),
-            )
+    def _replace(self, load: Load, parsed: DataFrame, rows: DataFrame, dates: Dates | None) -> None:
+        load.together(
+            lambda: load.replace(self.table, rows, dates),
+            lambda: load.upsert(LEDGER, _ledger_entries(parsed, "rebuild"), ["object_key"]),
+        )
 
     def _parse(self, documents: DataFrame) -> tuple[DataFrame, SilverRun]:
         # The checkpoint fixes the set of documents, so that the rows and the ledger cannot disagree.

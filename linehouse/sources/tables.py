@@ -37,6 +37,17 @@ PARQUET_OPTIONS = {
 Dates = Container[date | None]
 
 
+@dataclass(frozen=True)
+class DateRange:
+    """The dates from ``first`` to ``last``, both included."""
+
+    first: date
+    last: date
+
+    def __contains__(self, day: date | None) -> bool:
+        return day is not None and self.first <= day <= self.last
+
+
 @dataclass(frozen=True)
 class Table:
     """A table's name, its declared columns, and those that become folders, a date being the last."""
@@ -105,12 +116,16 @@ class Store:
 
     @contextmanager
     def load(self, batch_id: int | None = None) -> Iterator[Load]:
-        """Collect a run's writes and publish them at once if the block ends without an error."""
+        """Collect a run's writes and publish them at once if the block ends without an error.
+
+        Read inside the block whatever the writes depend on: the load fails if the store changes meanwhile.
+        """
         before = self._published()
         load = Load(self, deepcopy(before["tables"]))
         yield load
-        batch = before["batch"] if batch_id is None else batch_id
-        self.publish({"version": before["version"] + 1, "batch": batch, "tables": load.folders})
+        after = {**before, "tables": load.folders, "batch": before["batch"] if batch_id is None else batch_id}
+        if after != before:
+            self.publish({**after, "version": before["version"] + 1})
 
     def publish(self, listing: dict) -> None:
         """Switch readers to a new list of folders. Fails if another run got there first."""

@@ -20,6 +20,8 @@ from linehouse.plans.silver import LEDGER, SILVER, WIDE_SILVER, Silver, Unreadab
 from linehouse.sources import feed
 from linehouse.sources.feed import FeedClient, RecordedFeed
 from linehouse.sources.inputs import read_input
+from linehouse.sources.objects import RawStore
+from linehouse.sources.tables import Store
 from tests.building import bag, document, records, table, utc
 
 NBA = "bronze/odds/basketball_nba"
@@ -176,3 +178,15 @@ def test_a_repair_replaces_the_rows_of_changed_files_only(raw, store):
     assert silver.repair(raw.read(silver.outdated(raw.list()))) == (2, 0)
     assert bag(silver.quotes(), "game_id") == {"kept": 1, "new": 1}
     assert silver.outdated(raw.list()).isEmpty()
+
+
+def test_a_run_that_was_overtaken_fails_and_doubles_nothing(spark, raw, store):
+    class Overtaken(RawStore):
+        def read(self, objects):
+            Silver(Store(spark, store.folder.uri)).load(raw)
+            return super().read(objects)
+
+    write(raw, f"{NBA}/2026-01-10/a.json", document("a"))
+    with pytest.raises(FileExistsError):
+        Silver(store).load(Overtaken(spark, raw.uri))
+    assert bag(Silver(store).quotes(), "game_id") == {"a": 1}

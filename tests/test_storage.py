@@ -40,7 +40,8 @@ def test_a_failed_load_publishes_nothing(spark, filled):
 
 
 def test_the_later_of_two_overlapping_loads_fails(spark, filled):
-    with pytest.raises(FileExistsError), filled.load():
+    with pytest.raises(FileExistsError), filled.load() as load:
+        load.append(PRICES, prices(spark, ("y", 8, FIRST)))
         filled.replace(PRICES, prices(spark, ("x", 9, FIRST)))
     assert bag(filled.read(PRICES), "price") == {9: 1}
 
