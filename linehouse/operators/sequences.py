@@ -40,8 +40,11 @@ def with_neighbours(
     """
     previous, following, first = previous or {}, following or {}, first or {}
     part = [*keys, _SLICE]
+    # Both the windows and the summaries read this one shuffle, so the input is computed once.
     sliced = rows.withColumn(_SLICE, time_slice(time, slice_seconds)).repartition(*part)
 
+    # What each slice needs from the other slices of its key, under the new column's name with an
+    # underscore. Most keys fit in one slice and need nothing, so few rows are left to join.
     across = Window.partitionBy(*keys).orderBy(_SLICE)
     handed_over = (
         sliced.groupBy(*part)

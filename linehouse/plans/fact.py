@@ -34,7 +34,8 @@ FACT_COLUMNS = {
 }
 FACT = Table("fct_odds_snapshots", {**FACT_COLUMNS, "snapshot_date": "date"}, ("snapshot_date",))
 
-# The same table with the origin of merged rows. Rows that were loaded plainly read as null there.
+# The same table with the origin of merged rows: when they were loaded or, for a correction, issued.
+# Rows that were loaded plainly read as null there.
 MERGED_FACT = replace(FACT, columns={**FACT.columns, "loaded_at": "timestamp", "correction_id": "bigint"})
 
 # Source rows that a stream or a merge kept out of the fact: those with an 'invalid_time', and 'late' ones.
@@ -88,7 +89,7 @@ class Fact:
         self.strict = strict
 
     def read(self, *origin: str) -> DataFrame:
-        """The nine columns of the fact, and optionally ``loaded_at`` or ``correction_id``."""
+        """The nine columns of the fact, and optionally a merged row's ``loaded_at`` or ``correction_id``."""
         return self.store.read(MERGED_FACT).select(*FACT_COLUMNS, *origin)
 
     def untimed(self) -> DataFrame:

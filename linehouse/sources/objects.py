@@ -9,8 +9,9 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Iterator
+from datetime import date
 from functools import partial
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -32,8 +33,9 @@ _ARROW_LISTING = pa.schema(
 _BATCH_BYTES = 32 * 1024 * 1024
 
 # What a path cannot hold as it is: a dot segment, a slash that would make an empty segment, NUL,
-# and the escape character itself. Ordinary keys have none of these and are their own path.
-_UNSAFE = re.compile(r"(?<![^/])\.(?=\.?(?:/|\Z))|(?<![^/])/|/\Z|[%\x00]")
+# and text that looks like the escape of one of these. Ordinary keys have none and are their own path.
+_ESCAPE = re.compile("%(?:2E|2F|00|25)")
+_UNSAFE = re.compile(rf"(?<![^/])\.(?=\.?(?:/|\Z))|(?<![^/])/|/\Z|\x00|(?={_ESCAPE.pattern})%")
 
 
 class RawStore:
@@ -60,13 +62,13 @@ class RawStore:
         """
         return documents.mapInArrow(partial(_write_files, self.uri, lay_out), documents.drop("body").schema)
 
-    def list(self, sport: str | None = None, dates: tuple | None = None, prefix: str = BRONZE_PREFIX) -> DataFrame:
+    def list(self, sport: str | None = None, dates: tuple[date, date] | None = None) -> DataFrame:
         """``object_key``, ``last_modified`` and ``size_bytes`` of every file of one sport or of all.
 
         ``dates`` is a first and a last day; other day folders are not opened. The sport folders are
         opened first and the day folders then shared among tasks. A missing prefix gives no rows.
         """
-        root, depth = (prefix, 2) if sport is None else (f"{prefix}{sport}/", 1)
+        root, depth = (BRONZE_PREFIX, 2) if sport is None else (f"{BRONZE_PREFIX}{sport}/", 1)
         start = self.spark.range(0, 1, 1, 1).select(F.lit(root).alias("object_key"))
         entries = start.mapInArrow(partial(_list_files, self.uri, depth), _LISTING)
         if dates is not None:
@@ -93,7 +95,11 @@ def _open(uri: str) -> tuple[arrow_fs.FileSystem, str]:
 
 
 def _path(root: str, key: str) -> str:
-    return f"{root}/" + _UNSAFE.sub(lambda found: "%2E" if found[0] == "." else quote(found[0], safe=""), key)
+    return f"{root}/" + _UNSAFE.sub(lambda found: f"%{ord(found[0]):02X}", key)
+
+
+def _key(root: str, path: str) -> str:
+    return _ESCAPE.sub(lambda found: unquote(found[0]), path[len(root) + 1 :])
 
 
 def _write_files(uri: str, lay_out: Callable[[str], str] | None, batches: Batches) -> Batches:
@@ -133,7 +139,7 @@ def _list_files(uri: str, depth: int | None, batches: Batches) -> Batches:
             selector = arrow_fs.FileSelector(_path(root, entry["object_key"][:-1]), allow_not_found=True)
             children = [
                 {
-                    "object_key": unquote(info.path[len(root) + 1 :]) + ("" if info.is_file else "/"),
+                    "object_key": _key(root, info.path) + ("" if info.is_file else "/"),
                     "last_modified": info.mtime,
                     "size_bytes": info.size,
                 }

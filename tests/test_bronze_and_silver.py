@@ -132,7 +132,7 @@ def test_each_document_is_flattened_once_and_unreadable_ones_stay_pending(raw, s
     write(raw, f"{NBA}/2026-01-10/a.json", document("a"))
     write(raw, f"{NBA}/2026-01-10/empty.json", "[]")
     write(raw, f"{NBA}/2026-01-10/garbled.json", b'["\xff"]')
-    write(raw, "bronze/odds/other/2026-01-10/b.json", document("b"))
+    write(raw, "bronze/odds/other/2026-01-10/b%20(100%).json", document("b"))
     assert [silver.load(raw), silver.load(raw)] == [(2, 1), (0, 1)]
     assert bag(silver.quarantined(), "object_key") == {f"{NBA}/2026-01-10/garbled.json": 1}
 

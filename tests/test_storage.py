@@ -116,7 +116,7 @@ def test_compaction_keeps_the_old_files_if_rows_go_missing(fragmented, monkeypat
 
 
 def test_raw_files_come_back_under_any_key_and_stay_inside_the_store(spark, raw, tmp_path):
-    keys = [*ODD_KEYS, "bronze/odds/x/../../../../out.json"]
+    keys = [*ODD_KEYS, "bronze/odds/x/../../../../out.json", "bronze/odds/x/%2E%25/"]
     bodies = {key: "é" * number for number, key in enumerate(keys)}
     raw.put(table(spark, "bronze_objects", ({"object_key": key, "body": body} for key, body in bodies.items())))
     assert bag(raw.read(raw.list()), "object_key", "size_bytes", "body") == {
