@@ -88,7 +88,8 @@ class RawStore:
         return objects.repartition(tasks, "object_key")
 
 
-def _open(uri: str) -> tuple[arrow_fs.FileSystem, str]:
+def open_location(uri: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The Arrow file system and the path in it, for a location as Hadoop spells it."""
     if uri.startswith("file:"):
         return arrow_fs.LocalFileSystem(), uri.removeprefix("file:")
     return arrow_fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
@@ -103,7 +104,7 @@ def _key(root: str, path: str) -> str:
 
 
 def _write_files(uri: str, lay_out: Callable[[str], str] | None, batches: Batches) -> Batches:
-    files, root = _open(uri)
+    files, root = open_location(uri)
     for batch in batches:
         for key, body in zip(batch["object_key"].to_pylist(), batch["body"]):
             if key is not None:
@@ -128,7 +129,7 @@ def _write_whole(files: arrow_fs.FileSystem, root: str, path: str, content: byte
 
 def _list_files(uri: str, depth: int | None, batches: Batches) -> Batches:
     """Replace each folder, a key that ends in a slash, by its content down to ``depth`` levels."""
-    files, root = _open(uri)
+    files, root = open_location(uri)
 
     def expand(entries: list[dict], levels: int | None) -> Batches:
         kept = []
@@ -153,7 +154,7 @@ def _list_files(uri: str, depth: int | None, batches: Batches) -> Batches:
 
 
 def _read_files(uri: str, batches: Batches) -> Batches:
-    files, root = _open(uri)
+    files, root = open_location(uri)
     for batch in batches:
         bodies, size = [], 0
         for done, key in enumerate(batch["object_key"].to_pylist(), 1):
