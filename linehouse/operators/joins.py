@@ -6,10 +6,12 @@ shuffle. A table that was just aggregated by the join key does not, and the hot
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linehouse.session import checkpoint
+from linehouse.session import checkpoint_with
 
 BROADCAST_LIMIT_SETTING = "spark.linehouse.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -21,12 +23,18 @@ def measured(table: DataFrame) -> DataFrame:
     Knowing the size beforehand spares the large side a shuffle, which Spark would otherwise start
     before it learns how small this side is. Beyond the limit the join is a splittable shuffle.
     """
-    table = checkpoint(table)
+    table, (size,) = checkpoint_with(table, F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*table.columns))))))
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    (size,) = table.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()
     return F.broadcast(table) if size <= limit else table.hint("merge")
 
 
 def splittable(table: DataFrame) -> DataFrame:
     """Give the table a shuffle of its own, without computing it now."""
     return table.hint("rebalance")
+
+
+def upserted(stored: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows with the changed ones in the place of all that have their key, null being a value."""
+    incoming = changed.select(*(F.col(key).alias(f"_new_{key}") for key in keys))
+    untouched = stored.join(incoming, [F.col(key).eqNullSafe(F.col(f"_new_{key}")) for key in keys], "left_anti")
+    return untouched.unionByName(changed.select(*stored.columns))

@@ -9,7 +9,10 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+# A cluster's cores at the start say nothing about its data. Shuffles start wide, and adaptive execution narrows them.
+_CLUSTER_SHUFFLE_PARTITIONS = 4096
 
 
 def build_session(app_name: str = "linehouse") -> SparkSession:
@@ -27,7 +30,7 @@ def tune(spark: SparkSession) -> SparkSession:
     """Fill in performance settings that the session has not chosen itself. None changes a result."""
     cores = max(spark.sparkContext.defaultParallelism, 8)
     defaults = {
-        "spark.sql.shuffle.partitions": cores if _is_local(spark) else max(2 * cores, 200),
+        "spark.sql.shuffle.partitions": cores if _is_local(spark) else _CLUSTER_SHUFFLE_PARTITIONS,
         # Quotes compress to a few bytes a row, so a file of a few megabytes is worth several tasks.
         "spark.sql.files.openCostInBytes": 256 * 1024,
         # An incremental run skips most of a file, and the part that it reads should still fill all cores.
@@ -45,6 +48,11 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def task_count(spark: SparkSession) -> int:
+    """Among how many tasks to share rows that are tiny but stand for much work, which adaptive execution would merge."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -70,6 +78,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """A checkpoint of the rows, and some aggregates over them that take no pass of their own."""
+    observation = Observation()
+    kept = checkpoint(rows.observe(observation, *(value.alias(f"_{n}") for n, value in enumerate(aggregates))))
+    return kept, [observation.get[f"_{n}"] for n in range(len(aggregates))]
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent Spark actions at the same time, so that small ones fill the gaps of large ones.
 

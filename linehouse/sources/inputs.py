@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from linehouse.functions.times import utc_month
 from linehouse.schemas import INPUTS, ddl
-from linehouse.session import tune
 
 
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Parquet files as the input table ``name``. A missing column is an error and not a column of nulls."""
-    present = tune(spark).read.parquet(path).columns
+    present = spark.read.parquet(path).columns
     missing = [column for column in INPUTS[name] if column not in present]
     if missing:
         raise ValueError(f"{path} is not a table of {name}: it lacks the columns {', '.join(missing)}")
