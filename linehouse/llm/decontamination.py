@@ -23,9 +23,7 @@ from linehouse.llm.alignment import MATCH, Pieces, best_alignments
 from linehouse.llm.arrays import HashLookup, bounds_of, owners_of, ranges, run_bounds, tally
 from linehouse.llm.frames import unused_name
 from linehouse.llm.texts import ALPHANUMERIC, Hashes, ngram_hashes, portions, text_function, word_hashes
-from linehouse.operators.ranking import with_range_number
-from linehouse.operators.sequences import with_earlier
-from linehouse.session import checkpoint
+from linehouse.session import checkpoint, checkpoint_with
 
 _LEAKS = "array<struct<item_id long, score long, similarity double, first_word long, end_word long>>"
 
@@ -64,7 +62,7 @@ def find_leaks(
     none. Words are runs of letters and digits, in lower case. Repeated items count once, an item may have a
     null id, and one that is shorter than a seed matches nothing.
 
-    A task holds items of ``block_bytes`` and one more item. Every further block takes another two passes.
+    A task holds about ``block_bytes`` of items. Every further block takes another two passes.
     """
     return _with_leaks(docs, "leaks", benchmark, matching, block_bytes)
 
@@ -89,12 +87,12 @@ def _with_leaks(docs: DataFrame, name: str, benchmark: DataFrame, matching: Matc
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.length("text") > 0).distinct()
-    order = ["item_id", "text"]
-    ranged = with_range_number(items, order, "range")
-    placed = with_earlier(ranged, [], order, F.col("range"), sums={"offset": F.octet_length("text")})
-    placed = checkpoint(placed.select(*order, F.floor(F.col("offset") / block_bytes).alias("block")))
-    for (block,) in sorted(placed.select("block").distinct().collect()):
-        yield placed.where(F.col("block") == block).toArrow()
+    items, (n_bytes,) = checkpoint_with(items, F.zeroifnull(F.sum(F.octet_length("text"))))
+    n_blocks = math.ceil(n_bytes / block_bytes)
+    for number in range(n_blocks):
+        block = items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == number).coalesce(1).toArrow()
+        if block.num_rows:
+            yield block
 
 
 def _words(texts: pa.Array) -> Hashes:
