@@ -1,13 +1,14 @@
 """A naive Bayes classifier of documents into domains, made of built-in functions only.
 
-It looks at which telling terms a text has, not how often, so that one repeated word cannot outvote the rest. A
-term turns up at a fixed rate per token in each domain. Its absence thus says much in a long text and little in a
-short one.
+Each domain has its markers: tokens that are far likelier inside it than outside. Markers come in flocks, and counted
+as independent evidence they would make every verdict certain. A text is therefore described by only a few levels:
+roughly how many markers of each domain it has, and how varied its tokens are.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,7 +17,11 @@ from pyspark.sql import functions as F
 
 from linehouse.llm.frames import constant, labelled_sample, let
 from linehouse.operators.ranking import top_per_key
-from linehouse.session import checkpoint
+from linehouse.session import checkpoint_with
+
+# A marker is at least so many times as frequent among its domain's examples as among the others.
+_MIN_LIFT = 10
+_TOP_LEVEL = 5
 
 
 def tokens(text: Column) -> Column:
@@ -29,69 +34,71 @@ def tokens(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class DomainModel:
-    """The logarithm of each domain's prior, and each term's rate per token in each domain."""
+    """Per domain: its markers, the logarithm of its prior, and that of the chance of each feature's levels."""
 
     domains: tuple[str, ...]
+    markers: list[list[str]]
     log_priors: list[float]
-    rates: dict[str, list[float]]
+    log_chances: list[list[list[float]]]
 
     def posteriors(self, words: Column) -> Column:
         """The probability of each domain, in the order of ``domains``, for an array of ``tokens``."""
-        length, rates = F.size(words), constant(self.rates, "map<string, array<double>>")
-        any_term = [math.fsum(rate[number] for rate in self.rates.values()) for number in range(len(self.domains))]
-        if_none = F.array(*(prior - length * rate for prior, rate in zip(self.log_priors, any_term)))
 
-        def with_term(score: Column, rate: Column) -> Column:
-            return score + length * rate + F.log(-F.expm1(-length * rate))
+        def odds(levels: Column) -> Column:
+            def of_domain(prior: Column, chances: Column) -> Column:
+                return F.exp(prior + _total(F.zip_with(chances, levels, lambda chance, level: chance[level])))
+
+            chances = constant(self.log_chances, "array<array<array<double>>>")
+            return F.zip_with(constant(self.log_priors, "array<double>"), chances, of_domain)
 
-        present = F.array_intersect(words, F.map_keys(rates))
-        scores = F.aggregate(present, if_none, lambda sums, term: F.zip_with(sums, rates[term], with_term))
-        odds = let(scores, lambda scores: F.transform(scores, lambda score: F.exp(score - F.array_max(scores))))
-        return let(odds, lambda odds: F.transform(odds, lambda own: own / _total(odds)))
+        levels = let(F.array_distinct(words), lambda terms: _levels(terms, F.size(words), self.markers))
+        return let(let(levels, odds), lambda all_odds: F.transform(all_odds, lambda own: own / _total(all_odds)))
 
 
 def learn_domains(
-    docs: DataFrame, labels: DataFrame, domains: Sequence[str], max_examples: int = 10_000, terms_per_domain: int = 64
+    docs: DataFrame, labels: DataFrame, domains: Sequence[str], max_examples: int = 8000, max_markers: int = 128
 ) -> DomainModel:
     """Fit the model to ``labels``, which gives a ``doc_id`` one of the ``domains`` as its ``label``.
 
-    It sees at most ``max_examples`` documents, chosen by a hash of their id, and keeps for each domain the tokens
-    that best tell it from the others. Other and null labels are ignored. A domain without examples is never
-    predicted, unless none has any; then all are equally likely. An empty text gets the priors.
+    It sees at most ``max_examples`` documents, chosen by a hash of their id, and keeps each domain's commonest
+    markers. Other and null labels are ignored. A domain without examples is never predicted, unless none has any;
+    then all are equally likely. An empty text has every feature at its lowest level.
     """
-    known = labels.where(F.col("label").isin(*domains))
-    sample = labelled_sample(docs.select("doc_id", "text"), known, max_examples)
-    sample = checkpoint(sample.select("label", "text")).select("label", tokens(F.col("text")).alias("words"))
-    summary = sample.groupBy("label").agg(F.struct(F.count("*"), F.median(F.size("words")))).collect()
-    if not summary:
-        return DomainModel(tuple(domains), [0.0] * len(domains), {})
-    sizes, lengths = zip(*(dict(summary).get(domain, (0, 0)) for domain in domains))
-
-    occurrences = sample.select("label", F.explode(F.array_distinct("words")).alias("term"))
+    sample = labelled_sample(docs.select("doc_id", "text"), labels.where(F.col("label").isin(*domains)), max_examples)
+    split = sample.select("label", tokens(F.col("text")).alias("words"))
     by_domain = F.array(*(F.count_if(F.col("label") == domain) for domain in domains))
-    counted = occurrences.groupBy("term").agg(by_domain.alias("counts")).where(F.array_max("counts") > 1)
-    doubts = F.array(*(_doubt_left(F.col("counts"), sizes, number) for number in range(len(domains))))
-    ranked = counted.select("term", "counts", F.posexplode(doubts).alias("domain", "doubt"))
-    chosen = top_per_key(ranked, ["domain"], ["doubt", "term"], terms_per_domain, "rank").select("term", "counts")
-
-    rates = {}
-    for term, counts in sorted(chosen.collect()):
-        # One imagined example per domain, with the term's overall chance, smooths the estimates.
-        overall = (sum(counts) + 0.5) / (sum(sizes) + 1)
-        chances = [(count + overall) / (size + 1) for count, size in zip(counts, sizes)]
-        rates[term] = [-math.log1p(-chance) / max(length, 1) for chance, length in zip(chances, lengths)]
-    return DomainModel(tuple(domains), [math.log(size) if size else -math.inf for size in sizes], rates)
-
-
-def _doubt_left(counts: Column, sizes: Sequence[int], domain: int) -> Column:
-    """The entropy of being in the domain or not, summed over the examples, once it is known which have the term."""
-
-    def weighted_log(count: Column) -> Column:
-        return count * F.log(F.greatest(count, F.lit(1)))
-
-    inside, outside = counts[domain], sum(counts[number] for number in range(len(sizes))) - counts[domain]
-    sides = ((inside, outside), (sizes[domain] - inside, sum(sizes) - sizes[domain] - outside))
-    return sum(weighted_log(sum(side)) - sum(map(weighted_log, side)) for side in sides)
+    examples, (sizes,) = checkpoint_with(
+        split.select("label", F.size("words").alias("length"), F.array_distinct("words").alias("terms")), by_domain
+    )
+
+    counted = examples.select("label", F.explode("terms").alias("term")).groupBy("term").agg(
+        F.count("*").alias("overall"), by_domain.alias("counts")
+    )
+    inside, size = F.col("inside"), constant(sizes, "array<long>")[F.col("domain")]
+    is_marker = (inside > 1) & (inside * (sum(sizes) - size) >= _MIN_LIFT * (F.col("overall") - inside + 1) * size)
+    candidates = counted.select("*", F.posexplode("counts").alias("domain", "inside")).where(is_marker)
+    chosen = top_per_key(candidates, ["domain"], [inside.desc(), "term"], max_markers, "rank").coalesce(1).collect()
+    markers = [sorted(row.term for row in chosen if row.domain == number) for number in range(len(domains))]
+
+    levels = examples.select("label", F.posexplode(_levels(F.col("terms"), F.col("length"), markers)))
+    seen = Counter({tuple(row[:3]): row[3] for row in levels.groupBy(*levels.columns).count().coalesce(1).collect()})
+    log_chances = [
+        [_smoothed([seen[domain, feature, level] for level in range(_TOP_LEVEL + 1)]) for feature in range(len(sizes) + 1)]
+        for domain in domains
+    ]
+    log_priors = [math.log(size) if size else -math.inf if any(sizes) else 0.0 for size in sizes]
+    return DomainModel(tuple(domains), markers, log_priors, log_chances)
+
+
+def _levels(terms: Column, length: Column, markers: list[list[str]]) -> Column:
+    """The bit length of the number of each domain's markers among the distinct ``terms``, and then their variety."""
+    counts = [F.log2(F.size(F.array_intersect(terms, constant(own, "array<string>"))) + 1) for own in markers]
+    variety = _TOP_LEVEL * F.size(terms) / F.greatest(length, F.lit(1))
+    return F.array(*(F.least(F.ceil(value), F.lit(_TOP_LEVEL)).cast("int") for value in [*counts, variety]))
+
+
+def _smoothed(counts: list[int]) -> list[float]:
+    return [math.log((count + 1 / len(counts)) / (sum(counts) + 1)) for count in counts]
 
 
 def _total(numbers: Column) -> Column:

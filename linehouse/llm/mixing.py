@@ -4,7 +4,7 @@ Each document gets a rate, its expected number of copies in the mix. A domain's
 rate times tokens times posterior, which is linear in the rates. Projected gradient descent finds rates from 0
 to a cap that bring these totals as near to their targets as least squares can. Sources are further groups,
 with certain membership. A step is one aggregation over a narrow table; only the groups' totals are collected.
-All of it is made of built-in functions.
+Executors run built-in functions only.
 """
 
 from __future__ import annotations
@@ -13,14 +13,16 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linehouse.llm.domains import DomainModel, tokens
 from linehouse.llm.frames import constant, row_key, unused_name, with_results
-from linehouse.session import checkpoint
+from linehouse.session import checkpoint, checkpoint_with
 
 _STEPS_PER_CHECKPOINT = 8
+_ROWS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -49,27 +51,29 @@ def tempered_shares(docs: DataFrame, power: float = 0.5, max_sources: int = 1000
     A power under 1 keeps a dominant source from drowning the others. All further sources, and null, count as
     one more, whose share is left over.
     """
-    sizes = checkpoint(docs.groupBy("source").agg(F.zeroifnull(F.sum(F.octet_length("text"))).alias("size")))
-    largest = dict(sizes.dropna().where(F.col("size") > 0).orderBy(F.desc("size"), "source").limit(max_sources).collect())
-    rest = sizes.agg(F.zeroifnull(F.sum("size"))).first()[0] - sum(largest.values())
+    sizes = docs.groupBy("source").agg(F.sum(F.octet_length("text")).alias("size")).where(F.col("size") > 0)
+    sizes, (n_bytes,) = checkpoint_with(sizes, F.zeroifnull(F.sum("size")))
+    largest = dict(sizes.dropna().orderBy(F.desc("size"), "source").limit(max_sources).collect())
+    rest = n_bytes - sum(largest.values())
     total = sum(size**power for size in [*largest.values(), rest] if size)
     return {source: size**power / total for source, size in largest.items()}
 
 
 def fit_rates(docs: DataFrame, model: DomainModel, mixture: Mixture, seed: int = 0) -> DataFrame:
-    """Add ``n_tokens``, ``posteriors`` by domain, ``rate`` and ``n_copies`` to rows with ``doc_id`` and ``source``.
+    """For each row, just ``doc_id`` and ``source`` with ``n_tokens``, ``posteriors``, ``rate`` and ``n_copies``.
 
     ``n_copies`` is the rate rounded up or down by a hash of the row and ``seed``, so that it is right on average
     and the same in every run. Repeated rows all count, and get the same number. A text without tokens has rate 0.
     Targets that no rates can meet are missed by as little as possible.
     """
-    return with_results(docs, _key(), _rates(docs, model, mixture, seed))
+    return _rates(docs, model, mixture, seed).select("key.doc_id", "*").drop("key")
 
 
 def mix(docs: DataFrame, model: DomainModel, mixture: Mixture, seed: int = 0) -> DataFrame:
     """Each row, unchanged, as many times as ``fit_rates`` says."""
     name = unused_name(docs, "n_copies")
-    counted = with_results(docs, _key(), _rates(docs, model, mixture, seed).select("key", F.col("n_copies").alias(name)))
+    copies = _rates(docs, model, mixture, seed).select("key", F.col("n_copies").alias(name))
+    counted = with_results(docs, _key(), copies.where(F.col(name) > 0).distinct())
     return counted.withColumn(name, F.explode(F.array_repeat(F.lit(0), F.col(name).cast("int")))).drop(name)
 
 
@@ -83,73 +87,92 @@ def _rates(docs: DataFrame, model: DomainModel, mixture: Mixture, seed: int) ->
         raise ValueError(f"The model does not know the domains {', '.join(sorted(unknown))}")
     slots = constant({source: slot for slot, source in enumerate(mixture.sources)}, "map<string, int>")
     slot = F.ifnull(slots[F.col("source").cast("string")], F.lit(len(mixture.sources)))
-    split = docs.select(_key().alias("key"), slot.alias("slot"), tokens(F.col("text")).alias("words"))
-    members = split.groupBy(
-        "key", "slot", F.size("words").cast("long").alias("n_tokens"), model.posteriors(F.col("words")).alias("shares")
-    ).count()
-    fitted = _descend(members.withColumn("weight", F.col("count") * F.col("n_tokens")), model.domains, mixture)
+    split = docs.select(_key().alias("key"), "source", slot.alias("slot"), tokens(F.col("text")).alias("words"))
+    members = split.withColumns({"n_tokens": F.size("words").cast("long"), "shares": model.posteriors(F.col("words"))})
+    fitted = _descend(members.drop("words"), model.domains, mixture)
 
-    rate = F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(0.0)
+    rate = F.when(F.col("n_tokens") > 0, F.col("rates.now")).otherwise(0.0).alias("rate")
     chance = F.shiftrightunsigned(F.xxhash64("key", F.lit(seed)), 11) / 2**53
-    posteriors = F.map_from_arrays(constant(model.domains, "array<string>"), "shares")
-    return fitted.select(
-        "key", "n_tokens", posteriors.alias("posteriors"), rate.alias("rate"), F.floor(rate + chance).alias("n_copies")
-    )
+    posteriors = F.map_from_arrays(constant(model.domains, "array<string>"), "shares").alias("posteriors")
+    return fitted.select("key", "source", "n_tokens", posteriors, rate, F.floor(rate + chance).alias("n_copies"))
 
 
 def _descend(
-    members: DataFrame, domains: Sequence[str], mixture: Mixture, tolerance: float = 1e-3, max_steps: int = 500
+    members: DataFrame, domains: Sequence[str], mixture: Mixture, tolerance: float = 1e-3, max_steps: int = 200
 ) -> DataFrame:
-    """Add the ``rate`` that minimises the groups' squared misses, each divided by the group's tokens in the corpus.
+    """Add ``rates``: ``now`` those that minimise the squared misses of the targets, and those a step ``before``.
 
-    So weighted, a document's gradient is the mean relative miss of its groups, and a step of 1 is safe. Steps have
-    Nesterov's momentum, which starts anew when the loss rises. The descent ends when the misses are within
-    ``tolerance`` of the mix's size, or when two steps in a row have hardly changed them.
+    The misses are whitened by how the groups overlap. A step of 1 is then safe, and were it not for the bounds
+    one step would do. Steps have Nesterov's momentum, which starts anew when the loss rises. The descent ends when
+    the misses, or what a step changed of them, are within ``tolerance`` of the mix's size.
     """
+    n_domains, n_sources = len(domains), len(mixture.sources)
     start = F.lit(float(min(mixture.size, mixture.max_rate)))
-    state = checkpoint(members.withColumns({"rate": start, "previous": start}))
-    supply = _totals(state, F.lit(1), len(domains), len(mixture.sources))
-    budget = mixture.size * sum(supply[: len(domains)])
-    shares = [mixture.domains.get(domain, 0) / sum(mixture.domains.values()) for domain in domains]
-    targets = [budget * share for share in [*shares, *mixture.sources.values()]]
-
-    def misses() -> list[float]:
-        totals = _totals(state, F.col("rate"), len(domains), len(mixture.sources))
-        # Rounding hides the order in which tasks add up, so that every run takes the same steps.
-        return [round((total - target) / max(own, 1), 9) for total, target, own in zip(totals, targets, supply)]
-
-    def norm(values: list[float]) -> float:
-        return math.sqrt(sum(own * value**2 for value, own in zip(values, supply)) / max(sum(supply), 1))
-
-    now = before = misses()
-    streak = calm_steps = 0
-    for step in range(1, max_steps + 1):
-        if norm(now) <= tolerance * mixture.size or calm_steps == 2:
+    state, (n_rows,) = checkpoint_with(members.withColumn("rates", _pair(start, start)), F.count("*"))
+    saved = state = state.coalesce(max(n_rows // _ROWS_PER_TASK, state.sparkSession.sparkContext.defaultParallelism))
+
+    overlaps = _overlaps(state, n_domains, n_sources)
+    supply = overlaps[:n_domains].sum(axis=0)
+    n_tokens = max(supply[:n_domains].sum(), 1)
+    weights = np.array([mixture.domains.get(domain, 0) for domain in domains]) / sum(mixture.domains.values())
+    targets = mixture.size * n_tokens * np.array([*weights, *mixture.sources.values()])
+    whitening = np.linalg.pinv(overlaps, 1e-9, hermitian=True)
+
+    def norm(misses: np.ndarray) -> float:
+        return math.sqrt(max(misses @ whitening @ misses, 0) / n_tokens)
+
+    now = before = min(mixture.size, mixture.max_rate) * supply - targets
+    steps, streak = [], 0
+    for number in range(max_steps):
+        if norm(now) <= tolerance * mixture.size or number and norm(now - before) <= tolerance * mixture.size:
             return state
+        if len(steps) == _STEPS_PER_CHECKPOINT:
+            saved, steps = checkpoint(state), []
         momentum = streak / (streak + 3)
-        ahead = [new + momentum * (new - old) for new, old in zip(now, before)]
-        moved = F.col("rate") + momentum * (F.col("rate") - F.col("previous")) - _gradient(ahead, len(domains))
-        projected = F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(mixture.max_rate)))
-        state = state.withColumns({"rate": projected, "previous": F.col("rate")})
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            state = checkpoint(state)
-        before, now = now, misses()
+        # Rounding hides the order in which tasks add up, so that every run takes the same steps.
+        pull = (whitening @ (now + momentum * (now - before))).round(7).tolist()
+        steps.append({"momentum": momentum, "domains": pull[:n_domains], "sources": [*pull[n_domains:], 0.0]})
+        state = saved.withColumn("rates", _after_steps(steps, n_domains, mixture.max_rate))
+        before, now = now, _totals(state, n_domains, n_sources) - targets
         streak = streak + 1 if norm(now) <= norm(before) else 0
-        calm = norm([new - old for new, old in zip(now, before)]) <= tolerance * mixture.size / 10
-        calm_steps = calm_steps + 1 if calm else 0
     raise RuntimeError(f"The rates have not settled after {max_steps} steps")
 
 
-def _gradient(misses: list[float], n_domains: int) -> Column:
-    by_domain = sum(F.col("shares")[number] * miss for number, miss in enumerate(misses[:n_domains]))
-    if len(misses) == n_domains:
-        return by_domain
-    return (by_domain + constant([*misses[n_domains:], 0.0], "array<double>")[F.col("slot")]) / 2
+def _pair(now: Column, before: Column) -> Column:
+    return F.struct(now.alias("now"), before.alias("before"))
+
+
+def _after_steps(steps: list[dict], n_domains: int, max_rate: float) -> Column:
+    """A row's ``rates`` after some steps. Each moves against the row's gradient and projects onto the bounds."""
 
+    def take(rates: Column, step: Column) -> Column:
+        by_domain = sum(F.col("shares")[number] * step["domains"][number] for number in range(n_domains))
+        ahead = rates["now"] + step["momentum"] * (rates["now"] - rates["before"])
+        moved = ahead - by_domain - step["sources"][F.col("slot")]
+        return _pair(F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate))), rates["now"])
 
-def _totals(state: DataFrame, rate: Column, n_domains: int, n_sources: int) -> list[float]:
+    kind = "array<struct<momentum double, domains array<double>, sources array<double>>>"
+    return F.aggregate(constant(steps, kind), F.col("rates"), take)
+
+
+def _totals(state: DataFrame, n_domains: int, n_sources: int) -> np.ndarray:
     """The expected tokens of each domain, and then of each listed source."""
-    sums = (F.sum(rate * F.col("weight") * F.col("shares")[number]) for number in range(n_domains))
-    by_slot = dict(state.groupBy("slot").agg(F.array(*sums)).collect())
-    by_domain = [math.fsum(cells[number] for cells in by_slot.values()) for number in range(n_domains)]
-    return by_domain + [math.fsum(by_slot.get(slot, ())) for slot in range(n_sources)]
+    cells = _by_source(state, [F.col("rates.now") * F.col("shares")[number] for number in range(n_domains)], n_sources)
+    return np.concatenate([cells.sum(axis=0), cells[:n_sources].sum(axis=1)])
+
+
+def _overlaps(state: DataFrame, n_domains: int, n_sources: int) -> np.ndarray:
+    """For every two groups, the sum over the documents of their tokens times both memberships."""
+    products = [F.col("shares")[one] * F.col("shares")[other] for one, other in np.ndindex(n_domains, n_domains)]
+    cells = _by_source(state, products, n_sources).reshape(-1, n_domains, n_domains)
+    across = cells[:n_sources].sum(axis=2)
+    return np.block([[cells.sum(axis=0), across.T], [across, np.diag(across.sum(axis=1))]])
+
+
+def _by_source(state: DataFrame, values: list[Column], n_sources: int) -> np.ndarray:
+    """Sums of the values times the tokens: a row for each listed source, and a last one for all others."""
+    sums = state.groupBy("slot").agg(F.array(*(F.sum(value * F.col("n_tokens")) for value in values)))
+    cells = np.zeros((n_sources + 1, len(values)))
+    for slot, row in sums.coalesce(1).collect():
+        cells[slot] = row
+    return cells
