@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linehouse.operators.sequences import with_earlier
-from linehouse.session import checkpoint
+from linehouse.session import checkpoint, task_count
 from linehouse.sources.objects import open_location
 
 # The scan runs within groups of so many blocks and then across the groups, so no task sees a whole large file.
@@ -41,9 +41,7 @@ def count_tokens(files: DataFrame, separator: int, dtype: str = "<u2", block_tok
     sized = files.select("path", "n_bytes").dropna().groupBy("path").agg(F.max("n_bytes").cast("long").alias("n_bytes"))
     last_block = F.expr(f"(n_bytes - 1) div {block_tokens * width}")
     blocks = sized.where(F.col("n_bytes") > 0).withColumn("block", F.explode(F.sequence(F.lit(0), last_block)))
-    # Blocks are tiny rows that stand for much work, so adaptive execution must not merge their tasks.
-    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    searched = blocks.repartition(tasks, "path", "block").mapInArrow(
+    searched = blocks.repartition(task_count(files.sparkSession), "path", "block").mapInArrow(
         partial(_search_blocks, separator, dtype, block_tokens), "path string, block long, size long, ends array<long>"
     )
 
