@@ -30,6 +30,12 @@ def row_key(*columns: str) -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", *columns).alias("hash"))
 
 
+def content_hash(rows: DataFrame) -> Column:
+    """A hash of all columns of a row, whatever their names and types, to break ties the same way in every run."""
+    columns = [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
+    return F.xxhash64(*(part for column in columns for part in (column.isNull(), column.cast("string"))))
+
+
 def with_results(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     """Add the columns of ``results``, which has one row for each value of ``key`` in its column ``key``."""
     key_name, name = unused_name(rows, "key"), unused_name(rows, "result")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linehouse.llm.arrays import GOLDEN, bounds_of, mix
-from linehouse.llm.frames import constant, unused_name
+from linehouse.llm.frames import constant, content_hash, unused_name
 from linehouse.session import checkpoint
 
 _ROUNDS = 8
@@ -92,7 +92,7 @@ def _numbered(docs: DataFrame) -> tuple[DataFrame, int]:
     """Sort the rows into ranges, count within each, and add the sizes of the ranges before it."""
     content, origin = unused_name(docs, "content"), unused_name(docs, "origin")
     # The partition that a row came from spreads a flood of equal rows over several ranges.
-    keyed = docs.withColumns({content: F.xxhash64(F.struct("*").cast("string")), origin: F.spark_partition_id()})
+    keyed = docs.withColumns({content: content_hash(docs), origin: F.spark_partition_id()})
     ordered = keyed.repartitionByRange("doc_id", content, origin).sortWithinPartitions("doc_id", content)
     counted = checkpoint(ordered.drop(content, origin).withColumn("row_number", F.monotonically_increasing_id()))
 
