@@ -5,9 +5,11 @@
    both, their prefixes. A set whose prefix it shares with nobody, as most do, is done.
 3. Each other set goes to the groups of its prefix. A shingle's group is named after its first holder, so the
    many shingles that near copies share make one group, and common passages make none.
-4. Within a group, an inverted index is searched by DivideSkip. A large group is cut into blocks, and a task
+4. Sets that all hold nearly the whole of one hot passage, and little else, are linked by counting alone. Such a
+   clique is how a flood of near copies looks, and its members are never compared with each other.
+5. Within a group, an inverted index is searched by DivideSkip. A large group is cut into blocks, and a task
    holds at most two of them. It returns a spanning forest and each set's number of links, never the pairs.
-5. The forests merge into connected components.
+6. The forests merge into connected components.
 """
 
 from __future__ import annotations
@@ -19,19 +21,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linehouse.llm.frames import row_key, unused_name, with_results
+from linehouse.llm.frames import content_hash, row_key, unused_name
 from linehouse.llm.occurrence import JaccardIndex
 from linehouse.llm.shingles import describe_sets, shared_shingles, shingle_sets
 from linehouse.operators.components import smallest_connected
 from linehouse.operators.joins import measured, splittable
 from linehouse.operators.ranking import first_per_key
-from linehouse.session import checkpoint
+from linehouse.session import checkpoint, checkpoint_with
 
 _BLOCK_SHINGLES = 1 << 19
 
 
 def link_documents(docs: DataFrame, n_words: int = 5, percent: int = 75, block_sets: int = 1024) -> DataFrame:
-    """Add ``n_shingles``, ``component_id`` and ``n_links`` to rows with a ``doc_id`` and a ``text``.
+    """For each row, just its ``doc_id`` with ``n_shingles``, ``component_id`` and ``n_links``.
 
     A document's set holds its distinct runs of ``n_words`` words, or all its words as one shingle if they are
     fewer. Words are split at ASCII white space, and A to Z count as lower case. Two rows link if their
@@ -41,8 +43,7 @@ def link_documents(docs: DataFrame, n_words: int = 5, percent: int = 75, block_s
     ``block_sets`` sizes the tasks of a large group and does not change the result.
     """
     rows = _linked_rows(docs, n_words, percent, block_sets)
-    results = rows.select("key", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links")
-    return with_results(docs, row_key("text"), results)
+    return rows.select("key.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 75, block_sets: int = 1024) -> DataFrame:
@@ -51,72 +52,101 @@ def drop_near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 75, b
     Rows with the same id and text count as one document, also if it has no words, and one of them stays.
     """
     rows = _linked_rows(docs, n_words, percent, block_sets)
-    key = unused_name(docs, "key")
-    firsts = checkpoint(rows.where(F.col("key") == F.col("first")).select(F.col("key").alias(key), "n_rows"))
-    keyed = docs.withColumn(key, row_key("text"))
+    key, stays = unused_name(docs, "key"), unused_name(docs, "stays")
+    verdicts = rows.groupBy(F.col("key").alias(key), (F.col("key") == F.col("first")).alias(stays)).count()
+    exceptions = measured(verdicts.where(~F.col(stays) | (F.col("count") > 1)).drop("count"))
+    judged = docs.withColumn(key, row_key("text")).join(exceptions, key, "left")
     # Only rows that are known to repeat are shuffled to choose among them.
-    single, repeated = (
-        keyed.join(measured(firsts.where(condition).select(key)), key, "semi")
-        for condition in (F.col("n_rows") == 1, F.col("n_rows") > 1)
-    )
-    return single.unionByName(first_per_key(repeated, [key], [F.struct("*").cast("string")])).drop(key)
+    repeated = first_per_key(judged.where(F.col(stays)), [key], [content_hash(docs)])
+    return judged.where(F.isnull(stays)).unionByName(repeated).drop(key, stays)
 
 
 def _linked_rows(docs: DataFrame, n_words: int, percent: int, block_sets: int) -> DataFrame:
-    """One row per ``key``, with ``n_rows``, ``n_shingles``, ``n_links`` and the ``first`` key of its component."""
+    """Each row's ``key``, with ``n_shingles``, ``n_links`` and the ``first`` key of its component."""
     if n_words < 1 or not 0 < percent <= 100:
         raise ValueError("n_words must be at least 1, and percent from 1 to 100")
     texts = docs.select(row_key("text").alias("key"), "text").withColumn("owner", F.col("key.hash"))
-    described = checkpoint(describe_sets(texts, n_words))
-    rank = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
-    classes = checkpoint(
-        described.where(F.col("n_shingles") > 0)
-        .groupBy("digest", "n_shingles")
-        .agg(F.min(rank)["key"].alias("key"), F.count("*").alias("copies"))
-    )
-    members = _group_members(classes, shared_shingles(texts, described, n_words), percent)
-    found = checkpoint(_search(texts, _with_cells(members, block_sets), n_words, percent))
+    described, (n_postings,) = checkpoint_with(describe_sets(texts, n_words), F.zeroifnull(F.sum("n_shingles")))
+    first_key = F.min(F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key"))["key"]
+    sets = described.where(F.col("n_shingles") > 0).groupBy("digest", "n_shingles")
+    classes = checkpoint(sets.agg(first_key.alias("key"), F.count("*").alias("copies")))
+
+    members = checkpoint(_group_members(classes, shared_shingles(texts, described, n_postings, n_words), percent))
+    searched = _search(texts, _with_blocks(members, block_sets), n_words, percent)
+    found = checkpoint(searched.unionByName(_clique_links(members)).hint("rebalance"))
 
     roots = smallest_connected(found.where(F.col("digest") != F.col("tree")).select("digest", "tree"))
-    links = found.groupBy("digest").agg(F.sum("n_links").alias("n_links"))
-    rooted = classes.join(roots.toDF("digest", "root"), "digest", "left").withColumn("root", F.ifnull("root", "digest"))
-    firsts = rooted.groupBy("root").agg(F.min(rank)["key"].alias("first"))
-    per_class = (
-        rooted.join(links, "digest", "left")
-        .join(splittable(firsts), "root")
-        .select("digest", "first", (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"))
+    facts = found.unionByName(roots.toDF("digest", "root"), True).unionByName(classes, True).groupBy("digest")
+    rooted = checkpoint(
+        facts.agg(
+            F.max("key").alias("key"),
+            F.ifnull(F.max("root"), "digest").alias("root"),
+            (F.zeroifnull(F.sum("n_links")) + F.max("copies") - 1).alias("n_links"),
+        ).where(F.col("n_links") > 0)
     )
-    rows = described.groupBy("key", "digest", "n_shingles").agg(F.count("*").alias("n_rows"))
-    joined = rows.join(per_class, "digest", "left")
-    return joined.withColumns({"first": F.ifnull("first", "key"), "n_links": F.zeroifnull("n_links")})
+    linked = rooted.drop("key").join(splittable(rooted.groupBy("root").agg(first_key.alias("first"))), "root")
+    rows = described.join(linked, "digest", "left")
+    return rows.withColumns({"first": F.ifnull("first", "key"), "n_links": F.zeroifnull("n_links")})
 
 
 def _group_members(classes: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
-    """Each class once for every ``leader`` in its prefix.
-
-    A set shares at least ``percent`` of its shingles with any partner. The rarest one that they share
-    therefore has at least so many shared ones from itself to the common end.
-    """
-    from_common_end = Window.partitionBy("owner").orderBy(F.desc("commonness"), F.desc("leader"))
-    reaching = shared.withColumn("n_from_here", F.sum("n_shared").over(from_common_end))
-    joined = reaching.join(classes, F.col("owner") == F.col("key.hash"))
-    prefixes = joined.where(F.col("n_from_here") * 100 >= F.col("n_shingles") * percent)
-    return checkpoint(prefixes.select(*classes.columns, "leader").distinct())
+    """Each class once for every ``leader`` in its prefix, with its ``clique`` or null.
 
+    A set shares at least ``percent`` of its shingles with any partner. The rarest one that they share therefore
+    has at least so many shared ones from itself to the common end.
 
-def _with_cells(members: DataFrame, block_sets: int) -> DataFrame:
-    """One row per class that has company, with its ``groups``: their leader, number of blocks and its own block."""
-    n_blocks = F.ceil(F.greatest(F.count("*") / block_sets, F.sum("n_shingles") / _BLOCK_SHINGLES))
-    groups = members.groupBy("leader").agg(F.count("*").alias("n_sets"), n_blocks.alias("n_blocks"))
-    placed = members.join(splittable(groups.where(F.col("n_sets") > 1)), "leader")
-    place = F.struct("leader", "n_blocks", F.pmod("key.hash", "n_blocks").alias("block"))
-    return placed.groupBy("key", "digest", "copies").agg(F.collect_list(place).alias("groups"))
+    Two sets that hold ``a`` and ``b`` of one leader's ``n`` hot shingles share at least ``a + b - n``. A set is in
+    that leader's clique if ``a - n / 2`` pays its own part of the overlap that a link requires.
+    """
+    own = Window.partitionBy("owner")
+    sums = {
+        "n_from_here": F.sum("n_shared").over(own.orderBy(F.desc("commonness"), F.desc("leader"))),
+        "n_held": F.sum("n_shared").over(Window.partitionBy("owner", "leader", "n_led")),
+    }
+    joined = shared.join(classes.withColumn("owner", F.col("key.hash")), "owner").withColumns(sums)
+    pays = (100 + percent) * (2 * F.col("n_held") - F.col("n_led")) >= 2 * percent * F.col("n_shingles")
+    marked = joined.withColumn("clique", F.max(F.when(pays, F.col("leader"))).over(own))
+    prefixes = marked.where(F.col("n_from_here") * 100 >= F.col("n_shingles") * percent)
+    return prefixes.select("owner", *classes.columns, "leader", "clique").distinct()
+
+
+def _clique_links(members: DataFrame) -> DataFrame:
+    """What searching each clique would give: one tree, and for each class a link with all rows of the others."""
+    inside = members.where(F.isnotnull("clique")).select("digest", "copies", "clique").distinct()
+    cliques = inside.groupBy("clique").agg(F.min("digest").alias("tree"), F.sum("copies").alias("n_rows"))
+    n_links = (F.col("n_rows") - F.col("copies")).alias("n_links")
+    return inside.join(splittable(cliques), "clique").select("digest", "tree", n_links)
+
+
+def _with_blocks(members: DataFrame, block_sets: int) -> DataFrame:
+    """One row per class that has to be compared, with its ``groups``.
+
+    Each has its ``leader``, the class's ``block`` there, and ``n_blocks``: how many, from the first, it must meet.
+    The group's largest clique fills the last blocks, which need not meet each other.
+    """
+    load = F.greatest(F.col("n_shingles") * block_sets, F.lit(_BLOCK_SHINGLES))
+    parts = members.groupBy("leader", "clique").agg(F.count("*").alias("n_sets"), F.sum(load).alias("load"))
+    largest = F.max(F.when(F.isnotnull("clique"), F.struct("load", "clique")))
+    clique_load, capacity = F.zeroifnull(largest["load"]), _BLOCK_SHINGLES * block_sets
+    groups = parts.groupBy("leader").agg(
+        F.sum("n_sets").alias("n_sets"),
+        largest["clique"].alias("largest"),
+        F.ceil((F.sum("load") - clique_load) / capacity).alias("n_loose"),
+        F.ceil(clique_load / capacity).alias("n_tight"),
+    )
+    n_loose, n_tight, is_tight = F.col("n_loose"), F.col("n_tight"), F.col("clique") == F.col("largest")
+    placed = members.join(splittable(groups.where((F.col("n_sets") > 1) & (n_loose > 0))), "leader")
+    block = F.when(is_tight, n_loose + F.pmod("key.hash", n_tight)).otherwise(F.pmod("key.hash", n_loose))
+    n_blocks = F.when(is_tight, n_loose).otherwise(n_loose + n_tight)
+    place = F.struct("leader", block.alias("block"), n_blocks.alias("n_blocks"))
+    return placed.groupBy("key", "digest", "copies", "clique").agg(F.collect_list(place).alias("groups"))
 
 
 def _search(texts: DataFrame, members: DataFrame, n_words: int, percent: int) -> DataFrame:
     """Per linked class and task: the ``tree`` of the task's forest that it is in, and its ``n_links`` there."""
     candidates = texts.join(measured(members), "key").dropDuplicates(["digest"])
-    placed = candidates.select("digest", "copies", "text", F.col("groups.leader").alias("leaders"), F.inline("groups"))
+    placed = candidates.withColumn("leaders", F.col("groups.leader")).select("*", F.inline("groups"))
+    earlier_groups = F.filter("leaders", lambda leader: leader < F.col("leader"))
     cells = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).select(
         "leader",
         F.least("block", "other").alias("low"),
@@ -125,7 +155,7 @@ def _search(texts: DataFrame, members: DataFrame, n_words: int, percent: int) ->
         "digest",
         "copies",
         "text",
-        F.filter("leaders", lambda leader: leader < F.col("leader")).alias("earlier_groups"),
+        F.array_compact(F.array_append(earlier_groups, F.bitwise_not("clique"))).alias("earlier_groups"),
     )
 
     def search(cell: pa.Table) -> pa.Table:
@@ -137,7 +167,8 @@ def _search(texts: DataFrame, members: DataFrame, n_words: int, percent: int) ->
 def _search_cell(cell: pa.Table, n_words: int, percent: int) -> pa.Table:
     """Link the sets of one block with each other, or with those of another block.
 
-    Two sets may meet in several groups. They are compared only in the first, so each link counts once.
+    Two sets may meet in several groups. They are compared only in the first, so each link counts once. A clique,
+    named by its leader's bits inverted, comes before all groups.
     """
     cell = cell.sort_by([("block", "ascending"), ("digest", "ascending")])
     index = JaccardIndex(shingle_sets(cell["text"].combine_chunks(), n_words))

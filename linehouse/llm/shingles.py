@@ -27,11 +27,13 @@ _CHUNK_BYTES, _CHUNK_ROWS = 8 << 20, 1 << 16
 _HOT_IN_CHUNK, _MAX_HOT = 8, 1 << 18
 # Codes from here on are pieces of a shingle's hash. Lower ones are positions among the hot shingles.
 _FIRST_PLAIN_CODE = np.uint32(1 << 31)
+# Added to the commonness of hot shingles, which puts them after all others.
 _HOT_COMMONNESS = 64
 
 
 class _HotShingles(NamedTuple):
     hashes: np.ndarray
+    commonness: np.ndarray
     leaders: np.ndarray
 
 
@@ -69,25 +71,27 @@ def describe_sets(texts: DataFrame, n_words: int) -> DataFrame:
     return texts.mapInArrow(describe, f"{texts.drop('text').schema.toDDL()}, {added}")
 
 
-def shared_shingles(texts: DataFrame, described: DataFrame, n_words: int) -> DataFrame:
+def shared_shingles(texts: DataFrame, described: DataFrame, n_postings: int, n_words: int) -> DataFrame:
     """Count each ``owner``'s shingles that other rows have too, as ``n_shared`` by ``commonness`` and ``leader``.
 
     A shingle's commonness is the bit length of its number of owners, and its leader is the smallest of them.
     Postings travel packed, with 31 bits of their hash, to buckets of about a million. Shingles that collide
-    there are taken for one, which can only overstate what is shared. The postings of a hot shingle are spread
-    over all buckets by their owners; its commonness and leader are settled beforehand.
+    there are taken for one, which can only overstate what is shared.
+
+    The postings of a hot shingle are spread over all buckets by their owners; its commonness and leader are
+    settled beforehand. Counts of hot shingles are exact, and come with ``n_led``: how many their leader leads.
     """
-    (n_postings,) = described.agg(F.zeroifnull(F.sum("n_shingles"))).first()
     n_buckets, hot = max(n_postings // _BUCKET_POSTINGS, _MIN_BUCKETS), _hottest(described)
     packed = texts.select("owner", "text").mapInArrow(
         partial(_pack_postings, n_words, n_buckets, hot), "bucket long, owners binary, repeats binary, codes binary"
     )
 
     def count(postings: pa.Table) -> pa.Table:
-        return _count_bucket(postings, hot.leaders)
+        return _count_bucket(postings, hot)
 
-    counted = packed.groupBy("bucket").applyInArrow(count, "owner long, commonness int, leader long, n_shared long")
-    return counted.groupBy("owner", "commonness", "leader").agg(F.sum("n_shared").alias("n_shared"))
+    columns = "owner long, commonness int, leader long, n_shared long, n_led long"
+    counted = packed.groupBy("bucket").applyInArrow(count, columns).groupBy("owner", "commonness", "leader", "n_led")
+    return counted.agg(F.sum("n_shared").alias("n_shared"))
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +117,8 @@ def _hottest(described: DataFrame) -> _HotShingles:
     hottest = totals.orderBy(F.desc("count"), "shingle").limit(_MAX_HOT).toArrow()
     hashes = hottest["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    return _HotShingles(hashes[order], hottest["leader"].to_numpy()[order])
+    commonness = _HOT_COMMONNESS + np.frexp(hottest["count"].to_numpy())[1]
+    return _HotShingles(hashes[order], commonness[order], hottest["leader"].to_numpy()[order])
 
 
 def _pack_postings(
@@ -140,7 +145,7 @@ def _pack_postings(
             yield pa.record_batch(list(map(pa.array, zip(*rows))), ["bucket", "owners", "repeats", "codes"])
 
 
-def _count_bucket(postings: pa.Table, hot_leaders: np.ndarray) -> pa.Table:
+def _count_bucket(postings: pa.Table, hot: _HotShingles) -> pa.Table:
     def unpacked(name: str, kind: type) -> np.ndarray:
         return np.frombuffer(b"".join(postings[name].to_pylist()), kind)
 
@@ -149,8 +154,8 @@ def _count_bucket(postings: pa.Table, hot_leaders: np.ndarray) -> pa.Table:
     runs = run_bounds(codes)
     codes, lengths = codes[runs[:-1]], np.diff(runs)
     commonness, leaders = np.frexp(lengths)[1], np.minimum.reduceat(owners, runs[:-1])
-    hot = codes < _FIRST_PLAIN_CODE
-    commonness[hot], leaders[hot] = _HOT_COMMONNESS, hot_leaders[codes[hot]]
+    is_hot = codes < _FIRST_PLAIN_CODE
+    commonness[is_hot], leaders[is_hot] = hot.commonness[codes[is_hot]], hot.leaders[codes[is_hot]]
 
     shared = commonness > 1
     keys = {
@@ -159,7 +164,9 @@ def _count_bucket(postings: pa.Table, hot_leaders: np.ndarray) -> pa.Table:
         "leader": np.repeat(leaders[shared], lengths[shared]),
     }
     counts = pa.table(keys).group_by(list(keys), use_threads=False).aggregate([([], "count_all")])
-    return counts.rename_columns({"count_all": "n_shared"})
+    first, end = (np.searchsorted(np.sort(hot.leaders), counts["leader"], side) for side in ("left", "right"))
+    n_led = pa.array(end - first, mask=counts["commonness"].to_numpy() < _HOT_COMMONNESS)
+    return counts.rename_columns({"count_all": "n_shared"}).append_column("n_led", n_led)
 
 
 def _sorted_with_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
