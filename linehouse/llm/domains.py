@@ -82,8 +82,9 @@ def learn_domains(
 
     levels = examples.select("label", F.posexplode(_levels(F.col("terms"), F.col("length"), markers)))
     seen = Counter({tuple(row[:3]): row[3] for row in levels.groupBy(*levels.columns).count().coalesce(1).collect()})
+    features = range(len(markers) + 1)
     log_chances = [
-        [_smoothed([seen[domain, feature, level] for level in range(_TOP_LEVEL + 1)]) for feature in range(len(sizes) + 1)]
+        [_smoothed([seen[domain, feature, level] for level in range(_TOP_LEVEL + 1)]) for feature in features]
         for domain in domains
     ]
     log_priors = [math.log(size) if size else -math.inf if any(sizes) else 0.0 for size in sizes]
