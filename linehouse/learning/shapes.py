@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from linehouse.analytics.movement import price_steps
 from linehouse.functions.prices import implied
 from linehouse.schemas import SERIES
-from linehouse.session import checkpoint
+from linehouse.session import checkpoint, checkpoint_with
 from linehouse.sources.tables import Store, Table
 
 FEATURES = ("drift", "swing", "largest_step")
 CLUSTERS = Table("clusters", {"cluster_id": "int", **dict.fromkeys(FEATURES, "double"), "n_series": "bigint"})
 
-_GRID_STEPS = 256
-_TRAINING_PARTITIONS = 8
+_SHAPES_PER_TASK = 250_000
+_MAX_STEPS = 300
 
 
 def line_shapes(snapshots: DataFrame, min_quotes: int = 3) -> DataFrame:
@@ -38,8 +38,13 @@ def line_shapes(snapshots: DataFrame, min_quotes: int = 3) -> DataFrame:
 
 def cluster_lines(snapshots: DataFrame, store: Store, k: int = 5) -> DataFrame:
     """Give each shape a ``cluster_id``, numbered by rising drift, and store the centres and sizes."""
-    shapes = checkpoint(line_shapes(snapshots))
-    centres = _centres(shapes, k)
+    return cluster_shapes(line_shapes(snapshots), store, k)
+
+
+def cluster_shapes(shapes: DataFrame, store: Store, k: int = 5) -> DataFrame:
+    """The same for shapes that are measured already."""
+    shapes, (n_shapes,) = checkpoint_with(shapes, F.count("*"))
+    centres = _centres(shapes, n_shapes, k) if n_shapes else [[0.0] * len(FEATURES)]
     assigned = shapes.withColumn("cluster_id", _nearest(centres))
     centre = F.lit(centres)[F.col("cluster_id")]
     sizes = assigned.groupBy("cluster_id").agg(F.count("*").alias("n_series"))
@@ -47,24 +52,19 @@ def cluster_lines(snapshots: DataFrame, store: Store, k: int = 5) -> DataFrame:
     return assigned
 
 
-def _centres(shapes: DataFrame, k: int) -> list[list[float]]:
-    """Run k-means on the counts of a fine grid.
+def _centres(shapes: DataFrame, n_shapes: int, k: int) -> list[list[float]]:
+    """Run k-means on the distinct shapes, weighted by their counts, until no centre moves by a ten-thousandth.
 
-    The grid bounds the cost of an iteration however many series there are. Its cells are laid out
-    in a fixed order, so the seeded start does not depend on how the input was partitioned.
+    The shapes are laid out in an order of their own, so the seeded start does not depend on how the input
+    was partitioned.
     """
-    (widest,) = shapes.agg(F.max("swing")).first()
-    if not widest:
-        return [[0.0] * len(FEATURES)]
-    step = widest / _GRID_STEPS
-    counts = shapes.groupBy(*((F.rint(F.col(name) / step) * step).alias(name) for name in FEATURES)).count()
-    cells = checkpoint(counts.repartition(_TRAINING_PARTITIONS, *FEATURES).sortWithinPartitions(*FEATURES))
-    first_cells = cells.select(*FEATURES).take(k + 1)
-    if len(first_cells) <= k:
-        return sorted(map(list, first_cells))
-    points = cells.withColumn("features", array_to_vector(F.array(*FEATURES)))
-    model = KMeans(k=k, seed=1, weightCol="count", maxIter=15, tol=step / 4).fit(points)
-    return sorted(centre.round(9).tolist() for centre in model.clusterCenters())
+    laid_out = shapes.groupBy(*FEATURES).count().repartition(1 + n_shapes // _SHAPES_PER_TASK, *FEATURES)
+    points = checkpoint(laid_out.sortWithinPartitions(*FEATURES))
+    learner = KMeans(k=k, seed=1, weightCol="count", maxIter=_MAX_STEPS, tol=1e-4)
+    model = learner.fit(points.withColumn("features", array_to_vector(F.array(*FEATURES))))
+    if model.summary.numIter == _MAX_STEPS:
+        raise ArithmeticError(f"The centres have not settled after {_MAX_STEPS} steps")
+    return sorted(centre.round(12).tolist() for centre in model.clusterCenters())
 
 
 def _nearest(centres: list[list[float]]) -> Column:

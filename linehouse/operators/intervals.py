@@ -1,4 +1,4 @@
-"""Point-in-time lookups whose cost per row does not grow with the number of versions a key has."""
+"""Point-in-time lookups whose cost per row hardly grows with the number of versions a key has."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linehouse.functions.times import DAY
 from linehouse.operators.joins import measured, splittable
 from linehouse.operators.sequences import time_slice, with_earlier
-from linehouse.session import checkpoint
+from linehouse.session import checkpoint, checkpoint_with
 
 # Every timestamp lies within 2**58 microseconds of 1970.
 _TIME_BITS = 58
@@ -20,47 +20,35 @@ class Timeline:
     """Values that change over time, for as-of joins.
 
     ``entries`` has the key columns, the time from which an entry holds, and its value, in that
-    order. A key with few entries is looked up by a range join, which needs no shuffle if those
-    entries can be broadcast. For the other keys, the times asked for are sorted in among the
-    entries and the value is carried forward, which is linear however many entries there are.
+    order. A key's entries form a search tree with ``fan_out`` branches per node, and a lookup is one
+    range join per level. Each row so meets at most ``fan_out`` rows in each join, however many entries
+    its key has, and is not shuffled at all if the levels can be broadcast.
     """
 
-    def __init__(self, entries: DataFrame, range_join_limit: int = 64):
+    def __init__(self, entries: DataFrame, fan_out: int = 64):
         self._keys = [f"_key_{n}" for n in range(len(entries.columns) - 2)]
-        entries = checkpoint(entries.toDF(*self._keys, "_time", "_value"))
-        self._busy_keys = entries.groupBy(*self._keys).count().where(F.col("count") > range_join_limit)
-        self._busy_entries = None
-        if not self._busy_keys.isEmpty():
-            self._busy_keys = measured(self._busy_keys)
-            self._busy_entries = entries.join(self._busy_keys, self._keys, "left_semi")
-            entries = entries.join(self._busy_keys, self._keys, "left_anti")
-        until = F.lead("_time").over(Window.partitionBy(*self._keys).orderBy("_time"))
-        self._ranges = measured(entries.withColumn("_until", until))
+        entries = entries.toDF(*self._keys, "_time", "_value")
+        numbered = with_earlier(entries, self._keys, ["_time"], time_slice("_time", DAY), sums={"_number": F.lit(1)})
+        numbered, (last_number,) = checkpoint_with(numbered, F.zeroifnull(F.max("_number")))
+
+        until = F.lead("_time").over(Window.partitionBy(*self._keys, "_parent").orderBy("_time"))
+        self._levels, span = [], 1
+        while not self._levels or span <= last_number:
+            # A node stands for ``span`` entries, and is named after the number of the first.
+            number = F.col("_number")
+            nodes = numbered.where(number % span == 0).withColumn("_parent", number - number % (span * fan_out))
+            self._levels.insert(0, measured(nodes.withColumn("_until", until)))
+            span *= fan_out
 
     def attach(self, rows: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
         """Add the column ``name``: the value of the latest entry at or before each row's ``time``, or null."""
         same_key = [F.col(key) == F.col(own) for key, own in zip(keys, self._keys, strict=True)]
         in_force = (F.col("_time") <= F.col(time)) & (F.isnull("_until") | (F.col(time) < F.col("_until")))
-        ranged = rows.join(self._ranges, [*same_key, in_force], "left")
-        found = ranged.select(*rows.columns, F.col("_value").alias(name))
-        if self._busy_entries is None:
-            return found
-        asked = rows.select(*keys, time).toDF(*self._keys, "_time").join(self._busy_keys, self._keys, "left_semi")
-        answers = measured(self._carry_forward(asked.dropna().distinct()))
-        both = found.join(answers, [*same_key, F.col(time) == F.col("_time")], "left")
-        return both.select(*rows.columns, F.coalesce(name, "_value").alias(name))
-
-    def _carry_forward(self, asked: DataFrame) -> DataFrame:
-        entries = self._busy_entries.select(*self._keys, "_time", F.struct("_time", "_value").alias("_entry"))
-        is_asked = F.isnull("_entry")
-        carried = with_earlier(
-            asked.unionByName(entries, allowMissingColumns=True),
-            self._keys,
-            ["_time", is_asked],
-            time_slice("_time", DAY),
-            maxima={"latest": F.col("_entry")},
-        )
-        return carried.where(is_asked).select(*asked.columns, "latest._value")
+        found = rows.withColumn("_at", F.lit(0))
+        for nodes in self._levels:
+            joined = found.join(nodes, [*same_key, F.col("_at") == F.col("_parent"), in_force], "left")
+            found = joined.select(*rows.columns, F.col("_number").alias("_at"), F.col("_value").alias(name))
+        return found.drop("_at")
 
 
 def lowest_holder(intervals: DataFrame, keys: Sequence[str], holder: str, value: str) -> DataFrame:

@@ -6,29 +6,21 @@ each node's summed differences. Conjugate gradients with a diagonal precondition
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linehouse.session import checkpoint
-
-# A league with up to this many links, counting both directions, takes about 300 MB in one task.
-TASK_LINK_LIMIT = 1_000_000
-
-# Iteration ends once the residual has shrunk by this factor.
-_TOLERANCE = 1e-13
+from linehouse.session import checkpoint, checkpoint_with
 
 _NODE = ["league", "node"]
 
 
-def ridge_ratings(comparisons: DataFrame, task_link_limit: int = TASK_LINK_LIMIT) -> DataFrame:
+def ridge_ratings(comparisons: DataFrame, tolerance: float = 1e-11, max_steps: int = 1000) -> DataFrame:
     """Minimize the sum of ``(rating[first] - rating[second] - difference)²`` and of all ``rating²``.
 
     ``comparisons`` has the text columns ``league``, ``first`` and ``second``, and ``difference``.
-    The result has ``league``, ``node``, ``n_comparisons`` and ``rating``. Leagues are independent.
-    After repeated pairs are summed, a league that is counted to fit in a task is solved in one,
-    and all larger leagues are solved together with one distributed join per step.
+    The result has ``league``, ``node``, ``n_comparisons`` and ``rating``. Repeated pairs are summed
+    once. A step is then one query, which joins the ratings with those links and yields four sums.
+    It is an error if ``max_steps`` do not shrink the residual by the factor ``tolerance``.
     """
     both_ways = F.array(
         F.struct(F.col("first").alias("node"), F.col("second").alias("other"), F.col("difference").alias("lead")),
@@ -39,68 +31,34 @@ def ridge_ratings(comparisons: DataFrame, task_link_limit: int = TASK_LINK_LIMIT
         .groupBy(*_NODE, "other")
         .agg(F.count("*").alias("weight"), F.sum("lead").alias("lead"))
     )
-    large = links.groupBy("league").count().where(F.col("count") > task_link_limit)
-    if large.isEmpty():
-        return _solve_per_league(links)
-    small_ratings = _solve_per_league(links.join(large, "league", "left_anti"))
-    return small_ratings.unionByName(_solve_distributed(checkpoint(links.join(large, "league", "left_semi"))))
-
-
-def _solve_per_league(links: DataFrame) -> DataFrame:
-    schema = "league string, node string, n_comparisons bigint, rating double"
-    return links.groupBy("league").applyInPandas(_solve_league, schema)
-
-
-def _solve_league(links: pd.DataFrame) -> pd.DataFrame:
-    node, names = pd.factorize(links["node"])
-    other = names.get_indexer(links["other"])
-    weight = links["weight"].to_numpy(float)
-    diagonal = np.bincount(node, weight) + 1
-
-    rating = np.zeros(len(names))
-    residual = np.bincount(node, links["lead"].to_numpy())
-    direction = residual / diagonal
-    error = first_error = residual @ direction
-    while error > first_error * _TOLERANCE**2:
-        pull = diagonal * direction - np.bincount(node, weight * direction[other])
-        step = error / (direction @ pull)
-        rating += step * direction
-        residual -= step * pull
-        error, last_error = residual @ (residual / diagonal), error
-        direction = residual / diagonal + error / last_error * direction
-    counts = (diagonal - 1).astype("int64")
-    return pd.DataFrame({"league": links["league"].iloc[0], "node": names, "n_comparisons": counts, "rating": rating})
-
-
-def _solve_distributed(links: DataFrame) -> DataFrame:
     diagonal, residual, direction, pull = (F.col(name) for name in ("diagonal", "residual", "direction", "pull"))
     state = (
         links.groupBy(*_NODE)
         .agg((F.sum("weight") + 1).alias("diagonal"), F.sum("lead").alias("residual"))
         .withColumns({"rating": F.lit(0.0), "direction": residual / diagonal})
     )
-    first_error = None
-    while True:
-        from_others = (
-            links.join(state.select("league", F.col("node").alias("other"), "direction"), ["league", "other"])
-            .groupBy(*_NODE)
-            .agg(F.sum(F.col("weight") * direction).alias("pull"))
-        )
-        state = checkpoint(state.join(from_others, _NODE).withColumn("pull", diagonal * direction - pull))
-        # The last two sums give the error after the step, which saves a second pass per step.
-        error, curvature, cross, pull_size = state.agg(
-            F.sum(residual * residual / diagonal),
-            F.sum(direction * pull),
-            F.sum(residual * pull / diagonal),
-            F.sum(pull * pull / diagonal),
-        ).first()
+    # The last two sums give the error after the step, which saves a second pass per step.
+    terms = (residual * residual / diagonal, direction * pull, residual * pull / diagonal, pull * pull / diagonal)
+    sums, first_error = [F.zeroifnull(F.sum(term)) for term in terms], None
+    for _ in range(max_steps):
+        state, (error, curvature, cross, pull_size) = checkpoint_with(_with_pull(state, links), *sums)
         first_error = error if first_error is None else first_error
-        if error <= first_error * _TOLERANCE**2:
+        if error <= first_error * tolerance**2:
             return state.select(*_NODE, (diagonal - 1).alias("n_comparisons"), "rating")
         step = error / curvature
         next_error = max(error - 2 * step * cross + step**2 * pull_size, 0.0)
-        state = (
-            state.withColumns({"rating": F.col("rating") + step * direction, "residual": residual - step * pull})
-            .withColumn("direction", residual / diagonal + next_error / error * direction)
-            .drop("pull")
+        state = state.select(
+            *_NODE,
+            diagonal,
+            (residual - step * pull).alias("residual"),
+            (F.col("rating") + step * direction).alias("rating"),
+            ((residual - step * pull) / diagonal + next_error / error * direction).alias("direction"),
         )
+    raise ArithmeticError(f"The ratings have not converged after {max_steps} steps")
+
+
+def _with_pull(state: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``pull``, which is ``(L + I) direction``: each node sends its direction along its links."""
+    sent = state.join(links, _NODE).selectExpr("league", "other AS node", "-weight * direction AS pull")
+    parts = state.selectExpr("*", "diagonal * direction AS pull").unionByName(sent, allowMissingColumns=True)
+    return parts.groupBy(*_NODE).sum().toDF(*parts.columns)

@@ -70,15 +70,15 @@ def test_positions_run_on_across_ranges(spark, settings):
     assert bag(numbered) == Counter((n, n) for n in range(1, 501))
 
 
-@pytest.mark.parametrize("range_join_limit", [0, 20, 1000])
-def test_timeline_gives_the_latest_entry_by_either_method(spark, events, range_join_limit):
+@pytest.mark.parametrize("fan_out", [4, 20, 1000])
+def test_timeline_gives_the_latest_entry_at_any_depth(spark, events, fan_out):
     probes = [(key, time + timedelta(seconds=shift)) for key, time, _ in events[::3] for shift in (-1, 0, 0, 1)]
     probes += [("unknown", ORIGIN), (None, ORIGIN), ("busy", None)]
 
     def latest(key, time):
         return next((value for k, t, value in reversed(events) if k == key and time and t <= time), None)
 
-    timeline = Timeline(frame(spark, events, "key", "time", "value"), range_join_limit)
+    timeline = Timeline(frame(spark, events, "key", "time", "value"), fan_out)
     found = timeline.attach(frame(spark, probes, "name", "at"), ["name"], "at", "value")
     assert bag(found) == Counter((*probe, latest(*probe)) for probe in probes)
 
@@ -110,8 +110,7 @@ def test_components_of_scattered_chains_and_a_star(spark):
     assert bag(smallest_connected(frame(spark, links, "a", "b").repartition(4))) == expected
 
 
-@pytest.mark.parametrize("task_link_limit", [4, 1000])
-def test_ratings_equal_the_least_squares_solution_by_either_method(spark, task_link_limit):
+def test_ratings_equal_the_least_squares_solution(spark):
     dice = Random(4)
     comparisons = [("large", *dice.sample("abcde", 2), dice.uniform(-1, 1)) for _ in range(30)]
     comparisons.append(("small", "a", "b", 0.3))
@@ -120,6 +119,9 @@ def test_ratings_equal_the_least_squares_solution_by_either_method(spark, task_l
     expected = np.linalg.solve(design.T @ design + np.eye(len(nodes)), design.T @ [row[3] for row in comparisons])
 
     rows = frame(spark, comparisons, "league", "first", "second", "difference")
-    found = sorted(bag(ridge_ratings(rows, task_link_limit)))
+    found = sorted(bag(ridge_ratings(rows)))
     assert [row[:3] for row in found] == [(*node, n) for node, n in zip(nodes, abs(design).sum(0))]
     assert [row[3] for row in found] == pytest.approx(expected, abs=1e-10)
+    assert ridge_ratings(rows.limit(0)).isEmpty()
+    with pytest.raises(ArithmeticError, match="not converged"):
+        ridge_ratings(rows, max_steps=2)
