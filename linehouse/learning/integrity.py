@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linehouse.functions.prices import implied
+from linehouse.functions.prices import filled, implied
+from linehouse.functions.times import iso_instant
 from linehouse.learning.linear import logit
 from linehouse.operators.joins import measured
 from linehouse.operators.quotes import clean_quotes, game_starts
@@ -59,6 +60,8 @@ def score_games(snapshots: DataFrame, store: Store, review_score: float = 5.0, m
 
     A game needs review if that score reaches ``review_score`` and enough bookmakers bear it out.
     Outcomes with enough bookmakers go before those without. The learned norms are stored.
+    A game that cannot be scored has a null score, and in ``unscored_reason`` either ``no_start_time``
+    or ``no_repeated_quote``: no line of it was quoted twice before the start.
     """
     moves = checkpoint(outcome_moves(snapshots))
     deciles = F.percentile_approx("move", [0.1, 0.5, 0.9])
@@ -70,7 +73,7 @@ def score_games(snapshots: DataFrame, store: Store, review_score: float = 5.0, m
     score = F.abs(F.col("move") - F.col("usual_move")) / F.col("spread")
     is_borne_out = F.col("n_bookmakers") >= min_bookmakers
     scored = moves.join(store.replace(NORMS, norms), _KIND).withColumn("score", score)
-    return first_per_key(scored, ["game_id"], [is_borne_out.desc(), F.desc("score"), *_KIND, "team"]).select(
+    unusual = first_per_key(scored, ["game_id"], [is_borne_out.desc(), F.desc("score"), *_KIND, "team"]).select(
         "game_id",
         *_KIND,
         "team",
@@ -80,3 +83,8 @@ def score_games(snapshots: DataFrame, store: Store, review_score: float = 5.0, m
         "score",
         (is_borne_out & (F.col("score") >= review_score)).alias("needs_review"),
     )
+    named = snapshots.where(filled("game_id")).select("game_id", "commence_time").distinct()
+    games = named.groupBy("game_id").agg(F.count(iso_instant("commence_time")).alias("n_starts"))
+    reason = F.when(F.col("n_starts") == 0, "no_start_time").when(F.isnull("score"), "no_repeated_quote")
+    every_game = games.join(unusual, "game_id", "left").fillna({"needs_review": False})
+    return every_game.select(*unusual.columns, reason.alias("unscored_reason"))

@@ -71,7 +71,7 @@ def load_lateness(snapshots: DataFrame) -> DataFrame:
 def source_freshness(
     snapshots: DataFrame, schedule: DataFrame, warn_polls: int = 2, error_polls: int = 12
 ) -> DataFrame:
-    """How many polls each scheduled sport lagged behind at the end of every day on which rows were loaded.
+    """How many polls each scheduled sport lagged behind at the end of every day, from the first load to the last.
 
     It is what a nightly freshness check would have seen: only rows loaded by then count, and no
     snapshot dated after its own arrival. ``status`` is ``pass``, ``warn``, ``error`` or ``never_seen``.
@@ -79,7 +79,7 @@ def source_freshness(
     newest = F.max(F.when(snapshot_instant() <= F.col("loaded_at"), snapshot_instant()))
     loads = snapshots.groupBy("sport_key", "snapshot_time", "loaded_at").count()
     days = checkpoint(loads.groupBy("sport_key", utc_date("loaded_at").alias("load_date")).agg(newest.alias("newest")))
-    load_dates = days.agg(F.collect_set("load_date")).scalar()
+    load_dates = days.agg(F.sequence(F.min("load_date"), F.max("load_date"))).scalar()
     planned = active_schedule(schedule).select(
         F.col("sport").alias("sport_key"), "poll_minutes", F.explode(load_dates).alias("load_date")
     )

@@ -130,6 +130,15 @@ def test_a_single_shape_is_a_cluster_of_its_own(spark, store):
     assert bag(shapes.cluster_lines(line, store), "cluster_id") == {0: 1}
 
 
+def test_one_outlier_does_not_blur_close_groups(spark, store):
+    dice = np.random.default_rng(0)
+    points = np.repeat(dice.uniform(0, 0.002, (5, 3)), 400, axis=0) + dice.normal(0, 2e-5, (2000, 3))
+    measured = spark.createDataFrame(pd.DataFrame([*points, [0.9, 0.9, 0.9]], columns=list(shapes.FEATURES)))
+    close = shapes.cluster_shapes(measured, store).where("swing < 0.5").toArrow().to_pandas().set_index("cluster_id")
+    within = ((close - close.groupby("cluster_id").transform("mean")) ** 2).sum().sum()
+    assert close.index.nunique() == 4 and within < 0.35 * ((close - close.mean()) ** 2).sum().sum()
+
+
 def test_a_shared_plunge_needs_review_but_one_bookmakers_slip_does_not(spark, store):
     closing = {(str(game), book): 2 + (game - 15) / 100 for game in range(30) for book in "abc"}
     closing.update({("plunge", book): 1.2 for book in "abc"})
@@ -139,8 +148,11 @@ def test_a_shared_plunge_needs_review_but_one_bookmakers_slip_does_not(spark, st
         for (game, book), last in closing.items()
         for time, odds in (("20260110T120000Z", 2.0), ("20260111T120000Z", last))
     ]
+    rows += [{"game_id": "quoted once"}, {"game_id": "undated", "commence_time": "TBD"}]
     scores = integrity.score_games(quotes(spark, *rows), store)
-    assert scores.count() == 32 and bag(scores.where("needs_review"), "game_id") == {"plunge": 1}
+    unscored = bag(scores.where("score IS NULL"), "game_id", "unscored_reason")
+    assert unscored == {("quoted once", "no_repeated_quote"): 1, ("undated", "no_start_time"): 1}
+    assert scores.count() == 34 and bag(scores.where("needs_review"), "game_id") == {"plunge": 1}
 
 
 @pytest.mark.parametrize("n_rows", [0, 5])
