@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linehouse.analytics import bookmakers, coverage, market, movement, teams
+from linehouse.analytics import bookmakers, coverage, market, movement, strategies, teams
 from linehouse.sources.inputs import read_input, read_snapshots
 from linehouse.sources.tables import scratch_store
 
@@ -148,3 +148,14 @@ def approx_distinct_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Store daily sketches, and estimate distinct games and lines from those alone."""
     sketches = coverage.daily_sketches(read_snapshots(spark, folder))
     return coverage.sketched_coverage(scratch_store(spark, "sketches").replace(coverage.DAILY_SKETCHES, sketches))
+
+
+def middle_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the widest middle of each game's spreads and totals in every raw document."""
+    return strategies.widest_middles(read_input(spark, folder, "bronze_objects"))
+
+
+def value_bet_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Back prices well above the market's, and follow the profit and its drawdown."""
+    bets = strategies.value_bets(read_snapshots(spark, folder))
+    return strategies.backtest(bets, read_input(spark, folder, "game_results"))

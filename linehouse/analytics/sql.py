@@ -1,6 +1,6 @@
 """What each analysis must return, stated in plain SQL over the input tables."""
 
-from linehouse.operators.sql import MODELS, QUOTES, SERIES, SOURCE
+from linehouse.operators.sql import IS_BRONZE_KEY, MODELS, QUOTES, SERIES, SOURCE, nodes, only_text
 
 _OFFERS = f"""{QUOTES},
 markets AS (
@@ -230,3 +230,41 @@ SELECT CAST(grouping(sport_key, bookmaker_key, snapshot_month) AS INTEGER) AS to
     count(DISTINCT nullif(game_id, '')) AS n_games
 FROM (SELECT *, CAST(date_trunc('month', instant) AS DATE) AS snapshot_month FROM source)
 GROUP BY CUBE (sport_key, bookmaker_key, snapshot_month) HAVING n_rows > 0"""
+
+WIDEST_MIDDLES = f"""WITH documents AS (SELECT * FROM bronze_objects WHERE {IS_BRONZE_KEY}), {nodes(only_text)},
+legs AS (
+    SELECT * FROM flat
+    WHERE team <> '' AND game_id <> '' AND bookmaker_key <> '' AND isfinite(point) AND isfinite(odds) AND odds > 1)
+SELECT object_key, game_id, market_key,
+    a.bookmaker_key AS first_bookmaker, a.point AS first_point, a.odds AS first_odds,
+    b.bookmaker_key AS second_bookmaker, b.point AS second_point, b.odds AS second_odds,
+    CASE market_key WHEN 'totals' THEN b.point - a.point ELSE a.point + b.point END AS width
+FROM legs a JOIN legs b USING (object_key, game_id, market_key)
+WHERE a.bookmaker_key <> b.bookmaker_key AND width > 0 AND (
+    market_key = 'totals' AND a.team = 'Over' AND b.team = 'Under'
+    OR market_key = 'spreads' AND a.team = a.home_team AND b.team = b.away_team)
+QUALIFY row_number() OVER (PARTITION BY object_key, game_id, market_key
+    ORDER BY width DESC, first_odds DESC, second_odds DESC, first_point DESC, first_bookmaker, second_bookmaker) = 1"""
+
+VALUE_BET_RECORD = f"""WITH {QUOTES},
+prices AS (
+    SELECT game_id, start_time, instant AS placed_at, side, bookmaker_key, max(odds) AS price
+    FROM source JOIN starts USING (game_id)
+    WHERE market_key = 'h2h' AND game_id <> '' AND bookmaker_key <> '' AND priced AND instant < start_time
+        AND side IS NOT NULL
+    GROUP BY ALL),
+bets AS (
+    SELECT game_id, start_time, placed_at, side, max(price) AS odds, round(max(price) / median(price), 9) AS ratio
+    FROM prices GROUP BY game_id, start_time, placed_at, side HAVING count(*) >= 3 AND ratio BETWEEN 1.05 AND 1.25
+    QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY placed_at, ratio DESC, side) = 1),
+winners AS (
+    SELECT game_id, CASE WHEN game_status = 'final' THEN ['away', 'draw', 'home'][sign(home_score - away_score) + 2] END
+        AS winner
+    FROM game_results QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY reported_at DESC, report_id DESC) = 1),
+settled AS (
+    SELECT *, CASE WHEN side = winner THEN odds - 1 WHEN side <> winner THEN -1 ELSE 0 END AS profit,
+        sum(profit) OVER (ORDER BY start_time, game_id) AS total
+    FROM bets LEFT JOIN winners USING (game_id))
+SELECT game_id, start_time, placed_at, side, odds, profit, round(total, 6) AS running_profit,
+    round(greatest(0, max(total) OVER (ORDER BY start_time, game_id)) - total, 6) AS drawdown
+FROM settled"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL_TEXT = r"\A[+-]?\d+(?:\.\d+)?\z"
+DECIMAL_TEXT = r"\A[+-]?\d+(?:\.\d+)?\z"
 
 
 def as_text(value: Column) -> Column:
@@ -21,7 +21,7 @@ def only_text(value: Column) -> Column:
 def as_number(value: Column) -> Column:
     """The value if it is a number or decimal text, else null. A bare cast would take ``true`` as 1."""
     kind = F.schema_of_variant(value)
-    numeric = F.when(kind == "STRING", value.cast("string").rlike(_DECIMAL_TEXT)).otherwise(kind != "BOOLEAN")
+    numeric = F.when(kind == "STRING", value.cast("string").rlike(DECIMAL_TEXT)).otherwise(kind != "BOOLEAN")
     return F.when(numeric, value.try_cast("double"))
 
 

@@ -9,6 +9,7 @@ from linehouse.functions.times import iso_date, snapshot_text, utc_date
 
 BRONZE_PREFIX = "bronze/odds/"
 SILVER_PREFIX = "silver/odds/"
+KEY_BUCKETS = 16
 
 # The columns that identify a quote, in the order in which they are hashed.
 QUOTE_GRAIN = ("game_id", "bookmaker_key", "team", "snapshot_time", "market_key")
@@ -29,6 +30,11 @@ def team_key() -> Column:
     return F.md5(F.concat(F.coalesce("team_name", F.lit("")), F.lit("|"), F.coalesce("sport_key", F.lit(""))))
 
 
+def key_bucket(*columns: str) -> Column:
+    """The folder of a key in a table that is upserted by key, so that a change rewrites only its own share."""
+    return F.pmod(F.xxhash64(*columns), F.lit(KEY_BUCKETS)).cast("int")
+
+
 def bronze_key(sport: Column | str, fetched_at: Column | str) -> Column:
     """Where a fetched document lands: ``bronze/odds/{sport}/{day}/{snapshot}.json``."""
     day = utc_date(fetched_at).cast("string")
@@ -50,6 +56,11 @@ def silver_key(key: Column) -> Column:
     return F.regexp_replace(key, rf"(?s)\A{BRONZE_PREFIX}(.*)\.json\z", f"{SILVER_PREFIX}$1.parquet")
 
 
+def raw_key(key: Column) -> Column:
+    """The name of the raw document that a flattened file was made from."""
+    return F.regexp_replace(key, rf"(?s)\A{SILVER_PREFIX}(.*)\.parquet\z", f"{BRONZE_PREFIX}$1.json")
+
+
 def key_sport(key: Column) -> Column:
     """The sport folder of a key, or empty text if it has none."""
     return F.regexp_extract(key, r"\A[^/]+/[^/]+/([^/]+)/", 1)

@@ -1,6 +1,6 @@
 """Parse feed documents and unnest them: games, then bookmakers, then markets, then outcomes.
 
-Everything here is a narrow JVM transformation, so it serves batches and streams alike.
+Everything here is a narrow transformation, so it serves batches and streams alike.
 """
 
 from __future__ import annotations
@@ -8,9 +8,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linehouse.functions.json_text import is_json, quote_fields
 from linehouse.functions.json_values import as_number, as_text, is_object, list_length, only_text
 from linehouse.functions.keys import key_snapshot
 from linehouse.functions.times import iso_instant, snapshot_text
@@ -72,6 +74,37 @@ def with_document(rows: DataFrame) -> DataFrame:
     )
 
 
+def with_text_spelled(rows: DataFrame) -> DataFrame:
+    """Rewrite each ``body`` whose text fields hold a fraction, huge number, list or object, to hold that as a string.
+
+    Parsing would turn ``1.0`` into ``1``, round long numbers and sort an object's fields, and so merge different
+    ids. Only the rare documents with such a value are handed to Python.
+    """
+    fields = {field for level in LEVELS for name, field in level.fields.items() if name not in _READERS}
+    value = r"[\[{]|-0|-?\d{19}|-?\d+[.eE]"
+    # The second form is a field name with an escape in it, which could spell any of them.
+    suspect = F.col("body").rlike(rf'"(?:{"|".join(sorted(fields))}|[a-z_]*+\\u00[^"]*+)"\s*+:\s*+(?:{value})')
+
+    @F.arrow_udf("string")
+    def respelled(bodies: pa.Array) -> pa.Array:
+        return pa.array([body and quote_fields(body, fields) for body in bodies.to_pylist()], pa.string())
+
+    return rows.withColumn("body", F.coalesce(respelled(F.when(suspect, F.try_validate_utf8("body"))), "body"))
+
+
+def why_unreadable(body: Column) -> Column:
+    """For a body that gave no document: ``malformed``, or ``beyond_parser_limits`` if it is valid JSON all the same.
+
+    Spark's parser refuses strings over 20 million characters, numbers over 1,000 digits and 1,000 levels of nesting.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_valid(bodies: pa.Array) -> pa.Array:
+        return pa.array([body is not None and is_json(body) for body in bodies.to_pylist()], pa.bool_())
+
+    return F.when(is_valid(F.try_validate_utf8(body)), "beyond_parser_limits").otherwise("malformed")
+
+
 def game_count(document: Column) -> Column:
     """A list's length, 1 for an object, 0 for any other value, and null without a document."""
     return F.when(document.isNotNull(), F.coalesce(list_length(document), is_object(document).cast("bigint")))
@@ -92,11 +125,16 @@ def children(nodes: Column, list_field: str) -> Column:
     return F.flatten(F.array_compact(nodes[list_field]))
 
 
-def flatten_documents(documents: DataFrame) -> DataFrame:
+def outcomes(games: Column) -> Column:
+    """All outcomes of a list of games, as one list."""
+    return F.array_compact(children(children(children(games, "bookmakers"), "markets"), "outcomes"))
+
+
+def flatten_documents(documents: DataFrame, read_text: Callable[[Column], Column] = as_text) -> DataFrame:
     """One row per outcome of each parsed ``document``, repeats kept.
 
     Gives the quote columns, the ``point`` and ``last_update`` fields, and the documents' other
-    columns, among which ``object_key`` supplies the snapshot time.
+    columns, among which ``object_key`` supplies the snapshot time. ``read_text`` reads the text fields.
     """
     carried = [name for name in documents.columns if name != "document"]
     games = documents.select(
@@ -105,7 +143,7 @@ def flatten_documents(documents: DataFrame) -> DataFrame:
         game_list(F.col("document")).alias("games"),
     )
     columns = [*QUOTE, "point", "last_update", *carried]
-    return _unnest(games, columns, lambda name, value: _READERS.get(name, as_text)(value))
+    return _unnest(games, columns, lambda name, value: _READERS.get(name, read_text)(value))
 
 
 def flatten_payloads(payloads: DataFrame) -> DataFrame:

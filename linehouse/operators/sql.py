@@ -3,6 +3,8 @@
 That SQL is written for clarity and not for scale. The tests compare the Spark jobs with it.
 """
 
+from collections.abc import Callable
+
 
 def snapshot_instant(text: str) -> str:
     """SQL for the instant that a valid snapshot text names."""
@@ -94,8 +96,10 @@ dim_bookmakers AS (
 dim_date AS (
     SELECT CAST(unnest(generate_series(DATE '2025-01-01', DATE '2027-12-31', INTERVAL 1 DAY)) AS DATE) AS date_day)"""
 
-# Walks a preceding ``documents(object_key, body)``. Each level holds all list elements, objects or not.
-NODES = f"""games AS (
+
+def nodes(text: Callable[[str, str], str]) -> str:
+    """Walks a preceding ``documents(object_key, body)``. Each level holds all list elements, objects or not."""
+    return f"""games AS (
     SELECT object_key, unnest(CASE json_type(body) WHEN 'ARRAY' THEN json_extract(body, '$[*]')
         WHEN 'OBJECT' THEN [CAST(body AS JSON)] END) AS game
     FROM (SELECT object_key, CASE WHEN json_valid(body) THEN body END AS body FROM documents)),
@@ -118,3 +122,6 @@ flat AS (
     SELECT * EXCLUDE (outcome), {text("outcome", "name")} AS team, {number("outcome", "price")} AS odds,
         {number("outcome", "point")} AS point, string_split(object_key, '/')[-1][:-6] AS snapshot_time
     FROM outcomes WHERE json_type(outcome) = 'OBJECT')"""
+
+
+NODES = nodes(text)
