@@ -8,9 +8,11 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta, timezone
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from linehouse.analytics import queries as analytics_queries
 from linehouse.learning import queries as learning_queries
@@ -18,32 +20,21 @@ from linehouse.plans import bronze, conform, dimensions, history, layout
 from linehouse.plans import queries as plan_queries
 from linehouse.plans.lakehouse import Lakehouse
 from linehouse.plans.silver import DEFAULT_SPORT, SilverRun
-from linehouse.quality import checks, payloads
+from linehouse.plans.takeover import takeover_report
+from linehouse.quality import checks, gate, payloads
 from linehouse.quality import queries as quality_queries
 from linehouse.schemas import INPUTS
 from linehouse.session import build_session
 from linehouse.sources.catalog import read_source
 from linehouse.sources.feed import FeedClient, RecordedFeed
 from linehouse.sources.inputs import read_as
-from linehouse.streaming import activity, lines, loading, settlement
+from linehouse.streaming import activity, loading
 from linehouse.streaming import queries as streaming_queries
+from linehouse.streaming.jobs import STREAMS
 from linehouse.streaming.runner import Inbox, catch_up
 
 API_KEY_VARIABLE = "LINEHOUSE_FEED_KEY"
 
-# Each streaming job, with the kinds of input table that it reads from its inboxes.
-STREAMS = {
-    "silver": (loading.flatten_stream, ["bronze_objects"]),
-    "fact": (loading.fact_stream, ["odds_snapshots"]),
-    "distinct": (loading.distinct_quote_stream, ["odds_snapshots"]),
-    "teams": (loading.team_stream, ["odds_snapshots"]),
-    "board": (lines.board_stream, ["odds_snapshots"]),
-    "alerts": (lines.alert_stream, ["odds_snapshots"]),
-    "windows": (activity.window_stream, ["odds_snapshots"]),
-    "sessions": (activity.session_stream, ["odds_snapshots"]),
-    "settlement": (settlement.settlement_stream, ["odds_snapshots", "game_results"]),
-}
-
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
     for module in (plan_queries, quality_queries, analytics_queries, streaming_queries, learning_queries)
@@ -83,10 +74,16 @@ def validate(spark: SparkSession, args: Arguments) -> None:
 
 
 def flatten(spark: SparkSession, args: Arguments) -> None:
-    """Flatten the raw files that are not done yet into Silver."""
+    """Flatten the raw files that are not done yet into Silver. Flattened twins on storage are adopted instead."""
+    _print_run(_lakehouse(spark, args).flatten(None if args.sport == "all" else args.sport))
+
+
+def take_over(spark: SparkSession, args: Arguments) -> None:
+    """Adopt the flattened files of an existing lake, flatten the rest, and account for both."""
     lake = _lakehouse(spark, args)
-    _print_run(lake.silver.load(lake.raw, None if args.sport == "all" else args.sport))
-    lake.publish_silver()
+    lake.flatten()
+    report = takeover_report(lake.silver, lake.raw, read_source(spark, lake.silver_name))
+    report.groupBy("state").agg(F.count("*").alias("n_files"), F.sum("n_rows").alias("n_rows")).show()
 
 
 def replay(spark: SparkSession, args: Arguments) -> None:
@@ -107,7 +104,7 @@ def compact(spark: SparkSession, args: Arguments) -> None:
     """Rewrite the days of Silver that several runs wrote to, and list the folders no longer in use."""
     lake = _lakehouse(spark, args)
     store, table = lake.silver.store, lake.silver.table
-    scattered = {day for day, n_folders in store.dates(table).items() if n_folders > 1}
+    scattered = {day for day, n_folders in store.parts(table).items() if n_folders > 1}
     before, after = layout.compact(store, table, dates=scattered, target_file_bytes=args.file_megabytes << 20)
     lake.publish_silver()
     print(f"{after.n_rows} row(s) went from {before.n_files} file(s) into {after.n_files}. No longer in use:")
@@ -134,12 +131,25 @@ def check(spark: SparkSession, args: Arguments) -> int:
     lake = _lakehouse(spark, args)
     lake.publish_silver()
     lake.warehouse.publish_staging()
-    return _print_checks(lake.warehouse.check())
+    lake.warehouse.publish_tables()
+    declared = checks.parse_checks(args.checks.read_text()) if args.checks else checks.DECLARED_CHECKS
+    return _print_checks(lake.warehouse.check(declared), args.show)
+
+
+def admit(spark: SparkSession, args: Arguments) -> int:
+    """Add the deliveries that pass the declared checks to the fact. Exits with 1 while any is held back."""
+    warehouse = _lakehouse(spark, args).warehouse
+    rules = gate.parse_rules(args.checks.read_text()) if args.checks else gate.STANDARD_RULES
+    gate.admit(_input(spark, args), warehouse.fact.store, rules)
+    warehouse.publish_tables()
+    failed = warehouse.fact.store.read(gate.GATE_REPORT).where(~F.col("passed"))
+    failed.orderBy(F.desc("load_date"), "check_name").show(args.show, truncate=False)
+    return int(bool(warehouse.fact.store.parts(gate.HELD_BACK)))
 
 
 def run(spark: SparkSession, args: Arguments) -> int:
     """Run the whole chain from recorded replies to the checked warehouse. Exits with 1 unless all checks pass."""
-    return _print_checks(_lakehouse(spark, args).run(RecordedFeed(_input(spark, args))))
+    return _print_checks(_lakehouse(spark, args).run(RecordedFeed(_input(spark, args))), args.show)
 
 
 def merge_corrections(spark: SparkSession, args: Arguments) -> None:
@@ -167,15 +177,18 @@ def merge_bookmakers(spark: SparkSession, args: Arguments) -> None:
     dimensions.upsert_bookmaker_status(_input(spark, args), _lakehouse(spark, args).store("bookmakers"))
 
 
+def follow(spark: SparkSession, args: Arguments) -> None:
+    """Follow the raw folder as a stream, carrying each landed file through Silver into the fact."""
+    _run_stream(loading.lake_stream(_lakehouse(spark, args)), args.every)
+
+
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job over the Parquet files delivered to ROOT/inbox/TABLE/."""
-    job, tables = STREAMS[args.job]
-    streams = (Inbox(spark, f"{args.root}/inbox/{name}", INPUTS[name]).stream() for name in tables)
-    writer = job(*streams, _lakehouse(spark, args).store(f"streams/{args.job}"))
-    if args.every is None:
-        catch_up(writer)
-    else:
-        writer.trigger(processingTime=args.every).start().awaitTermination()
+    job, store = STREAMS[args.job], _lakehouse(spark, args).store(f"streams/{args.job}")
+    inboxes = (Inbox(spark, f"{args.root}/inbox/{name}", INPUTS[name]) for name in job.inputs)
+    _run_stream(job.writer(inboxes, store), args.every)
+    if store.has(activity.LATE_COUNTS):
+        print(f"{activity.too_late_count(store)} row(s) have come too late for their windows.")
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
@@ -211,6 +224,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(land, "feed_payloads")
     command(validate)
     command(flatten).add_argument("--sport", default=DEFAULT_SPORT, help="a sport, or 'all' (default: %(default)s)")
+    command(take_over)
     replaying = command(replay)
     replaying.add_argument("--first", type=date.fromisoformat, required=True, help="the first day, as yyyy-MM-dd")
     replaying.add_argument("--last", type=date.fromisoformat, required=True, help="the last day, included")
@@ -220,7 +234,8 @@ def build_parser() -> argparse.ArgumentParser:
     building = command(build)
     building.add_argument("--full-refresh", action="store_true", help="rebuild the fact, late rows included")
     building.add_argument("--lookback-hours", type=int, default=0, help="also take late rows this far behind the mark")
-    command(check)
+    command(check).add_argument("--checks", type=Path, help="a JSON file of checks by model and column")
+    command(admit, "odds_snapshots").add_argument("--checks", type=Path, help="a JSON file with a list of rules")
     command(run, "feed_responses")
     command(merge_corrections, "quote_corrections")
     command(merge_late, "odds_snapshots")
@@ -228,7 +243,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(merge_bookmakers, "odds_snapshots")
     streaming = command(stream)
     streaming.add_argument("job", choices=STREAMS)
-    streaming.add_argument("--every", help="keep running at this interval, such as '1 minute'; else catch up and stop")
+    for sub in (streaming, command(follow)):
+        sub.add_argument("--every", help="keep running at this interval, such as '1 minute'; else catch up and stop")
     querying = command(query, on_lakehouse=False)
     querying.add_argument("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
     querying.add_argument("--data", required=True, help="a folder that holds each input table as NAME.parquet")
@@ -252,6 +268,13 @@ def _input(spark: SparkSession, args: Arguments) -> DataFrame:
     return read_as(spark, args.input, args.input_table)
 
 
+def _run_stream(writer: DataStreamWriter, interval: str | None) -> None:
+    if interval is None:
+        catch_up(writer)
+    else:
+        writer.trigger(processingTime=interval).start().awaitTermination()
+
+
 def _print_receipt(receipt: DataFrame, rows: int) -> bool:
     landed = receipt.where(F.isnull("failure")).select("object_key", "n_games")
     failures = bronze.report_failures(receipt)
@@ -264,6 +287,6 @@ def _print_run(summary: SilverRun) -> None:
     print(f"Processed {summary.n_processed} document(s); {summary.n_unreadable} could not be read.")
 
 
-def _print_checks(report: DataFrame) -> int:
-    report.orderBy("passed", "model", "column_name").show(len(checks.DECLARED_CHECKS), truncate=False)
+def _print_checks(report: DataFrame, rows: int) -> int:
+    report.orderBy("passed", "model", "column_name").show(rows, truncate=False)
     return 0 if checks.all_passed(report) else 1

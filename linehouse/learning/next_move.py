@@ -66,8 +66,7 @@ def train_and_score(snapshots: DataFrame, store: Store, holdout: datetime = HOLD
     with store.load() as load:
         # Ten imagined quotes, half of them moved, keep the habit of a rarely seen book near even.
         habit = logit((F.sum("n_moved") + 5) / (F.sum("n") + 10))
-        load.replace(HABITS, cells.groupBy(*_BOOK).agg(habit.alias("habit")))
-        habits = load.read(HABITS)
+        habits = store.scan(HABITS, load.replace(HABITS, cells.groupBy(*_BOOK).agg(habit.alias("habit"))))
         share = F.col("n_moved") / F.col("n")
         examples = cells.join(habits, _BOOK)
         weights = fit(examples, FEATURES, share, "binomial", penalty=10.0, offset=F.col("habit"), count=F.col("n"))

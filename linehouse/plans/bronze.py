@@ -3,44 +3,42 @@
 from __future__ import annotations
 
 import logging
-import re
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linehouse.functions.json_text import indent_json
 from linehouse.functions.keys import bronze_key
 from linehouse.functions.prices import finite
-from linehouse.operators.documents import children, game_count
+from linehouse.functions.times import utc_week
+from linehouse.operators.documents import game_count, outcomes
+from linehouse.operators.joins import upserted
 from linehouse.session import checkpoint
 from linehouse.sources.feed import Feed, FeedClient, LiveFeed, active_schedule, poll_due_at, with_failure
 from linehouse.sources.objects import RawStore
-from linehouse.sources.tables import Store, Table
+from linehouse.sources.tables import Store, Table, distinct_parts
 
 logger = logging.getLogger(__name__)
 
-REQUEST_LOG = Table(
-    "request_log",
-    {
-        "request_id": "bigint",
-        "sport": "string",
-        "regions": "string",
-        "markets": "string",
-        "fetched_at": "timestamp",
-        "http_status": "int",
-        "failure": "string",
-        "object_key": "string",
-        "n_games": "bigint",
-        "n_replaced": "bigint",
-    },
-)
+RECEIPT = {
+    "request_id": "bigint",
+    "sport": "string",
+    "regions": "string",
+    "markets": "string",
+    "fetched_at": "timestamp",
+    "http_status": "int",
+    "failure": "string",
+    "object_key": "string",
+    "n_games": "bigint",
+    "n_replaced": "bigint",
+}
+REQUEST_LOG = Table("request_log", {**RECEIPT, "week": "date"}, ("week",))
 LAST_ANSWERS = Table("last_answers", {"sport": "string", "fetched_at": "timestamp"})
 
-_JSON_TOKEN = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"|[\[\]{},:]|[^\[\]{},:"\s]+')
-
 
 def ingest(feed: Feed, raw: RawStore) -> DataFrame:
-    """Land the feed's good replies and return a receipt with the columns of ``REQUEST_LOG``.
+    """Land the feed's good replies and return a receipt with the columns of ``RECEIPT``.
 
     The receipt has a row for each stored object, and one with a ``failure`` and no key for each
     failed request. Of replies that share a key, the last fetched is stored.
@@ -55,7 +53,7 @@ def ingest(feed: Feed, raw: RawStore) -> DataFrame:
         }
     )
     latest = _last_fetched(replies.drop("document"), ["object_key", "failed_request"], "request_id")
-    return checkpoint(raw.putting(latest.select(*REQUEST_LOG.columns, "body"), indent_json))
+    return checkpoint(raw.putting(latest.select(*RECEIPT, "body"), indent_json))
 
 
 def report_failures(receipt: DataFrame) -> dict[str, int]:
@@ -68,8 +66,9 @@ def report_failures(receipt: DataFrame) -> dict[str, int]:
 
 def log_requests(receipt: DataFrame, log: Store) -> None:
     """Keep a receipt in the request log. Logging a request again replaces its row."""
-    with log.load() as load:
-        load.upsert(REQUEST_LOG, receipt, ["request_id"])
+    entries = receipt.withColumn("week", utc_week("fetched_at"))
+    weeks = distinct_parts(entries, "week")
+    log.replace(REQUEST_LOG, upserted(log.read(REQUEST_LOG, weeks), entries, ["request_id"]), weeks)
 
 
 def poll(schedule: DataFrame, client: FeedClient, raw: RawStore, log: Store, now: datetime) -> DataFrame:
@@ -83,7 +82,7 @@ def poll(schedule: DataFrame, client: FeedClient, raw: RawStore, log: Store, now
     if not receipt.isEmpty():
         answers = answered.unionByName(receipt.where(F.isnull("failure")).select(*LAST_ANSWERS.columns))
         with log.load() as load:
-            load.append(REQUEST_LOG, receipt)
+            load.append(REQUEST_LOG, receipt.withColumn("week", utc_week("fetched_at")))
             load.replace(LAST_ANSWERS, answers.groupBy("sport").agg(F.max("fetched_at").alias("fetched_at")))
     return receipt
 
@@ -97,8 +96,7 @@ def land_payloads(payloads: DataFrame, raw: RawStore) -> DataFrame:
     keyed = payloads.where(F.isnotnull("games")).withColumn("object_key", bronze_key("sport", "fetched_at"))
     latest = _last_fetched(keyed, ["object_key"], "payload_id")
     cleaned = latest.withColumn("games", _with_finite_prices(F.col("games"), ["bookmakers", "markets", "outcomes"]))
-    outcomes = F.array_compact(children(children(children(F.col("games"), "bookmakers"), "markets"), "outcomes"))
-    documents = cleaned.withColumn("outcomes", outcomes).select(
+    documents = cleaned.withColumn("outcomes", outcomes(F.col("games"))).select(
         "object_key",
         "payload_id",
         F.array_size("games").cast("bigint").alias("n_games"),
@@ -109,19 +107,6 @@ def land_payloads(payloads: DataFrame, raw: RawStore) -> DataFrame:
     return checkpoint(raw.putting(documents))
 
 
-def indent_json(text: str) -> str:
-    """Lay valid JSON out with two-space indents. Tokens are copied, so no number loses a digit."""
-    pieces, depth, before = [], 0, ""
-    for token in _JSON_TOKEN.findall(text):
-        opened, closes = before in ("[", "{"), token in ("]", "}")
-        depth += opened - closes
-        if opened != closes or before == ",":
-            pieces.append("\n" + "  " * depth)
-        pieces.append(": " if token == ":" else token)
-        before = token
-    return "".join(pieces)
-
-
 def _last_fetched(rows: DataFrame, keys: list[str], tiebreak: str) -> DataFrame:
     """Each key's latest row, and in ``n_replaced`` how many others it had. Tasks combine before shuffling."""
     order = ["fetched_at", tiebreak]

@@ -10,6 +10,7 @@ from linehouse.functions.times import iso_instant, snapshot_instant, utc_date
 from linehouse.operators.quotes import timed
 from linehouse.operators.ranking import first_per_key
 from linehouse.schemas import QUOTE, SERIES
+from linehouse.session import concurrently
 from linehouse.sources.tables import Store, Table
 
 CONFORMED = Table(
@@ -44,4 +45,4 @@ def write_conformed(snapshots: DataFrame, store: Store) -> None:
     accepted = conformed_quotes(snapshots).withColumn("snapshot_date", utc_date("snapshot_time"))
     rejected = snapshots.withColumn("reason", rejection_reason()).where(F.isnotnull("reason"))
     with store.load() as load:
-        load.together(lambda: load.replace(CONFORMED, accepted), lambda: load.replace(REJECTED, rejected))
+        concurrently(store.spark, lambda: load.replace(CONFORMED, accepted), lambda: load.replace(REJECTED, rejected))

@@ -7,15 +7,17 @@ from dataclasses import replace
 from datetime import date, datetime, timedelta, timezone
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linehouse.functions.keys import quote_id, quote_id_text
 from linehouse.functions.times import snapshot_instant, snapshot_text, utc_date
-from linehouse.operators.joins import measured
+from linehouse.operators.joins import measured, upserted
 from linehouse.operators.ranking import first_per_key
 from linehouse.schemas import QUOTE
-from linehouse.sources.tables import Load, Store, Table, distinct_dates
+from linehouse.session import concurrently
+from linehouse.sources.catalog import publish_table, quoted
+from linehouse.sources.tables import NULL_FOLDER, DateRange, Load, Parts, Store, Table, distinct_parts, last_run
 
 logger = logging.getLogger(__name__)
 
@@ -52,6 +54,7 @@ RUN_LOG = Table(
         "n_fact_rows": "bigint",
     },
 )
+_CARRIED_LOG = replace(RUN_LOG, columns={**RUN_LOG.columns, "last_micros": "bigint", "n_at_last": "bigint"})
 
 _DELIVERY_TIEBREAKS = ("game_id", "home_team", "away_team", "bookmaker_key", "team", "commence_time")
 
@@ -81,6 +84,17 @@ def is_after(mark: datetime) -> Column:
     return (F.col("snapshot_time") > snapshot_text(F.lit(mark))) & snapshot_instant().isNotNull()
 
 
+def newer_than(source: DataFrame, mark: datetime) -> DataFrame:
+    """The source rows after the mark. If the source lies in folders by ``snapshot_date``, older days stay closed.
+
+    Undated folders are always read, and so are those that ``is_misfiled`` marks as holding other days' snapshots.
+    """
+    if "snapshot_date" in source.columns:
+        may_be_newer = F.isnull("snapshot_date") | (F.col("snapshot_date") >= mark.date())
+        source = source.where(may_be_newer | F.col("is_misfiled") if "is_misfiled" in source.columns else may_be_newer)
+    return source.where(is_after(mark))
+
+
 class Fact:
     """The stored fact, in folders by snapshot day. Each load is published whole or not at all."""
 
@@ -92,17 +106,22 @@ class Fact:
         """The nine columns of the fact, and optionally a merged row's ``loaded_at`` or ``correction_id``."""
         return self.store.read(MERGED_FACT).select(*FACT_COLUMNS, *origin)
 
+    def publish(self, name: str) -> DataFrame:
+        """Switch the catalog name to the nine columns of the fact as it is now, and return what the name shows."""
+        publish_table(self.store, FACT, name, FACT_COLUMNS)
+        return self.store.spark.table(quoted(name))
+
     def untimed(self) -> DataFrame:
         """The fact rows whose snapshot time could not be read. They have a folder of their own."""
         return self.store.read(FACT, {None}).select(*FACT_COLUMNS)
 
     def mark(self) -> datetime:
         """The newest snapshot time in the fact, or 1970-01-01. Only the newest day is read."""
-        days = set(self.store.dates(FACT)) - {None}
+        days = set(self.store.parts(FACT)) - {None}
         if not days:
             return EPOCH
-        (seconds,) = self.store.read(FACT, {max(days)}).agg(F.unix_seconds(F.max("snapshot_time"))).first()
-        return EPOCH + timedelta(seconds=seconds)
+        newest = self.store.read(FACT, {max(days)}).orderBy(F.desc("snapshot_time"))
+        return EPOCH + timedelta(seconds=newest.select(F.unix_seconds("snapshot_time")).first()[0])
 
     def load(
         self,
@@ -114,40 +133,57 @@ class Fact:
     ) -> None:
         """Build the fact from all of ``source`` the first time or on a full refresh, else extend it.
 
-        Extending merges in the snapshots after the mark, less any ``lookback``. Rows that come
-        later still wait for a full refresh. With a ``run`` label the load is entered in the run log.
+        Extending adds the snapshots after the mark. A ``lookback`` also upserts those that far behind it: late
+        quotes are added, and a quote that was delivered again takes the place of its earlier delivery. Rows that
+        come later still wait for a full refresh. Merged corrections outlast both.
+
+        With a ``run`` label the load is entered in the run log, for which ``source`` needs its ``loaded_at``.
         """
         with self.store.load() as load:
             mark = self.mark() if self.store.has(FACT) and not full_refresh else None
-            added = self._rebuild(load, source) if mark is None else self._merge_newer(load, source, mark - lookback)
+            rows = source if mark is None else newer_than(source, mark - lookback)
+            rows = _newest_deliveries(rows) if lookback and "loaded_at" in rows.columns else fact_rows(rows)
+            if mark is None:
+                self._report_untimed(source, load.replace(MERGED_FACT, self._corrected(rows)))
+            elif lookback:
+                self._upsert_since(load, rows, mark - lookback)
+            else:
+                # An id covers the snapshot time, so none of these is stored yet and merging them is appending.
+                load.append(FACT, rows)
             if run is not None:
-                load.append(RUN_LOG, _run_entry(load, run, mark, source, self.store.scan(FACT, added)))
+                self._log(load, run, source, mark)
+
+    def extend(self, source: DataFrame) -> None:
+        """Add the snapshots after the mark. Unlike a first ``load``, this never takes a row without a valid time."""
+        with self.store.load() as load:
+            load.append(FACT, fact_rows(newer_than(source, self.mark())))
 
     def add_batch(self, batch: DataFrame, load: Load) -> None:
         """As part of ``load``, add a stream batch's rows after the mark and set the others aside."""
-        mark = self.mark()
-        load.together(
-            lambda: self._merge_newer(load, batch, mark),
-            lambda: load.append(SET_ASIDE, _with_reason(batch.where(~is_after(mark)))),
+        is_new = is_after(self.mark())
+        concurrently(
+            self.store.spark,
+            lambda: load.append(FACT, fact_rows(batch.where(is_new))),
+            lambda: load.append(SET_ASIDE, _with_reason(batch.where(~is_new))),
         )
 
     def merge_deliveries(self, batch: DataFrame) -> None:
         """Upsert source rows however late they are, keeping per id the row with the latest ``loaded_at``.
 
-        A late row with a new id is just added to its day; only folders with a repeated id are rewritten.
+        Only the days that the batch has rows for are read and rewritten.
         """
         has_time = snapshot_instant().isNotNull()
         days = _days_sharing_ids(batch.where(has_time))
-        (first_loaded,) = batch.agg(F.unix_micros(F.min("loaded_at"))).first()
         newest = [F.desc("loaded_at"), F.desc_nulls_last("odds"), *map(F.asc_nulls_last, _DELIVERY_TIEBREAKS)]
+        arrived, rejected = fact_rows(batch.where(has_time), "loaded_at"), _with_reason(batch.where(~has_time))
         with self.store.load() as load:
-            # Stored rows can only beat the batch if batches overlap in time, so this scan is usually empty.
-            rivals = load.read(MERGED_FACT, days).where(F.col("loaded_at") >= F.timestamp_micros(F.lit(first_loaded)))
-            arrived = rivals.unionByName(fact_rows(batch.where(has_time), "loaded_at"), allowMissingColumns=True)
-            winners = first_per_key(arrived, ["snapshot_id"], newest)
-            load.together(
-                lambda: load.upsert(MERGED_FACT, winners, ["snapshot_id"], days),
-                lambda: load.append(SET_ASIDE, _with_reason(batch.where(~has_time)).subtract(load.read(SET_ASIDE))),
+            stored = self.store.read(MERGED_FACT, days)
+            rivals, others = (stored.join(arrived, "snapshot_id", how) for how in ("left_semi", "left_anti"))
+            winners = first_per_key(rivals.unionByName(arrived, allowMissingColumns=True), ["snapshot_id"], newest)
+            concurrently(
+                self.store.spark,
+                lambda: load.replace(MERGED_FACT, others.unionByName(winners), days),
+                lambda: load.append(SET_ASIDE, rejected.subtract(self.store.read(SET_ASIDE))),
             )
 
     def merge_corrections(self, corrections: DataFrame) -> MergeReport:
@@ -158,37 +194,77 @@ class Fact:
         days = _days_sharing_ids(corrections)
         arrived = fact_rows(corrections, F.col("issued_at").alias("loaded_at"), "correction_id")
         with self.store.load() as load:
-            stored = load.read(MERGED_FACT, days)
+            stored = self.store.read(MERGED_FACT, days)
             rivals = stored.where(F.isnotnull("correction_id")).withColumn("is_new", F.lit(False))
             issued = rivals.unionByName(arrived.withColumn("is_new", F.lit(True)))
             last = first_per_key(issued, ["snapshot_id"], [*map(F.desc, ("loaded_at", "correction_id", "is_new"))])
             winners = measured(last.where("is_new").drop("is_new"))
 
             n_updated = stored.join(winners, "snapshot_id", "left_semi").select("snapshot_id").distinct().count()
-            load.replace(MERGED_FACT, stored.join(winners, "snapshot_id", "left_anti").unionByName(winners), days)
+            load.replace(MERGED_FACT, upserted(stored, winners, ["snapshot_id"]), days)
         report = MergeReport(n_updated, winners.count() - n_updated)
         logger.info("Corrections updated %d key(s) and inserted %d", *report)
         return report
 
-    def _rebuild(self, load: Load, source: DataFrame) -> list[str]:
-        added = load.replace(FACT, fact_rows(source))
-        n_untimed = load.read(FACT, {None}).count()
+    def _corrected(self, rows: DataFrame, days: Parts | None = None) -> DataFrame:
+        """Fact rows with the corrections that the stored days hold applied to them."""
+        corrections = self.store.read(MERGED_FACT, days).where(F.isnotnull("correction_id"))
+        rows = corrections.limit(0).unionByName(rows, allowMissingColumns=True)
+        return upserted(rows, measured(corrections), ["snapshot_id"]) if self.store.folders(FACT, days) else rows
+
+    def _upsert_since(self, load: Load, rows: DataFrame, since: datetime) -> None:
+        days = DateRange(since.date(), date.max)
+        stored = self.store.read(MERGED_FACT, days)
+        load.replace(MERGED_FACT, upserted(stored, self._corrected(rows, days), ["snapshot_id", "snapshot_time"]), days)
+
+    def _report_untimed(self, source: DataFrame, written: list[str]) -> None:
+        n_untimed = self.store.scan(FACT, [folder for folder in written if folder.endswith(NULL_FOLDER)]).count()
         if n_untimed and self.strict:
             (example,) = source.where(snapshot_instant().isNull()).select("snapshot_time").first()
             raise InvalidSnapshotTimeError(f"{n_untimed} snapshot time(s) cannot be read, such as {example!r}")
         if n_untimed:
             logger.warning("%d fact row(s) have a snapshot time that cannot be read", n_untimed)
-        return added
 
-    def _merge_newer(self, load: Load, source: DataFrame, since: datetime) -> list[str]:
-        """Insert the rows after ``since`` whose ``snapshot_id`` is not stored yet. No file is rewritten.
+    def _log(self, load: Load, run: str, source: DataFrame, mark: datetime | None) -> None:
+        """Enter the run, unless it is logged already. Arrivals are the source's growth since the last entry.
 
-        An id covers the snapshot time, so only stored rows after ``since`` have to be looked at.
+        That entry's totals are carried forward. Only source rows from its last ``loaded_at`` on are counted, and
+        only the fact's folders that changed, unless an unlogged run has come in between.
         """
-        recent_days = {day for day in self.store.dates(FACT) if day and day >= since.date()}
-        stored = load.read(FACT, recent_days).where(F.col("snapshot_time") > since)
-        newer = fact_rows(source.where(is_after(since)))
-        return load.append(FACT, newer.join(stored, ["snapshot_id", "snapshot_time"], "left_anti"))
+
+        def n_rows(folders: set[str]) -> int:
+            return self.store.scan(FACT, sorted(folders)).count() if folders else 0
+
+        latest = sorted(self.store.folders(RUN_LOG))[-1:]
+        totals = self.store.scan(_CARRIED_LOG, latest).select("n_fact_rows", "last_micros", "n_at_last").first()
+        n_before, last_micros, n_at_last = totals or (0, None, 0)
+        before, after = set() if mark is None else set(self.store.folders(FACT)), set(load.folders[FACT.name])
+        if not before or last_run(before) > last_run(latest):
+            n_before = n_rows(before)
+        n_loaded = n_rows(after - before) - n_rows(before - after)
+
+        if last_micros is not None:
+            source = source.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(last_micros)))
+        n_arrived = F.zeroifnull(F.sum("count")) - n_at_last
+        figures = {
+            "run": F.lit(run),
+            "mark_before": F.lit(mark),
+            "n_arrived": n_arrived,
+            "n_loaded": F.lit(n_loaded),
+            "n_skipped": n_arrived - n_loaded,
+            "n_fact_rows": F.lit(n_before + n_loaded),
+            "last_micros": F.unix_micros(F.max("loaded_at")),
+            "n_at_last": F.zeroifnull(F.max_by("count", "loaded_at")),
+        }
+        entry = source.groupBy("loaded_at").count().agg(*(value.alias(name) for name, value in figures.items()))
+        if self.store.read(RUN_LOG).where(F.col("run") == run).isEmpty():
+            load.append(_CARRIED_LOG, entry)
+
+
+def _newest_deliveries(source: DataFrame) -> DataFrame:
+    """Fact rows, of each quote only those that were loaded last."""
+    latest_first = Window.partitionBy("snapshot_id", "snapshot_time").orderBy(F.desc("loaded_at"))
+    return fact_rows(source, "loaded_at").withColumn("age", F.rank().over(latest_first)).where("age = 1").drop("age")
 
 
 def _with_reason(rows: DataFrame) -> DataFrame:
@@ -203,17 +279,4 @@ def _days_sharing_ids(source: DataFrame) -> set[date | None]:
     """
     parts = source.select(F.explode(F.split(quote_id_text(), r"\|")).alias("part"))
     times = parts.where(F.octet_length("part") == len("yyyyMMddTHHmmssZ"))
-    return distinct_dates(times, utc_date(snapshot_instant("part"))) | {None}
-
-
-def _run_entry(load: Load, run: str, mark: datetime | None, source: DataFrame, added: DataFrame) -> DataFrame:
-    """One log row, unless the run is logged already. Arrivals are the source's growth since the last entry."""
-    log = load.read(RUN_LOG)
-    counted = log.select((-F.col("n_arrived")).alias("n_arrived"))
-    for name, rows in (("n_arrived", source), ("n_loaded", added), ("n_fact_rows", load.read(FACT))):
-        counted = counted.unionByName(rows.select(F.lit(1).alias(name)), allowMissingColumns=True)
-    totals = counted.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counted.columns))
-    entry = totals.withColumns(
-        {"run": F.lit(run), "mark_before": F.lit(mark), "n_skipped": F.col("n_arrived") - F.col("n_loaded")}
-    )
-    return entry.join(log, "run", "left_anti")
+    return distinct_parts(times, utc_date(snapshot_instant("part"))) | {None}

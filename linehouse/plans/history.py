@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linehouse.functions.keys import team_key
+from linehouse.functions.keys import key_bucket, team_key
 from linehouse.functions.prices import filled
 from linehouse.functions.times import DAY, snapshot_instant
 from linehouse.operators.intervals import Timeline, lowest_holder
@@ -16,7 +16,8 @@ from linehouse.operators.quotes import team_appearances, timed
 from linehouse.operators.ranking import first_per_key
 from linehouse.operators.sequences import runs, time_slice, with_earlier
 from linehouse.schemas import INPUTS, SERIES
-from linehouse.sources.tables import Store, Table
+from linehouse.session import concurrently
+from linehouse.sources.tables import Store, Table, distinct_parts
 
 _VALIDITY = {"valid_from": "timestamp", "valid_to": "timestamp", "is_current": "boolean"}
 _FRANCHISE_DETAILS = {"sport_key": "string", "team_name": "string", "city": "string", "venue": "string"}
@@ -33,9 +34,11 @@ TEAM_HISTORY = Table(
         **_VALIDITY,
     },
 )
-FRANCHISE_RECORDS = Table("franchise_records", INPUTS["team_records"])
+FRANCHISE_RECORDS = Table("franchise_records", {**INPUTS["team_records"], "bucket": "int"}, ("bucket",))
 FRANCHISE_HISTORY = Table(
-    "franchise_history", {"franchise_id": "bigint", "version_number": "bigint", **_FRANCHISE_DETAILS, **_VALIDITY}
+    "franchise_history",
+    {"franchise_id": "bigint", "version_number": "bigint", **_FRANCHISE_DETAILS, **_VALIDITY, "bucket": "int"},
+    ("bucket",),
 )
 
 
@@ -69,16 +72,19 @@ def merge_franchise_records(batch: DataFrame, store: Store) -> None:
 
     A late record can split a version at a point where only an unchanged, later record shows that
     the old details came back. So the records are kept beside the history, and the versions of just
-    the franchises in the batch are derived again.
+    the franchises in the batch are derived again. Only their buckets are opened.
     """
-    touched = splittable(batch.select("franchise_id").distinct())
+    bucket = key_bucket("franchise_id")
+    batch = batch.select(*INPUTS["team_records"], bucket.alias("bucket"))
+    touched, buckets = splittable(batch.select("franchise_id").distinct()), distinct_parts(batch, "bucket")
     with store.load() as load:
-        known = load.read(FRANCHISE_RECORDS)
-        records = known.join(touched, "franchise_id", "left_semi").unionByName(batch.select(*known.columns))
-        rebuilt = _numbered(franchise_versions(records), ["franchise_id"]).select(*FRANCHISE_HISTORY.columns)
-        untouched = load.read(FRANCHISE_HISTORY).join(touched, "franchise_id", "left_anti")
-        load.together(
-            lambda: load.replace(FRANCHISE_HISTORY, untouched.unionByName(rebuilt)),
+        known = store.read(FRANCHISE_RECORDS, buckets)
+        records = known.join(touched, "franchise_id", "left_semi").unionByName(batch)
+        rebuilt = _numbered(franchise_versions(records), ["franchise_id"]).withColumn("bucket", bucket)
+        untouched = store.read(FRANCHISE_HISTORY, buckets).join(touched, "franchise_id", "left_anti")
+        concurrently(
+            store.spark,
+            lambda: load.replace(FRANCHISE_HISTORY, untouched.union(rebuilt.select(*untouched.columns)), buckets),
             lambda: load.append(FRANCHISE_RECORDS, batch.join(known, "record_id", "left_anti")),
         )
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linehouse.plans.bronze import ingest, log_requests
+from linehouse.plans.bronze import REQUEST_LOG, ingest, log_requests
 from linehouse.plans.gold import Warehouse
-from linehouse.plans.silver import WIDE_SILVER, Silver
+from linehouse.plans.silver import WIDE_SILVER, Silver, SilverRun
+from linehouse.plans.takeover import adopt_flattened_files
 from linehouse.sources.catalog import publish_table
 from linehouse.sources.feed import Feed
 from linehouse.sources.objects import RawStore
@@ -37,13 +38,22 @@ class Lakehouse:
         """Bring the catalog table up to date with Silver's folders."""
         publish_table(self.silver.store, self.silver.table, self.silver_name)
 
+    def flatten(self, sport: str | None = None) -> SilverRun:
+        """Bring Silver and its name up to date with the raw files of one sport, or of all.
+
+        A document that has a flattened twin on storage is not opened; the twin's rows are adopted instead.
+        """
+        adopt_flattened_files(self.silver, self.raw)
+        summary = self.silver.load(self.raw, sport, landed=self.requests.read(REQUEST_LOG))
+        self.publish_silver()
+        return summary
+
     def run(self, feed: Feed) -> DataFrame:
         """Land, flatten, publish, build and check, for all sports, and return the report of the checks.
 
         Every stage skips or repeats finished work harmlessly, so after a stop just run it again.
         """
         log_requests(ingest(feed, self.raw), self.requests)
-        self.silver.load(self.raw, sport=None)
-        self.publish_silver()
+        self.flatten()
         self.warehouse.build()
         return self.warehouse.check()

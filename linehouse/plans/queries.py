@@ -14,41 +14,31 @@ from pyspark.sql import functions as F
 from linehouse.functions.keys import is_bronze_key, key_snapshot, key_sport, silver_key
 from linehouse.functions.times import utc_date
 from linehouse.operators.documents import flatten_payloads
-from linehouse.operators.joins import measured
 from linehouse.plans import bronze, conform, dimensions, gold, history, inventory, layout
 from linehouse.plans.drills import stop_midway
 from linehouse.plans.fact import FACT, FACT_COLUMNS, RUN_LOG, Fact, fact_rows
 from linehouse.plans.lakehouse import Lakehouse
 from linehouse.plans.silver import LEDGER, WIDE_SILVER, Silver
 from linehouse.schemas import QUOTE
-from linehouse.session import scratch_folder
+from linehouse.session import checkpoint
 from linehouse.sources.catalog import read_source, scratch_prefix
 from linehouse.sources.feed import RecordedFeed
 from linehouse.sources.inputs import arrival_months, in_month, read_input, read_snapshots, through_month
-from linehouse.sources.objects import RawStore
+from linehouse.sources.objects import RawStore, scratch_raw_store
 from linehouse.sources.tables import DateRange, scratch_store
 
 
 def ingest_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Land the recorded feed replies as raw files, and list the stored objects."""
-    receipt = bronze.ingest(_recorded_feed(spark, folder), _empty_raw_store(spark))
+    receipt = bronze.ingest(_recorded_feed(spark, folder), scratch_raw_store(spark))
     bronze.report_failures(receipt)
     landed = receipt.where(F.isnull("failure"))
     return landed.select("object_key", "request_id", "sport", "regions", "markets", "n_games", "n_replaced")
 
 
-def poll_live_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Rehearse the polling schedule against the recorded feed, and return the log of the polls.
-
-    No call is made; ``bronze.poll`` is the same job against the live feed.
-    """
-    feed = _recorded_feed(spark, folder).on_schedule(read_input(spark, folder, "feed_schedule"))
-    return bronze.ingest(feed, _empty_raw_store(spark)).drop("n_replaced")
-
-
 def land_typed_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Land the typed payloads as raw files, and return each file's text as read back."""
-    raw = _empty_raw_store(spark)
+    raw = scratch_raw_store(spark)
     stored = raw.read(bronze.land_payloads(read_input(spark, folder, "feed_payloads"), raw))
     document = F.col("body").alias("document")
     return stored.select("object_key", "payload_id", document, "n_games", "n_outcomes", "n_null_prices")
@@ -68,8 +58,8 @@ def bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_to_silver_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Flatten all sports month by month, with one run cut off and restarted, and account for each document."""
-    objects = read_input(spark, folder, "bronze_objects")
-    raw, silver = _empty_raw_store(spark), Silver(scratch_store(spark, "silver"))
+    objects = _raw_documents(spark, folder)
+    raw, silver = scratch_raw_store(spark), Silver(scratch_store(spark, "silver"))
     months = arrival_months(objects, "last_modified")
     for month in months:
         raw.put(objects.where(in_month("last_modified", month)))
@@ -106,20 +96,10 @@ def replay_from_bronze(
     return rebuilt.select(*QUOTE, key_sport(F.col("object_key")).alias("sport"), "snapshot_date")
 
 
-def stale_silver_repair(spark: SparkSession, folder: str) -> DataFrame:
-    """Flatten again the raw documents that are newer than their flattened twin, and return the new rows."""
-    objects, twins = _listings(spark, folder)
-    stale = inventory.reconciliation(objects, twins).where(F.col("state") == "stale")
-    keys = measured(stale.select(F.col("bronze_key").alias("object_key")))
-    silver = Silver(scratch_store(spark, "silver"))
-    silver.repair(objects.join(keys, "object_key", "left_semi"))
-    return silver.quotes().select("object_key", *QUOTE)
-
-
 def backfill_line_points(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild Silver with each outcome's handicap and each bookmaker's update time."""
     silver = Silver(scratch_store(spark, "silver"), WIDE_SILVER)
-    silver.rebuild(read_input(spark, folder, "bronze_objects").where(is_bronze_key(F.col("object_key"))))
+    silver.rebuild(_raw_documents(spark, folder))
     columns = ("object_key", "game_id", "bookmaker_key", "market_key", "team", "odds", "point", "last_update")
     return silver.quotes().select(*columns)
 
@@ -164,7 +144,7 @@ def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole chain from the recorded feed to the checked warehouse, and return the fact."""
-    lakehouse = Lakehouse(spark, _empty_raw_store(spark).uri, prefix=scratch_prefix())
+    lakehouse = Lakehouse(spark, scratch_raw_store(spark).uri, prefix=scratch_prefix())
     lakehouse.run(_recorded_feed(spark, folder))
     return lakehouse.warehouse.fact.read()
 
@@ -210,7 +190,7 @@ def franchise_history_merge(spark: SparkSession, folder: str) -> DataFrame:
     records, store = read_input(spark, folder, "team_records"), scratch_store(spark, "franchises")
     for month in arrival_months(records, "loaded_at"):
         history.merge_franchise_records(records.where(in_month("loaded_at", month)), store)
-    return store.read(history.FRANCHISE_HISTORY)
+    return store.read(history.FRANCHISE_HISTORY).drop("bucket")
 
 
 def bookmaker_status_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,7 +214,7 @@ def fct_incremental(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fct_lookback(spark: SparkSession, folder: str, lookback: timedelta = timedelta(days=7)) -> DataFrame:
-    """Grow the fact month by month, each run also taking unseen quotes from the week behind its mark."""
+    """Grow the fact month by month, each run also upserting the deliveries for the week behind its mark."""
     return _grown_fact(read_snapshots(spark, folder), lookback).read()
 
 
@@ -253,14 +233,17 @@ def fct_incremental_restart(spark: SparkSession, folder: str) -> DataFrame:
 def fct_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh an incrementally grown fact in full, and count per day the late rows that this recovers."""
     snapshots = read_snapshots(spark, folder)
-    fact = _grown_fact(snapshots)
-    before = fact.store.read(FACT).select("snapshot_date", F.lit(False).alias("refreshed"))
+    fact, name = _grown_fact(snapshots), scratch_prefix() + FACT.name
+
+    def published_days(count: str) -> DataFrame:
+        return fact.publish(name).groupBy(utc_date("snapshot_time")).count().toDF("snapshot_date", count)
+
+    before = checkpoint(published_days("n_before"))
     fact.load(snapshots, full_refresh=True)
-    after = fact.store.read(FACT).select("snapshot_date", F.lit(True).alias("refreshed"))
     return (
-        before.unionByName(after)
+        before.unionByName(published_days("n_after"), allowMissingColumns=True)
         .groupBy("snapshot_date")
-        .agg(F.count_if(~F.col("refreshed")).alias("n_before"), F.count_if("refreshed").alias("n_after"))
+        .agg(*(F.zeroifnull(F.sum(count)).alias(count) for count in ("n_before", "n_after")))
         .withColumn("n_recovered", F.col("n_after") - F.col("n_before"))
     )
 
@@ -296,13 +279,13 @@ def _recorded_feed(spark: SparkSession, folder: str) -> RecordedFeed:
     return RecordedFeed(read_input(spark, folder, "feed_responses"))
 
 
-def _empty_raw_store(spark: SparkSession) -> RawStore:
-    return RawStore(spark, scratch_folder(spark, "lake"), create=True)
+def _raw_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return read_input(spark, folder, "bronze_objects").where(is_bronze_key(F.col("object_key")))
 
 
 def _restored_raw_store(spark: SparkSession, folder: str) -> RawStore:
-    raw = _empty_raw_store(spark)
-    raw.put(read_input(spark, folder, "bronze_objects"))
+    raw = scratch_raw_store(spark)
+    raw.put(_raw_documents(spark, folder))
     return raw
 
 

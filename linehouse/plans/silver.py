@@ -3,37 +3,65 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linehouse.functions.keys import is_bronze_key, key_date, silver_key
-from linehouse.operators.documents import flatten_documents, with_document
-from linehouse.operators.joins import measured
+from linehouse.functions.keys import is_bronze_key, key_date, key_snapshot, silver_key
+from linehouse.functions.times import snapshot_instant, utc_date
+from linehouse.operators.documents import (
+    flatten_documents,
+    game_list,
+    outcomes,
+    why_unreadable,
+    with_document,
+    with_text_spelled,
+)
+from linehouse.operators.joins import measured, upserted
 from linehouse.schemas import QUOTE
-from linehouse.session import checkpoint
+from linehouse.session import checkpoint, task_count
 from linehouse.sources.objects import RawStore
-from linehouse.sources.tables import DateRange, Dates, Load, Store, Table, distinct_dates
+from linehouse.sources.tables import DateRange, Load, Parts, Store, Table, distinct_parts
 
 logger = logging.getLogger(__name__)
 
 DEFAULT_SPORT = "basketball_nba"
 
-# The quote columns, the document that each row came from, and the day folder of that document.
-SILVER = Table("quotes", {**QUOTE, "object_key": "string", "snapshot_date": "date"}, ("snapshot_date",))
+# The quote columns, the document that each row came from, and the day folder of that document. A row whose
+# snapshot is of another day than its folder is misfiled. Those lie apart, so that a scan by day cannot miss them.
+SILVER = Table(
+    "quotes",
+    {**QUOTE, "object_key": "string", "is_misfiled": "boolean", "snapshot_date": "date"},
+    ("is_misfiled", "snapshot_date"),
+)
 
 # The same table with two more fields. Files written without them read as null there.
 WIDE_SILVER = replace(SILVER, columns={**SILVER.columns, "point": "double", "last_update": "timestamp"})
 
-# Documents that are 'done', with or without rows, and those 'quarantined', which keep their body.
+# Documents that are 'done', with or without rows, and those 'quarantined', which keep a reason and their body.
+# An entry lies in the week of its document's day folder.
 LEDGER = Table(
     "ledger",
-    {"object_key": "string", "last_modified": "timestamp", "state": "string", "run": "string", "body": "string"},
+    {
+        "object_key": "string",
+        "last_modified": "timestamp",
+        "state": "string",
+        "run": "string",
+        "reason": "string",
+        "body": "string",
+        "week": "date",
+    },
+    ("week",),
 )
 
+# Adds the ``body`` to each of some keys, and leaves the documents of one day close together.
+Fetch = Callable[[DataFrame], DataFrame]
+
 
 class UnreadableDocumentError(ValueError):
     """A strict run met a document that is not exactly one JSON value."""
@@ -58,30 +86,18 @@ class Silver:
         self.table = table
         self.strict = strict
 
-    def quotes(self, dates: Dates | None = None) -> DataFrame:
+    def quotes(self, dates: Parts | None = None) -> DataFrame:
         """The flattened rows."""
         return self.store.read(self.table, dates)
 
-    def ledger(self, state: str) -> DataFrame:
+    def ledger(self, state: str, weeks: Parts | None = None) -> DataFrame:
         """The ledger's entries in one state."""
-        return self.store.read(LEDGER).where(F.col("state") == state)
+        return self.store.read(LEDGER, weeks).where(F.col("state") == state)
 
     def quarantined(self) -> DataFrame:
         """The documents that could not be read and have not been repaired since."""
         return self.ledger("quarantined").join(self.ledger("done"), "object_key", "left_anti")
 
-    def pending(self, objects: DataFrame, flattened_files: DataFrame | None = None) -> DataFrame:
-        """The raw documents among ``objects`` that are not done. Only names decide.
-
-        ``flattened_files`` lists per-document Parquet files from before the ledger was kept; a
-        document with such a twin is done too.
-        """
-        key = F.col("object_key")
-        waiting = objects.where(is_bronze_key(key)).join(self.ledger("done"), "object_key", "left_anti")
-        if flattened_files is None:
-            return waiting
-        return waiting.join(flattened_files.select(key.alias("twin")), silver_key(key) == F.col("twin"), "left_anti")
-
     def outdated(self, objects: DataFrame) -> DataFrame:
         """The documents among ``objects`` that were changed after the version that was flattened."""
         done = self.ledger("done").select("object_key", F.col("last_modified").alias("flattened_version"))
@@ -94,68 +110,125 @@ class Silver:
         sport: str | None = DEFAULT_SPORT,
         *,
         flattened_files: DataFrame | None = None,
+        landed: DataFrame | None = None,
         run: str | None = None,
     ) -> SilverRun:
-        """Flatten the pending files of one sport, or of all with ``None``. No other file is opened."""
-        with self.store.load() as load:
-            return self.add(raw.read(self.pending(raw.list(sport), flattened_files)), load, run)
-
-    def add(self, documents: DataFrame, load: Load, run: str | None = None) -> SilverRun:
-        """As part of ``load``, append pending documents given by ``object_key``, ``last_modified`` and ``body``."""
-        parsed, summary = self._parse(documents)
-        entries = _ledger_entries(parsed, run)
-        if summary.n_unreadable:
-            entries = entries.join(self.ledger("quarantined"), ["object_key", "state"], "left_anti")
-        if summary.n_processed or not entries.isEmpty():
-            load.together(lambda: load.append(self.table, _rows(parsed)), lambda: load.append(LEDGER, entries))
-        return summary
+        """Flatten the files of one sport, or of all with ``None``, that are not done. No other file is opened.
+
+        ``flattened_files`` lists per-document Parquet files from before the ledger was kept; a document with such
+        a twin is done too. The keys in ``landed`` are documents even if their sport makes no folder name.
+        """
+        key, files = F.col("object_key"), raw.list(sport)
+        if landed is None:
+            objects = files.where(is_bronze_key(key))
+        else:
+            irregular = landed.where(~is_bronze_key(key)).select(key, F.lit(True).alias("is_landed"))
+            objects = files.join(irregular, "object_key", "left").where(is_bronze_key(key) | F.col("is_landed"))
+        if flattened_files is not None:
+            objects = objects.join(flattened_files.select(key.alias("twin")), silver_key(key) == F.col("twin"), "anti")
+        return self._add(objects, partial(files_by_day, raw), None, run)
+
+    def add_files(self, raw: RawStore, objects: DataFrame) -> SilverRun:
+        """Flatten those of the listed files that are not done. Only their weeks of the ledger are opened."""
+        return self._add(objects, partial(files_by_day, raw), distinct_parts(objects, ledger_week()))
+
+    def add_documents(self, documents: DataFrame) -> SilverRun:
+        """The same for documents that come with their ``object_key``, ``last_modified`` and ``body``."""
+        return self._add(documents, partial(_bodies_by_day, documents), distinct_parts(documents, ledger_week()))
 
     def replay(self, raw: RawStore, first: date, last: date) -> SilverRun:
         """Rebuild the days from ``first`` to ``last`` from the raw files, whether done or not."""
         objects = raw.list(dates=(first, last)).where(is_bronze_key(F.col("object_key")))
-        return self.rebuild(raw.read(objects), DateRange(first, last))
+        with self.store.load() as load:
+            return self._replace(load, objects, partial(files_by_day, raw), DateRange(first, last))
 
     def repair(self, documents: DataFrame) -> SilverRun:
         """Flatten documents anew and drop the rows of their earlier versions. Only their days are rewritten."""
-        parsed, summary = self._parse(documents)
-        days = distinct_dates(parsed, key_date(F.col("object_key")))
+        documents = checkpoint(documents)
+        days = distinct_parts(documents, key_date(F.col("object_key")))
         with self.store.load() as load:
-            others = self.quotes(days).join(measured(parsed.select("object_key")), "object_key", "left_anti")
-            self._replace(load, parsed, others.unionByName(_rows(parsed).select(*others.columns)), days)
-        return summary
+            others = self.quotes(days).join(measured(documents.select("object_key")), "object_key", "left_anti")
+            load.append(self.table, others)
+            return self._replace(load, documents, partial(_bodies_by_day, documents), days)
+
+    def rebuild(self, documents: DataFrame) -> SilverRun:
+        """Put the rows of these documents in the place of the whole table."""
+        with self.store.load() as load:
+            return self._replace(load, documents, partial(_bodies_by_day, documents), None)
 
-    def rebuild(self, documents: DataFrame, dates: Dates | None = None) -> SilverRun:
-        """Put the rows of these documents in the place of some days, or of the whole table."""
-        parsed, summary = self._parse(documents)
+    def _add(self, objects: DataFrame, fetch: Fetch, weeks: Parts | None, run: str | None = None) -> SilverRun:
         with self.store.load() as load:
-            self._replace(load, parsed, _rows(parsed), dates)
+            keys = _fixed_keys(objects.join(self.ledger("done", weeks), "object_key", "left_anti"))
+            written = load.append(self.table, _rows(fetch(keys)), arranged=True)
+            entries, summary = self._account(keys, fetch, written, run)
+            if summary.n_unreadable:
+                entries = entries.join(self.ledger("quarantined", weeks), ["object_key", "state"], "left_anti")
+            load.append(LEDGER, entries)
+        return summary
+
+    def _replace(self, load: Load, objects: DataFrame, fetch: Fetch, days: Parts | None) -> SilverRun:
+        keys = _fixed_keys(objects)
+        written = load.replace(self.table, _rows(fetch(keys)), days, arranged=True)
+        entries, summary = self._account(keys, fetch, written, "rebuild")
+        weeks = distinct_parts(entries, "week")
+        load.replace(LEDGER, upserted(self.store.read(LEDGER, weeks), entries, ["object_key"]), weeks)
         return summary
 
-    def _replace(self, load: Load, parsed: DataFrame, rows: DataFrame, dates: Dates | None) -> None:
-        load.together(
-            lambda: load.replace(self.table, rows, dates),
-            lambda: load.upsert(LEDGER, _ledger_entries(parsed, "rebuild"), ["object_key"]),
+    def _account(
+        self, keys: DataFrame, fetch: Fetch, written: list[str], run: str | None
+    ) -> tuple[DataFrame, SilverRun]:
+        """The ledger entries for the documents whose rows were just written to these folders.
+
+        A document with rows there is done, so the two cannot disagree. The few others are opened once more, to tell
+        the empty from the unreadable. One that has come to hold rows in the meantime gets no entry, and stays pending.
+        """
+        flattened = self.store.scan(self.table, written).groupBy("object_key").agg(F.lit("done").alias("state"))
+        known = checkpoint(keys.join(flattened, "object_key", "left"))
+        unreadable, is_empty = F.isnull("document"), F.size(outcomes(game_list(F.col("document")))) == 0
+        without_rows = with_document(fetch(known.where(F.isnull("state")).drop("state"))).select(
+            *keys.columns,
+            F.when(unreadable, "quarantined").when(is_empty, "done").alias("state"),
+            F.when(unreadable, why_unreadable(F.col("body"))).alias("reason"),
+            F.when(unreadable, F.col("body")).alias("body"),
         )
+        entries = checkpoint(without_rows).unionByName(known, allowMissingColumns=True).where(F.isnotnull("state"))
 
-    def _parse(self, documents: DataFrame) -> tuple[DataFrame, SilverRun]:
-        # The checkpoint fixes the set of documents, so that the rows and the ledger cannot disagree.
-        unreadable = F.isnull("document")
-        kept_body = F.when(unreadable, F.col("body")).alias("body")
-        parsed = checkpoint(with_document(documents).select("object_key", "last_modified", "document", kept_body))
-        n_read, n_unreadable, example = parsed.agg(
-            F.count("document"), F.count_if(unreadable), F.min(F.when(unreadable, F.col("object_key")))
-        ).first()
+        failed = F.when(F.col("state") == "quarantined", F.col("object_key"))
+        n_entries, n_unreadable, example = entries.agg(F.count("*"), F.count(failed), F.min(failed)).first()
         if n_unreadable and self.strict:
             raise UnreadableDocumentError(f"{n_unreadable} document(s) cannot be read, the first being {example}")
-        logger.info("Flattening %d document(s); %d cannot be read", n_read, n_unreadable)
-        return parsed, SilverRun(n_read, n_unreadable)
+        summary = SilverRun(n_entries - n_unreadable, n_unreadable)
+        logger.info("Flattened %d document(s); %d cannot be read", *summary)
+        return entries.withColumns({"run": F.lit(run), "week": ledger_week()}), summary
+
+
+def ledger_week() -> Column:
+    """The part of the ledger in which an ``object_key`` is entered."""
+    return F.trunc(key_date(F.col("object_key")), "week")
+
+
+def with_folders(rows: DataFrame) -> DataFrame:
+    """Add Silver's partition columns to rows with an ``object_key`` and a ``snapshot_time``."""
+    day, snapshot_day = key_date(F.col("object_key")), utc_date(snapshot_instant())
+    return rows.withColumns({"snapshot_date": day, "is_misfiled": ~F.coalesce(snapshot_day, day).eqNullSafe(day)})
+
+
+def files_by_day(raw: RawStore, keys: DataFrame, kind: str = "string") -> DataFrame:
+    """Read files in even ranges of day and key. A task then writes few folders, and a busy day fills several tasks."""
+    key = F.col("object_key")
+    return raw.with_bodies(keys.repartitionByRange(task_count(raw.spark), key_date(key), key), kind)
+
+
+def _bodies_by_day(documents: DataFrame, keys: DataFrame) -> DataFrame:
+    chosen = documents.select("object_key", "body").join(measured(keys), "object_key")
+    return chosen.withColumn("day", key_date(F.col("object_key"))).hint("rebalance", "day").drop("day")
 
 
-def _rows(parsed: DataFrame) -> DataFrame:
-    day = key_date(F.col("object_key")).alias("snapshot_date")
-    return flatten_documents(parsed.select("object_key", day, "document"))
+def _fixed_keys(objects: DataFrame) -> DataFrame:
+    return checkpoint(objects.groupBy("object_key").agg(F.max("last_modified").alias("last_modified")))
 
 
-def _ledger_entries(parsed: DataFrame, run: str | None) -> DataFrame:
-    state = F.when(F.isnull("document"), "quarantined").otherwise("done")
-    return parsed.select("object_key", "last_modified", state.alias("state"), F.lit(run).alias("run"), "body")
+def _rows(documents: DataFrame) -> DataFrame:
+    placed = with_folders(documents.withColumn("snapshot_time", key_snapshot(F.col("object_key"))))
+    parsed = with_document(with_text_spelled(placed))
+    return flatten_documents(parsed.select("object_key", *SILVER.partition_by, "document"))

@@ -17,7 +17,7 @@ from linehouse.operators.sql import (
 )
 
 _LANDING_KEY = "'bronze/odds/' || sport || strftime(fetched_at, '/%Y-%m-%d/%Y%m%dT%H%M%SZ.json')"
-_TWIN_KEY = "'silver' || object_key[7:-6] || '.parquet'"
+TWIN_KEY = "'silver' || object_key[7:-6] || '.parquet'"
 _FILE_SNAPSHOT = "string_split(object_key, '/')[-1][:-6]"
 
 _LANDED = f"""documents AS (
@@ -62,11 +62,11 @@ WHERE outcome IS NOT NULL"""
 PENDING_QUOTES = f"""WITH documents AS (
     SELECT * FROM bronze_objects
     WHERE {IS_BRONZE_KEY} AND starts_with(object_key, 'bronze/odds/basketball_nba/')
-        AND {_TWIN_KEY} NOT IN (SELECT object_key FROM silver_objects)), {NODES}
+        AND {TWIN_KEY} NOT IN (SELECT object_key FROM silver_objects)), {NODES}
 SELECT {QUOTE_COLUMNS} FROM flat"""
 
 DOCUMENT_ACCOUNT = f"""WITH documents AS (SELECT * FROM bronze_objects WHERE {IS_BRONZE_KEY}), {NODES}
-SELECT object_key AS bronze_key, {_TWIN_KEY} AS silver_key, {_FILE_SNAPSHOT} AS snapshot_time,
+SELECT object_key AS bronze_key, {TWIN_KEY} AS silver_key, {_FILE_SNAPSHOT} AS snapshot_time,
     CAST(date_trunc('month', last_modified) AS DATE) AS run_month,
     CASE WHEN json_valid(body) THEN 'done' ELSE 'quarantined' END AS state, coalesce(n, 0) AS n_rows
 FROM documents LEFT JOIN (SELECT object_key, count(*) AS n FROM flat GROUP BY ALL) USING (object_key)"""
@@ -75,12 +75,6 @@ REPLAYED_QUOTES = f"""WITH documents AS (SELECT * FROM bronze_objects WHERE {IS_
 SELECT {QUOTE_COLUMNS}, split_part(object_key, '/', 3) AS sport, {key_date("object_key")} AS snapshot_date
 FROM flat WHERE snapshot_date BETWEEN DATE '2025-12-15' AND DATE '2026-02-15'"""
 
-REPAIRED_QUOTES = f"""WITH documents AS (
-    SELECT * FROM bronze_objects
-    JOIN (SELECT object_key AS twin, last_modified AS flattened_at FROM silver_objects) ON twin = {_TWIN_KEY}
-    WHERE {IS_BRONZE_KEY} AND last_modified > flattened_at), {NODES}
-SELECT object_key, {QUOTE_COLUMNS} FROM flat"""
-
 LINE_POINTS = f"""WITH documents AS (SELECT * FROM bronze_objects WHERE {IS_BRONZE_KEY}), {NODES}
 SELECT object_key, {SERIES}, odds, point, {iso_instant("update_text")} AS last_update FROM flat"""
 
@@ -112,13 +106,13 @@ SELECT layer, split_part(object_key, '/', 3) AS sport, {key_date("object_key")}
 FROM objects GROUP BY ALL"""
 
 BACKLOG = f"""
-SELECT object_key AS bronze_key, {_TWIN_KEY} AS silver_key, split_part(object_key, '/', 3) AS sport,
+SELECT object_key AS bronze_key, {TWIN_KEY} AS silver_key, split_part(object_key, '/', 3) AS sport,
     {_FILE_SNAPSHOT} AS snapshot_time, row_number() OVER (ORDER BY object_key) AS backlog_position,
     row_number() OVER (PARTITION BY sport ORDER BY object_key) AS sport_position
 FROM bronze_objects WHERE {IS_BRONZE_KEY} AND silver_key NOT IN (SELECT object_key FROM silver_objects)"""
 
 RECONCILIATION = f"""WITH raw AS (
-    SELECT {_TWIN_KEY} AS silver_key, object_key AS bronze_key, last_modified AS bronze_modified
+    SELECT {TWIN_KEY} AS silver_key, object_key AS bronze_key, last_modified AS bronze_modified
     FROM bronze_objects WHERE {IS_BRONZE_KEY}),
 flattened AS (SELECT object_key AS silver_key, last_modified AS silver_modified
 FROM silver_objects WHERE {IS_SILVER_KEY})
@@ -189,7 +183,7 @@ INCREMENTAL_FACT = f"WITH {_MONTHLY_RUNS} SELECT {FACT_COLUMNS} FROM offered WHE
 
 FACT_WITH_LOOKBACK = f"""WITH {_MONTHLY_RUNS}
 SELECT {FACT_COLUMNS} FROM offered WHERE mark_before IS NULL OR instant > mark_before - INTERVAL 7 DAY
-QUALIFY run_month = min(run_month) OVER (PARTITION BY snapshot_id, instant)"""
+QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY snapshot_id, instant)"""
 
 FACT_RUN_LOG = f"""WITH {_MONTHLY_RUNS}
 SELECT run_month, mark_before, count(*) AS n_arrived, count(*) FILTER (loaded) AS n_loaded,

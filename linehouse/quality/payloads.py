@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linehouse.functions.json_values import as_number, is_object, json_type, list_length, only_text
-from linehouse.operators.documents import LEVELS, children, game_count, game_list, with_document
+from linehouse.operators.documents import LEVELS, children, game_count, game_list, why_unreadable, with_document
 from linehouse.sources.tables import Store, Table
 
 _COUNTS = ("n_outcomes", "n_strays", "n_childless", "n_unnamed", "n_unpriced")
 _OPEN_OBJECT = "map<string, variant>"
 
 VALIDATION = Table("validation", {"object_key": "string", "is_readable": "boolean", **dict.fromkeys(_COUNTS, "bigint")})
-QUARANTINE = Table("quarantine", {"object_key": "string", "body": "string"})
+QUARANTINE = Table("quarantine", {"object_key": "string", "reason": "string", "body": "string"})
 
 
 def overview(objects: DataFrame) -> DataFrame:
@@ -72,9 +72,10 @@ def validation(objects: DataFrame) -> DataFrame:
 def validate(objects: DataFrame, store: Store) -> DataFrame:
     """Store and return the validation report, and quarantine the unreadable documents with their bodies."""
     with store.load() as load:
-        load.replace(VALIDATION, validation(objects))
-        unreadable = load.read(VALIDATION).where(~F.col("is_readable"))
-        load.replace(QUARANTINE, objects.join(unreadable, "object_key", "left_semi"))
+        written = load.replace(VALIDATION, validation(objects))
+        unreadable = store.scan(VALIDATION, written).where(~F.col("is_readable"))
+        kept = objects.join(unreadable, "object_key", "left_semi")
+        load.replace(QUARANTINE, kept.withColumn("reason", why_unreadable(F.col("body"))))
     return store.read(VALIDATION)
 
 

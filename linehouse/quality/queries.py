@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linehouse.plans import gold
 from linehouse.plans.fact import FACT, fact_rows
-from linehouse.quality import audits, checks, freshness, payloads
+from linehouse.quality import audits, checks, freshness, gate, payloads
 from linehouse.sources.inputs import read_input, read_snapshots
 from linehouse.sources.tables import scratch_store
 
@@ -19,6 +19,13 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.check()
 
 
+def declared_checks_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Let each day's delivery into an empty fact if it passes the standard checks, and report every result."""
+    store = scratch_store(spark, "fact")
+    gate.admit(read_snapshots(spark, folder), store, gate.STANDARD_RULES)
+    return gate.gate_report(store)
+
+
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Trace the not-null failures of staging and the fact back to their source values."""
     traces = {"row_id": F.col("stg_odds_snapshot_id"), "snapshot_text": F.col("snapshot_time")}
@@ -64,7 +71,7 @@ def load_lateness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
-    """Rate each scheduled sport's freshness at the end of every load day."""
+    """Rate each scheduled sport's freshness at the end of every day."""
     return freshness.source_freshness(read_snapshots(spark, folder), read_input(spark, folder, "feed_schedule"))
 
 

@@ -109,7 +109,8 @@ loads AS (
     SELECT sport_key, CAST(loaded_at AS DATE) AS day, max(instant) FILTER (instant <= loaded_at) AS newest
     FROM source GROUP BY ALL),
 nights AS (
-    SELECT sport, poll_minutes, unnest((SELECT list(DISTINCT day) FROM loads)) AS load_date
+    SELECT sport, poll_minutes,
+        CAST(unnest((SELECT generate_series(min(day), max(day), INTERVAL 1 DAY) FROM loads)) AS DATE) AS load_date
     FROM feed_schedule WHERE poll_minutes > 0),
 seen AS (
     SELECT *, (SELECT max(newest) FROM loads WHERE sport_key = sport AND day <= load_date) AS newest_snapshot
@@ -191,3 +192,21 @@ SELECT node_level, field_name,
     count(*) AS n_values, count(DISTINCT object_key) AS n_documents,
     min(modified) AS first_modified, max(modified) AS last_modified
 FROM fields JOIN (SELECT object_key, last_modified AS modified FROM documents) USING (object_key) GROUP BY ALL"""
+
+GATED_DELIVERIES = f"""WITH {SOURCE},
+delivered AS (
+    SELECT *, CAST(loaded_at AS DATE) AS load_date,
+        count(*) OVER (PARTITION BY load_date, game_id, bookmaker_key, market_key, team, snapshot_time) AS n_alike
+    FROM source),
+results AS (
+    SELECT load_date, count(*) AS n_rows,
+        unnest(['game_present', 'time_readable', 'day_in_calendar', 'market_accepted', 'quote_unique']) AS check_name,
+        unnest(['error', 'error', 'error', 'error', 'warn']) AS severity, unnest([5, 5, 1, 1, 1]) AS tolerated,
+        unnest([count(*) FILTER (game_id IS NULL), count(*) FILTER (instant IS NULL),
+            count(*) FILTER (year(instant) NOT BETWEEN 2025 AND 2027),
+            count(*) FILTER (market_key NOT IN ('h2h', 'spreads', 'totals', 'outrights')),
+            count(*) FILTER (n_alike > 1)]) AS failures
+    FROM delivered GROUP BY load_date)
+SELECT load_date, check_name, severity, n_rows, failures, failures * 100 <= n_rows * tolerated AS passed,
+    CASE WHEN bool_and(passed OR severity = 'warn') OVER (PARTITION BY load_date) THEN n_rows ELSE 0 END AS n_published
+FROM results"""

@@ -49,7 +49,7 @@ def tune(spark: SparkSession) -> SparkSession:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Among how many tasks to share rows that are tiny but stand for much work, which adaptive execution would merge."""
+    """How many tasks share rows that are tiny but stand for much work. Adaptive execution would merge them."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 

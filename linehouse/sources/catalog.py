@@ -3,40 +3,56 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linehouse.schemas import QUOTE, ddl
 from linehouse.sources.folders import Folder
-from linehouse.sources.tables import LOAD_ID, NULL_FOLDER, Store, Table
+from linehouse.sources.tables import LOAD_ID, NULL_FOLDER, Store, Table, last_run
 
 
 class SourceTableError(LookupError):
     """The table that the warehouse is built from is missing or lacks a column."""
 
 
-def publish_table(store: Store, table: Table, name: str) -> None:
-    """Make ``name`` an external Parquet table over the published folders. Call it after every load.
+def publish_table(store: Store, table: Table, name: str, columns: Iterable[str] | None = None) -> None:
+    """Make ``name`` show the published rows, with just ``columns`` if given. Call it after every load.
 
-    The catalog holds only pointers, so dropping a replaced partition leaves its files alone.
+    The name is a view over an external Parquet table, ``{name}__files``. New folders are registered there while
+    the view still hides them, one statement switches the view, and only then are replaced folders unregistered,
+    which leaves their files alone. Wherever this stops, readers get the whole old or the whole new table.
     """
     spark, location = store.spark, store.location(table)
+    view, files, partitions = quoted(name), quoted(f"{name}__files"), [LOAD_ID, *table.partition_by]
+    for taken in filter(spark.catalog.tableExists, (view, files)):
+        if spark.catalog.getTable(taken).description != location:
+            raise ValueError(f"The catalog name {name} already stands for something other than {location}")
     Folder(spark, location).create()
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {quoted(name)} ({ddl({**table.columns, LOAD_ID: 'string'})}) USING parquet "
-        f"PARTITIONED BY ({', '.join([LOAD_ID, *table.partition_by])}) LOCATION {_literal(location)} "
-        f"COMMENT {_literal(location)}"
+        f"CREATE TABLE IF NOT EXISTS {files} ({ddl({**table.columns, LOAD_ID: 'string'})}) USING parquet "
+        f"PARTITIONED BY ({', '.join(partitions)}) LOCATION {_literal(location)} COMMENT {_literal(location)}"
     )
-    if spark.catalog.getTable(quoted(name)).description != location:
-        raise ValueError(f"The catalog name {name} already stands for something other than {location}")
-
-    registered = {folder for (folder,) in spark.sql(f"SHOW PARTITIONS {quoted(name)}").collect()}
-    published = set(store.folders(table))
-    if registered - published:
-        spark.sql(f"ALTER TABLE {quoted(name)} DROP {', '.join(map(_partition, registered - published))}")
-    if published - registered:
-        spark.sql(f"ALTER TABLE {quoted(name)} ADD {' '.join(map(_partition, published - registered))}")
-    spark.catalog.refreshTable(quoted(name))
+
+    registered = {folder for (folder,) in spark.sql(f"SHOW PARTITIONS {files}").collect()}
+    published = store.folders(table)
+    added, replaced = set(published) - registered, registered - set(published)
+    if added:
+        spark.sql(f"ALTER TABLE {files} ADD {' '.join(map(_partition, added))}")
+
+    shown = f"SELECT {', '.join(map(quoted, columns or table.columns))} FROM {files} "
+    shown += f"WHERE {LOAD_ID} < '{last_run(published) + 1:010d}'"
+    if replaced:
+        segments = (f"'{column}=' || ifnull(string({column}), '{NULL_FOLDER}')" for column in partitions)
+        shown += f" AND concat_ws('/', {', '.join(segments)}) NOT IN ({', '.join(map(_literal, sorted(replaced)))})"
+    # CREATE OR REPLACE would drop the view first.
+    if spark.catalog.tableExists(view):
+        spark.sql(f"ALTER VIEW {view} AS {shown}")
+    else:
+        spark.sql(f"CREATE VIEW {view} COMMENT {_literal(location)} AS {shown}")
+
+    if replaced:
+        spark.sql(f"ALTER TABLE {files} DROP {', '.join(map(_partition, replaced))}")
 
 
 def read_source(spark: SparkSession, name: str) -> DataFrame:

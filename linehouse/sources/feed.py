@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linehouse.operators.documents import with_document
-from linehouse.operators.ranking import first_per_key
 from linehouse.schemas import INPUTS
 from linehouse.session import checkpoint
 
@@ -112,13 +111,6 @@ class RecordedFeed:
         """Every recorded reply, with the request defaults filled in."""
         return self.responses.fillna(REQUEST_DEFAULTS)
 
-    def on_schedule(self, schedule: DataFrame) -> RecordedFeed:
-        """The part of the recording that a poller would have seen: each polling period's first reply."""
-        scheduled = self.responses.join(active_schedule(schedule).select("sport", "poll_minutes"), "sport")
-        periods = scheduled.withColumn("due_at", poll_due_at(F.col("fetched_at")))
-        polled = first_per_key(periods, ["sport", "due_at"], ["fetched_at", "request_id"])
-        return RecordedFeed(polled.select(*self.responses.columns))
-
 
 def active_schedule(schedule: DataFrame) -> DataFrame:
     """The sports that are polled at all."""

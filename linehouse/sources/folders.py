@@ -45,7 +45,7 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Make a new file appear whole or not at all. Raises if the name is taken."""
+        """Make a new file appear whole or not at all. Raises if the name is taken, though that is no lock."""
         draft, final = self._path(f"{name}.{uuid.uuid4().hex}.draft"), self._path(name)
         stream = self._fs.create(draft, False)
         try:

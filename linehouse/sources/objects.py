@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from datetime import date
 from functools import partial
+from itertools import chain, islice
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -20,22 +21,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linehouse.functions.keys import BRONZE_PREFIX, key_date
+from linehouse.session import scratch_folder, task_count
 from linehouse.sources.folders import Folder
 
 Batches = Iterator[pa.RecordBatch]
 
-_LISTING = "object_key string, last_modified timestamp, size_bytes bigint"
-_ARROW_LISTING = pa.schema(
+LISTING = "object_key string, last_modified timestamp, size_bytes bigint"
+_ARROW_ENTRIES = pa.schema(
     {"object_key": pa.string(), "last_modified": pa.timestamp("us", "UTC"), "size_bytes": pa.int64()}
 )
 
-# Bodies are handed back to Spark in batches of about this many bytes.
+# Bodies and listings are handed back to Spark in batches of about this size.
 _BATCH_BYTES = 32 * 1024 * 1024
+_BATCH_ENTRIES = 10_000
 
 # What a path cannot hold as it is: a dot segment, a slash that would make an empty segment, NUL,
-# and text that looks like the escape of one of these. Ordinary keys have none and are their own path.
-_ESCAPE = re.compile("%(?:2E|2F|00|25)")
-_UNSAFE = re.compile(rf"(?<![^/])\.(?=\.?(?:/|\Z))|(?<![^/])/|/\Z|\x00|(?={_ESCAPE.pattern})%")
+# and text that looks like an escape. Ordinary keys have none and are their own path.
+_ESCAPE = re.compile("%(?:2E|2F|00|25|-|~/)")
+_UNSAFE = re.compile(r"(?<![^/])\.(?=\.?(?:/|\Z))|(?<![^/])/|/\Z|\x00|%(?=2E|2F|00|25|-|~)")
+
+# Two more escapes stand for nothing. A key can be another key's folder, but a path cannot, so only files may end
+# like a document or in the first mark. The second continues a name that is too long for a file system.
+_DOCUMENT_ENDINGS = (".json", ".parquet")
+_OTHER_FILE, _CONTINUED = "%-", "%~/"
+_MAX_NAME_BYTES = 255
+_NAME_PIECE = re.compile(r"(?s)(?:%2E|%2F|%00|%25|%-|\.json\Z|\.parquet\Z|.){1,60}")
 
 
 class RawStore:
@@ -62,30 +72,57 @@ class RawStore:
         """
         return documents.mapInArrow(partial(_write_files, self.uri, lay_out), documents.drop("body").schema)
 
-    def list(self, sport: str | None = None, dates: tuple[date, date] | None = None) -> DataFrame:
+    def list(
+        self, sport: str | None = None, dates: tuple[date, date] | None = None, *, layer: str = BRONZE_PREFIX
+    ) -> DataFrame:
         """``object_key``, ``last_modified`` and ``size_bytes`` of every file of one sport or of all.
 
         ``dates`` is a first and a last day; other day folders are not opened. The sport folders are
         opened first and the day folders then shared among tasks. A missing prefix gives no rows.
         """
-        root, depth = (BRONZE_PREFIX, 2) if sport is None else (f"{BRONZE_PREFIX}{sport}/", 1)
+        root, depth = (layer, 2) if sport is None else (f"{layer}{sport}/", 1)
         start = self.spark.range(0, 1, 1, 1).select(F.lit(root).alias("object_key"))
-        entries = start.mapInArrow(partial(_list_files, self.uri, depth), _LISTING)
+        entries = start.mapInArrow(partial(_list_files, self.uri, depth), LISTING)
         if dates is not None:
             entries = entries.where(key_date(F.col("object_key")).between(*dates))
-        return self._spread(entries).mapInArrow(partial(_list_files, self.uri, None), _LISTING)
+        # Listing a folder is little work, so one round of tasks is enough.
+        folders = entries.repartition(self.spark.sparkContext.defaultParallelism, "object_key")
+        return folders.mapInArrow(partial(_list_files, self.uri, None), LISTING)
 
     def read(self, objects: DataFrame) -> DataFrame:
         """Add ``body``, the whole file at each ``object_key``, to a table or stream of keys."""
+        return self.with_bodies(objects.repartition(task_count(self.spark), "object_key"))
+
+    def with_bodies(self, objects: DataFrame, kind: str = "string") -> DataFrame:
+        """Like ``read``, but in the tasks that hold the keys now, and as ``binary`` if asked."""
         schema = objects.withColumn("body", F.lit(None).cast("binary")).schema
-        bodies = self._spread(objects).mapInArrow(partial(_read_files, self.uri), schema)
-        return bodies.withColumn("body", F.col("body").cast("string"))
+        return objects.mapInArrow(partial(_read_files, self.uri), schema).withColumn("body", F.col("body").cast(kind))
+
+
+def scratch_raw_store(spark: SparkSession) -> RawStore:
+    """An empty raw store in the cluster's shared folder."""
+    return RawStore(spark, scratch_folder(spark, "lake"), create=True)
+
+
+def walk(uri: str, folder: str, depth: int | None = None) -> Iterator[dict]:
+    """The entries of a listing for the files in a folder, whose key ends in a slash.
+
+    Folders that lie ``depth`` levels down are not opened but given themselves, without a size.
+    """
+    files, root = open_location(uri)
 
-    def _spread(self, objects: DataFrame) -> DataFrame:
-        # Keys are tiny but stand for much work, so adaptive execution must not merge these tasks.
-        shuffle_tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        tasks = max(shuffle_tasks, self.spark.sparkContext.defaultParallelism)
-        return objects.repartition(tasks, "object_key")
+    def below(path: str, levels: int | None) -> Iterator[dict]:
+        for info in files.get_file_info(arrow_fs.FileSelector(path, allow_not_found=True)):
+            if info.is_file:
+                yield {"object_key": _key(root, info.path), "last_modified": info.mtime, "size_bytes": info.size}
+            elif f"{info.path}/".endswith(_CONTINUED):
+                yield from below(info.path, levels)
+            elif levels == 1:
+                yield {"object_key": _key(root, info.path) + "/", "last_modified": None, "size_bytes": None}
+            else:
+                yield from below(info.path, levels and levels - 1)
+
+    return below(_stored_path(files, root, folder[:-1], is_folder=True), depth)
 
 
 def open_location(uri: str) -> tuple[arrow_fs.FileSystem, str]:
@@ -95,12 +132,29 @@ def open_location(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
 
 
-def _path(root: str, key: str) -> str:
-    return f"{root}/" + _UNSAFE.sub(lambda found: f"%{ord(found[0]):02X}", key)
+def _path(root: str, key: str, is_folder: bool = False) -> str:
+    names = _UNSAFE.sub(lambda found: f"%{ord(found[0]):02X}", key).split("/")
+    n_folders = len(names) - (not is_folder)
+    for place, name in enumerate(names):
+        if place < n_folders and name.endswith(_DOCUMENT_ENDINGS):
+            name = "%2E".join(name.rsplit(".", 1))
+        elif place == n_folders and not name.endswith(_DOCUMENT_ENDINGS):
+            name += _OTHER_FILE
+        names[place] = name if len(name.encode()) <= _MAX_NAME_BYTES else _CONTINUED.join(_NAME_PIECE.findall(name))
+    return "/".join([root, *names])
+
+
+def _stored_path(files: arrow_fs.FileSystem, root: str, key: str, is_folder: bool = False) -> str:
+    """Where a key is found. Another writer than this store will have spelled it plainly."""
+    path, plain = _path(root, key, is_folder), f"{root}/{key}"
+    if path == plain or "\0" in key or {"", ".", ".."} & set(key.split("/")):
+        return path
+    return plain if files.get_file_info(path).type == arrow_fs.FileType.NotFound else path
 
 
 def _key(root: str, path: str) -> str:
-    return _ESCAPE.sub(lambda found: unquote(found[0]), path[len(root) + 1 :])
+    marks = (_OTHER_FILE, _CONTINUED)
+    return _ESCAPE.sub(lambda found: "" if found[0] in marks else unquote(found[0]), path[len(root) + 1 :])
 
 
 def _write_files(uri: str, lay_out: Callable[[str], str] | None, batches: Batches) -> Batches:
@@ -128,29 +182,13 @@ def _write_whole(files: arrow_fs.FileSystem, root: str, path: str, content: byte
 
 
 def _list_files(uri: str, depth: int | None, batches: Batches) -> Batches:
-    """Replace each folder, a key that ends in a slash, by its content down to ``depth`` levels."""
-    files, root = open_location(uri)
-
-    def expand(entries: list[dict], levels: int | None) -> Batches:
-        kept = []
-        for entry in entries:
-            if levels == 0 or not entry["object_key"].endswith("/") or entry.get("size_bytes") is not None:
-                kept.append(entry)
-                continue
-            selector = arrow_fs.FileSelector(_path(root, entry["object_key"][:-1]), allow_not_found=True)
-            children = [
-                {
-                    "object_key": _key(root, info.path) + ("" if info.is_file else "/"),
-                    "last_modified": info.mtime,
-                    "size_bytes": info.size,
-                }
-                for info in files.get_file_info(selector)
-            ]
-            yield from expand(children, levels and levels - 1)
-        yield pa.RecordBatch.from_pylist(kept, _ARROW_LISTING)
-
-    for batch in batches:
-        yield from expand(batch.to_pylist(), depth)
+    """Replace each folder, an entry without a size, by its content down to ``depth`` levels."""
+    given = (entry for batch in batches for entry in batch.to_pylist())
+    found = chain.from_iterable(
+        walk(uri, entry["object_key"], depth) if entry.get("size_bytes") is None else [entry] for entry in given
+    )
+    while entries := list(islice(found, _BATCH_ENTRIES)):
+        yield pa.RecordBatch.from_pylist(entries, _ARROW_ENTRIES)
 
 
 def _read_files(uri: str, batches: Batches) -> Batches:
@@ -158,7 +196,7 @@ def _read_files(uri: str, batches: Batches) -> Batches:
     for batch in batches:
         bodies, size = [], 0
         for done, key in enumerate(batch["object_key"].to_pylist(), 1):
-            with files.open_input_file(_path(root, key)) as stream:
+            with files.open_input_file(_stored_path(files, root, key)) as stream:
                 bodies.append(stream.read())
             size += len(bodies[-1])
             if size >= _BATCH_BYTES or done == len(batch):

@@ -1,9 +1,9 @@
 """Parquet tables that a job first writes and then publishes, so that a stop never shows half a run.
 
-Overwriting Parquet in place loses data if the job dies in between. Here each write goes to a new
-folder, ``{table}/load_id={id}/{date column}={date}/``, and a run ends by adding one small file that
-lists the folders now in use. Readers follow the newest list. Nothing is ever overwritten or
-deleted; ``Store.unused_folders`` tells a retention policy what it may expire.
+Overwriting Parquet in place loses data if the job dies in between. Here each write is staged in a new
+folder, ``{table}/load_id={id}/{column}={value}/``, and a run ends with one switch: it adds a small file
+that names the folders now in use. Nothing is overwritten or deleted; ``Store.unused_folders`` tells a
+retention policy what it may expire.
 """
 
 from __future__ import annotations
@@ -11,17 +11,15 @@ from __future__ import annotations
 import json
 import uuid
 from collections import Counter
-from collections.abc import Callable, Container, Iterator, Sequence
+from collections.abc import Container, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from copy import deepcopy
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linehouse.schemas import Columns, ddl
-from linehouse.session import concurrently, scratch_folder
+from linehouse.session import scratch_folder
 from linehouse.sources.folders import Folder
 
 LOAD_ID = "load_id"
@@ -34,7 +32,9 @@ PARQUET_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
-Dates = Container[date | None]
+# A part of a table is one value of its last partition column: a day, a week or the number of a bucket.
+Part = date | int | None
+Parts = Container[Part]
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ class DateRange:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its declared columns, and those that become folders, a date being the last."""
+    """A table's name, its declared columns, and those that become folders."""
 
     name: str
     columns: Columns
@@ -58,36 +58,32 @@ class Table:
 
 
 class Store:
-    """The folder of one job, with the tables that the job publishes together. It has one writer."""
+    """The folder of one job, with the tables that the job publishes together. It has one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._listing = {"version": 0, "batch": -1, "tables": {}}
+        self._run, self._folders = 0, {}
 
     def has(self, table: Table) -> bool:
         """Whether the table was ever published, even without rows."""
-        return table.name in self._published()["tables"]
-
-    def last_batch(self) -> int:
-        """The newest stream batch that was published, or -1."""
-        return self._published()["batch"]
+        return table.name in self._published()
 
     def location(self, table: Table) -> str:
         """The folder below which the table's files lie."""
         return f"{self.folder.uri}/{table.name}"
 
-    def folders(self, table: Table) -> list[str]:
-        """The table's published folders, relative to its location."""
-        return self._published()["tables"].get(table.name, [])
+    def folders(self, table: Table, parts: Parts | None = None) -> list[str]:
+        """The published folders of the table or of some parts, relative to its location."""
+        return _within(table, self._published().get(table.name, []), parts)
 
-    def dates(self, table: Table) -> Counter[date | None]:
-        """The dates for which a partitioned table has rows, each with its number of folders."""
-        return Counter(_folder_date(folder) for folder in self.folders(table))
+    def parts(self, table: Table) -> Counter[Part]:
+        """The parts in which a partitioned table has rows, each with its number of folders."""
+        return Counter(_part(table, folder) for folder in self.folders(table))
 
-    def read(self, table: Table, dates: Dates | None = None) -> DataFrame:
-        """The published rows, of some dates only if given. A table never written has none."""
-        return self.scan(table, _within(self.folders(table), dates))
+    def read(self, table: Table, parts: Parts | None = None) -> DataFrame:
+        """The published rows, of some parts only if given. A table never written has none."""
+        return self.scan(table, self.folders(table, parts))
 
     def scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         """The rows in some of the table's folders. Columns that older files lack read as null."""
@@ -108,47 +104,41 @@ class Store:
         unused = set(self.written_folders(table)) - set(self.folders(table))
         return [f"{self.location(table)}/{folder}" for folder in sorted(unused)]
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace one table in a load of its own, and return it as read back."""
+    def replace(self, table: Table, rows: DataFrame, parts: Parts | None = None) -> DataFrame:
+        """Replace one table, or some parts, in a run of its own, and return the rows as read back."""
         with self.load() as load:
-            load.replace(table, rows)
-        return self.read(table)
+            written = load.replace(table, rows, parts)
+        return self.scan(table, written)
 
     @contextmanager
-    def load(self, batch_id: int | None = None) -> Iterator[Load]:
-        """Collect a run's writes and publish them at once if the block ends without an error.
-
-        Read inside the block whatever the writes depend on: the load fails if the store changes meanwhile.
-        """
+    def load(self) -> Iterator[Load]:
+        """Stage a run's writes, and publish them at once if the block ends without an error."""
         before = self._published()
-        load = Load(self, deepcopy(before["tables"]))
+        load = Load(self, self._run + 1, dict(before))
         yield load
-        after = {**before, "tables": load.folders, "batch": before["batch"] if batch_id is None else batch_id}
-        if after != before:
-            self.publish({**after, "version": before["version"] + 1})
+        if load.folders != before:
+            self.publish(load)
 
-    def publish(self, listing: dict) -> None:
-        """Switch readers to a new list of folders. Fails if another run got there first."""
-        self.folder.create_text(_listing_name(listing["version"]), json.dumps(listing))
-        self._listing = listing
+    def publish(self, load: Load) -> None:
+        """Switch readers to the folders of this run."""
+        self.folder.create_text(_list_name(load.run), json.dumps(load.folders))
+        self._run, self._folders = load.run, load.folders
 
-    def _published(self) -> dict:
-        # The lists are numbered without gaps, so one probe shows whether the known one is still the newest.
-        if self.folder.exists(_listing_name(self._listing["version"] + 1)):
-            self._listing = json.loads(self.folder.read_text(self.folder.last_matching("_published/*.json")))
-        return self._listing
+    def _published(self) -> dict[str, list[str]]:
+        if self.folder.exists(_list_name(self._run + 1)):
+            newest = self.folder.last_matching("_published/*.json")
+            self._run = int(newest.removeprefix("_published/").removesuffix(".json"))
+            self._folders = json.loads(self.folder.read_text(newest))
+        return self._folders
 
 
+@dataclass
 class Load:
-    """The writes of one run, which readers of the store cannot see yet."""
+    """The staged writes of one run, which readers of the store cannot see yet."""
 
-    def __init__(self, store: Store, folders: dict[str, list[str]]):
-        self.store = store
-        self.folders = folders
-
-    def read(self, table: Table, dates: Dates | None = None) -> DataFrame:
-        """The table as it would be if this load were published now."""
-        return self.store.scan(table, _within(self.folders.get(table.name, []), dates))
+    store: Store
+    run: int
+    folders: dict[str, list[str]]
 
     def append(self, table: Table, rows: DataFrame, *, arranged: bool = False) -> list[str]:
         """Add rows and return the folders that they went to.
@@ -159,71 +149,46 @@ class Load:
         rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in table.columns.items()))
         if table.partition_by and not arranged:
             rows = rows.hint("rebalance", *table.partition_by)
-        load_id = uuid.uuid4().hex[:16]
+        load_id = f"{self.run:010d}-{uuid.uuid4().hex[:12]}"
         writer = rows.write.partitionBy(*table.partition_by).options(**PARQUET_OPTIONS)
         writer.parquet(f"{self.store.location(table)}/{LOAD_ID}={load_id}")
         added = self.store.written_folders(table, load_id)
-        self.folders.setdefault(table.name, []).extend(added)
+        self.folders[table.name] = [*self.folders.get(table.name, []), *added]
         return added
 
     def replace(
-        self, table: Table, rows: DataFrame, dates: Dates | None = None, *, arranged: bool = False
+        self, table: Table, rows: DataFrame, parts: Parts | None = None, *, arranged: bool = False
     ) -> list[str]:
-        """Put rows in the place of the whole table, or of some dates, even those left without rows."""
-        self._retire(table, _within(self.folders.get(table.name, []), dates))
+        """Put rows in the place of the published table, or of some parts, even those left without rows."""
+        replaced = set(self.store.folders(table, parts))
+        self.folders[table.name] = [folder for folder in self.folders.get(table.name, []) if folder not in replaced]
         return self.append(table, rows, arranged=arranged)
 
-    def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str], dates: Dates | None = None) -> None:
-        """Add rows in place of all stored rows with the same key, null being a value.
-
-        Matches are sought in ``dates`` only, if given, and just the folders with one are rewritten.
-        """
-        candidates = _within(self.folders.get(table.name, []), dates)
-        added = self.append(table, rows)
-        if not candidates or not added:
-            return
-        incoming = self.store.scan(table, added).select(*(F.col(key).alias(f"_new_{key}") for key in keys))
-        same_key = [F.col(key).eqNullSafe(F.col(f"_new_{key}")) for key in keys]
-        # An upsert leaves two folders behind. With no more than that, searching costs more than rewriting.
-        if table.partition_by or len(candidates) > 2:
-            stored = self.store.scan(table, candidates).withColumn("_folder", _row_folder(table))
-            matched = stored.join(incoming, same_key, "left_semi").select("_folder").distinct()
-            candidates = [folder for (folder,) in matched.collect()]
-        if candidates:
-            self._retire(table, candidates)
-            self.append(table, self.store.scan(table, candidates).join(incoming, same_key, "left_anti"))
-
-    def together(self, *writes: Callable[[], object]) -> None:
-        """Make writes to different tables at the same time."""
-        concurrently(self.store.spark, *writes)
-
-    def _retire(self, table: Table, folders: Sequence[str]) -> None:
-        self.folders[table.name] = sorted(set(self.folders.get(table.name, [])) - set(folders))
-
 
 def scratch_store(spark: SparkSession, label: str) -> Store:
     """An empty store in the cluster's shared folder."""
     return Store(spark, scratch_folder(spark, label))
 
 
-def distinct_dates(rows: DataFrame, day: Column | str) -> set[date | None]:
-    """The dates that occur in the rows, to choose folders by. The calendar bounds their number."""
-    return {found for (found,) in rows.select(day).distinct().collect()}
+def distinct_parts(rows: DataFrame, part: Column | str) -> set[Part]:
+    """The parts that the rows belong to. The calendar, or the number of buckets, bounds how many they are."""
+    return {found for (found,) in rows.select(part).distinct().collect()}
 
 
-def _listing_name(version: int) -> str:
-    return f"_published/{version:010d}.json"
+def last_run(folders: Iterable[str]) -> int:
+    """The number of the last run that wrote one of these folders, or 0."""
+    return max((int(folder.removeprefix(f"{LOAD_ID}=").partition("-")[0]) for folder in folders), default=0)
 
 
-def _within(folders: Sequence[str], dates: Dates | None) -> list[str]:
-    return [folder for folder in folders if dates is None or _folder_date(folder) in dates]
+def _list_name(run: int) -> str:
+    return f"_published/{run:010d}.json"
 
 
-def _folder_date(folder: str) -> date | None:
-    text = folder.rpartition("=")[2]
-    return None if text == NULL_FOLDER else date.fromisoformat(text)
+def _within(table: Table, folders: Sequence[str], parts: Parts | None) -> list[str]:
+    return [folder for folder in folders if parts is None or _part(table, folder) in parts]
 
 
-def _row_folder(table: Table) -> Column:
-    depth = len(table.partition_by) + 1
-    return F.substring_index(F.substring_index("_metadata.file_path", "/", -depth - 1), "/", depth)
+def _part(table: Table, folder: str) -> Part:
+    text = folder.rpartition("=")[2]
+    parse = date.fromisoformat if table.columns[table.partition_by[-1]] == "date" else int
+    return None if text == NULL_FOLDER else parse(text)

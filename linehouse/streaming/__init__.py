@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as documents and quotes arrive.
 
 Where the state is small or a watermark can bound it, Spark's state store holds it. Where no row is
-ever too late, the state would be the whole history, so it lives in the job's own Parquet tables.
+ever too late, the state would be the whole history, so it lives in the job's own Parquet tables, of which
+a batch opens only the parts that its rows belong to.
 """

@@ -7,25 +7,29 @@ delivery and resumes from its checkpoint for the next, and the result is its sto
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from linehouse.functions.keys import is_bronze_key
 from linehouse.functions.times import utc_month
-from linehouse.plans.fact import Fact
+from linehouse.plans.fact import FACT, Fact
+from linehouse.plans.lakehouse import Lakehouse
 from linehouse.plans.layout import BY_DAY
 from linehouse.plans.silver import Silver
 from linehouse.schemas import INPUTS, QUOTE
 from linehouse.session import scratch_folder
+from linehouse.sources.catalog import scratch_prefix
 from linehouse.sources.folders import Folder
-from linehouse.sources.inputs import read_input
+from linehouse.sources.inputs import arrival_months, in_month, read_input
+from linehouse.sources.objects import scratch_raw_store
 from linehouse.sources.tables import PARQUET_OPTIONS, Store, scratch_store
 from linehouse.streaming import activity, lines, loading, settlement
+from linehouse.streaming.jobs import STREAMS
 from linehouse.streaming.runner import Inbox, catch_up
 
 logger = logging.getLogger(__name__)
@@ -36,44 +40,55 @@ _DELIVERIES = 3
 
 def stream_bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Flatten each arriving raw document once."""
-    store, _ = _replay(spark, folder, loading.flatten_stream, "bronze_objects")
+    store = _replay(spark, folder, "documents")
     return Silver(store).quotes().select("object_key", *QUOTE)
 
 
+def stream_lake_to_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the raw documents month by month, follow them into the warehouse, and read the fact by its name."""
+    documents = read_input(spark, folder, "bronze_objects").where(is_bronze_key(F.col("object_key")))
+    lake = Lakehouse(spark, scratch_raw_store(spark).uri, prefix=scratch_prefix())
+    follower = loading.lake_stream(lake)
+    for month in arrival_months(documents, "last_modified"):
+        lake.raw.put(documents.where(in_month("last_modified", month)))
+        catch_up(follower)
+    return lake.warehouse.fact.publish(lake.warehouse.prefix + FACT.name)
+
+
 def stream_fact_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Fold the quotes into the fact under the high-water rule, one batch per month of arrivals."""
-    store, _ = _replay(spark, folder, loading.fact_stream, "odds_snapshots", by_month=True)
+    store = _replay(spark, folder, "fact", by_month=True)
     return Fact(store).read()
 
 
 def stream_quote_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Pass each distinct quote on once."""
-    store, _ = _replay(spark, folder, loading.distinct_quote_stream, "odds_snapshots")
+    store = _replay(spark, folder, "distinct")
     return store.read(BY_DAY).select(*QUOTE)
 
 
 def stream_dim_teams(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the team dimension current from the quotes."""
-    store, _ = _replay(spark, folder, loading.team_stream, "odds_snapshots")
-    return store.read(loading.LIVE_TEAMS)
+    store = _replay(spark, folder, "teams")
+    return store.read(loading.LIVE_TEAMS).drop("bucket")
 
 
 def stream_current_board(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the newest and the previous price of every line."""
-    store, _ = _replay(spark, folder, lines.board_stream, "odds_snapshots")
+    store = _replay(spark, folder, "board")
     return store.read(lines.BOARD).drop("week")
 
 
 def stream_move_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alert on every arriving quote that moves its line by ten percent or more."""
-    store, _ = _replay(spark, folder, lines.alert_stream, "odds_snapshots")
+    store = _replay(spark, folder, "alerts")
     return store.read(lines.ALERTS)
 
 
 def stream_window_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Count each bookmaker's quotes in sliding windows, and log how many came too late."""
-    store, runs = _replay(spark, folder, activity.window_stream, "odds_snapshots")
-    n_too_late = sum(map(activity.too_late_count, runs))
+    store = _replay(spark, folder, "windows")
+    n_too_late = activity.too_late_count(store)
     if n_too_late:
         logger.warning("%d row(s) came too late for their windows", n_too_late)
     return activity.window_activity(store)
@@ -81,35 +96,34 @@ def stream_window_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_quoting_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Track the stretches in which each bookmaker kept a game on its board."""
-    store, _ = _replay(spark, folder, activity.session_stream, "odds_snapshots")
+    store = _replay(spark, folder, "sessions")
     return store.read(activity.SESSIONS).drop("week")
 
 
 def stream_quote_settlement(spark: SparkSession, folder: str) -> DataFrame:
     """Mark recent quotes as won or lost as final scores arrive."""
-    store, _ = _replay(spark, folder, settlement.settlement_stream, "odds_snapshots", "game_results")
+    store = _replay(spark, folder, "settlement")
     return store.read(settlement.SETTLEMENTS)
 
 
-def _replay(
-    spark: SparkSession, folder: str, job: Callable[..., DataStreamWriter], *names: str, by_month: bool = False
-) -> tuple[Store, list[StreamingQuery]]:
+def _replay(spark: SparkSession, folder: str, job_name: str, by_month: bool = False) -> Store:
     """Cut the tables into deliveries in one pass each, then move these into the inboxes in turn."""
-    tables = {name: read_input(spark, folder, name).withColumn("arrival", F.col(_ARRIVAL[name])) for name in names}
+    job = STREAMS[job_name]
+    tables = {name: read_input(spark, folder, name).withColumn("arrival", F.col(_ARRIVAL[name])) for name in job.inputs}
     delivery = utc_month("arrival") if by_month else _span_number(tables.values())
     waiting = Folder(spark, scratch_folder(spark, "deliveries"))
     for name, table in tables.items():
         cut = table.select(*INPUTS[name], delivery.alias("delivery"))
         cut.write.partitionBy("delivery").options(**PARQUET_OPTIONS).parquet(f"{waiting.uri}/{name}")
 
-    inboxes = {name: Inbox(spark, scratch_folder(spark, "inbox"), INPUTS[name]) for name in names}
-    store, runs = scratch_store(spark, "stream"), []
+    inboxes = {name: Inbox(spark, scratch_folder(spark, "inbox"), INPUTS[name]) for name in job.inputs}
+    store = scratch_store(spark, "stream")
     parcels = sorted(path.split("/")[::-1] for path in waiting.matching("*/delivery=*"))
     for label, due in groupby(parcels, key=itemgetter(0)):
         for _, name in due:
             inboxes[name].folder.move_in(f"{waiting.uri}/{name}/{label}", label)
-        runs.append(catch_up(job(*(inbox.stream() for inbox in inboxes.values()), store)))
-    return store, runs
+        catch_up(job.writer(inboxes.values(), store))
+    return store
 
 
 def _span_number(tables: Iterable[DataFrame]) -> Column:

@@ -6,14 +6,27 @@ from linehouse.operators.sql import (
     IS_BRONZE_KEY,
     NODES,
     QUOTE_COLUMNS,
+    QUOTE_ID,
     QUOTES,
     SERIES,
     SOURCE,
+    snapshot_instant,
 )
 
 FLATTENED_DOCUMENTS = f"""WITH documents AS (SELECT * FROM bronze_objects WHERE {IS_BRONZE_KEY}), {NODES}
 SELECT object_key, {QUOTE_COLUMNS} FROM flat"""
 
+FACT_FROM_LAKE = f"""WITH documents AS (SELECT * FROM bronze_objects WHERE {IS_BRONZE_KEY}), {NODES},
+landed AS (
+    SELECT *, {QUOTE_ID} AS snapshot_id, {snapshot_instant("snapshot_time")} AS instant,
+        date_trunc('month', last_modified) AS batch
+    FROM flat JOIN (SELECT object_key, last_modified FROM documents) USING (object_key)),
+batches AS (
+    SELECT batch, greatest(TIMESTAMP '1970-01-01',
+        max(max(instant)) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS mark
+    FROM landed GROUP BY batch)
+SELECT {FACT_COLUMNS} FROM landed JOIN batches USING (batch) WHERE instant > mark"""
+
 STREAMED_FACT = f"""WITH {SOURCE},
 batches AS (
     SELECT date_trunc('month', loaded_at) AS batch, greatest(TIMESTAMP '1970-01-01',

@@ -40,6 +40,8 @@ ODD_KEYS = [
     *("bronze/odds/basketball_nba/2026-01-01", "bronze/odds/basketball_nba/../../a.json"),
     *(f"bronze/odds/basketball_nba/2026-02-15/{name}" for name in ("_a.json", ".json", "a.JSON", "a.json.json")),
     *(f"bronze/odds/basketball_nba/2026-02-15/{name}" for name in ("a (1).json", "retry//a.json", "é*.json")),
+    *(f"bronze/odds/basketball_nba/2026-02-15{rest}" for rest in ("", "/_a.json/b.json", "/" + "é" * 300 + ".json")),
+    *("bronze/odds/basketball_nba/2025-12-14/_late/20260217T000000Z.json", "unrelated/" + "x" * 300),
 ]
 
 
@@ -138,7 +140,7 @@ def _game_list(dice: Dice, typed: bool = False) -> list:
     def bookmaker():
         markets = some(lambda: node(key="totals", outcomes=some(outcome), max_stake=dice.choice(ODD_JSON_VALUES)))
         updated = dice.mostly("2026-03-08T02:30:00Z", ODD_STARTS, 0.3)
-        return node(key="alpha", title="Alpha", last_update=updated, markets=markets)
+        return node(key=dice.choice(["alpha", "beta", "gamma"]), title="Alpha", last_update=updated, markets=markets)
 
     fixture = {"id": "g1", "sport_key": SPORTS[0], "home_team": "Hawks", "away_team": "Owls"}
     return some(lambda: node(**fixture, bookmakers=some(bookmaker)))
@@ -168,12 +170,12 @@ def _responses(dice: Dice) -> Iterator[dict]:
     for number, body in enumerate(_bodies(dice, 90)):
         yield {
             "request_id": number * 37 % 91,
-            "sport": dice.choice(SPORTS),
+            "sport": dice.mostly(dice.choice(SPORTS), ["", "/x", "x" * 300], 0.15),
             "regions": dice.choice([None, "", "eu"]),
             "markets": dice.choice([None, "h2h,totals"]),
             "fetched_at": CLOCK_CHANGE_EVE + timedelta(hours=dice.randrange(12), seconds=dice.choice([0, 0.999])),
             "http_status": dice.mostly(200, [None, 399, 400, 503], 0.3),
-            "elapsed_ms": 10,
+            "elapsed_ms": number * number % 47,
             "body": dice.mostly(body, [None]),
         }
 

@@ -16,12 +16,11 @@ def database(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with each input table as a view, its instants as plain UTC timestamps."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name, columns in INPUTS.items():
-        path = Path(folder, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            fields = (f"CAST({c} AS TIMESTAMP) AS {c}" if kind == "timestamp" else c for c, kind in columns.items())
-            connection.execute(f"CREATE VIEW {name} AS SELECT {', '.join(fields)} FROM '{files}'")
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        columns = INPUTS.get(path.stem, {"*": None})
+        fields = (f"CAST({c} AS TIMESTAMP) AS {c}" if kind == "timestamp" else c for c, kind in columns.items())
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT {', '.join(fields)} FROM '{files}'")
     return connection
 
 

@@ -20,7 +20,6 @@ STATED_IN_SQL = {
     plans.bronze_to_silver: plans_sql.PENDING_QUOTES,
     plans.bronze_to_silver_restart: plans_sql.DOCUMENT_ACCOUNT,
     plans.replay_from_bronze: plans_sql.REPLAYED_QUOTES,
-    plans.stale_silver_repair: plans_sql.REPAIRED_QUOTES,
     plans.backfill_line_points: plans_sql.LINE_POINTS,
     plans.silver_conformed: plans_sql.CONFORMED_QUOTES,
     plans.silver_compaction: plans_sql.QUOTES_BY_DAY,
@@ -47,6 +46,7 @@ STATED_IN_SQL = {
     plans.quotes_with_bookmaker: plans_sql.FACT_WITH_TITLES,
     plans.quotes_with_team_asof: plans_sql.QUOTES_WITH_FRANCHISES,
     quality.quality_report: quality_sql.CHECK_REPORT,
+    quality.declared_checks_gate: quality_sql.GATED_DELIVERIES,
     quality.check_not_null: quality_sql.ROWS_WITH_NULLS,
     quality.check_unique: quality_sql.REPEATED_KEYS,
     quality.duplicate_quote_audit: quality_sql.DUPLICATE_QUOTES,
@@ -73,6 +73,8 @@ STATED_IN_SQL = {
     analytics.price_outliers: analytics_sql.PRICE_OUTLIERS,
     analytics.consensus_probability: analytics_sql.CONSENSUS,
     analytics.arbitrage_scan: analytics_sql.ARBITRAGE,
+    analytics.middle_search: analytics_sql.WIDEST_MIDDLES,
+    analytics.value_bet_backtest: analytics_sql.VALUE_BET_RECORD,
     analytics.nested_game_export: analytics_sql.NESTED_GAMES,
     analytics.bookmaker_margin: analytics_sql.MARGINS,
     analytics.bookmaker_lead_lag: analytics_sql.LEAD_LAG,
@@ -85,6 +87,7 @@ STATED_IN_SQL = {
     analytics.daily_trend: analytics_sql.DAILY_TREND,
     analytics.coverage_cube: analytics_sql.COVERAGE_CUBE,
     streaming.stream_bronze_to_silver: streaming_sql.FLATTENED_DOCUMENTS,
+    streaming.stream_lake_to_gold: streaming_sql.FACT_FROM_LAKE,
     streaming.stream_fact_merge: streaming_sql.STREAMED_FACT,
     streaming.stream_quote_dedup: streaming_sql.DISTINCT_QUOTES,
     streaming.stream_dim_teams: streaming_sql.LIVE_TEAMS,

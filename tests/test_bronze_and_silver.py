@@ -12,17 +12,21 @@ from io import BytesIO
 from pathlib import Path
 from urllib.error import HTTPError
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from linehouse.plans import bronze, queries
 from linehouse.plans.drills import stop_midway
+from linehouse.plans.lakehouse import Lakehouse
 from linehouse.plans.silver import LEDGER, SILVER, WIDE_SILVER, Silver, UnreadableDocumentError
+from linehouse.plans.takeover import takeover_report
 from linehouse.sources import feed
 from linehouse.sources.feed import FeedClient, RecordedFeed
 from linehouse.sources.inputs import read_input
 from linehouse.sources.objects import RawStore
 from linehouse.sources.tables import Store
-from tests.building import bag, document, records, table, utc
+from tests.building import arrow_table, bag, document, records, table, utc
 
 NBA = "bronze/odds/basketball_nba"
 
@@ -118,13 +122,63 @@ def test_http_errors_become_replies(monkeypatch, error, reply):
     assert feed.http_get("https://feed.invalid", 60) == reply
 
 
-def test_a_rehearsed_schedule_takes_the_first_reply_of_each_period(spark, awkward_tables):
-    minutes = dict(list(bag(read_input(spark, awkward_tables, "feed_schedule"), "sport", "poll_minutes")))
-    firsts = {}
-    for row in records(read_input(spark, awkward_tables, "feed_responses").orderBy("fetched_at", "request_id")):
-        period = row["fetched_at"].timestamp() // (60 * minutes[row["sport"]])
-        firsts.setdefault((row["sport"], period), row["request_id"])
-    assert bag(queries.poll_live_feed(spark, awkward_tables), "request_id") == dict.fromkeys(firsts.values(), 1)
+def test_values_that_are_not_text_keep_their_spelling(raw, store):
+    ids = ["1", "1.0", "1.10", "-0", "2E3", "1" * 41, "1" * 40 + "2", "true", '{"b":[1.0,"é"],"a":{"id":2.50}}']
+    for number, spelled in enumerate(ids):
+        write(raw, f"{NBA}/2026-01-10/{number}.json", document("?").replace('"?"', spelled.replace(":", " : ")))
+    write(raw, f"{NBA}/2026-01-10/escaped.json", document("?").replace('"id": "?"', '"\\u0069d": 7.0'))
+    Silver(store).load(raw)
+    assert bag(Silver(store).quotes(), "game_id", "odds") == {(spelled, 1.8): 1 for spelled in [*ids, "7.0"]}
+
+
+def test_valid_documents_beyond_the_parsers_limits_get_a_reason_of_their_own(raw, store):
+    for name, body in {"deep": "[" * 1100 + "]" * 1100, "long": "9" * 1100, "cut": "[{"}.items():
+        write(raw, f"{NBA}/{name}.json", body)
+    assert Silver(store).load(raw) == (0, 3)
+    assert bag(Silver(store).quarantined(), "reason") == {"beyond_parser_limits": 2, "malformed": 1}
+
+
+def test_a_folder_marker_and_long_names_do_not_stop_a_load(spark, tmp_path):
+    day = f"{NBA}/2026-01-10"
+    names = {day: "marker", f"{day}/a.json": "a", f"{day}/a.json/b.json": "b", f"{day}/{'n' * 300}.json": "long"}
+    objects = [{"object_key": key, "body": document(game)} for key, game in {**names, "x" * 300: "other"}.items()]
+    for name, rows in (("bronze_objects", objects), ("silver_objects", [])):
+        pq.write_table(arrow_table(name, rows), tmp_path / f"{name}.parquet")
+    flattened = bag(queries.bronze_to_silver(spark, str(tmp_path)), "game_id", "snapshot_time")
+    assert flattened == {("a", "a"): 1, ("b", "b"): 1, ("long", "n" * 300): 1}
+
+
+def test_every_landed_sport_reaches_the_fact(spark, tmp_path):
+    sports, answer = ["", "/x", "a/b", ".."], {"http_status": 200, "fetched_at": utc("2026-01-10 12:00")}
+    replies = [{**answer, "request_id": n, "sport": sport, "body": document(sport)} for n, sport in enumerate(sports)]
+    pq.write_table(arrow_table("feed_responses", replies), tmp_path / "feed_responses.parquet")
+    assert bag(queries.feed_to_gold(spark, str(tmp_path)), "game_id") == dict.fromkeys(sports, 1)
+
+
+def test_a_takeover_adopts_the_twins_on_storage_and_flattens_the_rest(spark, raw):
+    def parquet(**columns: list) -> bytes:
+        sink = BytesIO()
+        pq.write_table(pa.table(columns), sink)
+        return sink.getvalue()
+
+    documents = {"_twinned": document("unread"), "hollow": "[{", "new": document("new"), "cut": "[{"}
+    twins = {"_twinned": parquet(game_id=[7, 8], odds=["2.5", "off"]), "hollow": b"", "orphan": parquet(odds=[3])}
+    for name, body in documents.items():
+        write(raw, f"{NBA}/2026-01-10/{name}.json", body)
+    for name, content in twins.items():
+        write(raw, f"silver/odds/basketball_nba/2026-01-10/{name}.parquet", content)
+
+    lake = Lakehouse(spark, raw.uri, prefix="taken_over_")
+    assert [lake.flatten(), lake.flatten()] == [(1, 1), (0, 1)]
+    published = spark.table(lake.silver_name)
+    assert bag(published, "game_id", "odds") == {("7", 2.5): 1, ("8", None): 1, (None, 3.0): 1, ("new", 1.8): 1}
+    assert {Path(key).stem: rest for key, *rest in bag(takeover_report(lake.silver, raw, published))} == {
+        "_twinned": ["adopted", 2],
+        "hollow": ["adopted", 0],
+        "orphan": ["orphan", 1],
+        "new": ["flattened", 1],
+        "cut": ["quarantined", 0],
+    }
 
 
 def test_each_document_is_flattened_once_and_unreadable_ones_stay_pending(raw, store):
@@ -182,9 +236,9 @@ def test_a_repair_replaces_the_rows_of_changed_files_only(raw, store):
 
 def test_a_run_that_was_overtaken_fails_and_doubles_nothing(spark, raw, store):
     class Overtaken(RawStore):
-        def read(self, objects):
+        def with_bodies(self, objects, kind):
             Silver(Store(spark, store.folder.uri)).load(raw)
-            return super().read(objects)
+            return super().with_bodies(objects, kind)
 
     write(raw, f"{NBA}/2026-01-10/a.json", document("a"))
     with pytest.raises(FileExistsError):

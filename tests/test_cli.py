@@ -47,6 +47,8 @@ def test_from_the_feed_to_a_checked_warehouse(spark, command, tmp_path):
     command("build", "--full-refresh")
     assert fact() == {("first", 1.8): 1, (None, 1.8): 1}
     assert command("check")[0] == 1
+    (tmp_path / "checks.json").write_text('{"fct_odds_snapshots": {"odds": ["not_null"], "game_id": ["unique"]}}')
+    assert command("check", "--checks", str(tmp_path / "checks.json"))[0] == 0
 
     repriced = quote(game_id="first", snapshot_time="20260110T110000Z", odds=2.0)
     correction = {**repriced, "correction_id": 1, "issued_at": utc("2026-02-01")}
@@ -54,6 +56,24 @@ def test_from_the_feed_to_a_checked_warehouse(spark, command, tmp_path):
     assert fact() == {("first", 2.0): 1, (None, 1.8): 1}
 
 
+def test_a_landed_file_reaches_the_fact_through_the_stream(spark, command, tmp_path):
+    for hour, game in ((11, "first"), (10, "late"), (12, "second")):
+        command("ingest", feed_responses=[reply(hour, document(game))])
+        if game != "late":
+            assert command("follow")[0] == 0
+    assert bag(spark.table(f"{tmp_path.name}_fct_odds_snapshots"), "game_id") == {"first": 1, "second": 1}
+    assert "Processed 0 document" in command("flatten")[1]
+    assert spark.table(f"{tmp_path.name}_odds_snapshots").count() == 3
+
+
+def test_the_gate_signals_a_delivery_that_is_held_back(spark, command, tmp_path):
+    (tmp_path / "rules.json").write_text('[{"name": "priced", "fails_when": "odds <= 1"}]')
+    deliveries = [quote(), quote(odds=0.5, loaded_at=utc("2026-01-11"))]
+    assert command("admit", "--checks", str(tmp_path / "rules.json"), odds_snapshots=deliveries)[0] == 1
+    assert bag(spark.table(f"{tmp_path.name}_fct_odds_snapshots"), "odds") == {1.8: 1}
+    assert command("admit", odds_snapshots=deliveries)[0] == 0
+
+
 def test_a_stream_catches_up_with_its_inbox(spark, command, tmp_path):
     inbox = tmp_path / "inbox" / "odds_snapshots"
     inbox.mkdir(parents=True)

@@ -12,8 +12,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from linehouse.functions import keys, times
+from linehouse.functions.json_text import indent_json
 from linehouse.operators.documents import flatten_documents, with_document
-from linehouse.plans.bronze import indent_json
 from tests.awkward import ODD_STARTS
 from tests.building import bag, quotes, table, utc
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +13,10 @@ from linehouse.analytics import market, movement
 from linehouse.operators.documents import flatten_documents, with_document
 from linehouse.operators.joins import BROADCAST_LIMIT_SETTING, measured, splittable
 from linehouse.plans import queries, sql
-from linehouse.plans.fact import is_after
+from linehouse.plans.fact import is_after, newer_than
+from linehouse.plans.lakehouse import Lakehouse
 from linehouse.sources.inputs import read_input, read_snapshots
-from tests.building import utc
+from tests.building import bag, document, table, utc
 from tests.comparing import assert_matches_sql
 
 
@@ -45,6 +49,23 @@ def test_the_high_water_mark_reaches_the_parquet_scan(spark, awkward_tables, fin
     assert "GreaterThan(snapshot_time,20260301T000000Z)" in plan
 
 
+def test_an_incremental_load_opens_only_newer_undated_and_misfiled_folders(spark, raw, final_plan, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    days = {"old": ("01/", 1), "misfiled": ("01/", 9), "new": ("09/", 9), "undated": ("xx/", 9), "early": ("09/", 1)}
+    keys = {game: f"bronze/odds/s/2026-01-{folder}2026010{day}T120000Z.json" for game, (folder, day) in days.items()}
+    lake = Lakehouse(spark, raw.uri, prefix="pruned_")
+    objects = ({"object_key": key, "body": document(game)} for game, key in keys.items())
+    lake.silver.rebuild(table(spark, "bronze_objects", objects))
+    lake.publish_silver()
+    # The old day's file is overwritten with made-up bytes, so that opening it would fail.
+    (old_file,) = Path(raw.uri.removeprefix("file:")).glob("silver/quotes/*/*=false/*=2026-01-01/*.parquet")
+    old_file.write_bytes(b"not Parquet")
+
+    newer = newer_than(spark.table(lake.silver_name), utc("2026-01-05"))
+    assert bag(newer, "game_id") == {"misfiled": 1, "new": 1, "undated": 1}
+    assert re.search(r"PartitionFilters: \[[^]]*snapshot_date#\d+ >= 2026-01-05", final_plan(newer))
+
+
 def test_top_movers_are_cut_down_before_the_shuffle(spark, awkward_tables, final_plan):
     assert "row_number(), 10, Partial" in final_plan(movement.top_movers(read_snapshots(spark, awkward_tables)))
 

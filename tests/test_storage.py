@@ -9,6 +9,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from linehouse.operators.joins import upserted
 from linehouse.plans import layout
 from linehouse.session import shared_folder
 from linehouse.sources.catalog import SourceTableError, publish_table, read_source
@@ -52,10 +53,9 @@ def test_replacing_dates_also_empties_those_without_new_rows(spark, filled):
     assert bag(filled.read(PRICES)) == {("x", 9, FIRST): 1, ("c", 4, None): 1}
 
 
-def test_an_upsert_rewrites_only_folders_with_a_match(spark, filled):
-    before = set(filled.folders(PRICES))
-    with filled.load() as load:
-        load.upsert(PRICES, prices(spark, (None, 20, SECOND), ("d", 5, SECOND)), ["name"])
+def test_an_upsert_matches_null_keys_and_rewrites_only_its_parts(spark, filled):
+    before, changed = set(filled.folders(PRICES)), prices(spark, (None, 20, FIRST), ("d", 5, FIRST))
+    filled.replace(PRICES, upserted(filled.read(PRICES, {FIRST}), changed, ["name"]), {FIRST})
     assert bag(filled.read(PRICES), "price") == dict.fromkeys([1, 20, 3, 4, 5], 1)
     assert [folder[-10:] for folder in before - set(filled.folders(PRICES))] == ["2026-01-01"]
 
@@ -65,7 +65,7 @@ def test_the_catalog_table_follows_added_and_replaced_folders(spark, filled):
     with filled.load() as load:
         load.replace(PRICES, prices(spark, ("x", 9, None)), {None, FIRST})
     publish_table(filled, PRICES, "followed_prices")
-    assert bag(spark.table("followed_prices"), *PRICES.columns) == {("x", 9, None): 1, ("b", 3, SECOND): 1}
+    assert bag(spark.table("followed_prices")) == {("x", 9, None): 1, ("b", 3, SECOND): 1}
     assert len(filled.unused_folders(PRICES)) == 2
 
 
@@ -116,7 +116,7 @@ def test_compaction_keeps_the_old_files_if_rows_go_missing(fragmented, monkeypat
 
 
 def test_raw_files_come_back_under_any_key_and_stay_inside_the_store(spark, raw, tmp_path):
-    keys = [*ODD_KEYS, "bronze/odds/x/../../../../out.json", "bronze/odds/x/%2E%25/"]
+    keys = [*ODD_KEYS, "bronze/odds/x/../../../../out.json", "bronze/odds/x/%2E%25/", "bronze/odds/x/%~/a%-"]
     bodies = {key: "é" * number for number, key in enumerate(keys)}
     raw.put(table(spark, "bronze_objects", ({"object_key": key, "body": body} for key, body in bodies.items())))
     assert bag(raw.read(raw.list()), "object_key", "size_bytes", "body") == {

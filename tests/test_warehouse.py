@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from linehouse.plans import conform, dimensions, history
 from linehouse.plans.drills import stop_midway
-from linehouse.plans.fact import EPOCH, FACT, RUN_LOG, SET_ASIDE, Fact, InvalidSnapshotTimeError
+from linehouse.plans.fact import EPOCH, FACT, FACT_COLUMNS, RUN_LOG, SET_ASIDE, Fact, InvalidSnapshotTimeError
 from linehouse.plans.gold import Warehouse
-from linehouse.quality import payloads
+from linehouse.quality import gate, payloads
 from linehouse.quality.checks import DECLARED_CHECKS, Check, all_passed, run_checks
 from tests.building import bag, quote, quotes, table, utc
 
@@ -44,6 +45,44 @@ def test_a_lookback_takes_recent_late_rows_without_doubling_any(spark, store):
     assert bag(fact.read(), "game_id", "team") == {("10", "Hawks"): 1, ("10", "Owls"): 1, ("11", "Hawks"): 1}
 
 
+def test_a_lookback_lets_a_repriced_redelivery_replace_its_row(spark, store):
+    fact, again = Fact(store), {"odds": 2.5, "loaded_at": utc("2026-01-12")}
+    fact.load(quotes(spark, EARLY, NOON, LATE, LATE))
+    for _ in range(2):
+        source = quotes(spark, EARLY, NOON, LATE, LATE, {**NOON, **again}, {**EARLY, **again})
+        fact.load(source, lookback=timedelta(hours=36))
+        assert bag(fact.read(), "game_id", "odds") == {("09", 1.8): 1, ("10", 2.5): 1, ("11", 1.8): 2}
+
+
+def test_the_name_shows_the_whole_old_or_new_fact_wherever_a_refresh_stops(spark, store, monkeypatch):
+    fact, run_statement, seen = Fact(store), spark.sql, []
+    fact.load(quotes(spark, NOON, LATE))
+    fact.publish("refreshed_fact")
+
+    def look() -> None:
+        assert spark.table("refreshed_fact").dtypes == list(FACT_COLUMNS.items())
+        seen.append(sorted(bag(spark.table("refreshed_fact"), "game_id").elements()))
+
+    def stop_after_each_new_change(statement: str, done: set[str]):
+        result = run_statement(statement)
+        if statement.startswith("ALTER") and statement not in done:
+            done.add(statement)
+            raise InterruptedError
+        return result
+
+    source = quotes(spark, EARLY, NOON, LATE)
+    stop_midway(store, lambda stopping: Fact(stopping).load(source, full_refresh=True))
+    look()
+    fact.load(source, full_refresh=True)
+    look()
+    monkeypatch.setattr(spark, "sql", partial(stop_after_each_new_change, done=set()))
+    for _ in range(4):
+        with pytest.raises(InterruptedError):
+            fact.publish("refreshed_fact")
+        look()
+    assert seen == [["10", "11"]] * 3 + [["09", "10", "11"]] * 3
+
+
 def test_a_stopped_run_moves_neither_the_mark_nor_the_log(spark, store):
     fact, source = Fact(store), quotes(spark, NOON, EARLY, LATE)
     fact.load(quotes(spark, NOON), run="first")
@@ -87,6 +126,30 @@ def test_corrections_survive_a_stop_and_a_repeat(spark, store):
     merged = bag(fact.read("correction_id"), "game_id", "odds", "correction_id")
     assert merged == {("09", 1.8, 1): 1, ("10", None, 0): 1, ("11", 1.8, None): 2}
 
+    for reload in ({"full_refresh": True}, {"lookback": timedelta(days=9)}):
+        fact.load(quotes(spark, NOON, NOON, LATE, LATE), **reload)
+        assert bag(fact.read("correction_id"), "game_id", "odds", "correction_id") == merged
+
+
+def test_the_gate_holds_back_a_delivery_just_beyond_its_tolerance(spark, store):
+    def delivery(day: int, n_sound: int) -> list[dict]:
+        return [{"game_id": game, "loaded_at": utc(f"2026-01-{day}")} for game in [None, *"a" * n_sound]]
+
+    def report() -> set:
+        return {(day.day, *rest) for day, *rest in bag(gate.gate_report(store).drop("severity", "n_rows"))}
+
+    source = quotes(spark, *delivery(10, 3), *delivery(11, 2))
+    rules = gate.parse_rules("""[{"name": "named", "fails_when": "game_id IS NULL", "tolerated_percent": 25},
+        {"name": "once", "unique": ["game_id"], "severity": "warn"}]""")
+    first_day = {(10, "named", 1, True, 4), (10, "once", 3, False, 4)}
+    for _ in range(2):
+        gate.admit(source, store, rules)
+        assert report() == first_day | {(11, "named", 1, False, 0), (11, "once", 2, False, 0)}
+        assert bag(store.read(gate.HELD_BACK), "load_date") == {date(2026, 1, 11): 3}
+
+    gate.admit(source, store, rules[1:])
+    assert report() == first_day | {(11, "once", 2, False, 3)} and store.read(gate.HELD_BACK).isEmpty()
+
 
 def test_a_second_build_replaces_dimensions_and_extends_the_fact(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), "rebuilt_source", "rebuilt_")
@@ -148,4 +211,4 @@ def test_validation_quarantines_unreadable_documents(spark, store):
     # The cut-off document is made up for the test.
     objects = table(spark, "bronze_objects", [{"object_key": "ok", "body": "[]"}, {"object_key": "cut", "body": "[{"}])
     assert payloads.validate(objects, store).where(F.col("is_readable")).count() == 1
-    assert bag(store.read(payloads.QUARANTINE)) == {("cut", "[{"): 1}
+    assert bag(store.read(payloads.QUARANTINE)) == {("cut", "malformed", "[{"): 1}
