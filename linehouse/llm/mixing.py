@@ -9,6 +9,7 @@ Executors run built-in functions only.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -21,6 +22,9 @@ from linehouse.llm.domains import DomainModel, tokens
 from linehouse.llm.frames import constant, row_key, unused_name, with_results
 from linehouse.session import checkpoint, checkpoint_with
 
+logger = logging.getLogger(__name__)
+
+_STEPS = "array<struct<momentum double, domains array<double>, sources array<double>>>"
 _STEPS_PER_CHECKPOINT = 8
 _ROWS_PER_TASK = 1_000_000
 
@@ -122,9 +126,10 @@ def _descend(
         return math.sqrt(max(misses @ whitening @ misses, 0) / n_tokens)
 
     now = before = min(mixture.size, mixture.max_rate) * supply - targets
-    steps, streak = [], 0
+    steps, streak, after_steps = [], 0, _after_steps(n_domains, mixture.max_rate)
     for number in range(max_steps):
         if norm(now) <= tolerance * mixture.size or number and norm(now - before) <= tolerance * mixture.size:
+            logger.info("The rates settled after %d step(s), %.2g away from the targets", number, norm(now))
             return state
         if len(steps) == _STEPS_PER_CHECKPOINT:
             saved, steps = checkpoint(state), []
@@ -132,7 +137,7 @@ def _descend(
         # Rounding hides the order in which tasks add up, so that every run takes the same steps.
         pull = (whitening @ (now + momentum * (now - before))).round(7).tolist()
         steps.append({"momentum": momentum, "domains": pull[:n_domains], "sources": [*pull[n_domains:], 0.0]})
-        state = saved.withColumn("rates", _after_steps(steps, n_domains, mixture.max_rate))
+        state = saved.withColumn("steps", constant(steps, _STEPS)).withColumn("rates", after_steps).drop("steps")
         before, now = now, _totals(state, n_domains, n_sources) - targets
         streak = streak + 1 if norm(now) <= norm(before) else 0
     raise RuntimeError(f"The rates have not settled after {max_steps} steps")
@@ -142,8 +147,8 @@ def _pair(now: Column, before: Column) -> Column:
     return F.struct(now.alias("now"), before.alias("before"))
 
 
-def _after_steps(steps: list[dict], n_domains: int, max_rate: float) -> Column:
-    """A row's ``rates`` after some steps. Each moves against the row's gradient and projects onto the bounds."""
+def _after_steps(n_domains: int, max_rate: float) -> Column:
+    """A row's ``rates`` after the ``steps``. Each moves against the row's gradient and projects onto the bounds."""
 
     def take(rates: Column, step: Column) -> Column:
         by_domain = sum(F.col("shares")[number] * step["domains"][number] for number in range(n_domains))
@@ -151,28 +156,27 @@ def _after_steps(steps: list[dict], n_domains: int, max_rate: float) -> Column:
         moved = ahead - by_domain - step["sources"][F.col("slot")]
         return _pair(F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate))), rates["now"])
 
-    kind = "array<struct<momentum double, domains array<double>, sources array<double>>>"
-    return F.aggregate(constant(steps, kind), F.col("rates"), take)
+    return F.aggregate("steps", "rates", take)
 
 
 def _totals(state: DataFrame, n_domains: int, n_sources: int) -> np.ndarray:
     """The expected tokens of each domain, and then of each listed source."""
-    cells = _by_source(state, [F.col("rates.now") * F.col("shares")[number] for number in range(n_domains)], n_sources)
+    cells = _by_source(state, [f"rates.now * shares[{number}]" for number in range(n_domains)], n_sources)
     return np.concatenate([cells.sum(axis=0), cells[:n_sources].sum(axis=1)])
 
 
 def _overlaps(state: DataFrame, n_domains: int, n_sources: int) -> np.ndarray:
     """For every two groups, the sum over the documents of their tokens times both memberships."""
-    products = [F.col("shares")[one] * F.col("shares")[other] for one, other in np.ndindex(n_domains, n_domains)]
+    products = [f"shares[{one}] * shares[{other}]" for one, other in np.ndindex(n_domains, n_domains)]
     cells = _by_source(state, products, n_sources).reshape(-1, n_domains, n_domains)
     across = cells[:n_sources].sum(axis=2)
     return np.block([[cells.sum(axis=0), across.T], [across, np.diag(across.sum(axis=1))]])
 
 
-def _by_source(state: DataFrame, values: list[Column], n_sources: int) -> np.ndarray:
-    """Sums of the values times the tokens: a row for each listed source, and a last one for all others."""
-    sums = state.groupBy("slot").agg(F.array(*(F.sum(value * F.col("n_tokens")) for value in values)))
+def _by_source(state: DataFrame, values: list[str], n_sources: int) -> np.ndarray:
+    """Sums of SQL values times the tokens: a row for each listed source, and a last one for all others."""
+    sums = state.groupBy("slot").agg(*(F.expr(f"sum({value} * n_tokens)") for value in values))
     cells = np.zeros((n_sources + 1, len(values)))
-    for slot, row in sums.coalesce(1).collect():
+    for slot, *row in sums.coalesce(1).collect():
         cells[slot] = row
     return cells
