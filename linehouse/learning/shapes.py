@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linehouse.analytics.movement import price_steps
 from linehouse.functions.prices import implied
 from linehouse.schemas import SERIES
-from linehouse.session import checkpoint, checkpoint_with
+from linehouse.session import checkpoint_with
 from linehouse.sources.tables import Store, Table
 
 FEATURES = ("drift", "swing", "largest_step")
@@ -44,7 +44,7 @@ def cluster_lines(snapshots: DataFrame, store: Store, k: int = 5) -> DataFrame:
 def cluster_shapes(shapes: DataFrame, store: Store, k: int = 5) -> DataFrame:
     """The same for shapes that are measured already."""
     shapes, (n_shapes,) = checkpoint_with(shapes, F.count("*"))
-    centres = _centres(shapes, n_shapes, k) if n_shapes else [[0.0] * len(FEATURES)]
+    centres = _centres(shapes, n_shapes, k)
     assigned = shapes.withColumn("cluster_id", _nearest(centres))
     centre = F.lit(centres)[F.col("cluster_id")]
     sizes = assigned.groupBy("cluster_id").agg(F.count("*").alias("n_series"))
@@ -59,7 +59,12 @@ def _centres(shapes: DataFrame, n_shapes: int, k: int) -> list[list[float]]:
     was partitioned.
     """
     laid_out = shapes.groupBy(*FEATURES).count().repartition(1 + n_shapes // _SHAPES_PER_TASK, *FEATURES)
-    points = checkpoint(laid_out.sortWithinPartitions(*FEATURES))
+    points, (n_points, any_point) = checkpoint_with(
+        laid_out.sortWithinPartitions(*FEATURES), F.count("*"), F.max(F.array(*FEATURES))
+    )
+    if n_points < 2:
+        # Spark's k-means fails where there is nothing to tell apart.
+        return [any_point or [0.0] * len(FEATURES)]
     learner = KMeans(k=k, seed=1, weightCol="count", maxIter=_MAX_STEPS, tol=1e-4)
     model = learner.fit(points.withColumn("features", array_to_vector(F.array(*FEATURES))))
     if model.summary.numIter == _MAX_STEPS:

@@ -85,7 +85,7 @@ class RawStore:
         entries = start.mapInArrow(partial(_list_files, self.uri, depth), LISTING)
         if dates is not None:
             entries = entries.where(key_date(F.col("object_key")).between(*dates))
-        # Listing a folder is little work, so one round of tasks is enough.
+        # Listing a folder is little work, so one task per core is enough.
         folders = entries.repartition(self.spark.sparkContext.defaultParallelism, "object_key")
         return folders.mapInArrow(partial(_list_files, self.uri, None), LISTING)
 
