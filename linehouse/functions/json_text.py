@@ -49,15 +49,15 @@ def is_json(text: str) -> bool:
     return True
 
 
-def quote_fields(text: str, names: Container[str]) -> str:
+def quote_fields(body: bytes, names: Container[str]) -> bytes:
     """Turn each value of the named fields that is neither a string nor null into a string of its compact JSON text.
 
-    Numbers keep their spelling and objects their order. Text that cannot be parsed comes back unchanged.
+    Numbers keep their spelling and objects their order. A body that cannot be parsed comes back unchanged.
     """
     try:
-        return _print(_parse(text), names)
+        return _print(_parse(body.decode()), names).encode()
     except (ValueError, RecursionError):
-        return text
+        return body
 
 
 def _parse(text: str) -> object:

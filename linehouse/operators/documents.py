@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +54,10 @@ LEVELS = (
 )
 
 _READERS = {"odds": as_number, "point": as_number, "last_update": lambda value: iso_instant(only_text(value))}
+_TEXT_FIELDS = {field for level in LEVELS for name, field in level.fields.items() if name not in _READERS}
+
+# A text field, or a name with an escape that could spell one, followed by a value that parsing would respell.
+_RESPELLED = rf'"(?:{"|".join(sorted(_TEXT_FIELDS))}|[a-z_]*\\u00[^"]*)"\s*:\s*' + r"(?:[\[{]|-0|-?\d{19}|-?\d+[.eE])"
 
 
 def with_document(rows: DataFrame) -> DataFrame:
@@ -74,22 +79,21 @@ def with_document(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_text_spelled(rows: DataFrame) -> DataFrame:
-    """Rewrite each ``body`` whose text fields hold a fraction, huge number, list or object, to hold that as a string.
+def spell_text_fields(bodies: pa.BinaryArray) -> pa.BinaryArray:
+    """Rewrite the bodies whose text fields hold a fraction, huge number, list or object, to hold that as a string.
 
-    Parsing would turn ``1.0`` into ``1``, round long numbers and sort an object's fields, and so merge different
-    ids. Only the rare documents with such a value are handed to Python.
+    Parsing would turn ``1.0`` into ``1``, round long numbers and sort an object's fields, and so merge different ids.
     """
-    fields = {field for level in LEVELS for name, field in level.fields.items() if name not in _READERS}
-    value = r"[\[{]|-0|-?\d{19}|-?\d+[.eE]"
-    # The second form is a field name with an escape in it, which could spell any of them.
-    suspect = F.col("body").rlike(rf'"(?:{"|".join(sorted(fields))}|[a-z_]*+\\u00[^"]*+)"\s*+:\s*+(?:{value})')
+    suspect = pc.match_substring_regex(bodies, _RESPELLED).fill_null(False)
+    spelled = [quote_fields(body, _TEXT_FIELDS) for body in bodies.filter(suspect).to_pylist()]
+    return pc.replace_with_mask(bodies, suspect, pa.array(spelled, bodies.type)) if spelled else bodies
 
-    @F.arrow_udf("string")
-    def respelled(bodies: pa.Array) -> pa.Array:
-        return pa.array([body and quote_fields(body, fields) for body in bodies.to_pylist()], pa.string())
 
-    return rows.withColumn("body", F.coalesce(respelled(F.when(suspect, F.try_validate_utf8("body"))), "body"))
+def with_text_spelled(rows: DataFrame) -> DataFrame:
+    """Apply ``spell_text_fields`` to each ``body``. Only the rare ones that need it are handed to Python."""
+    suspect = F.when(F.col("body").rlike(_RESPELLED), F.col("body").cast("binary"))
+    spelled = F.arrow_udf(lambda bodies: spell_text_fields(bodies), "binary")(suspect)
+    return rows.withColumn("body", F.coalesce(spelled.cast("string"), "body"))
 
 
 def why_unreadable(body: Column) -> Column:
@@ -130,11 +134,14 @@ def outcomes(games: Column) -> Column:
     return F.array_compact(children(children(children(games, "bookmakers"), "markets"), "outcomes"))
 
 
-def flatten_documents(documents: DataFrame, read_text: Callable[[Column], Column] = as_text) -> DataFrame:
+def flatten_documents(
+    documents: DataFrame, read_text: Callable[[Column], Column] = as_text, keep: Column | bool = False
+) -> DataFrame:
     """One row per outcome of each parsed ``document``, repeats kept.
 
     Gives the quote columns, the ``point`` and ``last_update`` fields, and the documents' other
     columns, among which ``object_key`` supplies the snapshot time. ``read_text`` reads the text fields.
+    A row without a document is passed on, once, where ``keep`` holds.
     """
     carried = [name for name in documents.columns if name != "document"]
     games = documents.select(
@@ -143,7 +150,7 @@ def flatten_documents(documents: DataFrame, read_text: Callable[[Column], Column
         game_list(F.col("document")).alias("games"),
     )
     columns = [*QUOTE, "point", "last_update", *carried]
-    return _unnest(games, columns, lambda name, value: _READERS.get(name, read_text)(value))
+    return _unnest(games, columns, lambda name, value: _READERS.get(name, read_text)(value), keep)
 
 
 def flatten_payloads(payloads: DataFrame) -> DataFrame:
@@ -160,12 +167,14 @@ def _node_type(levels: Sequence[Level]) -> str:
     return f"struct<{', '.join(fields)}>"
 
 
-def _unnest(rows: DataFrame, columns: Sequence[str], read: Callable[[str, Column], Column]) -> DataFrame:
+def _unnest(
+    rows: DataFrame, columns: Sequence[str], read: Callable[[str, Column], Column], keep: Column | bool = False
+) -> DataFrame:
     parent = None
     for level in LEVELS:
         nodes = F.col(level.list_field) if parent is None else parent[level.list_field]
         node = F.col(f"_{level.name}")
         values = {name: read(name, node[field]) for name, field in level.fields.items() if name in columns}
-        rows = rows.withColumn(f"_{level.name}", F.explode_outer(nodes)).where(node.isNotNull()).withColumns(values)
-        parent = node
+        rows = rows.withColumn(f"_{level.name}", F.explode_outer(nodes)).where(node.isNotNull() | keep)
+        rows, parent = rows.withColumns(values), node
     return rows.select(*columns)

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from dataclasses import replace
 from datetime import date
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,17 +14,17 @@ from linehouse.functions.keys import is_bronze_key, key_date, key_snapshot, silv
 from linehouse.functions.times import snapshot_instant, utc_date
 from linehouse.operators.documents import (
     flatten_documents,
-    game_list,
-    outcomes,
+    spell_text_fields,
     why_unreadable,
     with_document,
     with_text_spelled,
 )
 from linehouse.operators.joins import measured, upserted
+from linehouse.operators.ranking import first_per_key
 from linehouse.schemas import QUOTE
 from linehouse.session import checkpoint, task_count
 from linehouse.sources.objects import RawStore
-from linehouse.sources.tables import DateRange, Load, Parts, Store, Table, distinct_parts
+from linehouse.sources.tables import NULL_FOLDER, DateRange, Load, Parts, Store, Table, distinct_parts
 
 logger = logging.getLogger(__name__)
 
@@ -59,8 +57,8 @@ LEDGER = Table(
     ("week",),
 )
 
-# Adds the ``body`` to each of some keys, and leaves the documents of one day close together.
-Fetch = Callable[[DataFrame], DataFrame]
+# What a write notes of each document beside its rows. The notes go to the folder in which ``is_misfiled`` is null.
+_NOTE = {name: LEDGER.columns[name] for name in ("object_key", "last_modified", "state", "body")}
 
 
 class UnreadableDocumentError(ValueError):
@@ -122,25 +120,33 @@ class Silver:
         if landed is None:
             objects = files.where(is_bronze_key(key))
         else:
-            irregular = landed.where(~is_bronze_key(key)).select(key, F.lit(True).alias("is_landed"))
+            irregular = landed.where(~is_bronze_key(key)).select(key, F.lit(True).alias("is_landed")).distinct()
             objects = files.join(irregular, "object_key", "left").where(is_bronze_key(key) | F.col("is_landed"))
         if flattened_files is not None:
             objects = objects.join(flattened_files.select(key.alias("twin")), silver_key(key) == F.col("twin"), "anti")
-        return self._add(objects, partial(files_by_day, raw), None, run)
+        return self._add_files(raw, objects, None, run)
 
     def add_files(self, raw: RawStore, objects: DataFrame) -> SilverRun:
         """Flatten those of the listed files that are not done. Only their weeks of the ledger are opened."""
-        return self._add(objects, partial(files_by_day, raw), distinct_parts(objects, ledger_week()))
+        objects = checkpoint(objects)
+        return self._add_files(raw, objects, distinct_parts(objects, ledger_week()), None)
 
     def add_documents(self, documents: DataFrame) -> SilverRun:
-        """The same for documents that come with their ``object_key``, ``last_modified`` and ``body``."""
-        return self._add(documents, partial(_bodies_by_day, documents), distinct_parts(documents, ledger_week()))
+        """The same for documents that come with their ``object_key``, ``last_modified`` and ``body``.
+
+        Of two deliveries of one key among them, the later one counts.
+        """
+        weeks = distinct_parts(documents, ledger_week())
+        with self.store.load() as load:
+            pending = documents.join(self.ledger("done", weeks), "object_key", "left_anti")
+            latest = first_per_key(pending, ["object_key"], [F.desc("last_modified"), "body"])
+            return self._add(load, _bodies_by_day(latest), weeks, None)
 
     def replay(self, raw: RawStore, first: date, last: date) -> SilverRun:
         """Rebuild the days from ``first`` to ``last`` from the raw files, whether done or not."""
         objects = raw.list(dates=(first, last)).where(is_bronze_key(F.col("object_key")))
         with self.store.load() as load:
-            return self._replace(load, objects, partial(files_by_day, raw), DateRange(first, last))
+            return self._replace(load, _documents_by_day(raw, objects), DateRange(first, last))
 
     def repair(self, documents: DataFrame) -> SilverRun:
         """Flatten documents anew and drop the rows of their earlier versions. Only their days are rewritten."""
@@ -149,57 +155,52 @@ class Silver:
         with self.store.load() as load:
             others = self.quotes(days).join(measured(documents.select("object_key")), "object_key", "left_anti")
             load.append(self.table, others)
-            return self._replace(load, documents, partial(_bodies_by_day, documents), days)
+            return self._replace(load, _bodies_by_day(documents), days)
 
     def rebuild(self, documents: DataFrame) -> SilverRun:
         """Put the rows of these documents in the place of the whole table."""
         with self.store.load() as load:
-            return self._replace(load, documents, partial(_bodies_by_day, documents), None)
+            return self._replace(load, _bodies_by_day(documents), None)
 
-    def _add(self, objects: DataFrame, fetch: Fetch, weeks: Parts | None, run: str | None = None) -> SilverRun:
+    def _add_files(self, raw: RawStore, objects: DataFrame, weeks: Parts | None, run: str | None) -> SilverRun:
         with self.store.load() as load:
-            keys = _fixed_keys(objects.join(self.ledger("done", weeks), "object_key", "left_anti"))
-            written = load.append(self.table, _rows(fetch(keys)), arranged=True)
-            entries, summary = self._account(keys, fetch, written, run)
-            if summary.n_unreadable:
-                entries = entries.join(self.ledger("quarantined", weeks), ["object_key", "state"], "left_anti")
-            load.append(LEDGER, entries)
+            pending = objects.join(self.ledger("done", weeks), "object_key", "left_anti")
+            return self._add(load, _documents_by_day(raw, pending), weeks, run)
+
+    def _add(self, load: Load, documents: DataFrame, weeks: Parts | None, run: str | None) -> SilverRun:
+        entries, summary = self._write(load, documents, run)
+        if summary.n_unreadable:
+            entries = entries.join(self.ledger("quarantined", weeks), ["object_key", "state"], "left_anti")
+        load.append(LEDGER, entries)
         return summary
 
-    def _replace(self, load: Load, objects: DataFrame, fetch: Fetch, days: Parts | None) -> SilverRun:
-        keys = _fixed_keys(objects)
-        written = load.replace(self.table, _rows(fetch(keys)), days, arranged=True)
-        entries, summary = self._account(keys, fetch, written, "rebuild")
+    def _replace(self, load: Load, documents: DataFrame, days: Parts | None) -> SilverRun:
+        load.withdraw(self.table, self.store.folders(self.table, days))
+        entries, summary = self._write(load, documents, "rebuild")
         weeks = distinct_parts(entries, "week")
         load.replace(LEDGER, upserted(self.store.read(LEDGER, weeks), entries, ["object_key"]), weeks)
         return summary
 
-    def _account(
-        self, keys: DataFrame, fetch: Fetch, written: list[str], run: str | None
-    ) -> tuple[DataFrame, SilverRun]:
-        """The ledger entries for the documents whose rows were just written to these folders.
+    def _write(self, load: Load, documents: DataFrame, run: str | None) -> tuple[DataFrame, SilverRun]:
+        """Stage the documents' rows, and return their ledger entries.
 
-        A document with rows there is done, so the two cannot disagree. The few others are opened once more, to tell
-        the empty from the unreadable. One that has come to hold rows in the meantime gets no entry, and stays pending.
+        Each document is read and parsed once, and its rows are not shuffled. Its entry comes from a note that is
+        written along with them, so the rows and the ledger cannot disagree.
         """
-        flattened = self.store.scan(self.table, written).groupBy("object_key").agg(F.lit("done").alias("state"))
-        known = checkpoint(keys.join(flattened, "object_key", "left"))
-        unreadable, is_empty = F.isnull("document"), F.size(outcomes(game_list(F.col("document")))) == 0
-        without_rows = with_document(fetch(known.where(F.isnull("state")).drop("state"))).select(
-            *keys.columns,
-            F.when(unreadable, "quarantined").when(is_empty, "done").alias("state"),
-            F.when(unreadable, why_unreadable(F.col("body"))).alias("reason"),
-            F.when(unreadable, F.col("body")).alias("body"),
-        )
-        entries = checkpoint(without_rows).unionByName(known, allowMissingColumns=True).where(F.isnotnull("state"))
+        with_notes = replace(self.table, columns={**self.table.columns, **_NOTE})
+        written = load.append(with_notes, _rows_and_notes(documents), arranged=True)
+        note_folders = [folder for folder in written if f"/is_misfiled={NULL_FOLDER}/" in folder]
+        load.withdraw(self.table, note_folders)
+        notes = self.store.scan(with_notes, note_folders).select(*_NOTE)
 
         failed = F.when(F.col("state") == "quarantined", F.col("object_key"))
-        n_entries, n_unreadable, example = entries.agg(F.count("*"), F.count(failed), F.min(failed)).first()
+        n_read, n_unreadable, example = notes.agg(F.count("*"), F.count(failed), F.min(failed)).first()
         if n_unreadable and self.strict:
             raise UnreadableDocumentError(f"{n_unreadable} document(s) cannot be read, the first being {example}")
-        summary = SilverRun(n_entries - n_unreadable, n_unreadable)
+        summary = SilverRun(n_read - n_unreadable, n_unreadable)
         logger.info("Flattened %d document(s); %d cannot be read", *summary)
-        return entries.withColumns({"run": F.lit(run), "week": ledger_week()}), summary
+        reason = F.when(failed.isNotNull(), why_unreadable(F.col("body")))
+        return notes.withColumns({"run": F.lit(run), "reason": reason, "week": ledger_week()}), summary
 
 
 def ledger_week() -> Column:
@@ -213,22 +214,29 @@ def with_folders(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"snapshot_date": day, "is_misfiled": ~F.coalesce(snapshot_day, day).eqNullSafe(day)})
 
 
-def files_by_day(raw: RawStore, keys: DataFrame, kind: str = "string") -> DataFrame:
-    """Read files in even ranges of day and key. A task then writes few folders, and a busy day fills several tasks."""
+def spread_by_day(keys: DataFrame) -> DataFrame:
+    """Deal keys into even ranges of day and key. A task then writes few folders, and a busy day fills several tasks."""
     key = F.col("object_key")
-    return raw.with_bodies(keys.repartitionByRange(task_count(raw.spark), key_date(key), key), kind)
+    return keys.repartitionByRange(task_count(keys.sparkSession), key_date(key), key)
 
 
-def _bodies_by_day(documents: DataFrame, keys: DataFrame) -> DataFrame:
-    chosen = documents.select("object_key", "body").join(measured(keys), "object_key")
-    return chosen.withColumn("day", key_date(F.col("object_key"))).hint("rebalance", "day").drop("day")
+def _documents_by_day(raw: RawStore, objects: DataFrame) -> DataFrame:
+    keys = checkpoint(objects.select("object_key", "last_modified"))
+    return raw.with_bodies(spread_by_day(keys), prepare=spell_text_fields)
 
 
-def _fixed_keys(objects: DataFrame) -> DataFrame:
-    return checkpoint(objects.groupBy("object_key").agg(F.max("last_modified").alias("last_modified")))
+def _bodies_by_day(documents: DataFrame) -> DataFrame:
+    return with_text_spelled(documents.withColumn("day", key_date(F.col("object_key"))).hint("rebalance", "day"))
 
 
-def _rows(documents: DataFrame) -> DataFrame:
+def _rows_and_notes(documents: DataFrame) -> DataFrame:
+    is_note, unreadable = F.col("is_note"), F.isnull("document")
     placed = with_folders(documents.withColumn("snapshot_time", key_snapshot(F.col("object_key"))))
-    parsed = with_document(with_text_spelled(placed))
-    return flatten_documents(parsed.select("object_key", *SILVER.partition_by, "document"))
+    doubled = with_document(placed).withColumn("is_note", F.explode(F.lit([False, True]))).select(
+        "object_key",
+        *(F.when(~is_note, F.col(name)).alias(name) for name in (*SILVER.partition_by, "document")),
+        F.when(is_note, F.col("last_modified")).alias("last_modified"),
+        F.when(is_note & unreadable, "quarantined").when(is_note, "done").alias("state"),
+        F.when(is_note & unreadable, F.col("body")).alias("body"),
+    )
+    return flatten_documents(doubled, keep=F.isnotnull("state"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from linehouse.functions.json_values import DECIMAL_TEXT
 from linehouse.functions.keys import SILVER_PREFIX, is_bronze_key, is_silver_key, raw_key, silver_key
-from linehouse.plans.silver import LEDGER, Silver, files_by_day, ledger_week, with_folders
+from linehouse.plans.silver import LEDGER, Silver, ledger_week, spread_by_day, with_folders
 from linehouse.schemas import QUOTE, ddl
 from linehouse.session import checkpoint
 from linehouse.sources.objects import RawStore
@@ -36,7 +36,7 @@ def adopt_flattened_files(silver: Silver, raw: RawStore) -> int:
         files = checkpoint(raw.list(layer=SILVER_PREFIX).where(is_silver_key(key)).join(done, "object_key", "anti"))
         n_files = files.count()
         if n_files:
-            contents = files_by_day(raw, files.select(key), "binary")
+            contents = raw.with_bodies(spread_by_day(files.select(key)), "binary")
             rows = contents.mapInArrow(_quote_rows, ddl({**QUOTE, "object_key": "string"}))
             entries = files.withColumns({"state": F.lit("done"), "run": F.lit(ADOPTED), "week": ledger_week()})
             for table, added in ((silver.table, with_folders(rows)), (LEDGER, entries)):

@@ -25,6 +25,7 @@ from linehouse.session import scratch_folder, task_count
 from linehouse.sources.folders import Folder
 
 Batches = Iterator[pa.RecordBatch]
+Prepare = Callable[[pa.BinaryArray], pa.BinaryArray]
 
 LISTING = "object_key string, last_modified timestamp, size_bytes bigint"
 _ARROW_ENTRIES = pa.schema(
@@ -93,10 +94,14 @@ class RawStore:
         """Add ``body``, the whole file at each ``object_key``, to a table or stream of keys."""
         return self.with_bodies(objects.repartition(task_count(self.spark), "object_key"))
 
-    def with_bodies(self, objects: DataFrame, kind: str = "string") -> DataFrame:
-        """Like ``read``, but in the tasks that hold the keys now, and as ``binary`` if asked."""
+    def with_bodies(self, objects: DataFrame, kind: str = "string", prepare: Prepare | None = None) -> DataFrame:
+        """Like ``read``, but in the tasks that hold the keys now, and as ``binary`` if asked.
+
+        ``prepare`` may rewrite each array of bodies while they are in Python anyway.
+        """
         schema = objects.withColumn("body", F.lit(None).cast("binary")).schema
-        return objects.mapInArrow(partial(_read_files, self.uri), schema).withColumn("body", F.col("body").cast(kind))
+        bodies = objects.mapInArrow(partial(_read_files, self.uri, prepare), schema)
+        return bodies.withColumn("body", F.col("body").cast(kind))
 
 
 def scratch_raw_store(spark: SparkSession) -> RawStore:
@@ -191,7 +196,7 @@ def _list_files(uri: str, depth: int | None, batches: Batches) -> Batches:
         yield pa.RecordBatch.from_pylist(entries, _ARROW_ENTRIES)
 
 
-def _read_files(uri: str, batches: Batches) -> Batches:
+def _read_files(uri: str, prepare: Prepare | None, batches: Batches) -> Batches:
     files, root = open_location(uri)
     for batch in batches:
         bodies, size = [], 0
@@ -200,5 +205,6 @@ def _read_files(uri: str, batches: Batches) -> Batches:
                 bodies.append(stream.read())
             size += len(bodies[-1])
             if size >= _BATCH_BYTES or done == len(batch):
-                yield batch.slice(done - len(bodies), len(bodies)).append_column("body", pa.array(bodies, pa.binary()))
+                column = pa.array(bodies, pa.binary())
+                yield batch[done - len(bodies) : done].append_column("body", prepare(column) if prepare else column)
                 bodies, size = [], 0

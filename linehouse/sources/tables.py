@@ -160,10 +160,13 @@ class Load:
         self, table: Table, rows: DataFrame, parts: Parts | None = None, *, arranged: bool = False
     ) -> list[str]:
         """Put rows in the place of the published table, or of some parts, even those left without rows."""
-        replaced = set(self.store.folders(table, parts))
-        self.folders[table.name] = [folder for folder in self.folders.get(table.name, []) if folder not in replaced]
+        self.withdraw(table, self.store.folders(table, parts))
         return self.append(table, rows, arranged=arranged)
 
+    def withdraw(self, table: Table, folders: Iterable[str]) -> None:
+        """Leave these folders out of what is published. Their files stay."""
+        self.folders[table.name] = sorted(set(self.folders.get(table.name, [])) - set(folders))
+
 
 def scratch_store(spark: SparkSession, label: str) -> Store:
     """An empty store in the cluster's shared folder."""

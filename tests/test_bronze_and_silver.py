@@ -236,9 +236,9 @@ def test_a_repair_replaces_the_rows_of_changed_files_only(raw, store):
 
 def test_a_run_that_was_overtaken_fails_and_doubles_nothing(spark, raw, store):
     class Overtaken(RawStore):
-        def with_bodies(self, objects, kind):
+        def with_bodies(self, objects, **options):
             Silver(Store(spark, store.folder.uri)).load(raw)
-            return super().with_bodies(objects, kind)
+            return super().with_bodies(objects, **options)
 
     write(raw, f"{NBA}/2026-01-10/a.json", document("a"))
     with pytest.raises(FileExistsError):
