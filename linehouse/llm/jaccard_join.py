@@ -26,7 +26,7 @@ from linehouse.llm.occurrence import JaccardIndex
 from linehouse.llm.shingles import describe_sets, shared_shingles, shingle_sets
 from linehouse.operators.components import smallest_connected
 from linehouse.operators.joins import measured, splittable
-from linehouse.operators.ranking import first_per_key
+from linehouse.operators.ranking import top_per_key
 from linehouse.session import checkpoint, checkpoint_with
 
 _BLOCK_SHINGLES = 1 << 19
@@ -52,12 +52,12 @@ def drop_near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 75, b
     Rows with the same id and text count as one document, also if it has no words, and one of them stays.
     """
     rows = _linked_rows(docs, n_words, percent, block_sets)
-    key, stays = unused_name(docs, "key"), unused_name(docs, "stays")
+    key, stays, rank = (unused_name(docs, name) for name in ("key", "stays", "rank"))
     verdicts = rows.groupBy(F.col("key").alias(key), (F.col("key") == F.col("first")).alias(stays)).count()
     exceptions = measured(verdicts.where(~F.col(stays) | (F.col("count") > 1)).drop("count"))
     judged = docs.withColumn(key, row_key("text")).join(exceptions, key, "left")
     # Only rows that are known to repeat are shuffled to choose among them.
-    repeated = first_per_key(judged.where(F.col(stays)), [key], [content_hash(docs)])
+    repeated = top_per_key(judged.where(F.col(stays)), [key], [content_hash(docs)], 1, rank).drop(rank)
     return judged.where(F.isnull(stays)).unionByName(repeated).drop(key, stays)
 
 
