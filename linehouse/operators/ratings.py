@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linehouse.session import checkpoint, checkpoint_with
+from linehouse.session import checkpoint, checkpoint_with, task_count
 
 _NODE = ["league", "node"]
 
@@ -19,7 +19,7 @@ def ridge_ratings(comparisons: DataFrame, tolerance: float = 1e-11, max_steps: i
 
     ``comparisons`` has the text columns ``league``, ``first`` and ``second``, and ``difference``.
     The result has ``league``, ``node``, ``n_comparisons`` and ``rating``. Repeated pairs are summed
-    once. A step is then one query, which joins the ratings with those links and yields four sums.
+    and partitioned once. A step is then one query, which brings the nodes to their links and yields four sums.
     It is an error if ``max_steps`` do not shrink the residual by the factor ``tolerance``.
     """
     both_ways = F.array(
@@ -31,6 +31,14 @@ def ridge_ratings(comparisons: DataFrame, tolerance: float = 1e-11, max_steps: i
         .groupBy(*_NODE, "other")
         .agg(F.count("*").alias("weight"), F.sum("lead").alias("lead"))
     )
+    links = links.repartition(task_count(links.sparkSession), *_NODE).sortWithinPartitions(*_NODE).persist()
+    try:
+        return _conjugate_gradients(links, tolerance, max_steps)
+    finally:
+        links.unpersist()
+
+
+def _conjugate_gradients(links: DataFrame, tolerance: float, max_steps: int) -> DataFrame:
     diagonal, residual, direction, pull = (F.col(name) for name in ("diagonal", "residual", "direction", "pull"))
     state = (
         links.groupBy(*_NODE)
@@ -59,6 +67,7 @@ def ridge_ratings(comparisons: DataFrame, tolerance: float = 1e-11, max_steps: i
 
 def _with_pull(state: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``pull``, which is ``(L + I) direction``: each node sends its direction along its links."""
-    sent = state.join(links, _NODE).selectExpr("league", "other AS node", "-weight * direction AS pull")
+    linked = state.join(links.hint("merge"), _NODE)
+    sent = linked.selectExpr("league", "other AS node", "-weight * direction AS pull")
     parts = state.selectExpr("*", "diagonal * direction AS pull").unionByName(sent, allowMissingColumns=True)
     return parts.groupBy(*_NODE).sum().toDF(*parts.columns)

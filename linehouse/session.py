@@ -12,7 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 # A cluster's cores at the start say nothing about its data. Shuffles start wide, and adaptive execution narrows them.
-_CLUSTER_SHUFFLE_PARTITIONS = 4096
+_WIDE_SHUFFLES = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": 8192}
 
 
 def build_session(app_name: str = "linehouse") -> SparkSession:
@@ -30,7 +30,7 @@ def tune(spark: SparkSession) -> SparkSession:
     """Fill in performance settings that the session has not chosen itself. None changes a result."""
     cores = max(spark.sparkContext.defaultParallelism, 8)
     defaults = {
-        "spark.sql.shuffle.partitions": cores if _is_local(spark) else _CLUSTER_SHUFFLE_PARTITIONS,
+        **({"spark.sql.shuffle.partitions": cores} if _is_local(spark) else _WIDE_SHUFFLES),
         # Quotes compress to a few bytes a row, so a file of a few megabytes is worth several tasks.
         "spark.sql.files.openCostInBytes": 256 * 1024,
         # An incremental run skips most of a file, and the part that it reads should still fill all cores.
