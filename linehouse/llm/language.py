@@ -145,11 +145,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_languages(
-    docs: DataFrame, model: LanguageModel, wanted: list[str] | None = None, min_score: float = 0.05
+    docs: DataFrame, model: LanguageModel, wanted: list[str] | None = None, min_score: float = 0.1
 ) -> DataFrame:
     """The unchanged rows that are in a ``wanted`` language, by default any learned one.
 
     Texts without letters go, and so do those whose cosine is under ``min_score``, as in an unknown script.
+    The default is three standard deviations of the cosine between unrelated profiles of 1,024 numbers.
     """
     name = unused_name(docs, "prediction")
     language, score = F.col(name)["lang_pred"], F.col(name)["score"]
