@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from linehouse.llm.alignment import MATCH, Pieces, best_alignments
 from linehouse.llm.arrays import HashLookup, bounds_of, owners_of, ranges, run_bounds, tally
 from linehouse.llm.frames import unused_name
+from linehouse.llm.memory import map_batches
 from linehouse.llm.texts import ALPHANUMERIC, Hashes, ngram_hashes, portions, text_function, word_hashes
 from linehouse.session import checkpoint, checkpoint_with
 
@@ -179,7 +180,7 @@ def _document_counts(docs: DataFrame, items: _Items) -> tuple[np.ndarray, int]:
             counts[n_kinds] += len(part)
         yield pa.record_batch({"kind": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    totals = docs.select("text").mapInArrow(count, "kind long, count long").groupBy("kind").sum("count").toArrow()
+    totals = map_batches(docs.select("text"), count, "kind long, count long").groupBy("kind").sum("count").toArrow()
     counts = np.zeros(n_kinds + 1, np.int64)
     counts[totals[0].to_numpy()] = totals[1].to_numpy()
     return counts[:n_kinds], int(counts[n_kinds])

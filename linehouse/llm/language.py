@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from linehouse.llm.arrays import GOLDEN, mix
 from linehouse.llm.frames import unused_name, with_fields
+from linehouse.llm.memory import map_batches
 from linehouse.llm.texts import portions, text_function
 
 UNDETERMINED = "und"
@@ -125,7 +126,7 @@ def learn_languages(docs: DataFrame, encoder: Encoder = Encoder(), max_languages
                 yield pa.record_batch({"lang": [language], "profile": [profile]})
 
     labelled = docs.select(F.col("lang").cast("string"), "text").dropna()
-    cells = labelled.mapInArrow(bundle, "lang string, profile array<long>").select("lang", F.posexplode("profile"))
+    cells = map_batches(labelled, bundle, "lang string, profile array<long>").select("lang", F.posexplode("profile"))
     sums = cells.groupBy("lang", "pos").agg(F.sum("col").alias("total"))
     prototypes = sums.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"])
     learned = sorted(prototypes.limit(max_languages + 1).collect())

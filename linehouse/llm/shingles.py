@@ -18,8 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linehouse.llm.arrays import HashLookup, bounds_of, owners_of, run_bounds, tally
+from linehouse.llm.memory import map_batches, release_memory
 from linehouse.llm.texts import NOT_WHITESPACE, Hashes, ngram_hashes, portions, word_hashes
 
+_PACKED = "bucket long, owners binary, repeats binary, codes binary"
 _BUCKET_POSTINGS = 1 << 20
 _MIN_BUCKETS = 128
 _CHUNK_BYTES, _CHUNK_ROWS = 8 << 20, 1 << 16
@@ -68,7 +70,7 @@ def describe_sets(texts: DataFrame, n_words: int) -> DataFrame:
             yield pa.record_batch([*rest.columns, *added], [*rest.column_names, "n_shingles", "digest", "hot"])
 
     added = "n_shingles long, digest binary, hot array<struct<shingle long, count long>>"
-    return texts.mapInArrow(describe, f"{texts.drop('text').schema.toDDL()}, {added}")
+    return map_batches(texts, describe, f"{texts.drop('text').schema.toDDL()}, {added}")
 
 
 def shared_shingles(texts: DataFrame, described: DataFrame, n_postings: int, n_words: int) -> DataFrame:
@@ -82,12 +84,12 @@ def shared_shingles(texts: DataFrame, described: DataFrame, n_postings: int, n_w
     settled beforehand. Counts of hot shingles are exact, and come with ``n_led``: how many their leader leads.
     """
     n_buckets, hot = max(n_postings // _BUCKET_POSTINGS, _MIN_BUCKETS), _hottest(described)
-    packed = texts.select("owner", "text").mapInArrow(
-        partial(_pack_postings, n_words, n_buckets, hot), "bucket long, owners binary, repeats binary, codes binary"
-    )
+    packed = map_batches(texts.select("owner", "text"), partial(_pack_postings, n_words, n_buckets, hot), _PACKED)
 
     def count(postings: pa.Table) -> pa.Table:
-        return _count_bucket(postings, hot)
+        counts = _count_bucket(postings, hot)
+        release_memory()
+        return counts
 
     columns = "owner long, commonness int, leader long, n_shared long, n_led long"
     counted = packed.groupBy("bucket").applyInArrow(count, columns).groupBy("owner", "commonness", "leader", "n_led")

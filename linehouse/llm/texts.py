@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from linehouse.llm.arrays import GOLDEN, bounds_of, mix, ranges
+from linehouse.llm.memory import release_memory
 
 # For each byte value, whether it can be part of a word.
 NOT_WHITESPACE = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
@@ -45,7 +46,9 @@ def text_function(compute: Callable[..., pa.Array], returns: str) -> Callable[..
 
     def by_portions(texts: pa.Array, *others: pa.Array) -> pa.Array:
         columns = (texts.fill_null(""), *others)
-        return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in portions(texts)])
+        results = [compute(*(column[part] for column in columns)) for part in portions(texts)]
+        release_memory()
+        return pa.concat_arrays(results)
 
     # The mark only keeps the optimizer from computing the function again for a filter on its result.
     return F.arrow_udf(by_portions, returns).asNondeterministic()
