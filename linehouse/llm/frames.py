@@ -36,11 +36,13 @@ def content_hash(rows: DataFrame) -> Column:
     return F.xxhash64(*(part for column in columns for part in (column.isNull(), column.cast("string"))))
 
 
-def with_results(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
+def with_results(
+    rows: DataFrame, key: Column, results: DataFrame, prepare: Callable[[DataFrame], DataFrame] = measured
+) -> DataFrame:
     """Add the columns of ``results``, which has one row for each value of ``key`` in its column ``key``."""
     key_name, name = unused_name(rows, "key"), unused_name(rows, "result")
     packed = results.select(F.col("key").alias(key_name), F.struct(*results.drop("key").columns).alias(name))
-    return _unpacked(rows.withColumn(key_name, key).join(measured(packed), key_name).drop(key_name), name)
+    return _unpacked(rows.withColumn(key_name, key).join(prepare(packed), key_name).drop(key_name), name)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linehouse.llm.frames import with_results
+from linehouse.operators.joins import splittable
 from linehouse.operators.ranking import with_range_number
 from linehouse.operators.sequences import with_earlier
 from linehouse.session import checkpoint
@@ -56,7 +57,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     winners = innermost.unionByName(places, allowMissingColumns=True).groupBy(F.col("place").alias("key"))
     best = F.max("value")
     decided = winners.agg(best["rule"].alias("rule"), F.ifnull(best["verdict"], F.lit(default)).alias("verdict"))
-    return with_results(located, place, decided)
+    return with_results(located, place, decided, splittable)
 
 
 def _ascii_lower(text: Column) -> Column:
