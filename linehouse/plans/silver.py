@@ -215,7 +215,11 @@ def with_folders(rows: DataFrame) -> DataFrame:
 
 
 def spread_by_day(keys: DataFrame) -> DataFrame:
-    """Deal keys into even ranges of day and key. A task then writes few folders, and a busy day fills several tasks."""
+    """Deal documents, or their keys, into even ranges of day and key.
+
+    A task then writes few folders, and a busy day fills several tasks. The number of tasks is fixed, since neither
+    keys nor compressed JSON tell adaptive execution how much work they are.
+    """
     key = F.col("object_key")
     return keys.repartitionByRange(task_count(keys.sparkSession), key_date(key), key)
 
@@ -226,7 +230,7 @@ def _documents_by_day(raw: RawStore, objects: DataFrame) -> DataFrame:
 
 
 def _bodies_by_day(documents: DataFrame) -> DataFrame:
-    return with_text_spelled(documents.withColumn("day", key_date(F.col("object_key"))).hint("rebalance", "day"))
+    return with_text_spelled(spread_by_day(documents))
 
 
 def _rows_and_notes(documents: DataFrame) -> DataFrame:
