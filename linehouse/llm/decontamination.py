@@ -2,8 +2,8 @@
 
 One pass counts in how many documents each word n-gram of the benchmark occurs. The rare ones are seeds. A
 second pass joins every document's n-grams with the seeds, and aligns the passage around each hit with the
-seed's item by Smith-Waterman. The corpus is never shuffled: the benchmark goes to the tasks, in blocks of a
-measured size if it is large.
+seed's item by Smith-Waterman. Neither pass shuffles or stores the corpus: the benchmark goes to the tasks, in blocks
+of a measured size if it is large.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +25,11 @@ from linehouse.llm.arrays import HashLookup, bounds_of, owners_of, ranges, run_b
 from linehouse.llm.frames import unused_name
 from linehouse.llm.memory import map_batches
 from linehouse.llm.texts import ALPHANUMERIC, Hashes, ngram_hashes, portions, text_function, word_hashes
+from linehouse.operators.joins import measured
 from linehouse.session import checkpoint, checkpoint_with
 
 _LEAKS = "array<struct<item_id long, score long, similarity double, first_word long, end_word long>>"
+_PAIRS_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -63,7 +66,8 @@ def find_leaks(
     none. Words are runs of letters and digits, in lower case. Repeated items count once, an item may have a
     null id, and one that is shorter than a seed matches nothing.
 
-    A task holds about ``block_bytes`` of items. Every further block takes another two passes.
+    A task holds about ``block_bytes`` of items. Every further block takes another two passes, of which only the
+    leaks are stored. These join their texts at the end, by a broadcast if they are few enough.
     """
     return _with_leaks(docs, "leaks", benchmark, matching, block_bytes)
 
@@ -77,13 +81,22 @@ def drop_contaminated(
 
 
 def _with_leaks(docs: DataFrame, name: str, benchmark: DataFrame, matching: Matching, block_bytes: int) -> DataFrame:
-    marked = docs.withColumn(name, F.array().cast(_LEAKS))
+    digest, nothing = F.unhex(F.sha2("text", 256)), F.array().cast(_LEAKS)
+    leaks, stored = nothing, []
     for number, block in enumerate(_blocks(benchmark, block_bytes)):
+        if number:
+            leaking = docs.select("text", leaks.alias("leaks")).where(F.size("leaks") > 0)
+            stored.append(checkpoint(leaking.select(digest.alias("digest"), "leaks").dropDuplicates(["digest"])))
         items = _Items(block, matching)
         seeds = items.rare_ngrams(*_document_counts(docs, items))
-        search = text_function(partial(items.leaks, seeds), _LEAKS)
-        marked = (checkpoint(marked) if number else marked).withColumn(name, F.concat(name, search("text")))
-    return marked.withColumn(name, F.sort_array(name))
+        leaks = text_function(partial(items.leaks, seeds), _LEAKS)("text")
+    if not stored:
+        return docs.withColumn(name, F.sort_array(leaks))
+
+    key, earlier = unused_name(docs, "digest"), unused_name(docs, "earlier")
+    by_text = reduce(DataFrame.union, stored).groupBy("digest").agg(F.flatten(F.collect_list("leaks")))
+    joined = docs.join(measured(by_text.toDF(key, earlier)), digest == F.col(key), "left")
+    return joined.withColumn(name, F.sort_array(F.concat(F.ifnull(earlier, nothing), leaks))).drop(key, earlier)
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
@@ -101,6 +114,14 @@ def _words(texts: pa.Array) -> Hashes:
     return word_hashes(pc.utf8_lower(spaced), ALPHANUMERIC)
 
 
+class _Hits(NamedTuple):
+    """For each n-gram of some texts that an item has too: its text, its position there, and which it is."""
+
+    texts: np.ndarray
+    positions: np.ndarray
+    kinds: np.ndarray
+
+
 class _Items:
     """A block of the benchmark. Its n-grams are listed by hash, each with its item and its place in that."""
 
@@ -110,17 +131,16 @@ class _Items:
         ngrams = ngram_hashes(self.words, matching.seed_words)
         items = owners_of(ngrams.bounds)
         whole = np.flatnonzero(self.words.sizes[items] >= matching.seed_words)
-        order = whole[np.argsort(ngrams.values[whole])]
+        order = whole[np.argsort(ngrams.values[whole], kind="stable")]
         self.items, self.places = items[order], order - ngrams.bounds[items[order]]
         runs = run_bounds(ngrams.values[order])
         self.kinds, self.lookup = owners_of(runs), HashLookup(ngrams.values[order[runs[:-1]]])
 
-    def hits(self, words: Hashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each n-gram of the texts that an item has too: its text, its position there, and which it is."""
+    def hits(self, words: Hashes) -> _Hits:
         ngrams = ngram_hashes(words, self.matching.seed_words)
         found, kinds = self.lookup.find(ngrams.values)
         texts = np.searchsorted(ngrams.bounds, found, "right") - 1
-        return texts, found - ngrams.bounds[texts], kinds
+        return _Hits(texts, found - ngrams.bounds[texts], kinds)
 
     def rare_ngrams(self, counts: np.ndarray, n_documents: int) -> np.ndarray:
         """The ascending entries of the list that are seeds, given how many documents have each n-gram."""
@@ -128,11 +148,46 @@ class _Items:
         sizes = np.bincount(self.items)
         middles = (bounds_of(sizes)[:-1] + sizes // 2)[self.items]
         medians = counts[np.lexsort((counts, self.items))][middles]
-        return np.flatnonzero(counts <= medians + math.ceil(self.matching.common_share * n_documents))
+        rare = counts <= medians + math.ceil(self.matching.common_share * n_documents)
+        # Where an item repeats an n-gram, the passages of its first and last place cover those of the others.
+        repeats = (np.diff(self.kinds) == 0) & (np.diff(self.items) == 0)
+        rare[1:-1] &= ~(repeats[:-1] & repeats[1:])
+        return np.flatnonzero(rare)
 
     def leaks(self, seeds: np.ndarray, texts: pa.Array) -> pa.ListArray:
         words = _words(texts)
-        owners, items, starts, ends = self._passages(seeds, words)
+        hits = self.hits(words)
+        found = np.hstack([self._best_passages(portion, hits, words) for portion in self._portions(seeds, hits)])
+        owners, items, scores, firsts, ends = found[:, np.argsort(found[0])]
+        fields = {
+            "item_id": self.ids.take(items),
+            "score": scores,
+            "similarity": scores / (MATCH * self.words.sizes[items]),
+            "first_word": firsts,
+            "end_word": ends,
+        }
+        bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
+        return pa.ListArray.from_arrays(bounds, pa.record_batch(fields).to_struct_array())
+
+    def _seeds_of(self, seeds: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The seeds of each of the n-grams in turn, and how many each has."""
+        first, end = (np.searchsorted(seeds, np.searchsorted(self.kinds, kinds, side)) for side in ("left", "right"))
+        return seeds[ranges(first, end - first)], end - first
+
+    def _portions(self, seeds: np.ndarray, hits: _Hits) -> list[np.ndarray]:
+        """Cut the seeds that were hit, between items, so that a portion makes a bounded number of pairs with hits.
+
+        A page of questions from one template hits every item of that template with every question.
+        """
+        kinds, n_hits = tally(hits.kinds)
+        met, n_seeds = self._seeds_of(seeds, kinds)
+        n_pairs = np.bincount(self.items[met], np.repeat(n_hits, n_seeds))
+        numbers = (n_pairs.cumsum() // _PAIRS_AT_ONCE)[self.items[met]]
+        return [met[numbers == number] for number in np.unique(numbers)] or [met]
+
+    def _best_passages(self, seeds: np.ndarray, hits: _Hits, words: Hashes) -> np.ndarray:
+        """Five rows with a column per leak: text, item, score, first word and end."""
+        owners, items, starts, ends = self._passages(seeds, hits, words)
         sizes = self.words.sizes[items]
         scores, firsts, lasts = best_alignments(
             Pieces(self.words.values, self.words.bounds[items], sizes),
@@ -142,23 +197,13 @@ class _Items:
         order = np.lexsort((-scores, pairs))
         best = order[run_bounds(pairs[order])[:-1]]
         best = best[scores[best] >= self.matching.required_scores(sizes[best])]
-        fields = {
-            "item_id": self.ids.take(items[best]),
-            "score": scores[best],
-            "similarity": scores[best] / (MATCH * sizes[best]),
-            "first_word": (starts + firsts)[best],
-            "end_word": (starts + lasts)[best],
-        }
-        bounds = np.searchsorted(owners[best], np.arange(len(texts) + 1))
-        return pa.ListArray.from_arrays(bounds, pa.record_batch(fields).to_struct_array())
+        return np.stack([owners, items, scores, starts + firsts, starts + lasts])[:, best]
 
-    def _passages(self, seeds: np.ndarray, words: Hashes) -> tuple[np.ndarray, ...]:
+    def _passages(self, seeds: np.ndarray, hits: _Hits, words: Hashes) -> tuple[np.ndarray, ...]:
         """Text, item, start and end of each stretch where a seed puts its item, widened by half the item's size."""
-        texts, positions, kinds = self.hits(words)
-        first, end = (np.searchsorted(seeds, np.searchsorted(self.kinds, kinds, side)) for side in ("left", "right"))
-        entries = seeds[ranges(first, end - first)]
-        texts, items = np.repeat(texts, end - first), self.items[entries]
-        origins = np.repeat(positions, end - first) - self.places[entries]
+        entries, n_seeds = self._seeds_of(seeds, hits.kinds)
+        texts, items = np.repeat(hits.texts, n_seeds), self.items[entries]
+        origins = np.repeat(hits.positions, n_seeds) - self.places[entries]
 
         order = np.lexsort((origins, items, texts))
         texts, items, origins, sizes = texts[order], items[order], origins[order], self.words.sizes[items[order]]

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import tracemalloc
+from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from linehouse.llm import queries
 from linehouse.llm.alignment import Pieces, best_alignments
-from linehouse.llm.decontamination import drop_contaminated, find_leaks
+from linehouse.llm.decontamination import Matching, _Items, drop_contaminated, find_leaks
+from linehouse.session import shared_folder
 from tests.building import bag, records
-from tests.llm.corpus import by_id, numbered, prose, words
+from tests.llm.corpus import by_id, documents, numbered, odd_rows, prose, with_clashing_columns, words
 
 
 def textbook_score(item, passage) -> int:
@@ -76,6 +80,39 @@ def test_odd_items_in_one_block_or_several(spark, block_bytes):
     assert leaked_items(docs, benchmark(spark, items), block_bytes=block_bytes) == [[1, 2, 3], [None], [], [3]]
 
 
+def test_further_blocks_store_no_texts_and_keep_awkward_rows(spark):
+    rows, dice = odd_rows(), Random(4)
+    copied = [row["text"] for row in rows if row.get("doc_id", 0) in (None, 30)]
+    items = benchmark(spark, enumerate([*copied, *(prose(dice, 40, "east") for _ in range(3))]))
+    docs = with_clashing_columns(documents(spark, rows)).withColumnRenamed("RANGE", "earlier")
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.rglob("part-*"))
+    kept = drop_contaminated(docs, items, block_bytes=1200).toArrow()
+    assert kept.column_names == docs.columns
+    assert kept.to_pylist() == [row for row in docs.toArrow().to_pylist() if row["text"] not in copied]
+    assert sum(file.stat().st_size for file in set(shared.rglob("part-*")) - before) < 100_000
+
+
+@pytest.mark.parametrize(
+    ("items", "text"),
+    [
+        ([f"which of these is true of q{n} r{n}" for n in range(300)], "which of these is true of q7 r7 " * 3000),
+        (["ha " * 300] * 8, "ha " * 20_000),
+    ],
+    ids=["one template", "one word"],
+)
+def test_millions_of_seed_hits_in_one_text_take_little_memory(items, text):
+    block = _Items(pa.table({"item_id": range(len(items)), "text": items}), Matching())
+    seeds = block.rare_ngrams(np.ones(len(block.kinds), np.int64), 1)
+    tracemalloc.start()
+    found = block.leaks(seeds, pa.array([items[-1], "", text])).to_pylist()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    expected = [{n for n, item in enumerate(items) if item in whole} for whole in (items[-1], "", text)]
+    assert [{leak["item_id"] for leak in leaks} for leaks in found] == expected
+    assert peak < 100 << 20
+
+
 @pytest.mark.parametrize("items", [[], [(1, "?!")]])
 def test_a_benchmark_without_words_finds_nothing(spark, items):
     assert leaked_items(numbered(spark, ["some more words", None]), benchmark(spark, items)) == [[], []]
