@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linehouse.llm.frames import let
@@ -103,15 +103,13 @@ def likeness(first: Column, second: Column, threshold: float) -> Column:
 def find_matches(probes: DataFrame, docs: DataFrame, threshold: float = 0.75) -> DataFrame:
     """``probe_id``, ``doc_id`` and ``likeness`` wherever a probe and a document are as alike as ``threshold``.
 
-    Both tables come from ``with_fingerprints``. Equal sets are searched once. Two sets are compared only if they
-    lie in neighbouring partitions and share a signature so early in both that enough of the rest could be shared.
-    No match is lost by that. Texts without words match nothing, and repeated rows give their matches once.
+    Both tables come from ``with_fingerprints``. Equal sets are searched once. Signatures are ordered from rare to
+    common among ``docs``, and two sets are compared only if they lie in neighbouring partitions and share a
+    signature so early in both that enough of the rest could be shared. No match is lost by that, and a footer that
+    many pages have pairs none of them. Texts without words match nothing, and repeated rows give their matches once.
     """
     (probe_ids, probe_sets), (doc_ids, doc_sets) = _distinct_sets(probes, "probe"), _distinct_sets(docs, "doc")
-    asked = _prefixes(probe_sets, "probe", threshold)
-    asked = asked.withColumn("partition", F.explode(F.sequence(F.col("partition") - 1, F.col("partition") + 1)))
-    candidates = asked.join(_prefixes(doc_sets, "doc", threshold), ["partition", "signature"]).select("probe", "doc")
-    pairs = splittable(candidates.distinct()).join(probe_sets, "probe").join(doc_sets, "doc")
+    pairs = splittable(_candidates(probe_sets, doc_sets, threshold)).join(probe_sets, "probe").join(doc_sets, "doc")
     scored = pairs.select("probe", "doc", likeness(F.col("probe_set"), F.col("doc_set"), threshold).alias("likeness"))
     matches = scored.where(F.col("likeness") >= threshold).join(probe_ids, "probe").join(doc_ids, "doc")
     return matches.select("probe_id", "doc_id", "likeness")
@@ -125,7 +123,22 @@ def _distinct_sets(rows: DataFrame, side: str) -> tuple[DataFrame, DataFrame]:
     return splittable(named.select(side, ids).distinct()), checkpoint(named.select(side, sets).distinct())
 
 
-def _prefixes(sets: DataFrame, side: str, threshold: float) -> DataFrame:
-    size = F.size(f"{side}_set")
-    prefix = F.slice(f"{side}_set", 1, size - F.floor(size * threshold).cast("int") + 1)
-    return sets.select(side, length_partition(size, threshold).alias("partition"), F.explode(prefix).alias("signature"))
+def _candidates(probe_sets: DataFrame, doc_sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of sets that would match if they shared all they can after the rarest signature that they share."""
+    counts = checkpoint(doc_sets.select(F.explode("doc_set").alias("signature")).groupBy("signature").count())
+    asked = _prefixes(probe_sets, "probe", counts, threshold)
+    asked = asked.withColumn("partition", F.explode(F.sequence(F.col("partition") - 1, F.col("partition") + 1)))
+    met = asked.join(_prefixes(doc_sets, "doc", counts, threshold), ["partition", "signature"])
+    shared = F.least("probe_left", "doc_left")
+    at_best = shared / (F.col("probe_size") + F.col("doc_size") - shared)
+    return met.where(at_best >= threshold).select("probe", "doc").distinct()
+
+
+def _prefixes(sets: DataFrame, side: str, counts: DataFrame, threshold: float) -> DataFrame:
+    """Each set's rarest signatures, with its size and how many of its signatures are left from that one on."""
+    size, left = f"{side}_size", f"{side}_left"
+    postings = sets.select(side, F.size(f"{side}_set").alias(size), F.explode(f"{side}_set").alias("signature"))
+    commonest_first = Window.partitionBy(side).orderBy(F.desc_nulls_last("count"), "signature")
+    ranked = postings.join(counts, "signature", "left").withColumn(left, F.row_number().over(commonest_first))
+    partition = length_partition(F.col(size), threshold).alias("partition")
+    return ranked.where(F.col(left) / F.col(size) >= threshold).select(side, size, left, partition, "signature")

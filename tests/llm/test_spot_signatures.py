@@ -8,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from linehouse.llm.spot_signatures import Spotter, find_matches, likeness, with_fingerprints
+from linehouse.llm.spot_signatures import Spotter, _candidates, _distinct_sets, find_matches, likeness, with_fingerprints
 from tests.building import bag
 from tests.llm.corpus import by_id, numbered, prose, words
 
@@ -62,6 +62,15 @@ def test_pruning_loses_no_match(spark, threshold, capsys):
     assert not re.search("Python|Cartesian|NestedLoop", capsys.readouterr().out)
 
 
+def test_a_footer_on_every_page_makes_no_candidates(spark):
+    dice = Random(2)
+    footer = prose(dice, 60, "south")
+    pages = with_fingerprints(numbered(spark, [f"{prose(dice, 100)} {footer}" for _ in range(200)]))
+    probe_sets, doc_sets = (_distinct_sets(pages, side)[1] for side in ("probe", "doc"))
+    pairs = bag(_candidates(probe_sets, doc_sets, 0.75))
+    assert len(pairs) == 200 and all(probe == doc for probe, doc in pairs)
+
+
 def test_case_punctuation_and_a_menu_leave_the_fingerprint_alone(spark):
     article = "The cat sat on a warm mat while the dog slept soundly"
     texts = [article, article.upper().replace(" ", ",\n"), f"{article} Home | News | Login", f"{article} in a box"]
