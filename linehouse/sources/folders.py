@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import errno
+import os
 import re
 import uuid
 
@@ -45,14 +47,19 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Make a new file appear whole or not at all. Raises if the name is taken, though that is no lock."""
+        """Make a new file appear whole or not at all. Raises if the name is taken.
+
+        Of two jobs that race for a name, one fails on HDFS and on a disk with hard links. Elsewhere both may succeed.
+        """
         draft, final = self._path(f"{name}.{uuid.uuid4().hex}.draft"), self._path(name)
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(final) or not self._fs.rename(draft, final):
+        is_ours = self._claim(draft, final)
+        self._fs.delete(draft, False)
+        if not is_ours:
             raise FileExistsError(f"{self.uri}/{name} was written by another job in the meantime")
 
     def move_in(self, source: str, name: str) -> None:
@@ -60,6 +67,21 @@ class Folder:
         if not self._fs.rename(self._path_class(source), self._path(name)):
             raise OSError(f"Cannot move {source} to {self.uri}/{name}")
 
+    def _claim(self, draft, final) -> bool:
+        """Give the draft its final name, unless that is taken."""
+        if self.uri.startswith("file:"):
+            # Renaming on a disk replaces the target, whereas linking refuses to.
+            try:
+                os.link(draft.toUri().getPath(), final.toUri().getPath())
+            except FileExistsError:
+                return False
+            except OSError as error:
+                if error.errno not in (errno.EPERM, errno.ENOTSUP, errno.ENOSYS):
+                    raise
+            else:
+                return True
+        return not self._fs.exists(final) and self._fs.rename(draft, final)
+
     def _path(self, name: str):
         return self._path_class(f"{self.uri}/{name}")
 

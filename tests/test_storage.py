@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -47,6 +48,15 @@ def test_the_later_of_two_overlapping_loads_fails(spark, filled):
     assert bag(filled.read(PRICES), "price") == {9: 1}
 
 
+def test_of_writers_that_race_for_a_name_exactly_one_gets_it(store):
+    with ThreadPoolExecutor(8) as pool:
+        for name in map(str, range(30)):
+            attempts = [pool.submit(store.folder.create_text, name, str(writer)) for writer in range(8)]
+            winners = [str(n) for n, done in enumerate(attempts) if not isinstance(done.exception(), FileExistsError)]
+            assert winners == [store.folder.read_text(name)]
+    assert len(store.folder.matching("*")) == 30
+
+
 def test_replacing_dates_also_empties_those_without_new_rows(spark, filled):
     with filled.load() as load:
         load.replace(PRICES, prices(spark, ("x", 9, FIRST)), {FIRST, SECOND})
