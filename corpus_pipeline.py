@@ -4,10 +4,17 @@ Each stage takes the session, the documents that the stage before it kept, and t
 ``benchmark`` and ``labels`` tables. All but the last return unchanged rows; the last adds their places. Stages
 treat null, empty and repeated values as their operators in ``linehouse.llm`` do, carry any further columns along,
 and turn an empty table into an empty table.
+
+As a command, it writes the shards and prints how many rows each stage kept. A stopped run resumes at its stage.
 """
 
 from __future__ import annotations
 
+import argparse
+import json
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linehouse.llm.decontamination import drop_contaminated
@@ -15,8 +22,9 @@ from linehouse.llm.jaccard_join import drop_near_duplicates
 from linehouse.llm.language import keep_languages, learn_languages
 from linehouse.llm.mixing import mix
 from linehouse.llm.queries import N_SHARDS, read_table, training_mixture
-from linehouse.llm.sharding import assign_shards
-from linehouse.session import scratch_folder
+from linehouse.llm.sharding import assign_shards, write_shards
+from linehouse.session import build_session, scratch_folder
+from linehouse.sources.folders import Folder
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +63,41 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each one's result is stored under ``spark.checkpoint.dir``."""
-    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
+    return run_stages(spark, sf_dir, scratch_folder(spark, "corpus"))["sharding"]
+
+
+def run_stages(spark: SparkSession, sf_dir: str, work_dir: str) -> dict[str, DataFrame]:
+    """Each stage's result by name, as stored under ``work_dir``. A stage that was completed there is not run again.
+
+    Every attempt writes a folder of its own, and a receipt then names it, so half a result is never read. It is an
+    error if a receipt is for another input path. Data that changed under the same path needs a new ``work_dir``.
+    """
+    work, results = Folder(spark, work_dir), {}
+    docs, origin = read_table(spark, sf_dir, "documents"), sf_dir.rstrip("/")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
-        docs = read_table(spark, folder, name)
-    return docs
+        if not work.exists(f"{name}.json"):
+            attempt = f"{name}/{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(f"{work.uri}/{attempt}")
+            work.create_text(f"{name}.json", json.dumps({"input": origin, "result": attempt}))
+        receipt = json.loads(work.read_text(f"{name}.json"))
+        if receipt["input"] != origin:
+            raise ValueError(f"{work.uri} holds {name} of {receipt['input']}, not of {origin}")
+        origin = receipt["result"]
+        docs = results[name] = spark.read.parquet(f"{work.uri}/{origin}")
+    return results
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run or resume the stages, and write the shards."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into shuffled training shards.")
+    parser.add_argument("--data", required=True, help="the folder with documents, benchmark and labels as NAME.parquet")
+    parser.add_argument("--work", required=True, help="where the stages are stored; name it again to resume")
+    parser.add_argument("--output", required=True, help="a new folder for the shards")
+    options = parser.parse_args(arguments)
+    results = run_stages(spark or build_session("corpus"), options.data, options.work)
+    write_shards(results["sharding"], options.output)
+    print(json.dumps({name: rows.count() for name, rows in results.items()}))
+
+
+if __name__ == "__main__":
+    main()

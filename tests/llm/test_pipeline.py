@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from random import Random
 
@@ -47,6 +48,28 @@ def test_the_whole_run_gives_shards_of_a_mostly_clean_mix(spark, folder):
     assert sorted(row["slot"] * 40 + row["shard"] for row in rows) == list(range(len(rows)))
 
 
+def test_a_stopped_command_resumes_at_the_stage_that_failed(spark, folder, tmp_path, monkeypatch, capsys):
+    def failing(spark, docs, sf_dir):
+        return docs.where("assert_true(doc_id < 100, 'disk full') IS NULL")
+
+    def command(data, *broken):
+        stages = [(name, failing if name in broken else stage) for name, stage in STAGES.items()]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        corpus_pipeline.main(["--data", data, "--work", f"{tmp_path}/work", "--output", f"{tmp_path}/shards"], spark)
+
+    with pytest.raises(Exception, match="disk full"):
+        command(folder, "benchmark_decontamination")
+    command(folder, "language_id", "ngram_jaccard_join")
+    monkeypatch.undo()
+    shards = spark.read.parquet(f"{tmp_path}/shards")
+    assert list(json.loads(capsys.readouterr().out).values()) == [303, 301, 300, shards.count(), shards.count()]
+    assert bag(shards.select("doc_id", *PLACES)) == bag(corpus_pipeline.run(spark, folder).select("doc_id", *PLACES))
+
+    documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(ValueError, match="holds language_id of"):
+        command(str(tmp_path))
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_a_stage_passes_awkward_rows_on_unchanged_or_drops_them(spark, folder, name):
     docs = with_clashing_columns(documents(spark, odd_rows()))
