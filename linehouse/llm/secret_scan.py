@@ -34,6 +34,12 @@ NOVEL = "novel"
 _SENSITIVE = r"(?i)key|secret|token|passw|passphrase|pwd|credential|auth|bearer|signature|session|cookie|ghp_|xox[abp]-"
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_~!@#$%^&*-]+=*")
 _PLAIN_WORD = re.compile(r"[A-Z]?[a-z]*|[A-Z]+")
+# The end of a line that announces its value on the next one, as in YAML, an open bracket or a PEM header.
+_OPEN_LINE = re.compile(r"""[-:=|>(\[\\] *\r?\n[ \t]*["']?""")
+# What separates the parts of one credential: a web token's dots, or a wrapped key's line ends, escaped or not.
+_JOINT = re.compile(r"[.:\\]|\r?\n[ \t]*")
+# A long unbroken run of letters with digits in several places, as keys have them and names seldom do.
+_KEY_LIKE = re.compile(r"(?<![A-Za-z0-9+/])(?=[A-Za-z0-9+/]{12})[A-Za-z+/]*[0-9]+[A-Za-z+/]+[0-9][A-Za-z0-9+/]*")
 
 # Words of which the names in most code are made.
 _IDENTIFIER_WORDS = """
@@ -54,9 +60,10 @@ _SPANS = "array<struct<kind string, start long, end long, novelty double>>"
 class Novelty:
     """When a string is reported for its novelty.
 
-    It has ``min_length`` characters or more and is no plain word. It reaches into the ``reach`` characters
-    after a sensitive word, on the same line. And it adds ``min_bytes_per_character`` or more to the
-    compressed size of the ``context`` characters on both sides of it.
+    A candidate has ``min_length`` characters or more and is no plain word. It reaches into the ``reach`` characters
+    after a sensitive word on the same line, or starts the next line if that one ends open within them. Or it
+    continues another candidate, as the parts of a web token and the lines of a private key do. It is reported if it
+    adds ``min_bytes_per_character`` or more to the compressed size of the ``context`` characters on both sides of it.
     """
 
     min_length: int = 12
@@ -110,21 +117,35 @@ class _Scanner:
         return sorted(found, key=lambda span: span[1])
 
     def _candidates(self, text: str) -> Iterator[tuple[int, int]]:
-        sensitive = bytearray(len(text))
-        for word in re.finditer(_SENSITIVE, text, re.ASCII):
-            reach = len(text[word.end() : word.end() + self._settings.reach].partition("\n")[0])
-            sensitive[word.end() : word.end() + reach] = b"\1" * reach
+        sensitive = self._sensitive_places(text)
         for match in _CANDIDATE.finditer(text):
             start, end = match.span()
             if end - start >= self._settings.min_length and 1 in sensitive[start:end]:
                 if not _PLAIN_WORD.fullmatch(match[0].strip("+/_~!@#$%^&*=-")):
                     yield start, end
+                    if joint := _JOINT.match(text, end):
+                        sensitive[joint.end()] = 1
+
+    def _sensitive_places(self, text: str) -> bytearray:
+        """For each character, and for the end of the text, whether a sensitive word announces it."""
+        sensitive = bytearray(len(text) + 1)
+        for word in re.finditer(_SENSITIVE, text, re.ASCII):
+            reach = len(text[word.end() : word.end() + self._settings.reach].partition("\n")[0].rstrip())
+            sensitive[word.end() : word.end() + reach] = b"\1" * reach
+            if opening := _OPEN_LINE.match(text, word.end() + reach - 1):
+                sensitive[opening.end()] = 1
+        return sensitive
 
     def _novelty(self, text: str, start: int, end: int) -> float:
-        """Other copies of the string are cut from its surroundings, or a key that is used twice would hide."""
+        """The bytes per character that the string adds to its surroundings.
+
+        Its other copies are cut from these, or a key that is used twice would hide. So is what looks like another
+        key, since a file full of them would teach the compressor their alphabet and make each seem cheap.
+        """
         candidate, width = text[start:end], self._settings.context
         before, after = text[max(start - width - len(candidate), 0) : start], text[end : end + width + len(candidate)]
-        context = (after.replace(candidate, "")[:width] + before.replace(candidate, "")[-width:]).encode()
+        around = after.replace(candidate, "")[:width] + before.replace(candidate, "")[-width:]
+        context = _KEY_LIKE.sub("", around).encode()
         return (len(self._compress(context + candidate.encode())) - len(self._compress(context))) / len(candidate)
 
 

@@ -7,6 +7,8 @@ import re
 import string
 from random import Random
 
+import pytest
+
 from linehouse.llm import queries
 from linehouse.llm.secret_scan import common_identifiers, scan_secrets
 from tests.building import records
@@ -48,6 +50,31 @@ def test_generated_keys_that_no_pattern_knows_are_found(spark):
     assert [found[:1] for found in spans(spark, texts)] == [[("novel", key)] for key in keys]
 
 
+@pytest.mark.parametrize("letters", [string.ascii_letters + "+/", string.ascii_lowercase], ids=["base64", "base36"])
+def test_keys_do_not_hide_among_other_keys(spark, letters):
+    dice = Random(2)
+    keys = ["".join(dice.choices(letters + string.digits, k=32)) for _ in range(40)]
+    assert spans(spark, ["\n".join(f"SIGNING_KEY = {key}" for key in keys)]) == [[("novel", key) for key in keys]]
+
+
+def test_every_part_of_a_credential_is_found_also_on_the_following_lines(spark):
+    dice = Random(1)
+    parts = ["".join(dice.choices(string.ascii_letters + string.digits, k=64)) for _ in range(12)]
+    wrapped = ["-----BEGIN MADE-UP KEY-----", *parts, "-----END MADE-UP KEY-----"]
+    expected = {
+        "\n".join(wrapped): parts,
+        "\r\n  ".join(wrapped) + "\r\n": parts,
+        "\\n".join(wrapped): [f"n{part}" for part in parts],
+        f"Authorization: Bearer {'.'.join(parts[:3])}.": parts[:3],
+        f"passphrase: |\n  {parts[0]}\npicture: {parts[1]}": parts[:1],
+        CODE.format(f'signing_key = (\n        "{parts[0]}"\n    )'): parts[:1],
+        f"They lost the key.\n{parts[0]}": [],
+        f"key:\n\n{parts[0]}": [],
+        "key:\n": [],
+    }
+    assert spans(spark, list(expected)) == [[("novel", part) for part in found] for found in expected.values()]
+
+
 def test_names_placeholders_and_strings_outside_a_sensitive_context_are_left_alone(spark):
     lines = [
         "auth = load_default_credentials_provider()",
