@@ -41,6 +41,8 @@ def tune(spark: SparkSession) -> SparkSession:
         "spark.sql.execution.replaceHashWithSortAgg": "true",
         # Listing a day folder is too little work for a task of its own.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        # Each start of a stream clones the session. Isolated, it would compile its code and start Python workers anew.
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
