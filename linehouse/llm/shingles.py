@@ -78,7 +78,7 @@ def shared_shingles(texts: DataFrame, described: DataFrame, n_postings: int, n_w
 
     A shingle's commonness is the bit length of its number of owners, and its leader is the smallest of them.
     Postings travel packed, with 31 bits of their hash, to buckets of about a million. Shingles that collide
-    there are taken for one, which can only overstate what is shared.
+    there are taken for one, and a repeated row counts each time, which can only overstate what is shared.
 
     The postings of a hot shingle are spread over all buckets by their owners; its commonness and leader are
     settled beforehand. Counts of hot shingles are exact, and come with ``n_led``: how many their leader leads.
@@ -147,12 +147,27 @@ def _pack_postings(
             yield pa.record_batch(list(map(pa.array, zip(*rows))), ["bucket", "owners", "repeats", "codes"])
 
 
-def _count_bucket(postings: pa.Table, hot: _HotShingles) -> pa.Table:
+def _unpack_postings(postings: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """A bucket's ascending codes, and their owners.
+
+    Repeats of a row have one owner, so their hot postings all meet here, and are kept once. Plain ones all stay,
+    since equal codes of one owner may be different shingles.
+    """
+
     def unpacked(name: str, kind: type) -> np.ndarray:
         return np.frombuffer(b"".join(postings[name].to_pylist()), kind)
 
-    codes, order = _sorted_with_order(unpacked("codes", np.uint32))
-    owners = np.repeat(unpacked("owners", np.int64), unpacked("repeats", np.uint32))[order]
+    owners, numbers = np.unique(unpacked("owners", np.int64), return_inverse=True)
+    numbers = np.repeat(numbers.astype(np.uint64), unpacked("repeats", np.uint32))
+    paired = np.sort((unpacked("codes", np.uint32).astype(np.uint64) << np.uint64(32)) | numbers)
+    codes = (paired >> np.uint64(32)).astype(np.uint32)
+    kept = codes >= _FIRST_PLAIN_CODE
+    kept[run_bounds(paired)[:-1]] = True
+    return codes[kept], owners[paired[kept].astype(np.uint32)]
+
+
+def _count_bucket(postings: pa.Table, hot: _HotShingles) -> pa.Table:
+    codes, owners = _unpack_postings(postings)
     runs = run_bounds(codes)
     codes, lengths = codes[runs[:-1]], np.diff(runs)
     commonness, leaders = np.frexp(lengths)[1], np.minimum.reduceat(owners, runs[:-1])

@@ -90,6 +90,15 @@ def test_a_flood_of_near_copies_is_linked_without_comparing_its_pairs(spark, mon
     assert bag(link_documents(flood), *RESULT[1:]) == {(57, 0, 19_999): 20_000}
 
 
+def test_repeated_rows_are_not_linked_by_a_shared_footer(spark):
+    dice = Random(3)
+    footer = words(dice, 60)
+    texts = [" ".join(words(dice, count) + footer) for count in [100] * 8 + [2] * 3]
+    docs = numbered(spark, texts)
+    expected = Counter((number % len(texts), *rest) for number, *rest in brute_force(texts * 2))
+    assert bag(link_documents(docs.union(docs).coalesce(1)), *RESULT) == expected
+
+
 def test_exactly_three_quarters_link_and_less_does_not(spark):
     text = words(Random(1), 12)
     linked = link_documents(numbered(spark, [" ".join(text[:size]) for size in (12, 10, 8)]))
