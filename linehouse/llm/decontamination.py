@@ -1,17 +1,17 @@
 """Find copies of benchmark items in a corpus, also edited ones, by seeding and aligning.
 
-One pass counts in how many documents each word n-gram of the benchmark occurs. The rare ones are seeds. A
-second pass joins every document's n-grams with the seeds, and aligns the passage around each hit with the
-seed's item by Smith-Waterman. Neither pass shuffles or stores the corpus: the benchmark goes to the tasks, in blocks
-of a measured size if it is large.
+Every word n-gram of the benchmark is a seed, however common. One pass joins each document's n-grams with the seeds,
+and aligns the passage around each hit with the seed's item by Smith-Waterman, equal passages of a batch only once.
+It neither shuffles nor stores the corpus: the benchmark goes to the tasks, in blocks of a measured size if it is large.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -21,10 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linehouse.llm.alignment import MATCH, Pieces, best_alignments
-from linehouse.llm.arrays import HashLookup, bounds_of, owners_of, ranges, run_bounds, tally
+from linehouse.llm.arrays import HashLookup, owners_of, ranges, run_bounds, tally
 from linehouse.llm.frames import unused_name
-from linehouse.llm.memory import map_batches
-from linehouse.llm.texts import ALPHANUMERIC, Hashes, ngram_hashes, portions, text_function, word_hashes
+from linehouse.llm.texts import ALPHANUMERIC, Hashes, ngram_hashes, text_function, word_hashes
 from linehouse.operators.joins import measured
 from linehouse.session import checkpoint, checkpoint_with
 
@@ -36,9 +35,7 @@ _PAIRS_AT_ONCE = 1 << 19
 class Matching:
     """What makes a seed, and what makes a leak.
 
-    An n-gram of ``seed_words`` words is common, and so no seed of an item, if the documents that have it
-    outnumber those with the item's median n-gram by more than ``common_share`` of the corpus. Rarity is thus
-    relative: an item keeps at least half of its n-grams as seeds, however often it has leaked.
+    Any ``seed_words`` words in a row are a seed, so a text's leaks do not depend on the other texts.
 
     An aligned word scores 2, and a changed, added or missing one -1. A passage is a leak from ``min_similarity``
     times the score of a perfect copy. But the worth of ``enough_words`` unchanged words always suffices, and less
@@ -46,7 +43,6 @@ class Matching:
     """
 
     seed_words: int = 3
-    common_share: float = 1e-3
     min_similarity: float = 0.5
     min_words: int = 8
     enough_words: int = 13
@@ -66,7 +62,7 @@ def find_leaks(
     none. Words are runs of letters and digits, in lower case. Repeated items count once, an item may have a
     null id, and one that is shorter than a seed matches nothing.
 
-    A task holds about ``block_bytes`` of items. Every further block takes another two passes, of which only the
+    A task holds about ``block_bytes`` of items. Every further block takes another pass, of which only the
     leaks are stored. These join their texts at the end, by a broadcast if they are few enough.
     """
     return _with_leaks(docs, "leaks", benchmark, matching, block_bytes)
@@ -87,9 +83,7 @@ def _with_leaks(docs: DataFrame, name: str, benchmark: DataFrame, matching: Matc
         if number:
             leaking = docs.select("text", leaks.alias("leaks")).where(F.size("leaks") > 0)
             stored.append(checkpoint(leaking.select(digest.alias("digest"), "leaks").dropDuplicates(["digest"])))
-        items = _Items(block, matching)
-        seeds = items.rare_ngrams(*_document_counts(docs, items))
-        leaks = text_function(partial(items.leaks, seeds), _LEAKS)("text")
+        leaks = text_function(_Items(block, matching).leaks, _LEAKS)("text")
     if not stored:
         return docs.withColumn(name, F.sort_array(leaks))
 
@@ -135,6 +129,10 @@ class _Items:
         self.items, self.places = items[order], order - ngrams.bounds[items[order]]
         runs = run_bounds(ngrams.values[order])
         self.kinds, self.lookup = owners_of(runs), HashLookup(ngrams.values[order[runs[:-1]]])
+        # Where an item repeats an n-gram, the passages of its first and last place cover those of the others.
+        repeats, needed = (np.diff(self.kinds) == 0) & (np.diff(self.items) == 0), np.ones(len(order), bool)
+        needed[1:-1] = ~(repeats[:-1] & repeats[1:])
+        self.seeds = np.flatnonzero(needed)
 
     def hits(self, words: Hashes) -> _Hits:
         ngrams = ngram_hashes(words, self.matching.seed_words)
@@ -142,22 +140,10 @@ class _Items:
         texts = np.searchsorted(ngrams.bounds, found, "right") - 1
         return _Hits(texts, found - ngrams.bounds[texts], kinds)
 
-    def rare_ngrams(self, counts: np.ndarray, n_documents: int) -> np.ndarray:
-        """The ascending entries of the list that are seeds, given how many documents have each n-gram."""
-        counts = counts[self.kinds]
-        sizes = np.bincount(self.items)
-        middles = (bounds_of(sizes)[:-1] + sizes // 2)[self.items]
-        medians = counts[np.lexsort((counts, self.items))][middles]
-        rare = counts <= medians + math.ceil(self.matching.common_share * n_documents)
-        # Where an item repeats an n-gram, the passages of its first and last place cover those of the others.
-        repeats = (np.diff(self.kinds) == 0) & (np.diff(self.items) == 0)
-        rare[1:-1] &= ~(repeats[:-1] & repeats[1:])
-        return np.flatnonzero(rare)
-
-    def leaks(self, seeds: np.ndarray, texts: pa.Array) -> pa.ListArray:
+    def leaks(self, texts: pa.Array) -> pa.ListArray:
         words = _words(texts)
         hits = self.hits(words)
-        found = np.hstack([self._best_passages(portion, hits, words) for portion in self._portions(seeds, hits)])
+        found = np.hstack([self._best_passages(portion, hits, words) for portion in self._portions(hits)])
         owners, items, scores, firsts, ends = found[:, np.argsort(found[0])]
         fields = {
             "item_id": self.ids.take(items),
@@ -174,13 +160,13 @@ class _Items:
         first, end = (np.searchsorted(seeds, np.searchsorted(self.kinds, kinds, side)) for side in ("left", "right"))
         return seeds[ranges(first, end - first)], end - first
 
-    def _portions(self, seeds: np.ndarray, hits: _Hits) -> list[np.ndarray]:
+    def _portions(self, hits: _Hits) -> list[np.ndarray]:
         """Cut the seeds that were hit, between items, so that a portion makes a bounded number of pairs with hits.
 
         A page of questions from one template hits every item of that template with every question.
         """
         kinds, n_hits = tally(hits.kinds)
-        met, n_seeds = self._seeds_of(seeds, kinds)
+        met, n_seeds = self._seeds_of(self.seeds, kinds)
         n_pairs = np.bincount(self.items[met], np.repeat(n_hits, n_seeds))
         numbers = (n_pairs.cumsum() // _PAIRS_AT_ONCE)[self.items[met]]
         return [met[numbers == number] for number in np.unique(numbers)] or [met]
@@ -189,16 +175,24 @@ class _Items:
         """Five rows with a column per leak: text, item, score, first word and end."""
         owners, items, starts, ends = self._passages(seeds, hits, words)
         sizes = self.words.sizes[items]
-        scores, firsts, lasts = best_alignments(
-            Pieces(self.words.values, self.words.bounds[items], sizes),
-            Pieces(words.values, words.bounds[owners] + starts, ends - starts),
-        )
+        passages = Pieces(words.values, words.bounds[owners] + starts, ends - starts)
+        scores, firsts, lasts = self._alignments(items, passages)
         pairs = owners * len(self.ids) + items
         order = np.lexsort((-scores, pairs))
         best = order[run_bounds(pairs[order])[:-1]]
         best = best[scores[best] >= self.matching.required_scores(sizes[best])]
         return np.stack([owners, items, scores, starts + firsts, starts + lasts])[:, best]
 
+    def _alignments(self, items: np.ndarray, passages: Pieces) -> np.ndarray:
+        """``best_alignments`` of each item with its passage. Equal pairs are aligned once and share the result."""
+        words, starts, sizes = passages
+        digests = (hashlib.sha256(words[start:end]).digest() for start, end in zip(starts, starts + sizes))
+        seen = {}
+        firsts = [seen.setdefault(pair, number) for number, pair in enumerate(zip(items.tolist(), digests))]
+        distinct, which = np.unique(np.array(firsts, np.intp), return_inverse=True)
+        chosen = Pieces(self.words.values, self.words.bounds[items[distinct]], self.words.sizes[items[distinct]])
+        return best_alignments(chosen, Pieces(words, starts[distinct], sizes[distinct]))[:, which]
+
     def _passages(self, seeds: np.ndarray, hits: _Hits, words: Hashes) -> tuple[np.ndarray, ...]:
         """Text, item, start and end of each stretch where a seed puts its item, widened by half the item's size."""
         entries, n_seeds = self._seeds_of(seeds, hits.kinds)
@@ -211,21 +205,3 @@ class _Items:
         apart = np.ones(len(order) + 1, bool)
         apart[1:-1] = (texts[1:] != texts[:-1]) | (items[1:] != items[:-1]) | (starts[1:] > ends[:-1])
         return texts[apart[:-1]], items[apart[:-1]], starts[apart[:-1]], ends[apart[1:]]
-
-
-def _document_counts(docs: DataFrame, items: _Items) -> tuple[np.ndarray, int]:
-    """In how many documents each distinct n-gram of the items occurs, and how many documents there are."""
-    n_kinds = len(items.lookup.ordered)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(n_kinds + 1, np.int64)
-        for part in (batch["text"][rows] for batch in batches for rows in portions(batch["text"])):
-            texts, _, kinds = items.hits(_words(part))
-            np.add.at(counts, tally(kinds * len(part) + texts)[0] // len(part), 1)
-            counts[n_kinds] += len(part)
-        yield pa.record_batch({"kind": np.flatnonzero(counts), "count": counts[counts > 0]})
-
-    totals = map_batches(docs.select("text"), count, "kind long, count long").groupBy("kind").sum("count").toArrow()
-    counts = np.zeros(n_kinds + 1, np.int64)
-    counts[totals[0].to_numpy()] = totals[1].to_numpy()
-    return counts[:n_kinds], int(counts[n_kinds])

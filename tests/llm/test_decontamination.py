@@ -63,12 +63,25 @@ def test_exact_edited_and_partial_copies_are_scored_and_located(spark):
     assert set(bag(drop_contaminated(docs, items), "doc_id")) == {4, 5}
 
 
-def test_an_item_that_leaked_everywhere_is_caught_but_a_stock_phrase_is_no_leak(spark):
+def test_an_item_that_leaked_everywhere_is_caught_also_in_part_but_a_short_stock_phrase_is_no_leak(spark):
     dice = Random(2)
     phrase, popular, question = (" ".join(words(dice, count, "south")) for count in (15, 30, 30))
     texts = [f"{prose(dice, 50)} {insert}" for insert in [popular] * 30 + [phrase] * 30 + [f"{phrase} {question}"]]
+    texts += [" ".join([prose(dice, 50), *phrase.split()[:12]]) for _ in range(30)]
     items = benchmark(spark, [(1, popular), (2, f"{phrase} {question}")])
-    assert leaked_items(numbered(spark, texts), items) == [[1]] * 30 + [[]] * 30 + [[2]]
+    assert leaked_items(numbered(spark, texts), items) == [[1]] * 30 + [[2]] * 31 + [[]] * 30
+
+
+@pytest.mark.parametrize("n_copies", [1, 1000])
+def test_an_edited_copy_is_flagged_alike_however_often_it_occurs(spark, n_copies):
+    dice = Random(5)
+    item = words(dice, 40, "south")
+    # The edits are made up for the test.
+    copy = ["changed" if place % 5 == 2 else word for place, word in enumerate(item)]
+    starts = [number % 50 for number in range(n_copies)]
+    docs = numbered(spark, [" ".join(words(dice, start) + copy) for start in starts])
+    found = by_id(find_leaks(docs, benchmark(spark, [(7, " ".join(item))])), "leaks")
+    assert [[tuple(leak.values()) for leak in leaks] for leaks in found] == [[(7, 56, 0.7, n, n + 40)] for n in starts]
 
 
 @pytest.mark.parametrize("block_bytes", [300, 1 << 20])
@@ -103,9 +116,8 @@ def test_further_blocks_store_no_texts_and_keep_awkward_rows(spark):
 )
 def test_millions_of_seed_hits_in_one_text_take_little_memory(items, text):
     block = _Items(pa.table({"item_id": range(len(items)), "text": items}), Matching())
-    seeds = block.rare_ngrams(np.ones(len(block.kinds), np.int64), 1)
     tracemalloc.start()
-    found = block.leaks(seeds, pa.array([items[-1], "", text])).to_pylist()
+    found = block.leaks(pa.array([items[-1], "", text])).to_pylist()
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     expected = [{n for n, item in enumerate(items) if item in whole} for whole in (items[-1], "", text)]
