@@ -3,8 +3,8 @@
 Each document gets a rate, its expected number of copies in the mix. A domain's expected tokens are the sum of
 rate times tokens times posterior, which is linear in the rates. Projected gradient descent finds rates from 0
 to a cap that bring these totals as near to their targets as least squares can. Sources are further groups,
-with certain membership. A step is one aggregation over a narrow table; only the groups' totals are collected.
-Executors run built-in functions only.
+with certain membership. A step is one aggregation over a narrow table. The sources' targets and misses stay in a
+table, however many they are, and only sums by domain are collected. Executors run built-in functions only.
 """
 
 from __future__ import annotations
@@ -13,18 +13,20 @@ import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linehouse.llm.domains import DomainModel, tokens
 from linehouse.llm.frames import constant, row_key, unused_name, with_results
-from linehouse.session import checkpoint, checkpoint_with
+from linehouse.operators.joins import measured
+from linehouse.session import checkpoint, checkpoint_with, scratch_folder
 
 logger = logging.getLogger(__name__)
 
-_STEPS = "array<struct<momentum double, domains array<double>, sources array<double>>>"
+_STEPS = "array<struct<momentum double, domains array<double>>>"
 _STEPS_PER_CHECKPOINT = 8
 _ROWS_PER_TASK = 1_000_000
 
@@ -35,32 +37,34 @@ class Mixture:
 
     It has ``size`` times the tokens of the corpus, divided among the ``domains`` in proportion to their weights.
     The listed ``sources`` get their shares of it, which sum to 1 at most. Other and null sources get what is left.
-    No document has a rate above ``max_rate``.
+    They are a mapping, or a table of ``source`` and ``share``. No document has a rate above ``max_rate``.
     """
 
     domains: Mapping[str, float]
-    sources: Mapping[str, float] = field(default_factory=dict)
+    sources: Mapping[str, float] | DataFrame = field(default_factory=dict)
     size: float = 1.0
     max_rate: float = math.inf
 
     def __post_init__(self):
-        numbers = [*self.domains.values(), *self.sources.values(), self.size, self.max_rate]
-        if min(numbers) < 0 or not any(self.domains.values()) or sum(self.sources.values()) > 1 + 1e-9:
+        if isinstance(self.sources, DataFrame):
+            least, total = self.sources.agg(F.zeroifnull(F.min("share")), F.zeroifnull(F.sum("share"))).first()
+        else:
+            least, total = min(self.sources.values(), default=0), sum(self.sources.values())
+        numbers = [*self.domains.values(), least, self.size, self.max_rate]
+        if min(numbers) < 0 or not any(self.domains.values()) or total > 1 + 1e-9:
             raise ValueError("A mixture needs a domain with weight, no negative number, and source shares up to 1")
 
 
-def tempered_shares(docs: DataFrame, power: float = 0.5, max_sources: int = 1000) -> dict[str, float]:
-    """Shares for the ``max_sources`` largest sources, in proportion to their bytes of text to the ``power``.
+def tempered_shares(docs: DataFrame, power: float = 0.5) -> DataFrame:
+    """Every ``source`` that has text with its ``share``, in proportion to its bytes of text to the ``power``.
 
-    A power under 1 keeps a dominant source from drowning the others. All further sources, and null, count as
-    one more, whose share is left over.
+    A power under 1 keeps a dominant source from drowning the others. Null counts as one more source, whose share
+    is left over.
     """
     sizes = docs.groupBy("source").agg(F.sum(F.octet_length("text")).alias("size")).where(F.col("size") > 0)
-    sizes, (n_bytes,) = checkpoint_with(sizes, F.zeroifnull(F.sum("size")))
-    largest = dict(sizes.dropna().orderBy(F.desc("size"), "source").limit(max_sources).collect())
-    rest = n_bytes - sum(largest.values())
-    total = sum(size**power for size in [*largest.values(), rest] if size)
-    return {source: size**power / total for source, size in largest.items()}
+    weights = sizes.select("source", F.pow("size", float(power)).alias("weight"))
+    weights, (total,) = checkpoint_with(weights, F.ifnull(F.sum("weight"), F.lit(1.0)))
+    return weights.where(F.isnotnull("source")).select("source", (F.col("weight") / total).alias("share"))
 
 
 def fit_rates(docs: DataFrame, model: DomainModel, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -89,9 +93,8 @@ def _rates(docs: DataFrame, model: DomainModel, mixture: Mixture, seed: int) ->
     unknown = set(mixture.domains) - set(model.domains)
     if unknown:
         raise ValueError(f"The model does not know the domains {', '.join(sorted(unknown))}")
-    slots = constant({source: slot for slot, source in enumerate(mixture.sources)}, "map<string, int>")
-    slot = F.ifnull(slots[F.col("source").cast("string")], F.lit(len(mixture.sources)))
-    split = docs.select(_key().alias("key"), "source", slot.alias("slot"), tokens(F.col("text")).alias("words"))
+    name = F.col("source").cast("string").alias("name")
+    split = docs.select(_key().alias("key"), "source", name, tokens(F.col("text")).alias("words"))
     members = split.withColumns({"n_tokens": F.size("words").cast("long"), "shares": model.posteriors(F.col("words"))})
     fitted = _descend(members.drop("words"), model.domains, mixture)
 
@@ -110,36 +113,31 @@ def _descend(
     one step would do. Steps have Nesterov's momentum, which starts anew when the loss rises. The descent ends when
     the misses, or what a step changed of them, are within ``tolerance`` of the mix's size.
     """
-    n_domains, n_sources = len(domains), len(mixture.sources)
     start = F.lit(float(min(mixture.size, mixture.max_rate)))
     state, (n_rows,) = checkpoint_with(members.withColumn("rates", _pair(start, start)), F.count("*"))
     saved = state = state.coalesce(max(n_rows // _ROWS_PER_TASK, state.sparkSession.sparkContext.defaultParallelism))
 
-    overlaps = _overlaps(state, n_domains, n_sources)
-    supply = overlaps[:n_domains].sum(axis=0)
-    n_tokens = max(supply[:n_domains].sum(), 1)
-    weights = np.array([mixture.domains.get(domain, 0) for domain in domains]) / sum(mixture.domains.values())
-    targets = mixture.size * n_tokens * np.array([*weights, *mixture.sources.values()])
-    whitening = np.linalg.pinv(overlaps, 1e-9, hermitian=True)
-
-    def norm(misses: np.ndarray) -> float:
-        return math.sqrt(max(misses @ whitening @ misses, 0) / n_tokens)
-
-    now = before = min(mixture.size, mixture.max_rate) * supply - targets
-    steps, streak, after_steps = [], 0, _after_steps(n_domains, mixture.max_rate)
+    targets = _Targets(state, domains, mixture)
+    now = before = targets.misses(state, targets.sources)
+    steps, streak, after_steps = [], 0, _after_steps(len(domains), mixture.max_rate)
     for number in range(max_steps):
-        if norm(now) <= tolerance * mixture.size or number and norm(now - before) <= tolerance * mixture.size:
-            logger.info("The rates settled after %d step(s), %.2g away from the targets", number, norm(now))
+        change = targets.norm(now.domains - before.domains, now.source_change)
+        if now.norm <= tolerance * mixture.size or number and change <= tolerance * mixture.size:
+            logger.info("The rates settled after %d step(s), %.2g away from the targets", number, now.norm)
             return state
+        sources = now.sources
         if len(steps) == _STEPS_PER_CHECKPOINT:
-            saved, steps = checkpoint(state), []
+            saved, steps, sources = checkpoint(state), [], sources.withColumn("pulls", _no_pulls())
         momentum = streak / (streak + 3)
         # Rounding hides the order in which tasks add up, so that every run takes the same steps.
-        pull = (whitening @ (now + momentum * (now - before))).round(7).tolist()
-        steps.append({"momentum": momentum, "domains": pull[:n_domains], "sources": [*pull[n_domains:], 0.0]})
-        state = saved.withColumn("steps", constant(steps, _STEPS)).withColumn("rates", after_steps).drop("steps")
-        before, now = now, _totals(state, n_domains, n_sources) - targets
-        streak = streak + 1 if norm(now) <= norm(before) else 0
+        pull = (targets.whitening @ (now.domains + momentum * (now.domains - before.domains))).round(7).tolist()
+        ahead = F.col("now") + momentum * (F.col("now") - F.col("before"))
+        sources = measured(sources.withColumn("pulls", F.array_append("pulls", F.round(ahead - _by_mean(pull), 7))))
+        steps.append({"momentum": momentum, "domains": pull})
+        state = saved.join(sources.select("name", "pulls"), "name", "left").withColumn("steps", constant(steps, _STEPS))
+        state = state.withColumn("rates", after_steps).drop("steps", "pulls")
+        before, now = now, targets.misses(state, sources)
+        streak = streak + 1 if now.norm <= before.norm else 0
     raise RuntimeError(f"The rates have not settled after {max_steps} steps")
 
 
@@ -147,36 +145,120 @@ def _pair(now: Column, before: Column) -> Column:
     return F.struct(now.alias("now"), before.alias("before"))
 
 
+def _no_pulls() -> Column:
+    return F.array().cast("array<double>")
+
+
+def _by_mean(values: list[float]) -> Column:
+    """The sum of one value per domain, weighted by a source's ``mean`` posteriors."""
+    return sum(F.col("mean")[number] * value for number, value in enumerate(values))
+
+
 def _after_steps(n_domains: int, max_rate: float) -> Column:
     """A row's ``rates`` after the ``steps``. Each moves against the row's gradient and projects onto the bounds."""
 
-    def take(rates: Column, step: Column) -> Column:
+    def take(rates: Column, both: Column) -> Column:
+        step, by_source = both["steps"], F.zeroifnull(both["pulls"])
         by_domain = sum(F.col("shares")[number] * step["domains"][number] for number in range(n_domains))
         ahead = rates["now"] + step["momentum"] * (rates["now"] - rates["before"])
-        moved = ahead - by_domain - step["sources"][F.col("slot")]
+        moved = ahead - by_domain - by_source
         return _pair(F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate))), rates["now"])
 
-    return F.aggregate("steps", "rates", take)
+    return F.aggregate(F.arrays_zip("steps", F.coalesce("pulls", _no_pulls()).alias("pulls")), "rates", take)
+
 
+class _Misses(NamedTuple):
+    """How far some rates are from the targets.
 
-def _totals(state: DataFrame, n_domains: int, n_sources: int) -> np.ndarray:
-    """The expected tokens of each domain, and then of each listed source."""
-    cells = _by_source(state, [f"rates.now * shares[{number}]" for number in range(n_domains)], n_sources)
-    return np.concatenate([cells.sum(axis=0), cells[:n_sources].sum(axis=1)])
+    ``sources`` has the miss of each one's mean rate, ``now`` and a step ``before``, and ``source_change`` sums the
+    squared differences of these over the tokens. ``domains`` would still be missed if the sources were all met.
+    """
 
+    sources: DataFrame
+    source_change: float
+    domains: np.ndarray
+    norm: float
 
-def _overlaps(state: DataFrame, n_domains: int, n_sources: int) -> np.ndarray:
-    """For every two groups, the sum over the documents of their tokens times both memberships."""
-    products = [f"shares[{one}] * shares[{other}]" for one, other in np.ndindex(n_domains, n_domains)]
-    cells = _by_source(state, products, n_sources).reshape(-1, n_domains, n_domains)
-    across = cells[:n_sources].sum(axis=2)
-    return np.block([[cells.sum(axis=0), across.T], [across, np.diag(across.sum(axis=1))]])
 
+class _Targets:
+    """The expected tokens that each group should have, and how the groups overlap.
+
+    No two sources overlap, so their block of the overlap matrix is diagonal and is eliminated row by row in Spark.
+    What is left to invert, its Schur complement, has only a row and a column for each domain.
+    """
 
-def _by_source(state: DataFrame, values: list[str], n_sources: int) -> np.ndarray:
-    """Sums of SQL values times the tokens: a row for each listed source, and a last one for all others."""
-    sums = state.groupBy("slot").agg(*(F.expr(f"sum({value} * n_tokens)") for value in values))
-    cells = np.zeros((n_sources + 1, len(values)))
-    for slot, *row in sums.coalesce(1).collect():
-        cells[slot] = row
-    return cells
+    def __init__(self, state: DataFrame, domains: Sequence[str], mixture: Mixture):
+        n = len(domains)
+        sources, n_sources, asked, (overlaps, explained, gram) = _describe_sources(state, mixture, n)
+        self.n_tokens, self._n_tasks = max(overlaps.sum(), 1), n_sources // _ROWS_PER_TASK + 1
+        values, vectors = np.linalg.eigh(overlaps - explained)
+        free = values > 1e-9 * self.n_tokens
+        self.whitening = vectors[:, free] / values[free] @ vectors[:, free].T
+
+        budget = float(mixture.size * self.n_tokens)
+        weights = np.array([mixture.domains.get(domain, 0) for domain in domains]) / sum(mixture.domains.values())
+        # Where the sources' totals fix those of domains, the targets of both give way by least squares.
+        fixed = vectors[:, ~free]
+        excess = budget * fixed @ np.linalg.solve(fixed.T @ (np.eye(n) + gram) @ fixed, fixed.T @ (weights - asked))
+        self.domains = budget * weights - excess
+        wanted = (budget * F.col("share") + _by_mean(excess.tolist())) / F.col("supply")
+        listed = sources.where(F.isnotnull("share")).select("name", "supply", "mean", wanted.alias("wanted"))
+        self.sources = measured(listed.withColumns({"now": F.lit(0.0), "pulls": _no_pulls()}))
+
+    def norm(self, domains: np.ndarray, source_squares: float) -> float:
+        return math.sqrt(max(domains @ self.whitening @ domains + source_squares, 0) / self.n_tokens)
+
+    def misses(self, state: DataFrame, sources: DataFrame) -> _Misses:
+        numbers = range(len(self.domains))
+        totals = state.groupBy("name").agg(_token_sums([f"rates.now * shares[{n}]" for n in numbers]).alias("totals"))
+        miss = sum(F.col("totals")[n] for n in numbers) / F.col("supply") - F.col("wanted")
+        table = totals.join(sources, "name", "left").withColumn("before", F.col("now")).withColumn("now", miss)
+        terms = [f"totals[{n}] - zeroifnull(supply * now * mean[{n}])" for n in numbers]
+        terms += ["supply * now * now", "supply * pow(now - before, 2)"]
+        table, (*reached, squares, change) = _stored_with_sums(table.coalesce(self._n_tasks), terms)
+        domains = np.array(reached) - self.domains
+        return _Misses(table.where(F.isnotnull("wanted")).drop("totals"), change, domains, self.norm(domains, squares))
+
+
+def _describe_sources(state: DataFrame, mixture: Mixture, n: int) -> tuple[DataFrame, int, np.ndarray, np.ndarray]:
+    """Each source's ``supply`` of tokens, ``mean`` posteriors and ``share``, then their number and sums by domain.
+
+    The vector is what the listed sources' shares bring of each of the ``n`` domains. The three matrices sum products
+    of two domains: of the posteriors by token, of the listed sources' means by token, and of these means by source.
+    """
+    shares, pairs = mixture.sources, list(np.ndindex(n, n))
+    if not isinstance(shares, DataFrame):
+        entries = F.explode(constant(dict(shares), "map<string, double>")).alias("source", "share")
+        shares = state.sparkSession.range(1).select(entries)
+    shares = shares.groupBy(F.col("source").cast("string").alias("name")).agg(F.sum("share").alias("share"))
+    by_source = state.where(F.col("n_tokens") > 0).groupBy("name")
+    sources = by_source.agg(
+        F.sum("n_tokens").alias("supply"),
+        F.array(*(F.expr(f"sum(shares[{one}] * n_tokens) / sum(n_tokens)") for one in range(n))).alias("mean"),
+        _token_sums([f"shares[{one}] * shares[{other}]" for one, other in pairs]).alias("products"),
+    )
+    means = [f"if(share is null, 0, mean[{one}] * mean[{other}])" for one, other in pairs]
+    terms = [f"share * mean[{one}]" for one in range(n)] + [f"products[{number}]" for number in range(n * n)]
+    terms += [f"supply * {product}" for product in means] + means
+    sources, (n_sources, *sums) = checkpoint_with(sources.join(shares, "name", "left"), F.count("*"), *map(_sum, terms))
+    return sources, n_sources, np.array(sums[:n]), np.reshape(sums[n:], (3, n, n))
+
+
+def _token_sums(values: list[str]) -> Column:
+    """An array of the sums of SQL values times the tokens."""
+    return F.array(*(_sum(f"{value} * n_tokens") for value in values))
+
+
+def _sum(term: str) -> Column:
+    return F.expr(f"zeroifnull(sum({term}))")
+
+
+def _stored_with_sums(table: DataFrame, terms: list[str]) -> tuple[DataFrame, list[float]]:
+    """The table as read back from Parquet, and sums of SQL terms over it.
+
+    A checkpoint would keep Spark's estimate of its size, whose digits double with the joins of every step.
+    """
+    spark, observation = table.sparkSession, Observation()
+    folder = scratch_folder(spark, "sources")
+    table.observe(observation, *(_sum(term).alias(f"_{n}") for n, term in enumerate(terms))).write.parquet(folder)
+    return spark.read.schema(table.schema).parquet(folder), [observation.get[f"_{n}"] for n in range(len(terms))]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from linehouse.llm import queries
 from linehouse.llm.domains import DomainModel, learn_domains
 from linehouse.llm.mixing import Mixture, fit_rates, mix, tempered_shares
+from linehouse.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.building import bag, records
 from tests.llm.corpus import documents, numbered, words
 
@@ -83,10 +84,33 @@ def test_the_mix_repeats_and_drops_rows_alike_in_every_run(docs, model):
     assert tokens["code"] / tokens.total() == pytest.approx(0.5, abs=0.04)
 
 
-def test_tempering_flattens_the_sources_and_pools_the_small_ones(spark):
+def test_tempering_flattens_all_sources_and_leaves_a_share_for_null(spark):
     sizes = {"a": 900, "b": 100, "c": 16, None: 84, "empty": 0}
     docs = documents(spark, ({"source": source, "text": "x" * size} for source, size in sizes.items()))
-    assert tempered_shares(docs, power=0.5, max_sources=2) == pytest.approx({"a": 0.6, "b": 0.2})
+    total = 30 + 10 + 4 + math.sqrt(84)
+    expected = {"a": 30 / total, "b": 10 / total, "c": 4 / total}
+    assert dict(tempered_shares(docs, power=0.5).collect()) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("broadcast_limit", [-1, 1 << 26])
+def test_each_of_thousands_of_sources_gets_its_own_tempered_share(spark, settings, broadcast_limit):
+    settings({BROADCAST_LIMIT_SETTING: str(broadcast_limit)})
+    sizes = {f"site{number}": 1 + number % 7 for number in range(5000)}
+    docs = documents(spark, ({"source": source, "text": "a " * size} for source, size in sizes.items()))
+    single = DomainModel(("x",), [["a"]], [0.0], [[[0.0] * 6] * 2])
+    rated = fit_rates(docs, single, Mixture({"x": 1}, tempered_shares(docs, power=0.8), size=0.6, max_rate=1))
+    scale = 0.6 * sum(sizes.values()) / sum(size**0.8 for size in sizes.values())
+    rates = dict(rated.select("source", "rate").collect())
+    assert max(abs(rates[source] - scale * size**-0.2) for source, size in sizes.items()) < 1e-6
+
+
+def test_targets_of_a_source_and_its_only_domain_meet_halfway(spark):
+    neutral, telling = [0.0] * 6, [0.0] + [40.0] * 5
+    chances = [[telling, neutral, neutral], [neutral, telling, neutral]]
+    sure = DomainModel(("x", "y"), [["a"], ["b"]], [0.0, 0.0], chances)
+    docs = documents(spark, ({"source": text, "text": text} for text in "ab"))
+    rated = fit_rates(docs, sure, Mixture({"x": 0.8, "y": 0.2}, {"a": 0.4, "b": 0.6}))
+    assert dict(rated.select("source", "rate").collect()) == pytest.approx({"a": 1.2, "b": 0.8})
 
 
 def test_a_domain_without_examples_is_never_predicted(docs):
