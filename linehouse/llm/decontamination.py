@@ -1,7 +1,8 @@
 """Find copies of benchmark items in a corpus, also edited ones, by seeding and aligning.
 
-Every word n-gram of the benchmark is a seed, however common. One pass joins each document's n-grams with the seeds,
-and aligns the passage around each hit with the seed's item by Smith-Waterman, equal passages of a batch only once.
+A seed is two words of an item with at most one word between them. An alignment gains only where it steps from one
+matched word to the next within such a pair, so the seeds that a passage holds bound its score. One pass aligns by
+Smith-Waterman every passage whose bound is enough for a leak, equal ones of a batch only once, and so misses none.
 It neither shuffles nor stores the corpus: the benchmark goes to the tasks, in blocks of a measured size if it is large.
 """
 
@@ -20,29 +21,28 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linehouse.llm.alignment import MATCH, Pieces, best_alignments
-from linehouse.llm.arrays import HashLookup, owners_of, ranges, run_bounds, tally
+from linehouse.llm.alignment import GAP, MATCH, MISMATCH, Pieces, best_alignments
+from linehouse.llm.arrays import GOLDEN, HashLookup, bounds_of, owners_of, ranges, run_bounds, tally
 from linehouse.llm.frames import unused_name
-from linehouse.llm.texts import ALPHANUMERIC, Hashes, ngram_hashes, text_function, word_hashes
+from linehouse.llm.texts import ALPHANUMERIC, Hashes, text_function, word_hashes
 from linehouse.operators.joins import measured
 from linehouse.session import checkpoint, checkpoint_with
 
 _LEAKS = "array<struct<item_id long, score long, similarity double, first_word long, end_word long>>"
 _PAIRS_AT_ONCE = 1 << 19
+# A character, with its marks, of a script that puts no spaces between words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\pM*"
 
 
 @dataclass(frozen=True)
 class Matching:
-    """What makes a seed, and what makes a leak.
-
-    Any ``seed_words`` words in a row are a seed, so a text's leaks do not depend on the other texts.
+    """What makes a leak. That depends on the text and the item alone, and not on how common the passage is.
 
     An aligned word scores 2, and a changed, added or missing one -1. A passage is a leak from ``min_similarity``
     times the score of a perfect copy. But the worth of ``enough_words`` unchanged words always suffices, and less
     than that of ``min_words`` never does, unless that is the whole item.
     """
 
-    seed_words: int = 3
     min_similarity: float = 0.5
     min_words: int = 8
     enough_words: int = 13
@@ -59,8 +59,8 @@ def find_leaks(
 
     An entry has the ``item_id``, the ``score`` of the best passage, its ``similarity`` (1 for a perfect copy),
     and its ``first_word`` and exclusive ``end_word``. Entries are ordered by item, and a clean or empty text has
-    none. Words are runs of letters and digits, in lower case. Repeated items count once, an item may have a
-    null id, and one that is shorter than a seed matches nothing.
+    none. Words are runs of letters and digits, in lower case, or single characters in scripts without spaces.
+    Repeated items count once, and an item may have a null id. Even one of a single word matches wherever it stands.
 
     A task holds about ``block_bytes`` of items. Every further block takes another pass, of which only the
     leaks are stored. These join their texts at the end, by a broadcast if they are few enough.
@@ -105,40 +105,54 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
 
 def _words(texts: pa.Array) -> Hashes:
     spaced = pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pN\pM]", " ")
+    spaced = pc.replace_substring_regex(spaced, _UNSPACED, r" \0 ")
     return word_hashes(pc.utf8_lower(spaced), ALPHANUMERIC)
 
 
+def _pair_hashes(words: np.ndarray, distance: int) -> np.ndarray:
+    """A hash of each word with the one that comes ``distance`` after it. At distance 0 that is the word itself."""
+    return words[:-distance] * GOLDEN + words[distance:] if distance else words
+
+
+def _gain(distance: int) -> int:
+    """The most that an alignment gains by a step to a matched word that is ``distance`` after the last one."""
+    return MATCH + max(MISMATCH, GAP) * max(distance - 1, 0)
+
+
 class _Hits(NamedTuple):
-    """For each n-gram of some texts that an item has too: its text, its position there, and which it is."""
+    """For each pair of words in some texts that an item has too: its position in them all, its kind and its gain."""
 
-    texts: np.ndarray
     positions: np.ndarray
     kinds: np.ndarray
+    gains: np.ndarray
 
 
 class _Items:
-    """A block of the benchmark. Its n-grams are listed by hash, each with its item and its place in that."""
+    """A block of the benchmark. Its seeds are listed by hash, once for each item that has them, with their gain."""
 
     def __init__(self, block: pa.Table, matching: Matching):
-        self.matching, self.ids = matching, block["item_id"].combine_chunks()
-        self.words = _words(block["text"].combine_chunks())
-        ngrams = ngram_hashes(self.words, matching.seed_words)
-        items = owners_of(ngrams.bounds)
-        whole = np.flatnonzero(self.words.sizes[items] >= matching.seed_words)
-        order = whole[np.argsort(ngrams.values[whole], kind="stable")]
-        self.items, self.places = items[order], order - ngrams.bounds[items[order]]
-        runs = run_bounds(ngrams.values[order])
-        self.kinds, self.lookup = owners_of(runs), HashLookup(ngrams.values[order[runs[:-1]]])
-        # Where an item repeats an n-gram, the passages of its first and last place cover those of the others.
-        repeats, needed = (np.diff(self.kinds) == 0) & (np.diff(self.items) == 0), np.ones(len(order), bool)
-        needed[1:-1] = ~(repeats[:-1] & repeats[1:])
-        self.seeds = np.flatnonzero(needed)
+        self.ids, self.words = block["item_id"].combine_chunks(), _words(block["text"].combine_chunks())
+        self.required = np.ceil(matching.required_scores(self.words.sizes)).astype(np.int64)
+        owners, seeds = owners_of(self.words.bounds), []
+        # Where one word is enough for a leak, it is a seed by itself.
+        alone = self.required[owners] <= MATCH
+        self.distances = (0, 1, 2) if alone.any() else (1, 2)
+        for distance in self.distances:
+            places = np.flatnonzero(owners[:-distance] == owners[distance:] if distance else alone)
+            hashes = _pair_hashes(self.words.values, distance)[places]
+            seeds.append((hashes, owners[places], np.full(len(places), _gain(distance))))
+        hashes, items, gains = map(np.concatenate, zip(*seeds))
+        distinct, kinds = np.unique(hashes, return_inverse=True)
+        entries, self.gains = _greatest_gains(kinds * len(self.ids) + items, gains)
+        self.kinds, self.items = np.divmod(entries, len(self.ids))
+        self.lookup, self.kind_bounds = HashLookup(distinct), run_bounds(self.kinds)
 
     def hits(self, words: Hashes) -> _Hits:
-        ngrams = ngram_hashes(words, self.matching.seed_words)
-        found, kinds = self.lookup.find(ngrams.values)
-        texts = np.searchsorted(ngrams.bounds, found, "right") - 1
-        return _Hits(texts, found - ngrams.bounds[texts], kinds)
+        found = []
+        for distance in self.distances:
+            positions, kinds = self.lookup.find(_pair_hashes(words.values, distance))
+            found.append((positions, kinds, np.full(len(kinds), _gain(distance))))
+        return _Hits(*map(np.concatenate, zip(*found)))
 
     def leaks(self, texts: pa.Array) -> pa.ListArray:
         words = _words(texts)
@@ -155,18 +169,14 @@ class _Items:
         bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
         return pa.ListArray.from_arrays(bounds, pa.record_batch(fields).to_struct_array())
 
-    def _seeds_of(self, seeds: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The seeds of each of the n-grams in turn, and how many each has."""
-        first, end = (np.searchsorted(seeds, np.searchsorted(self.kinds, kinds, side)) for side in ("left", "right"))
-        return seeds[ranges(first, end - first)], end - first
-
     def _portions(self, hits: _Hits) -> list[np.ndarray]:
         """Cut the seeds that were hit, between items, so that a portion makes a bounded number of pairs with hits.
 
         A page of questions from one template hits every item of that template with every question.
         """
         kinds, n_hits = tally(hits.kinds)
-        met, n_seeds = self._seeds_of(self.seeds, kinds)
+        n_seeds = self.kind_bounds[kinds + 1] - self.kind_bounds[kinds]
+        met = ranges(self.kind_bounds[kinds], n_seeds)
         n_pairs = np.bincount(self.items[met], np.repeat(n_hits, n_seeds))
         numbers = (n_pairs.cumsum() // _PAIRS_AT_ONCE)[self.items[met]]
         return [met[numbers == number] for number in np.unique(numbers)] or [met]
@@ -174,13 +184,12 @@ class _Items:
     def _best_passages(self, seeds: np.ndarray, hits: _Hits, words: Hashes) -> np.ndarray:
         """Five rows with a column per leak: text, item, score, first word and end."""
         owners, items, starts, ends = self._passages(seeds, hits, words)
-        sizes = self.words.sizes[items]
         passages = Pieces(words.values, words.bounds[owners] + starts, ends - starts)
         scores, firsts, lasts = self._alignments(items, passages)
         pairs = owners * len(self.ids) + items
         order = np.lexsort((-scores, pairs))
         best = order[run_bounds(pairs[order])[:-1]]
-        best = best[scores[best] >= self.matching.required_scores(sizes[best])]
+        best = best[scores[best] >= self.required[items[best]]]
         return np.stack([owners, items, scores, starts + firsts, starts + lasts])[:, best]
 
     def _alignments(self, items: np.ndarray, passages: Pieces) -> np.ndarray:
@@ -194,14 +203,34 @@ class _Items:
         return best_alignments(chosen, Pieces(words, starts[distinct], sizes[distinct]))[:, which]
 
     def _passages(self, seeds: np.ndarray, hits: _Hits, words: Hashes) -> tuple[np.ndarray, ...]:
-        """Text, item, start and end of each stretch where a seed puts its item, widened by half the item's size."""
-        entries, n_seeds = self._seeds_of(seeds, hits.kinds)
-        texts, items = np.repeat(hits.texts, n_seeds), self.items[entries]
-        origins = np.repeat(hits.positions, n_seeds) - self.places[entries]
-
-        order = np.lexsort((origins, items, texts))
-        texts, items, origins, sizes = texts[order], items[order], origins[order], self.words.sizes[items[order]]
-        starts, ends = np.maximum(origins - sizes // 2, 0), np.minimum(origins + 3 * sizes // 2, words.sizes[texts])
-        apart = np.ones(len(order) + 1, bool)
+        """Text, item, start and end of each stretch whose hits could add up to a leak of the item.
+
+        A best alignment starts and ends with a hit, and scores at most its first word and one gain per position.
+        """
+        n_seeds = np.bincount(self.kinds[seeds], minlength=len(self.lookup.ordered))
+        repeats, stride = n_seeds[hits.kinds], len(words.values) + 1
+        entries = seeds[ranges(bounds_of(n_seeds)[hits.kinds], repeats)]
+        keys = self.items[entries] * stride + np.repeat(hits.positions, repeats)
+        keys, gains = _greatest_gains(keys, np.minimum(self.gains[entries], np.repeat(hits.gains, repeats)))
+        items, starts = np.divmod(keys, stride)
+        texts = owners_of(words.bounds)[starts]
+
+        # A longer passage would lose too much by its added words, even with the whole item in it.
+        longest = self.words.sizes + (MATCH * self.words.sizes - self.required) // -GAP
+        ends = np.minimum(starts + longest[items], words.bounds[texts + 1])
+        beyond, gained = np.searchsorted(keys, items * stride + ends), bounds_of(gains)
+        enough = np.flatnonzero(MATCH + gained[beyond] - gained[:-1] >= self.required[items])
+        ends = np.minimum(ends[enough], starts[beyond[enough] - 1] + self.distances[-1] + 1)
+        texts, items = texts[enough], items[enough]
+        starts, ends = starts[enough] - words.bounds[texts], ends - words.bounds[texts]
+
+        apart = np.ones(len(enough) + 1, bool)
         apart[1:-1] = (texts[1:] != texts[:-1]) | (items[1:] != items[:-1]) | (starts[1:] > ends[:-1])
         return texts[apart[:-1]], items[apart[:-1]], starts[apart[:-1]], ends[apart[1:]]
+
+
+def _greatest_gains(keys: np.ndarray, gains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, each with its greatest gain."""
+    keys, gains = np.divmod(np.sort(keys * (MATCH + 1) + gains), MATCH + 1)
+    last = run_bounds(keys)[1:] - 1
+    return keys[last], gains[last]

@@ -84,13 +84,42 @@ def test_an_edited_copy_is_flagged_alike_however_often_it_occurs(spark, n_copies
     assert [[tuple(leak.values()) for leak in leaks] for leaks in found] == [[(7, 56, 0.7, n, n + 40)] for n in starts]
 
 
+def test_unspaced_items_and_copies_without_three_unchanged_words_in_a_row_are_caught(spark):
+    # The questions and their edits are made up for the test.
+    item = words(Random(6), 40, "south")
+    chinese, japanese = "小河边的第三座磨坊每天能磨多少面粉？", "あおいねこはどこですか"
+    edited = [" ".join(word if place % n else "changed" for place, word in enumerate(item)) for n in (3, 2)]
+    texts = [*edited, f"请问{chinese}", chinese.replace("三", "五"), f"さて{japanese}ときいた", "小河边没有磨坊"]
+    items = benchmark(spark, enumerate([" ".join(item), chinese, japanese]))
+    assert leaked_items(numbered(spark, texts), items) == [[0], [], [1], [1], [2], []]
+
+
+@pytest.mark.parametrize("n_letters", [3, 8, 26])
+def test_seeding_loses_nothing_against_aligning_every_item_with_every_text(n_letters):
+    dice, letters = Random(n_letters), "abcdefghijklmnopqrstuvwxyz"[:n_letters]
+    items = [dice.choices(letters, k=size) for size in (1, 2, 3, 9, 14, 20, 30, 60)]
+
+    def edited(item: list[str], share: float) -> list[str]:
+        parts = ([word] if dice.random() > share else dice.choices(letters, k=dice.randint(0, 3)) for word in item)
+        return [*dice.choices(letters, k=dice.randint(0, 9)), *(word for part in parts for word in part)]
+
+    texts = [edited(item, share) for item in items for share in (0, 0.1, 0.2, 0.3, 0.4, 0.5)]
+    texts += [[], items[-1][::2], [each for word in items[-2] for each in (word, "added")]]
+    block = _Items(pa.table({"item_id": range(len(items)), "text": list(map(" ".join, items))}), Matching())
+    required = Matching().required_scores(np.array(list(map(len, items))))
+    for text, leaks in zip(texts, block.leaks(pa.array(map(" ".join, texts))).to_pylist()):
+        scores = [textbook_score(item, text) for item in items]
+        expected = {number: score for number, score in enumerate(scores) if score >= required[number]}
+        assert {leak["item_id"]: leak["score"] for leak in leaks} == expected
+
+
 @pytest.mark.parametrize("block_bytes", [300, 1 << 20])
 def test_odd_items_in_one_block_or_several(spark, block_bytes):
     dice = Random(3)
     first, second, third = (prose(dice, 20, "east") for _ in range(3))
     items = [(1, first), (1, first), (2, first), (None, second), (3, third), (4, "two words"), (5, None), (6, "?")]
     docs = numbered(spark, [f"{third} {first} {first}", second, "two words", f"{prose(dice, 150_000)} {third}"])
-    assert leaked_items(docs, benchmark(spark, items), block_bytes=block_bytes) == [[1, 2, 3], [None], [], [3]]
+    assert leaked_items(docs, benchmark(spark, items), block_bytes=block_bytes) == [[1, 2, 3], [None], [4], [3]]
 
 
 def test_further_blocks_store_no_texts_and_keep_awkward_rows(spark):
