@@ -3,11 +3,12 @@
 A name in code is made of words that occur nearby or in other code, so a compressor that has seen those
 needs few bytes for it. A generated key costs about a byte per character whatever came before. Each string
 that follows a sensitive word is therefore compressed by zstandard after its surroundings, with a
-dictionary of identifiers, and is reported if it adds too many bytes.
+dictionary of identifiers, and is reported if it adds as many bytes as a random string of its alphabet would.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -33,13 +34,21 @@ NOVEL = "novel"
 # Words, and prefixes of issued tokens, that announce a credential.
 _SENSITIVE = r"(?i)key|secret|token|passw|passphrase|pwd|credential|auth|bearer|signature|session|cookie|ghp_|xox[abp]-"
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_~!@#$%^&*-]+=*")
-_PLAIN_WORD = re.compile(r"[A-Z]?[a-z]*|[A-Z]+")
+# From 26 on, a run of capitals may be a base32 key of 128 bits that happens to have no digit.
+_PLAIN_WORD = re.compile(r"[A-Z]?[a-z]*|[A-Z]{1,25}")
 # The end of a line that announces its value on the next one, as in YAML, an open bracket or a PEM header.
 _OPEN_LINE = re.compile(r"""[-:=|>(\[\\] *\r?\n[ \t]*["']?""")
 # What separates the parts of one credential: a web token's dots, or a wrapped key's line ends, escaped or not.
 _JOINT = re.compile(r"[.:\\]|\r?\n[ \t]*")
 # A long unbroken run of letters with digits in several places, as keys have them and names seldom do.
 _KEY_LIKE = re.compile(r"(?<![A-Za-z0-9+/])(?=[A-Za-z0-9+/]{12})[A-Za-z+/]*[0-9]+[A-Za-z+/]+[0-9][A-Za-z0-9+/]*")
+# The alphabets below base64 in which keys are written, by ascending size. Hex may come in groups, as in a UUID.
+_ALPHABETS = {
+    16: re.compile(r"[0-9a-f-]+|[0-9A-F-]+"),
+    32: re.compile(r"(?:[2-7a-z]+|[2-7A-Z]+)=*"),
+    36: re.compile(r"[0-9a-z]+|[0-9A-Z]+"),
+}
+_UNLIKE_A_NAME = re.compile(r"[0-9]-?(?:[A-Z]|[a-z][a-z-]*[0-9])|[A-Z]{26}")
 
 # Words of which the names in most code are made.
 _IDENTIFIER_WORDS = """
@@ -64,6 +73,7 @@ class Novelty:
     after a sensitive word on the same line, or starts the next line if that one ends open within them. Or it
     continues another candidate, as the parts of a web token and the lines of a private key do. It is reported if it
     adds ``min_bytes_per_character`` or more to the compressed size of the ``context`` characters on both sides of it.
+    That figure is for base64. For a key in hex, base32 or base36 it shrinks with the bits that a character holds.
     """
 
     min_length: int = 12
@@ -112,7 +122,7 @@ class _Scanner:
         for start, end in self._candidates(text):
             if 0 in covered[start:end]:
                 novelty = self._novelty(text, start, end)
-                if novelty >= self._settings.min_bytes_per_character:
+                if novelty >= self._settings.min_bytes_per_character * _density(text[start:end]):
                     found.append((NOVEL, start, end, novelty))
         return sorted(found, key=lambda span: span[1])
 
@@ -149,6 +159,18 @@ class _Scanner:
         return (len(self._compress(context + candidate.encode())) - len(self._compress(context))) / len(candidate)
 
 
+def _density(candidate: str) -> float:
+    """What a random string of the candidate's alphabet costs, as a share of what one in base64 does.
+
+    Numbers, dates and lower-case names with a single number are not taken for keys of a smaller alphabet.
+    """
+    if _UNLIKE_A_NAME.search(candidate):
+        for size, alphabet in _ALPHABETS.items():
+            if alphabet.fullmatch(candidate):
+                return math.log(size, 64) * (1 - candidate.count("-") / len(candidate))
+    return 1.0
+
+
 def _scan(dictionary: bytes, settings: Novelty, texts: pa.Array) -> pa.Array:
     """Only texts in which some pattern or sensitive word occurs can have a span, so only they are decoded."""
     any_sign = "|".join(f"(?:{pattern})" for pattern in [_SENSITIVE, *(pattern for pattern, _ in PATTERNS.values())])

@@ -6,6 +6,7 @@ import hashlib
 import re
 import string
 from random import Random
+from uuid import UUID
 
 import pytest
 
@@ -57,6 +58,28 @@ def test_keys_do_not_hide_among_other_keys(spark, letters):
     assert spans(spark, ["\n".join(f"SIGNING_KEY = {key}" for key in keys)]) == [[("novel", key) for key in keys]]
 
 
+@pytest.mark.parametrize("kind", ["uuid", "hex32", "hex64", "base32"])
+def test_keys_of_small_alphabets_are_found_among_digits_and_capitals(spark, kind):
+    # The keys, the settings and the log are made up for the test.
+    dice = Random(3)
+    new_key = {
+        "uuid": lambda: str(UUID(int=dice.getrandbits(128), version=4)),
+        "hex32": lambda: dice.randbytes(16).hex().upper(),
+        "hex64": lambda: dice.randbytes(32).hex().upper(),
+        "base32": lambda: "".join(dice.choices(string.ascii_uppercase + "234567", k=32)),
+    }[kind]
+    names = "DB_PORT CACHE_TTL MAX_BODY_SIZE QUEUE_DEPTH WORKER_COUNT BUILD_ID JOB_LIMIT BACKOFF_MS".split()
+    env = "".join(f"{part}_{name}={dice.randrange(10**5)}\n" for part in ("WEB", "FEED") for name in names)
+    requests = (UUID(int=dice.getrandbits(128), version=4) for _ in range(6))
+    log = "".join(f"2026-03-14T09:2{n}:57Z INFO GET /cart/{request} 200 38ms\n" for n, request in enumerate(requests))
+    settings, keys = [f"{env}ENCRYPTION_KEY={{}}\n{env}", f"{log}Bearer {{}}\n{log}"], [new_key() for _ in range(200)]
+    found = spans(spark, [setting.format(key) for setting in settings for key in keys])
+    assert sum(each == [("novel", key)] for each, key in zip(found, keys * 2)) == 400
+    blanks = [setting.format(blank) for setting in settings for blank in (UUID(int=0), "0A" * 16, "A2B3" * 8)]
+    blanks += [settings[1].format(name) for name in ("oauth2clientsecret", "s3bucketname", "base64encoded")]
+    assert not any(spans(spark, [*blanks, settings[0].format("FEED_WORKER_COUNT")]))
+
+
 def test_every_part_of_a_credential_is_found_also_on_the_following_lines(spark):
     dice = Random(1)
     parts = ["".join(dice.choices(string.ascii_letters + string.digits, k=64)) for _ in range(12)]
