@@ -92,6 +92,10 @@ class Silver:
         """The ledger's entries in one state."""
         return self.store.read(LEDGER, weeks).where(F.col("state") == state)
 
+    def done_keys(self, weeks: Parts | None = None) -> DataFrame:
+        """The keys of the documents that are done. They join by a shuffle, however small their files look."""
+        return self.ledger("done", weeks).select("object_key").hint("merge")
+
     def quarantined(self) -> DataFrame:
         """The documents that could not be read and have not been repaired since."""
         return self.ledger("quarantined").join(self.ledger("done"), "object_key", "left_anti")
@@ -164,7 +168,7 @@ class Silver:
 
     def _add_files(self, raw: RawStore, objects: DataFrame, weeks: Parts | None, run: str | None) -> SilverRun:
         with self.store.load() as load:
-            pending = objects.join(self.ledger("done", weeks), "object_key", "left_anti")
+            pending = objects.join(self.done_keys(weeks), "object_key", "left_anti")
             return self._add(load, _documents_by_day(raw, pending), weeks, run)
 
     def _add(self, load: Load, documents: DataFrame, weeks: Parts | None, run: str | None) -> SilverRun:

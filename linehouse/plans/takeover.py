@@ -32,7 +32,7 @@ def adopt_flattened_files(silver: Silver, raw: RawStore) -> int:
     """
     key = F.col("object_key")
     with silver.store.load() as load:
-        done = silver.ledger("done").select(silver_key(key).alias("object_key"))
+        done = silver.done_keys().select(silver_key(key).alias("object_key"))
         files = checkpoint(raw.list(layer=SILVER_PREFIX).where(is_silver_key(key)).join(done, "object_key", "anti"))
         n_files = files.count()
         if n_files:
