@@ -113,6 +113,26 @@ def test_the_newest_delivery_wins_in_any_batch_order(spark, store):
     assert bag(store.read(SET_ASIDE), "snapshot_time", "reason") == {("latest", "invalid_time"): 1}
 
 
+def test_a_late_snapshot_joins_its_day_without_rewriting_it(spark, store):
+    fact = Fact(store)
+    fact.merge_deliveries(quotes(spark, NOON))
+    folders = store.folders(FACT)
+    fact.merge_deliveries(quotes(spark, {"snapshot_time": "20260110T080000Z"}))
+    assert set(folders) < set(store.folders(FACT)) and bag(fact.read(), "game_id") == {"10": 1, "g1": 1}
+
+
+def test_a_delivery_replaces_its_id_under_any_time_and_leaves_other_repeats(spark, store):
+    fact, early, noon = Fact(store), EARLY["snapshot_time"], NOON["snapshot_time"]
+    under_another_time = {"game_id": "a", "snapshot_time": early, "market_key": f"{noon}|h2h"}
+    without_time = {"game_id": "b", "snapshot_time": None, "market_key": f"{noon}|h2h"}
+    untouched = [NOON, NOON, {"snapshot_time": "20260110T080000Z"}, *[{"snapshot_time": "latest"}] * 2]
+    fact.load(quotes(spark, under_another_time, without_time, *untouched))
+    fact.merge_deliveries(
+        quotes(spark, {"game_id": "a", "team": f"Hawks|{early}", "odds": 2.0}, {"game_id": "b", "odds": 2.0})
+    )
+    assert bag(fact.read(), "game_id", "odds") == {("a", 2.0): 1, ("b", 2.0): 1, ("10", 1.8): 2, ("g1", 1.8): 3}
+
+
 def test_corrections_survive_a_stop_and_a_repeat(spark, store):
     def corrections(day, *changes):
         rows = (quote(**change, correction_id=n, issued_at=utc(day)) for n, change in enumerate(changes))
