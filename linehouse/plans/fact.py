@@ -146,14 +146,16 @@ class Fact:
         with self.store.load() as load:
             mark = self.mark() if self.store.has(FACT) and not full_refresh else None
             rows = source if mark is None else newer_than(source, mark - lookback)
-            rows = _newest_deliveries(rows) if lookback and "loaded_at" in rows.columns else fact_rows(rows)
             if mark is None:
-                self._report_untimed(source, load.replace(MERGED_FACT, self._corrected(rows)))
+                rows = self._corrected(self._newest_deliveries(rows, set()) if lookback else fact_rows(rows))
+                arranged = bool(lookback) and not self.store.folders(FACT)
+                self._report_untimed(source, load.replace(MERGED_FACT, rows, arranged=arranged))
             elif lookback:
-                self._upsert_since(load, rows, mark - lookback)
+                days = DateRange((mark - lookback).date(), date.max)
+                load.replace(MERGED_FACT, self._newest_deliveries(rows, days), days, arranged=True)
             else:
                 # An id covers the snapshot time, so none of these is stored yet and merging them is appending.
-                load.append(FACT, rows)
+                load.append(FACT, fact_rows(rows))
             if run is not None:
                 self._log(load, run, source, mark)
 
@@ -226,16 +228,30 @@ class Fact:
         placed = untimed.join(matching.select("snapshot_id", *_PLACE).distinct(), "snapshot_id", "left")
         return placed.withColumn("_head", F.coalesce("_head", "snapshot_id"))
 
-    def _corrected(self, rows: DataFrame, days: Parts | None = None) -> DataFrame:
-        """Fact rows with the corrections that the stored days hold applied to them."""
-        corrections = self.store.read(MERGED_FACT, days).where(F.isnotnull("correction_id"))
+    def _corrected(self, rows: DataFrame) -> DataFrame:
+        """Fact rows with the stored corrections applied to them."""
+        corrections = self.store.read(MERGED_FACT).where(F.isnotnull("correction_id"))
         rows = corrections.limit(0).unionByName(rows, allowMissingColumns=True)
-        return upserted(rows, measured(corrections), ["snapshot_id"]) if self.store.folders(FACT, days) else rows
-
-    def _upsert_since(self, load: Load, rows: DataFrame, since: datetime) -> None:
-        days = DateRange(since.date(), date.max)
-        stored = self.store.read(MERGED_FACT, days)
-        load.replace(MERGED_FACT, upserted(stored, self._corrected(rows, days), ["snapshot_id", "snapshot_time"]), days)
+        return upserted(rows, measured(corrections), ["snapshot_id"]) if self.store.folders(FACT) else rows
+
+    def _newest_deliveries(self, source: DataFrame, days: Parts) -> DataFrame:
+        """Per quote in the source or the stored days: its correction, else its last loaded rows, else those stored."""
+        if "loaded_at" not in source.columns:
+            source = source.withColumn("loaded_at", F.lit(None).cast("timestamp"))
+        is_new, is_correction = F.col("is_new"), F.isnotnull("correction_id")
+        claim = {"standing": F.when(is_correction, 2).when(is_new, 1), "arrival": F.when(is_new, F.col("loaded_at"))}
+        # Both windows are served by one sort.
+        of_id = Window.partitionBy(*_PLACE, "snapshot_id").orderBy("snapshot_time", *map(F.desc, claim))
+        of_quote = Window.partitionBy(*_PLACE, "snapshot_id", "snapshot_time").orderBy(*map(F.desc, claim))
+        return (
+            _gathered(source, _placed_as_stored(self.store.read(MERGED_FACT, days)))
+            .withColumns(claim)
+            .withColumn("is_corrected", F.bool_or(is_correction).over(_whole(of_id)))
+            .where(~(is_new & F.col("is_corrected")))
+            .withColumn("age", F.rank().over(of_quote))
+            .where("age = 1")
+            .select(*MERGED_FACT.columns)
+        )
 
     def _report_untimed(self, source: DataFrame, written: list[str]) -> None:
         n_untimed = self.store.scan(FACT, [folder for folder in written if folder.endswith(NULL_FOLDER)]).count()
@@ -281,12 +297,6 @@ class Fact:
             load.append(_CARRIED_LOG, entry)
 
 
-def _newest_deliveries(source: DataFrame) -> DataFrame:
-    """Fact rows, of each quote only those that were loaded last."""
-    latest_first = Window.partitionBy("snapshot_id", "snapshot_time").orderBy(F.desc("loaded_at"))
-    return fact_rows(source, "loaded_at").withColumn("age", F.rank().over(latest_first)).where("age = 1").drop("age")
-
-
 def _with_reason(rows: DataFrame) -> DataFrame:
     return rows.select(*QUOTE, F.when(snapshot_instant().isNull(), "invalid_time").otherwise("late").alias("reason"))
 

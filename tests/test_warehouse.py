@@ -14,6 +14,7 @@ from linehouse.plans.fact import EPOCH, FACT, FACT_COLUMNS, RUN_LOG, SET_ASIDE,
 from linehouse.plans.gold import Warehouse
 from linehouse.quality import gate, payloads
 from linehouse.quality.checks import DECLARED_CHECKS, Check, all_passed, run_checks
+from linehouse.sources.tables import Load
 from tests.building import bag, quote, quotes, table, utc
 
 EARLY, NOON, LATE = ({"snapshot_time": f"202601{day}T120000Z", "game_id": day} for day in ("09", "10", "11"))
@@ -54,6 +55,15 @@ def test_a_lookback_lets_a_repriced_redelivery_replace_its_row(spark, store):
         assert bag(fact.read(), "game_id", "odds") == {("09", 1.8): 1, ("10", 2.5): 1, ("11", 1.8): 2}
 
 
+def test_a_lookback_shuffles_once_and_hashes_ids_afterwards(spark, store, monkeypatch, capsys):
+    fact = Fact(store)
+    fact.load(quotes(spark, NOON))
+    monkeypatch.setattr(Load, "append", lambda load, into, rows, arranged=False: arranged and rows.explain())
+    fact.load(quotes(spark, NOON, LATE), lookback=timedelta(days=1))
+    after_shuffle, before_shuffle = capsys.readouterr().out.split("Exchange")
+    assert "md5" in after_shuffle and "md5" not in before_shuffle and after_shuffle.count("Sort ") == 1
+
+
 def test_the_name_shows_the_whole_old_or_new_fact_wherever_a_refresh_stops(spark, store, monkeypatch):
     fact, run_statement, seen = Fact(store), spark.sql, []
     fact.load(quotes(spark, NOON, LATE))
