@@ -30,14 +30,17 @@ def rejection_reason() -> Column:
 
 
 def conformed_quotes(snapshots: DataFrame) -> DataFrame:
-    """Type the rows and keep one for each series and time: the best price, then a fixed tiebreak."""
+    """Type the rows and keep one for each series and time: the best price, then a fixed tiebreak.
+
+    The rows are sorted only after they are dealt into even ranges of time, and a task is left with few days.
+    """
     typed = {name: blank_to_null(name) for name, kind in QUOTE.items() if kind == "string"}
     typed["odds"] = finite(F.col("odds"))
     typed["commence_time"] = iso_instant("commence_time")
     typed["snapshot_time"] = F.col("snapshot_time")
     accepted = timed(snapshots.where(filled(*SERIES))).select(*(typed[name].alias(name) for name in QUOTE))
     preference = [F.desc_nulls_last("odds"), *map(F.asc_nulls_last, _TIEBREAKS)]
-    return first_per_key(accepted, ["snapshot_time", *SERIES], preference)
+    return first_per_key(accepted.repartitionByRange("snapshot_time", "game_id"), ["snapshot_time", *SERIES], preference)
 
 
 def write_conformed(snapshots: DataFrame, store: Store) -> None:
@@ -45,4 +48,8 @@ def write_conformed(snapshots: DataFrame, store: Store) -> None:
     accepted = conformed_quotes(snapshots).withColumn("snapshot_date", utc_date("snapshot_time"))
     rejected = snapshots.withColumn("reason", rejection_reason()).where(F.isnotnull("reason"))
     with store.load() as load:
-        concurrently(store.spark, lambda: load.replace(CONFORMED, accepted), lambda: load.replace(REJECTED, rejected))
+        concurrently(
+            store.spark,
+            lambda: load.replace(CONFORMED, accepted, arranged=True),
+            lambda: load.replace(REJECTED, rejected),
+        )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linehouse.analytics import market, movement
 from linehouse.operators.documents import flatten_documents, with_document
 from linehouse.operators.joins import BROADCAST_LIMIT_SETTING, measured, splittable
-from linehouse.plans import queries, sql
+from linehouse.plans import conform, queries, sql
 from linehouse.plans.fact import is_after, newer_than
 from linehouse.plans.lakehouse import Lakehouse
 from linehouse.sources.inputs import read_input, read_snapshots
@@ -70,6 +70,11 @@ def test_top_movers_are_cut_down_before_the_shuffle(spark, awkward_tables, final
     assert "row_number(), 10, Partial" in final_plan(movement.top_movers(read_snapshots(spark, awkward_tables)))
 
 
+def test_conformed_quotes_are_not_sorted_in_the_tasks_that_scan_them(spark, awkward_tables, final_plan):
+    _, scanning = final_plan(conform.conformed_quotes(read_snapshots(spark, awkward_tables))).split("Exchange")
+    assert "Sort" not in scanning
+
+
 def test_small_lookups_spare_the_quotes_a_shuffle(spark, awkward_tables, final_plan):
     assert "hashpartitioning" not in final_plan(queries.quotes_with_team_asof(spark, awkward_tables))
 
