@@ -44,16 +44,18 @@ def change_feed(snapshots: DataFrame) -> DataFrame:
     """The quotes ``added``, ``removed`` or ``changed`` since their game's previous snapshot.
 
     Each row counts as the new price at its own time and as the old price at its game's next time,
-    so one aggregation both removes repeats and lines the two snapshots up.
+    so one aggregation both removes repeats and lines the two snapshots up. Rows are shuffled a game's
+    snapshot at a time, which compresses far better than scattering them by series.
     """
     rows = priced_rows(snapshots)
     moments = rows.select("game_id", "snapshot_time").distinct()
     timeline = with_neighbours(moments, ["game_id"], "snapshot_time", following={"next_time": "snapshot_time"})
     is_old, old, new = F.col("role") == 1, F.col("old_odds"), F.col("new_odds")
     compared = (
-        rows.join(measured(timeline), ["game_id", "snapshot_time"])
+        rows.join(timeline.hint("merge"), ["game_id", "snapshot_time"])
         .select(*SERIES, "odds", F.posexplode(F.array("snapshot_time", "next_time")).alias("role", "snapshot_time"))
         .where(F.isnotnull("snapshot_time"))
+        .repartition("game_id", "snapshot_time")
         .groupBy(*SERIES, "snapshot_time")
         .agg(
             F.max(F.when(is_old, F.col("odds"))).alias("old_odds"),

@@ -75,6 +75,12 @@ def test_conformed_quotes_are_not_sorted_in_the_tasks_that_scan_them(spark, awkw
     assert "Sort" not in scanning
 
 
+def test_the_change_feed_shuffles_whole_snapshots_of_a_game(spark, awkward_tables, final_plan):
+    plan = final_plan(movement.change_feed(read_snapshots(spark, awkward_tables)))
+    keys = re.findall(r"hashpartitioning\([^)]*", plan)
+    assert keys and not any("team" in key for key in keys)
+
+
 def test_small_lookups_spare_the_quotes_a_shuffle(spark, awkward_tables, final_plan):
     assert "hashpartitioning" not in final_plan(queries.quotes_with_team_asof(spark, awkward_tables))
 
