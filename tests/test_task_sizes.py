@@ -69,6 +69,7 @@ def test_a_session_keeps_settings_that_make_smaller_tasks(session, folder):
         "stream_move_alerts",
         "stream_quote_settlement",
         "stream_quoting_sessions",
+        "best_price",
     ],
 )
 def test_a_query_takes_as_many_tasks_as_its_rows_need(session, folder, name):
