@@ -71,6 +71,7 @@ def test_a_session_keeps_settings_that_make_smaller_tasks(session, folder):
         "stream_quoting_sessions",
         "best_price",
         "bookmaker_similarity",
+        "nested_game_export",
     ],
 )
 def test_a_query_takes_as_many_tasks_as_its_rows_need(session, folder, name):
