@@ -74,6 +74,7 @@ def test_a_session_keeps_settings_that_make_smaller_tasks(session, folder):
         "nested_game_export",
         "price_outliers",
         "price_spells",
+        "top_movers",
     ],
 )
 def test_a_query_takes_as_many_tasks_as_its_rows_need(session, folder, name):
