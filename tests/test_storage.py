@@ -117,6 +117,14 @@ def test_compaction_follows_the_target_size_and_keeps_every_row(fragmented):
     assert bag(fragmented.read(layout.BY_DAY)) == rows
 
 
+def test_compaction_gives_each_file_its_own_task_and_a_bounded_share_of_rows(spark, store):
+    rows = quotes(spark, *({"odds": float(day)} for day in [*range(1, 7), *[0] * 6]))
+    store.replace(layout.BY_DAY, rows.withColumn("snapshot_date", F.date_add(F.lit(FIRST), F.col("odds").cast("int"))))
+    layout.compact(store, layout.BY_DAY, max_file_rows=2)
+    task = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).alias("task")
+    assert sorted(bag(store.read(layout.BY_DAY).select(task), "task").values()) == [1] * 6 + [2] * 3
+
+
 def test_compaction_keeps_the_old_files_if_rows_go_missing(fragmented, monkeypatch):
     folders, append = fragmented.folders(layout.BY_DAY), Load.append
     monkeypatch.setattr(Load, "append", lambda load, into, rows, **how: append(load, into, rows.limit(5), **how))
