@@ -76,6 +76,7 @@ def test_a_session_keeps_settings_that_make_smaller_tasks(session, folder):
         "price_spells",
         "top_movers",
         "line_movement",
+        "steam_moves",
     ],
 )
 def test_a_query_takes_as_many_tasks_as_its_rows_need(session, folder, name):
