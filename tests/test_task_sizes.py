@@ -77,6 +77,7 @@ def test_a_session_keeps_settings_that_make_smaller_tasks(session, folder):
         "top_movers",
         "line_movement",
         "steam_moves",
+        "price_move_classifier",
     ],
 )
 def test_a_query_takes_as_many_tasks_as_its_rows_need(session, folder, name):
