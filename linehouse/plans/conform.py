@@ -40,7 +40,8 @@ def conformed_quotes(snapshots: DataFrame) -> DataFrame:
     typed["snapshot_time"] = F.col("snapshot_time")
     accepted = timed(snapshots.where(filled(*SERIES))).select(*(typed[name].alias(name) for name in QUOTE))
     preference = [F.desc_nulls_last("odds"), *map(F.asc_nulls_last, _TIEBREAKS)]
-    return first_per_key(accepted.repartitionByRange("snapshot_time", "game_id"), ["snapshot_time", *SERIES], preference)
+    by_time = accepted.repartitionByRange("snapshot_time", "game_id")
+    return first_per_key(by_time, ["snapshot_time", *SERIES], preference)
 
 
 def write_conformed(snapshots: DataFrame, store: Store) -> None:
