@@ -76,6 +76,7 @@ def tasks(events: Iterable[dict]) -> list[Task]:
     "name",
     [
         "stream_current_board",
+        "stream_dim_teams",
     ],
 )
 def test_the_task_that_reads_a_row_group_holds_none_of_it(spark, folder, events, name):
