@@ -78,6 +78,7 @@ def tasks(events: Iterable[dict]) -> list[Task]:
         "stream_current_board",
         "stream_dim_teams",
         "stream_fact_merge",
+        "stream_move_alerts",
     ],
 )
 def test_the_task_that_reads_a_row_group_holds_none_of_it(spark, folder, events, name):
@@ -88,7 +89,7 @@ def test_the_task_that_reads_a_row_group_holds_none_of_it(spark, folder, events,
     assert {task.bytes_held for task in tasks(log[: next(started, None)]) if task.rows_read == N_QUOTES} == {0}
 
 
-@pytest.mark.parametrize("job", ["board"])
+@pytest.mark.parametrize("job", ["board", "alerts"])
 def test_a_delivered_row_group_is_shuffled_before_it_is_aggregated(spark, folder, store, events, job):
     inbox = Inbox(spark, f"{folder}/odds_snapshots.parquet", INPUTS["odds_snapshots"])
     catch_up(STREAMS[job].writer([inbox], store))
