@@ -79,6 +79,7 @@ def tasks(events: Iterable[dict]) -> list[Task]:
         "stream_dim_teams",
         "stream_fact_merge",
         "stream_move_alerts",
+        "stream_quote_settlement",
     ],
 )
 def test_the_task_that_reads_a_row_group_holds_none_of_it(spark, folder, events, name):
@@ -105,3 +106,8 @@ def test_a_setting_is_restored_even_after_an_error(spark, before):
         assert session.conf.get(name) == "9"
         raise RuntimeError
     assert session.conf.get(name, None) == before
+
+
+def test_stored_quotes_are_settled_without_a_broadcast(spark, folder, events):
+    assert len(QUERIES["stream_quote_settlement"](spark, folder).collect()) == N_QUOTES
+    assert not any("BroadcastExchange" in event.get("physicalPlanDescription", "") for event in events())
