@@ -80,6 +80,7 @@ def tasks(events: Iterable[dict]) -> list[Task]:
         "stream_fact_merge",
         "stream_move_alerts",
         "stream_quote_settlement",
+        "stream_quoting_sessions",
     ],
 )
 def test_the_task_that_reads_a_row_group_holds_none_of_it(spark, folder, events, name):
@@ -90,7 +91,7 @@ def test_the_task_that_reads_a_row_group_holds_none_of_it(spark, folder, events,
     assert {task.bytes_held for task in tasks(log[: next(started, None)]) if task.rows_read == N_QUOTES} == {0}
 
 
-@pytest.mark.parametrize("job", ["board", "alerts"])
+@pytest.mark.parametrize("job", ["board", "alerts", "sessions"])
 def test_a_delivered_row_group_is_shuffled_before_it_is_aggregated(spark, folder, store, events, job):
     inbox = Inbox(spark, f"{folder}/odds_snapshots.parquet", INPUTS["odds_snapshots"])
     catch_up(STREAMS[job].writer([inbox], store))
