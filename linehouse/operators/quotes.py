@@ -32,8 +32,12 @@ def priced_rows(snapshots: DataFrame, series: Sequence[str] = SERIES) -> DataFra
 
 
 def clean_quotes(snapshots: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
-    """One price per series and second, the highest. Copies collapse before the shuffle."""
-    return priced_rows(snapshots, series).groupBy(*series, "snapshot_time").agg(F.max("odds").alias("odds"))
+    """One price per series and second, the highest, with each snapshot of a game in one task.
+
+    Rows are shuffled first. Few are repeats, so collapsing them in the scan would hold nearly all that a task reads.
+    """
+    rows = priced_rows(snapshots, series).repartition(*GAME_SNAPSHOT)
+    return rows.groupBy(*series, "snapshot_time").agg(F.max("odds").alias("odds"))
 
 
 def team_appearances(rows: DataFrame) -> DataFrame:

@@ -81,6 +81,7 @@ def tasks(events: Iterable[dict]) -> list[Task]:
         "stream_move_alerts",
         "stream_quote_settlement",
         "stream_quoting_sessions",
+        "best_price",
     ],
 )
 def test_the_task_that_reads_a_row_group_holds_none_of_it(spark, folder, events, name):
@@ -112,3 +113,14 @@ def test_a_setting_is_restored_even_after_an_error(spark, before):
 def test_stored_quotes_are_settled_without_a_broadcast(spark, folder, events):
     assert len(QUERIES["stream_quote_settlement"](spark, folder).collect()) == N_QUOTES
     assert not any("BroadcastExchange" in event.get("physicalPlanDescription", "") for event in events())
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "best_price",
+    ],
+)
+def test_one_shuffle_serves_both_the_cleaning_and_the_analysis(spark, folder, events, name):
+    QUERIES[name](spark, folder).collect()
+    assert N_QUOTES <= sum(task.rows_shuffled for task in tasks(events())) < 2 * N_QUOTES
