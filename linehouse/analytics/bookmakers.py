@@ -78,7 +78,6 @@ def similarity(snapshots: DataFrame) -> DataFrame:
     """
     boards = (
         clean_quotes(snapshots)
-        .repartition("game_id", "snapshot_time")
         .groupBy(*OUTCOME, "snapshot_time")
         .agg(F.sort_array(F.collect_list(F.struct("bookmaker_key", "odds"))).alias("board"))
     )
