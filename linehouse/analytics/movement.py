@@ -93,7 +93,8 @@ def opening_and_closing(snapshots: DataFrame) -> DataFrame:
 
 def price_spells(snapshots: DataFrame) -> DataFrame:
     """The intervals during which a series' price stood still."""
-    spells = runs(clean_quotes(snapshots), SERIES, "snapshot_time", ["odds"], counts={"n_quotes": F.lit(True)})
+    quotes = clean_quotes(snapshots, sliced=True)
+    spells = runs(quotes, SERIES, "snapshot_time", ["odds"], counts={"n_quotes": F.lit(True)})
     return spells.select(*SERIES, "valid_from", "valid_to", "last_seen", "odds", "n_quotes")
 
 

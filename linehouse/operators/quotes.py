@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from linehouse.functions.prices import filled, implied, is_final_score, is_priced, winning_side
 from linehouse.functions.times import iso_instant, snapshot_instant
 from linehouse.operators.ranking import first_per_key
+from linehouse.operators.sequences import in_slices
 from linehouse.schemas import OUTCOME, SERIES
 
 # One game, or one of its markets, at one instant. It comes from one feed document, which bounds its size.
@@ -31,13 +32,15 @@ def priced_rows(snapshots: DataFrame, series: Sequence[str] = SERIES) -> DataFra
     return timed(snapshots.where(filled(*series) & is_priced()))
 
 
-def clean_quotes(snapshots: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
+def clean_quotes(snapshots: DataFrame, series: Sequence[str] = SERIES, *, sliced: bool = False) -> DataFrame:
     """One price per series and second, the highest, with each snapshot of a game in one task.
 
     Rows are shuffled first. Few are repeats, so collapsing them in the scan would hold nearly all that a task reads.
+    ``sliced`` gathers them ``in_slices`` of their series instead, for work in time order.
     """
-    rows = priced_rows(snapshots, series).repartition(*GAME_SNAPSHOT)
-    return rows.groupBy(*series, "snapshot_time").agg(F.max("odds").alias("odds"))
+    rows = priced_rows(snapshots, series).select(*series, "snapshot_time", "odds")
+    gathered = in_slices(rows, series, "snapshot_time") if sliced else rows.repartition(*GAME_SNAPSHOT)
+    return gathered.groupBy(*gathered.drop("odds").columns).agg(F.max("odds").alias("odds"))
 
 
 def team_appearances(rows: DataFrame) -> DataFrame:

@@ -23,6 +23,11 @@ def time_slice(time: Column | str, seconds: int = WEEK) -> Column:
     return F.coalesce(period_number(time, seconds), F.lit(0))
 
 
+def in_slices(rows: DataFrame, keys: Sequence[str], time: str, seconds: int = WEEK) -> DataFrame:
+    """Gather each slice of a key in one task, and mark the rows so that they need not be shuffled for it again."""
+    return rows.withColumn(_SLICE, time_slice(time, seconds)).repartition(*keys, _SLICE)
+
+
 def with_neighbours(
     rows: DataFrame,
     keys: Sequence[str],
@@ -122,13 +127,15 @@ def runs(
     Gives the keys and values, the number of the run's rows that meet each condition in ``counts``, and
     three positions in ``order``: ``valid_from`` (its first row), ``last_seen`` (its last row) and
     ``valid_to`` (the first row of the next run, or null). ``order`` must be unique within a key, and
-    a time unless ``slices`` is given.
+    a time unless ``slices`` is given. Rows that come from ``in_slices`` keep their slices by default.
     """
     counts = counts or {}
+    if slices is None:
+        slices = F.col(_SLICE) if _SLICE in rows.columns else time_slice(order)
     pieces = rows.select(
         *keys,
         *values,
-        (time_slice(order) if slices is None else slices).alias(_SLICE),
+        slices.alias(_SLICE),
         F.col(order).alias("valid_from"),
         F.col(order).alias("last_seen"),
         F.lit(None).cast(rows.schema[order].dataType).alias("valid_to"),
