@@ -22,7 +22,7 @@ def price_steps(snapshots: DataFrame) -> DataFrame:
 def line_movement(snapshots: DataFrame) -> DataFrame:
     """Every clean quote with its change since the previous quote and since the series opened."""
     quotes = with_neighbours(
-        clean_quotes(snapshots),
+        clean_quotes(snapshots, sliced=True),
         SERIES,
         "snapshot_time",
         previous={"previous_odds": "odds", "previous_time": "snapshot_time"},

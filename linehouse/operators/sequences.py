@@ -41,12 +41,12 @@ def with_neighbours(
     """Add values from the previous, the following and the first row of each row's key.
 
     Each mapping goes from a new column to the column it is taken from. Keys must not be null, and
-    a key must not have two rows at one time.
+    a key must not have two rows at one time. Rows that come from ``in_slices`` keep their slices.
     """
     previous, following, first = previous or {}, following or {}, first or {}
     part = [*keys, _SLICE]
     # Both the windows and the summaries read this one shuffle, so the input is computed once.
-    sliced = rows.withColumn(_SLICE, time_slice(time, slice_seconds)).repartition(*part)
+    sliced = rows if _SLICE in rows.columns else in_slices(rows, keys, time, slice_seconds)
 
     # What each slice needs from the other slices of its key, under the new column's name with an
     # underscore. Most keys fit in one slice and need nothing, so few rows are left to join.
@@ -78,7 +78,7 @@ def with_neighbours(
         for names, at_edge in ((previous, "_opens"), (following, "_closes"), (first, "_continues"))
         for name in names
     ]
-    return local.join(handed_over, part, "left").select(*rows.columns, *completed)
+    return local.join(handed_over, part, "left").select(*rows.columns, *completed).drop(_SLICE)
 
 
 def with_earlier(

@@ -87,6 +87,7 @@ def tasks(events: Iterable[dict]) -> list[Task]:
         "price_outliers",
         "price_spells",
         "top_movers",
+        "line_movement",
     ],
 )
 def test_the_task_that_reads_a_row_group_holds_none_of_it(spark, folder, events, name):
@@ -128,6 +129,7 @@ def test_stored_quotes_are_settled_without_a_broadcast(spark, folder, events):
         "nested_game_export",
         "price_outliers",
         "price_spells",
+        "line_movement",
     ],
 )
 def test_one_shuffle_serves_both_the_cleaning_and_the_analysis(spark, folder, events, name):
