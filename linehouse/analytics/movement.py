@@ -16,7 +16,8 @@ from linehouse.schemas import OUTCOME, SERIES
 
 def price_steps(snapshots: DataFrame) -> DataFrame:
     """Every clean quote with the ``previous_odds`` of its series."""
-    return with_neighbours(clean_quotes(snapshots), SERIES, "snapshot_time", previous={"previous_odds": "odds"})
+    quotes = clean_quotes(snapshots, sliced=True)
+    return with_neighbours(quotes, SERIES, "snapshot_time", previous={"previous_odds": "odds"})
 
 
 def line_movement(snapshots: DataFrame) -> DataFrame:

@@ -88,6 +88,7 @@ def tasks(events: Iterable[dict]) -> list[Task]:
         "price_spells",
         "top_movers",
         "line_movement",
+        "steam_moves",
     ],
 )
 def test_the_task_that_reads_a_row_group_holds_none_of_it(spark, folder, events, name):
@@ -130,6 +131,7 @@ def test_stored_quotes_are_settled_without_a_broadcast(spark, folder, events):
         "price_outliers",
         "price_spells",
         "line_movement",
+        "steam_moves",
     ],
 )
 def test_one_shuffle_serves_both_the_cleaning_and_the_analysis(spark, folder, events, name):
