@@ -14,8 +14,8 @@ from linehouse.functions.keys import QUOTE_GRAIN, quote_id, quote_id_text
 from linehouse.functions.times import snapshot_instant, snapshot_text, utc_date
 from linehouse.operators.joins import measured, upserted
 from linehouse.operators.ranking import first_per_key
-from linehouse.schemas import QUOTE
-from linehouse.session import concurrently
+from linehouse.schemas import QUOTE, SERIES
+from linehouse.session import concurrently, setting
 from linehouse.sources.catalog import publish_table, quoted
 from linehouse.sources.tables import NULL_FOLDER, DateRange, Load, Parts, Store, Table, distinct_parts, last_run
 
@@ -62,6 +62,9 @@ _DELIVERY_TIEBREAKS = ("game_id", "home_team", "away_team", "bookmaker_key", "te
 # Two pieces of the text behind an id, and so equal for all rows of that id. As a rule they are the time and the game.
 _PLACE = ("_moment", "_head")
 
+# With a file open for each day of its range, a task need not sort its rows by day.
+_OPEN_DAYS = 32
+
 
 class InvalidSnapshotTimeError(ValueError):
     """A strict load met a snapshot time that names no instant."""
@@ -165,13 +168,19 @@ class Fact:
             load.append(FACT, fact_rows(newer_than(source, self.mark())))
 
     def add_batch(self, batch: DataFrame, load: Load) -> None:
-        """As part of ``load``, add a stream batch's rows after the mark and set the others aside."""
+        """As part of ``load``, add a stream batch's rows after the mark and set the others aside.
+
+        New rows are dealt into even ranges of time, which cut through a busy day or instant. Gathered by day, all
+        that one row group holds of a day would reach one task. Ids are hashed behind the shuffle, to keep it small.
+        """
         is_new = is_after(self.mark())
-        concurrently(
-            self.store.spark,
-            lambda: load.append(FACT, fact_rows(batch.where(is_new))),
-            lambda: load.append(SET_ASIDE, _with_reason(batch.where(~is_new))),
-        )
+        added = batch.where(is_new).repartitionByRange("snapshot_time", F.xxhash64(*SERIES))
+        with setting(batch.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_DAYS):
+            concurrently(
+                self.store.spark,
+                lambda: load.append(FACT, fact_rows(added), arranged=True),
+                lambda: load.append(SET_ASIDE, _with_reason(batch.where(~is_new))),
+            )
 
     def merge_deliveries(self, batch: DataFrame) -> None:
         """Upsert source rows however late they are, keeping per id the row with the latest ``loaded_at``.

@@ -10,11 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from linehouse.cli import QUERIES
+from linehouse.plans.fact import Fact
 from linehouse.schemas import INPUTS
 from linehouse.session import setting
 from linehouse.streaming.jobs import STREAMS
 from linehouse.streaming.runner import Inbox, catch_up
-from tests.building import arrow_table, quote, utc
+from tests.building import arrow_table, bag, quote, quotes, utc
 
 N_QUOTES = 37
 
@@ -22,6 +23,7 @@ N_QUOTES = 37
 class Task(NamedTuple):
     rows_read: int
     rows_shuffled: int
+    rows_written: int
     bytes_held: int
 
 
@@ -65,6 +67,7 @@ def tasks(events: Iterable[dict]) -> list[Task]:
         Task(
             metrics["Input Metrics"]["Records Read"],
             metrics["Shuffle Write Metrics"]["Shuffle Records Written"],
+            metrics["Output Metrics"]["Records Written"],
             metrics["Peak Execution Memory"],
         )
         for event in events
@@ -107,6 +110,28 @@ def test_a_delivered_row_group_is_shuffled_before_it_is_aggregated(spark, folder
     assert [task.bytes_held for task in tasks(events()) if task.rows_shuffled == N_QUOTES][:1] == [0]
 
 
+@pytest.mark.parametrize(("column", "form"), [("snapshot_time", "20260110T12{:02d}00Z"), ("team", "Runner {}")])
+def test_a_delivered_row_group_of_one_day_is_added_by_several_tasks(
+    spark, store, tmp_path, settings, events, column, form
+):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    values = [form.format(n) for n in range(N_QUOTES)]
+    inbox = Inbox(spark, str(tmp_path / "inbox"), INPUTS["odds_snapshots"])
+    inbox.deliver(quotes(spark, *({column: value} for value in values)).coalesce(1))
+    delivered = len(events())
+    catch_up(STREAMS["fact"].writer([inbox], store))
+    assert 1 < max(task.rows_written for task in tasks(events()[delivered:])) < N_QUOTES / 2
+    assert list(bag(Fact(store).read(), "snapshot_id").values()) == [1] * N_QUOTES
+
+
+def test_the_task_that_adds_all_copies_of_a_quote_holds_none_of_them(spark, store, tmp_path, events):
+    inbox = Inbox(spark, str(tmp_path / "inbox"), INPUTS["odds_snapshots"])
+    inbox.deliver(quotes(spark, *[{}] * N_QUOTES))
+    delivered = len(events())
+    catch_up(STREAMS["fact"].writer([inbox], store))
+    assert [task.bytes_held for task in tasks(events()[delivered:]) if task.rows_written == N_QUOTES] == [0]
+
+
 @pytest.mark.parametrize("before", [None, "2"])
 def test_a_setting_is_restored_even_after_an_error(spark, before):
     session, name = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
