@@ -10,7 +10,15 @@ from linehouse.analytics.movement import price_steps
 from linehouse.functions.prices import HEAD_TO_HEAD, implied, side
 from linehouse.functions.times import HOUR, snapshot_instant, utc_month
 from linehouse.operators.joins import measured
-from linehouse.operators.quotes import OFFER, clean_quotes, game_starts, game_winners, offer_quotes, priced_rows
+from linehouse.operators.quotes import (
+    GAME_SNAPSHOT,
+    OFFER,
+    clean_quotes,
+    game_starts,
+    game_winners,
+    offer_quotes,
+    priced_rows,
+)
 from linehouse.schemas import OUTCOME, SERIES
 from linehouse.session import checkpoint
 
@@ -77,7 +85,7 @@ def similarity(snapshots: DataFrame) -> DataFrame:
     comparisons are summed per game in the stage that makes them and are never shuffled themselves.
     """
     boards = (
-        clean_quotes(snapshots)
+        clean_quotes(snapshots, by=GAME_SNAPSHOT)
         .groupBy(*OUTCOME, "snapshot_time")
         .agg(F.sort_array(F.collect_list(F.struct("bookmaker_key", "odds"))).alias("board"))
     )

@@ -7,13 +7,15 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linehouse.analytics import market
 from linehouse.cli import QUERIES
+from linehouse.operators.quotes import clean_quotes
 from linehouse.schemas import INPUTS
 from linehouse.session import ROWS_PER_TASK_SETTING
 from linehouse.sources.inputs import read_snapshots
 from linehouse.sources.tables import Store
 from linehouse.streaming.runner import Inbox, catch_up, write_batches
-from tests.building import arrow_table, bag, quote
+from tests.building import arrow_table, bag, quote, quotes
 
 N_FILES, ROWS_PER_FILE = 12, 3
 
@@ -51,6 +53,23 @@ def test_a_batch_from_an_inbox_is_cut_by_rows(session, folder):
     assert sizes == [ROWS_PER_FILE]
 
 
+@pytest.mark.parametrize(
+    ("analysis", "column", "prices"),
+    [
+        (market.price_outliers, "odds", [9.0]),
+        (market.best_prices, "best_odds", [9.0]),
+        (clean_quotes, "odds", [1.9, 2.0, 2.1, 9.0]),
+    ],
+)
+def test_the_outcomes_of_one_wide_market_are_shared_among_tasks(session, analysis, column, prices):
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    runners, offers = [f"Runner {n}" for n in range(90)], {"a": 1.9, "b": 2.0, "c": 2.1, "d": 9.0}
+    rows = ({"team": team, "bookmaker_key": book, "odds": odds} for team in runners for book, odds in offers.items())
+    result = analysis(quotes(session, *rows))
+    assert bag(result, "team", column) == {(team, odds): 1 for team in runners for odds in prices}
+    assert most_rows_in_a_task(result) < len(runners) * len(prices) / 2
+
+
 def test_a_session_keeps_settings_that_make_smaller_tasks(session, folder):
     chosen = {"spark.sql.shuffle.partitions": "99", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1024"}
     for name, value in chosen.items():
